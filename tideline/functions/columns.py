@@ -20,8 +20,9 @@ def column(item: str | Column) -> Column:
     return F.col(quote(item)) if isinstance(item, str) else item
 
 
-def columns(items: Iterable[str | Column]) -> list[Column]:
-    return [column(item) for item in items]
+def columns(names: Iterable[str]) -> list[str]:
+    """The names, quoted for ``select``, ``groupBy`` and their like."""
+    return [quote(name) for name in names]
 
 
 def other_columns(rows: DataFrame, names: Iterable[str]) -> list[str]:

@@ -104,24 +104,37 @@ class History:
         )
 
     def as_of(
-        self, events: DataFrame, on: Sequence[str], at: str, names: Mapping[str, str]
+        self,
+        events: DataFrame,
+        on: Sequence[str],
+        at: str,
+        names: Mapping[str, str],
+        sample_from: DataFrame | None = None,
     ) -> DataFrame:
         """Give each event the version of record ``on`` that was valid ``at`` its time, or nulls.
 
         ``names`` maps the wanted history columns to their names in the result. Events and versions
         are merged into one timeline per record, so the work grows with their sum, not their product.
+        If ``events`` were deduplicated, ``sample_from`` takes the rows that they were made from.
         """
-        versions = self._keyed().where(column(self.version).isNotNull())
-        timeline = _timeline(versions, self.keys, self.version, _state=self._state()).unionByName(
-            _timeline(events, on, at, _event=F.struct(*columns(events.columns))),
-            allowMissingColumns=True,
-        )
-        is_event = F.col("_event").isNotNull()
+
+        def timeline(versions: DataFrame, happenings: DataFrame) -> DataFrame:
+            dated = versions.where(column(self.version).isNotNull())
+            return _timeline(dated, self.keys, self.version, _state=self._state()).unionByName(
+                _timeline(happenings, on, at, _event=F.struct(*columns(events.columns))),
+                allowMissingColumns=True,
+            )
+
+        # A version has a null event, so it sorts before the events of its own moment.
         joined = running.with_running(
-            timeline, ["_record"], ["_time", is_event], {"_valid": running.max_before(F.col("_state"))}
+            timeline(self.versions(), events),
+            ["_record"],
+            ["_time", "_event"],
+            {"_valid": running.max_before(F.col("_state"))},
+            sample_from=None if sample_from is None else timeline(self._keyed(), sample_from),
         )
         found = [F.col("_valid")[name].alias(alias) for name, alias in names.items()]
-        return joined.where(is_event).select("_event.*", *found)
+        return joined.where(F.col("_event").isNotNull()).select("_event.*", *found)
 
     def _keyed(self) -> DataFrame:
         needed = columns([*self.keys, self.version, *self.values])

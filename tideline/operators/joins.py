@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import all_of, as_tuple, column
@@ -15,10 +15,15 @@ BROADCAST_SETTING = "spark.tideline.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes of keys that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` and say whether they are within ``spark.tideline.broadcastBytes``."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return (rows.agg(F.sum(row_bytes(rows.schema))).first()[0] or 0) <= limit
+    """Measure ``rows`` and say whether they are within the limit."""
+    size = rows.agg(F.sum(row_bytes(rows.schema))).first()[0] or 0
+    return size <= broadcast_limit(rows.sparkSession)
 
 
 def semi_join(
@@ -27,7 +32,7 @@ def semi_join(
     """The rows that equal some row of ``keys`` in all of its columns.
 
     Null matches null only in the ``null_safe`` columns. ``keys`` is measured and broadcast if it
-    fits; a caller that has measured it, or a superset of it, passes the answer as ``small``.
+    fits; a caller that knows its size already passes the answer as ``small``.
     """
     return _filter_by_keys(rows, keys, "left_semi", null_safe, small)
 
@@ -44,9 +49,8 @@ def _filter_by_keys(
 ) -> DataFrame:
     if small is None:
         small = fits_broadcast(keys)
-    keys = keys.distinct()
     if not small:
-        rows, keys = _salt_hot_keys(rows, keys)
+        rows, keys = _salt_hot_keys(rows, keys.distinct())
 
     wanted = {name: f"_key_{place}" for place, name in enumerate(keys.columns)}
     lenient = {name.upper() for name in null_safe}

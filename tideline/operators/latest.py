@@ -89,12 +89,8 @@ def _choose(rows: DataFrame, keys: Sequence[str], order: Order, extreme, extreme
     return (
         rows.groupBy(*columns(keys))
         .agg(chosen.alias("_row"))
-        .select(
-            *[
-                (F.col("_row")[name] if name in values else column(name)).alias(name)
-                for name in rows.columns
-            ]
-        )
+        .select(*columns(keys), "_row.*")
+        .select(*columns(rows.columns))
     )
 
 

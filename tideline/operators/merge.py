@@ -18,18 +18,25 @@ from tideline.operators.normalize import union_batches
 
 
 def unseen_rows(
-    staged: DataFrame, target: DataFrame, keys: Sequence[str], null_safe: Collection[str] = ()
+    staged: DataFrame,
+    target: DataFrame,
+    keys: Sequence[str],
+    null_safe: Collection[str] = (),
+    small: bool | None = None,
 ) -> DataFrame:
     """The rows that ``MERGE ... WHEN NOT MATCHED THEN INSERT`` would insert.
 
     Staged repeats are all kept, and null matches nothing except in the ``null_safe`` columns.
-    Only the key columns of the target are read.
+    Only the key columns of the target are read. ``small`` says whether the staged keys fit in a
+    broadcast, if the caller has measured them.
     """
     offered = staged.select(*columns(keys))
     held = target.select(*columns(keys))
-    small = fits_broadcast(offered)
+    if small is None:
+        small = fits_broadcast(offered)
     if small:
-        held = semi_join(held, offered, null_safe, small=True)
+        # What remains is a subset of the staged keys, so it fits as well.
+        held = semi_join(held, offered, null_safe, small=True).distinct()
     return anti_join(staged, held, null_safe, small)
 
 
@@ -42,13 +49,3 @@ def merge_latest(target: DataFrame, staged: DataFrame, keys: Sequence[str], orde
         [target.withColumn("_staged", F.lit(False)), staged.withColumn("_staged", F.lit(True))]
     )
     return keep_latest(both, keys, [*order, "_staged"]).drop("_staged")
-
-
-def split_touched(
-    target: DataFrame, staged: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The target rows that a merge must look at, and those that it can copy without a shuffle."""
-    offered = staged.select(*columns(keys))
-    if not fits_broadcast(offered):
-        return target, target.limit(0)
-    return semi_join(target, offered, small=True), anti_join(target, offered, small=True)

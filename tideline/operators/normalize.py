@@ -61,15 +61,12 @@ def align_to_target(rows: DataFrame, target: StructType) -> DataFrame:
     Raises on a column that the target lacks or holds with another type.
     """
     require_fit(target, rows.schema)
-    present = {name.upper(): name for name in rows.columns}
-    return rows.select(
-        *[
-            column(present[field.name.upper()]).alias(field.name)
-            if field.name.upper() in present
-            else F.lit(None).cast(field.dataType).alias(field.name)
-            for field in target
-        ]
-    )
+    present = {name.upper() for name in rows.columns}
+    values = [
+        quote(field.name) if field.name.upper() in present else F.lit(None).cast(field.dataType)
+        for field in target
+    ]
+    return rows.select(*values).toDF(*target.names)
 
 
 def union_batches(batches: Iterable[DataFrame]) -> DataFrame:

@@ -3,18 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tideline.operators.latest import Order
-from tideline.operators.merge import merge_latest, split_touched, unseen_rows
+from tideline.functions.columns import columns
+from tideline.functions.rows import row_bytes
+from tideline.operators.joins import anti_join, broadcast_limit, semi_join
+from tideline.operators.latest import Order, keep_latest
+from tideline.operators.merge import merge_latest, unseen_rows
+from tideline.operators.normalize import align_to_target
 from tideline.operators.schema import new_fields, require_fit
 from tideline.sinks.layout import Layout, by_key, by_month
 from tideline.sinks.warehouse import Warehouse
 from tideline.spec import LoadMode, TableSpec
 
 
+@dataclass(frozen=True)
+class Footprint:
+    """Where in a table a batch can find its keys, and whether they are ``small`` enough to broadcast.
+
+    ``layout`` and ``folders`` are ``None`` unless the table is divided by one of the key columns.
+    """
+
+    layout: Layout | None
+    folders: list[str] | None
+    small: bool
+
+
 def check_fit(warehouse: Warehouse, table: str, schema: StructType, evolve: bool) -> None:
     """Raise, before anything is written, if rows of ``schema`` cannot go into ``table``."""
     if warehouse.exists(table):
@@ -51,9 +69,11 @@ def insert_unseen(
 
     If a run stops while appending, the next one inserts just the keys that are still missing.
     """
-    if warehouse.exists(table):
-        staged = unseen_rows(staged, rows_near(warehouse, table, staged, keys), keys, null_safe)
-    warehouse.append(table, staged, layout)
+    if not warehouse.exists(table):
+        warehouse.replace(table, staged, layout)
+    elif batch := footprint(warehouse, table, staged, keys):
+        held = warehouse.read(table, batch.folders)
+        warehouse.append(table, unseen_rows(staged, held, keys, null_safe, batch.small))
 
 
 def upsert_latest(
@@ -70,29 +90,39 @@ def upsert_latest(
     with a staged key are rewritten. Any other table is pruned as a whole and gets ``layout``, by
     default ranges of the first key.
     """
-    exists = warehouse.exists(table)
-    if exists:
-        require_fit(warehouse.read(table).schema, staged.schema)
-    kept_layout = _key_layout(warehouse, table, keys) if exists else None
-    if kept_layout is None:
-        target = warehouse.read(table) if exists else staged.limit(0)
-        merged = merge_latest(target, staged, keys, order)
-        warehouse.replace(table, merged, layout or by_key(staged, keys[0]))
-        return
-
-    folders = kept_layout.folders_of(staged)
-    touched, untouched = split_touched(warehouse.read(table, folders), staged, keys)
-    winners = kept_layout.cluster(merge_latest(touched, staged, keys, order))
-    warehouse.replace_folders(table, untouched.unionByName(winners), kept_layout, folders)
-
-
-def rows_near(warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The part of a table that can match ``rows`` on ``keys``, as far as its folders tell."""
-    layout = _key_layout(warehouse, table, keys)
-    return warehouse.read(table, layout.folders_of(rows) if layout else None)
-
-
-def _key_layout(warehouse: Warehouse, table: str, keys: Sequence[str]) -> Layout | None:
-    """The table's layout, if rows with equal ``keys`` always share a folder."""
+    layout = layout or by_key(staged, keys[0])
+    if not warehouse.exists(table):
+        warehouse.replace(table, keep_latest(staged, keys, order), layout)
+    elif batch := footprint(warehouse, table, staged, keys):
+        held = warehouse.read(table, batch.folders)
+        staged = align_to_target(staged, held.schema)
+        if batch.layout is None:
+            warehouse.replace(table, merge_latest(held, staged, keys, order), layout)
+        else:
+            rows = _merged_folders(held, staged, keys, order, batch)
+            warehouse.replace_folders(table, rows, batch.layout, batch.folders)
+
+
+def footprint(warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str]) -> Footprint | None:
+    """Measure a batch against a table in one pass over its keys. An empty batch gives ``None``."""
     layout = warehouse.layout(table)
-    return layout if layout and layout.source.upper() in map(str.upper, keys) else None
+    if layout and layout.source.upper() not in map(str.upper, keys):
+        layout = None
+    offered = rows.select(*columns(keys))
+    folder = F.expr(layout.expression) if layout else F.lit("")
+    sizes = dict(offered.groupBy(folder).agg(F.sum(row_bytes(offered.schema))).collect())
+    if not sizes:
+        return None
+    small = sum(sizes.values()) <= broadcast_limit(warehouse.spark)
+    return Footprint(layout, sorted(sizes) if layout else None, small)
+
+
+def _merged_folders(
+    held: DataFrame, staged: DataFrame, keys: Sequence[str], order: Order, batch: Footprint
+) -> DataFrame:
+    """The new rows of the touched folders. A small batch lets all others pass without a shuffle."""
+    if not batch.small:
+        return batch.layout.cluster(merge_latest(held, staged, keys, order))
+    offered = staged.select(*columns(keys))
+    winners = merge_latest(semi_join(held, offered, small=True), staged, keys, order)
+    return anti_join(held, offered, small=True).unionByName(batch.layout.cluster(winners))

@@ -129,9 +129,6 @@ def _scanned_records(spark: SparkSession, sf_dir: str, mode: ExtractMode) -> Dat
     followed = scans.follow_scans(pages)
     stored(f"STOPPED_SCANS_{ENVIRONMENT}", followed.stops)
     fields = StructType.fromDDL(f"{COMMON_API_FIELDS}, Total decimal(12,2)")
-    return responses.records(followed.answers).withColumns(
-        {
-            "record_no": F.col("page_skip") + F.col("array_index"),
-            **{field.name.lower(): typed_at(F.col("record"), [field.name], field.dataType) for field in fields},
-        }
+    return followed.records.withColumns(
+        {field.name.lower(): typed_at(F.col("record"), [field.name], field.dataType) for field in fields}
     )

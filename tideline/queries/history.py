@@ -61,6 +61,7 @@ def history_as_of_join(spark: SparkSession, sf_dir: str) -> DataFrame:
             "status": "invoice_status",
             "total": "invoice_total",
         },
+        sample_from=polls,
     )
 
 

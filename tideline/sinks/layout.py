@@ -41,10 +41,6 @@ class Layout:
         """Bring each folder's rows together; Spark splits large folders and joins small ones."""
         return self.label(rows).hint("rebalance", self.name).drop(self.name)
 
-    def folders_of(self, rows: DataFrame) -> list[str]:
-        """The folders that ``rows`` fall in. There are no more than the catalog has to hold."""
-        return sorted(row[0] for row in rows.selectExpr(self.expression).distinct().collect())
-
 
 def by_month(source: str, name: str = "CHANGE_MONTH") -> Layout:
     return Layout(name, source, f"coalesce(substring_index({_day(source)}, '-', 2), 'undated')")

@@ -79,16 +79,17 @@ class Warehouse:
         """Make ``rows`` the whole table in one step. They may be computed from the table itself."""
         self._publish(name, layout.cluster(rows) if layout else rows, layout)
 
-    def append(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
-        """Add rows by column name, leaving old files alone. ``layout`` is for a new table."""
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows by column name, leaving old files alone. A missing table is created."""
         if not self.exists(name):
-            self.replace(name, rows, layout)
+            self.replace(name, rows)
             return
         backing = self._qualified(self.backing_table(name))
         rows, layout = self._aligned(rows, backing)
         # The batches of a stream belong to a session of their own, with its own table cache.
         rows.sparkSession.catalog.refreshTable(backing)
-        (layout.label(layout.cluster(rows)) if layout else rows).write.insertInto(backing)
+        rows = layout.label(layout.cluster(rows)) if layout else rows.hint("rebalance")
+        rows.write.insertInto(backing)
         self.spark.catalog.refreshTable(backing)
 
     def replace_folders(

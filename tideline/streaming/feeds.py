@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,8 @@ from tideline.functions.columns import all_present, column, columns
 from tideline.functions.times import as_instant, days_before
 from tideline.operators.changes import change_events
 from tideline.operators.joins import semi_join
-from tideline.plans.loads import insert_unseen, rows_near
+from tideline.operators.latest import greatest_rows
+from tideline.plans.loads import footprint, insert_unseen
 from tideline.session import cached
 from tideline.sinks.layout import by_key
 from tideline.spec import LOOKBACK_DAYS, TableSpec
@@ -63,13 +64,21 @@ def stream_change_feed(
     warehouse, table = target.warehouse, target.table
     polled = [*spec.keys, "seq", spec.version, *values]
 
+    def with_last_events(batch: DataFrame, first_seq: Column) -> DataFrame:
+        reach = footprint(warehouse, table, batch, spec.keys) if warehouse.exists(table) else None
+        if reach is None:
+            return batch
+        feed = warehouse.read(table, reach.folders).where(F.col("seq") < first_seq)
+        earlier = semi_join(feed.select(*columns(polled)), batch.select(*columns(spec.keys)), small=reach.small)
+        return batch.unionByName(greatest_rows(earlier, spec.keys, ["seq"]))
+
     def load(batch: DataFrame, load_id: str) -> None:
-        rows = batch
         first_seq = F.lit(batch.agg(F.min("seq")).first()[0])
-        if warehouse.exists(table):
-            earlier = rows_near(warehouse, table, batch, spec.keys).where(F.col("seq") < first_seq)
-            rows = batch.unionByName(semi_join(earlier.select(*columns(polled)), batch.select(*columns(spec.keys))))
-        with cached(change_events(rows, spec, values).where(F.col("seq") >= first_seq)) as events:
-            insert_unseen(warehouse, table, events, [*spec.keys, "seq"], layout=by_key(events, spec.keys[0]))
+        with (
+            cached(with_last_events(batch, first_seq)) as rows,
+            cached(change_events(rows, spec, values).where(F.col("seq") >= first_seq)) as events,
+        ):
+            layout = by_key(events, spec.keys[0])
+            insert_unseen(warehouse, table, events, [*spec.keys, "seq"], layout=layout)
 
     return [target.start(polls.where(all_present(spec.keys)).select(*columns(polled)), load)]
