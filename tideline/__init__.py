@@ -3,5 +3,3 @@
 Tideline copies relational tables and paged multi-tenant JSON APIs into warehouse tables that hold
 the current row, every version or the first-seen row of each key.
 """
-
-__version__ = "0.1.0"

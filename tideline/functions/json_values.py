@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from pyspark.sql.types import ArrayType, DataType, MapType, TimestampNTZType
 from tideline.functions.times import parse_time
 
 MEMBERS = "map<string,variant>"
-FIELD_LIST = "array<struct<path:array<string>,value:variant>>"
 
 
 def parse_array(text: Column, member: str | None = None) -> Column:
@@ -70,34 +69,32 @@ def leaf_fields(record: Column) -> Column:
 
     Arrays stay whole and an empty object gives nothing.
     """
+    return _open_objects(_members(record, F.array().cast("array<string>")), _open_fully)
 
-    def open_fully(field: Column) -> Column:
-        # A value cannot be nested deeper than the number of objects in its type.
-        objects = F.regexp_count(F.schema_of_variant(field["value"]), F.lit("OBJECT<"))
-        return F.aggregate(
-            F.array_repeat(F.lit(0), objects - 1),
-            open_once(field),
-            lambda fields, _: open_objects(fields, open_once),
-        )
 
-    def open_once(field: Column) -> Column:
-        return _members(field["value"], field["path"])
+def _open_fully(field: Column) -> Column:
+    # A value cannot be nested deeper than the number of objects in its type.
+    objects = F.regexp_count(F.schema_of_variant(field["value"]), F.lit("OBJECT<"))
+    return F.aggregate(
+        F.array_repeat(F.lit(0), objects - 1),
+        _open_once(field),
+        lambda fields, _: _open_objects(fields, _open_once),
+    )
 
-    def open_objects(fields: Column, opener) -> Column:
-        return F.flatten(
-            F.transform(
-                fields,
-                lambda field: F.when(is_object(field["value"]), opener(field)).otherwise(
-                    F.array(field)
-                ),
-            )
-        )
 
-    return open_objects(_members(record, F.array().cast("array<string>")), open_fully)
+def _open_once(field: Column) -> Column:
+    return _members(field["value"], field["path"])
+
+
+def _open_objects(fields: Column, opener: Callable[[Column], Column]) -> Column:
+    def opened(field: Column) -> Column:
+        return F.when(is_object(field["value"]), opener(field)).otherwise(F.array(field))
+
+    return F.flatten(F.transform(fields, opened))
 
 
 def _members(value: Column, path: Column) -> Column:
-    return F.transform(
-        F.map_entries(value.try_cast(MEMBERS)),
-        lambda member: F.struct(F.array_append(path, member["key"]), member["value"]),
-    ).cast(FIELD_LIST)
+    def field(member: Column) -> Column:
+        return F.struct(F.array_append(path, member["key"]).alias("path"), member["value"].alias("value"))
+
+    return F.transform(F.map_entries(value.try_cast(MEMBERS)), field)

@@ -128,7 +128,7 @@ class History:
         # A version has a null event, so it sorts before the events of its own moment.
         joined = running.with_running(
             timeline(self.versions(), events),
-            ["_record"],
+            [F.col("_record")[f"_{place}"] for place in range(len(on))],
             ["_time", "_event"],
             {"_valid": running.max_before(F.col("_state"))},
             sample_from=None if sample_from is None else timeline(self._keyed(), sample_from),

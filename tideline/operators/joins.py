@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tideline.functions.columns import all_of, as_tuple, column
 from tideline.functions.rows import row_bytes
-from tideline.operators.skew import hot_keys, slice_count
+from tideline.operators.schema import require_fit
+from tideline.operators.skew import find_hot_groups, slice_count
 
 BROADCAST_SETTING = "spark.tideline.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -29,7 +30,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def semi_join(
     rows: DataFrame, keys: DataFrame, null_safe: Collection[str] = (), small: bool | None = None
 ) -> DataFrame:
-    """The rows that equal some row of ``keys`` in all of its columns.
+    """The rows that equal some row of ``keys`` in all of its columns, which have equal types.
 
     Null matches null only in the ``null_safe`` columns. ``keys`` is measured and broadcast if it
     fits; a caller that knows its size already passes the answer as ``small``.
@@ -47,6 +48,7 @@ def anti_join(
 def _filter_by_keys(
     rows: DataFrame, keys: DataFrame, how: str, null_safe: Collection[str], small: bool | None
 ) -> DataFrame:
+    require_fit(rows.schema, keys.schema)
     if small is None:
         small = fits_broadcast(keys)
     if not small:
@@ -70,10 +72,10 @@ def _salt_hot_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFra
     The salt is the input partition. Unlike a random number, it does not depend on the order in
     which a retried task meets its rows.
     """
-    hot = hot_keys(rows, keys.columns)
-    if not hot.count:
+    hot = find_hot_groups(rows, keys.columns)
+    if hot is None:
         return rows, keys
-    salts = F.when(F.array_contains(hot.points, as_tuple(keys.columns)), slice_count(rows)).otherwise(1)
+    salts = F.when(hot.contains_row, slice_count(rows)).otherwise(1)
     return (
         rows.withColumn("_salt", F.spark_partition_id() % salts),
         keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from tideline.functions.columns import as_tuple, column
 from tideline.operators import running
-from tideline.operators.skew import MAX_SLICES, even_cuts, freeze_cuts, sorted_sample
+from tideline.operators.skew import even_cuts
 from tideline.spec import PAGE_ROWS
 
 # With this many sampled keys, a range's share of the rows is off by about 0.1% at most.
 RANGE_SAMPLE = 200_000
+# Each counting pass of offset_limit leaves about one of this many slices.
+NARROWING_SLICES = 1_024
+NARROWING_SAMPLE = 16 * NARROWING_SLICES
 
 
 def ordered_pages(
@@ -49,12 +52,13 @@ def offset_limit(
     point = as_tuple(order)
     skipped, remaining = 0, rows.count()
     while remaining > limit + slack_rows:
-        slice_no = even_cuts(rows, point, MAX_SLICES, remaining).slice_of(point)
-        sizes = sorted(rows.groupBy(slice_no).count().collect())
+        cuts = even_cuts(rows, point, NARROWING_SLICES, NARROWING_SAMPLE)
+        sizes = sorted(cuts.with_slice(rows, point, "_slice").groupBy("_slice").count().collect())
         wanted, before, inside = _overlapping(sizes, offset - skipped, limit)
         if inside == remaining:
             break
-        rows, skipped, remaining = rows.where(slice_no.isin(wanted)), skipped + before, inside
+        rows = rows.where(cuts.in_slices(point, wanted[0], wanted[-1]) if wanted else F.lit(False))
+        skipped, remaining = skipped + before, inside
 
     numbered = running.with_running(rows, [], order, {"_place": running.row_number()})
     return (
@@ -70,15 +74,9 @@ def balanced_key_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
     The bounds are keys from a sample, which stay exact where a quantile sketch would lose digits
     of 64-bit ids. The counts come from all rows.
     """
-    points, size = F.col("points"), F.size("points").cast("long")
-    starts = F.filter(
-        points,
-        lambda _, place: (place > 0)
-        & (F.floor(place * F.least(size, F.lit(ranges)) / size) > F.floor((place - 1) * F.least(size, F.lit(ranges)) / size)),
-    )
-    keyed = rows.where(column(key).isNotNull())
-    (cuts,) = freeze_cuts(sorted_sample(keyed, column(key), RANGE_SAMPLE), starts)
-    return keyed.groupBy(cuts.slice_of(column(key)).alias("range_no")).agg(
+    keyed = rows.select(column(key)).where(column(key).isNotNull())
+    cuts = even_cuts(keyed, column(key), ranges, RANGE_SAMPLE)
+    return cuts.with_slice(keyed, column(key), "range_no").groupBy("range_no").agg(
         F.min(column(key)).alias("first_id"),
         F.max(column(key)).alias("last_id"),
         F.count("*").alias("row_count"),

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tideline.functions.columns import as_tuple
-from tideline.operators.skew import Cuts, hot_group_cuts
+from tideline.functions.columns import as_tuple, column
+from tideline.operators.skew import find_hot_groups, position
 from tideline.session import checkpointed
 
 
@@ -92,42 +92,44 @@ def with_running(
     Where ``rows`` is an aggregate with one row per group and order, pass its input as
     ``sample_from``: hot groups are then found without computing the aggregate twice.
     """
-    group_key = as_tuple(group or [F.lit(0)])
-    point = F.struct(group_key.alias("group"), as_tuple(order).alias("order"))
-    cuts, has_hot_ties = hot_group_cuts(rows if sample_from is None else sample_from, point)
-    if has_hot_ties and sample_from is None:
+    group = [column(item) for item in group] or [F.lit("all rows")]
+    order = [column(item) for item in order]
+    hot = find_hot_groups(rows if sample_from is None else sample_from, group, order)
+    if hot is None:
+        return _within(rows, Window.partitionBy(*group).orderBy(*order), functions)
+    if hot.has_hot_ties and sample_from is None:
         told_apart = checkpointed(rows.withColumn("_tie", F.monotonically_increasing_id()))
-        return with_running(told_apart, group, [*order, "_tie"], functions).drop("_tie")
-
-    sliced = rows.withColumns(
-        {
-            "_group": group_key,
-            "_order": as_tuple(order),
-            "_slice": cuts.slice_of(point) if cuts.count else F.lit(0),
-        }
+        return with_running(told_apart, group, [*order, "_tie"], functions, told_apart).drop("_tie")
+
+    sliced = hot.cuts.with_slice(rows, F.when(hot.contains_row, position(group, order)), "_slice")
+    # At most two rows per cut, and the number of cuts is capped, so this broadcast is bounded.
+    carried = F.broadcast(_carried_values(sliced.where(hot.contains_row), group, order, functions))
+    combined = {
+        name: function.combine(F.col(name), F.col("_carried")[name])
+        for name, function in functions.items()
+    }
+    return (
+        _within(sliced, Window.partitionBy(*group, "_slice").orderBy(*order), functions)
+        .withColumn("_group", as_tuple(group))
+        .join(carried, ["_group", "_slice"], "left")
+        .withColumns(combined)
+        .drop("_group", "_slice", "_carried")
     )
-    window = Window.partitionBy("_group", "_slice").orderBy("_order")
-    result = sliced.withColumns(
+
+
+def _within(rows: DataFrame, window: WindowSpec, functions: Mapping[str, Running]) -> DataFrame:
+    return rows.withColumns(
         {name: function.within_slice(window) for name, function in functions.items()}
     )
-    if cuts.count:
-        # At most two rows per cut, and the number of cuts is capped, so the broadcast is bounded.
-        carried = F.broadcast(_carried_values(sliced, cuts, functions))
-        result = result.join(carried, ["_group", "_slice"], "left").withColumns(
-            {
-                name: function.combine(F.col(name), F.col("_carried")[name])
-                for name, function in functions.items()
-            }
-        )
-    return result.drop("_group", "_order", "_slice", "_carried")
-
-
-def _carried_values(sliced: DataFrame, cuts: Cuts, functions: Mapping[str, Running]) -> DataFrame:
-    """For each slice of a group that was cut, what the group's other slices contribute."""
-    cut_below, cut_above = (F.get(cuts.points, F.col("_slice") + step) for step in (-1, 0))
+
+
+def _carried_values(
+    hot_rows: DataFrame, group: list[Column], order: list[Column], functions: Mapping[str, Running]
+) -> DataFrame:
+    """For each slice of a hot group, what the group's other slices contribute."""
     summaries = (
-        sliced.where(F.col("_group").isin(cut_below["group"], cut_above["group"]))
-        .groupBy("_group", "_slice")
+        hot_rows.withColumn("_order", as_tuple(order))
+        .groupBy(as_tuple(group).alias("_group"), "_slice")
         .agg(*[function.slice_summary.alias(name) for name, function in functions.items()])
     )
     window = Window.partitionBy("_group").orderBy("_slice")

@@ -1,12 +1,12 @@
 """Find the keys that hold too many rows for one task, and the places at which to cut them.
 
-Both are read off a sample of fixed size. The sample decides only how work is spread over tasks;
+Both are read off a sample of bounded size. The sample decides only how work is spread over tasks;
 every row is processed whatever it shows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,38 +23,43 @@ SAMPLE_SEED = 1
 
 @dataclass(frozen=True)
 class Cuts:
-    """A sorted constant array that divides an ordered domain into slices."""
+    """A sorted array of constants that divides an ordered domain into slices.
+
+    Being constants, the cuts stay the same when a lost task is computed again.
+    """
 
     points: Column
     count: int
 
-    def slice_of(self, point: Column) -> Column:
-        """The number of cuts at or below ``point``, by binary search."""
-        steps = [1 << power for power in reversed(range(max(1, self.count.bit_length())))]
-        return F.aggregate(
-            F.lit(steps),
-            F.lit(0),
-            lambda at, step: at + F.when(F.get(self.points, at + step - 1) <= point, step).otherwise(0),
-        )
-
-
-def freeze_cuts(summary: DataFrame, *arrays: Column) -> list[Cuts]:
-    """Turn arrays of a one-row ``summary`` into constants that no recomputation can change."""
-    chosen = summary.select(*[array.alias(f"_{place}") for place, array in enumerate(arrays)])
-    encoded = chosen.select(
-        *[F.struct(F.to_json(name, EXACT_JSON), F.size(name)) for name in chosen.columns]
-    )
-    return [
-        Cuts(F.sort_array(F.from_json(F.lit(text), field.dataType, EXACT_JSON)), count)
-        for field, (text, count) in zip(chosen.schema, encoded.first(), strict=True)
-    ]
+    def with_slice(self, rows: DataFrame, point: Column, name: str) -> DataFrame:
+        """Add the number of cuts at or below ``point``, or 0 where it is null.
 
+        The binary search is unrolled, because Spark compiles projections but not lambda functions.
+        """
+        rows = rows.withColumns({name: F.lit(0), "_point": point})
+        for power in reversed(range(self.count.bit_length())):
+            further = F.col(name) + (1 << power)
+            reached = F.get(self.points, further - 1) <= F.col("_point")
+            rows = rows.withColumn(name, F.when(reached, further).otherwise(F.col(name)))
+        return rows.drop("_point")
 
-def sorted_sample(rows: DataFrame, point: Column, size: int, total: int | None = None) -> DataFrame:
-    """One row whose array ``points`` holds about ``size`` values of ``point``, ascending."""
-    total = rows.count() if total is None else total
-    sample = rows.select(point.alias("point")).sample(min(1.0, size / max(total, 1)), SAMPLE_SEED)
-    return sample.agg(F.sort_array(F.collect_list("point")).alias("points"))
+    def in_slices(self, point: Column, first: int, last: int) -> Column:
+        """Whether ``point`` lies in one of the slices from ``first`` to ``last``."""
+        above = point >= self.points[first - 1] if first > 0 else F.lit(True)
+        below = point < self.points[last] if last < self.count else F.lit(True)
+        return above & below
+
+
+@dataclass(frozen=True)
+class HotGroups:
+    """The groups that fill half a slice or more, and the ``cuts`` that divide them.
+
+    ``has_hot_ties`` says whether so many rows are equal in their order too, where no cut can help.
+    """
+
+    contains_row: Column
+    cuts: Cuts
+    has_hot_ties: bool
 
 
 def slice_count(rows: DataFrame) -> int:
@@ -63,40 +68,58 @@ def slice_count(rows: DataFrame) -> int:
     return min(MAX_SLICES, max(MIN_SLICES, 2 * tasks))
 
 
-def even_cuts(rows: DataFrame, point: Column, slices: int, total: int | None = None) -> Cuts:
-    """Cuts that divide all of ``rows`` into slices of roughly equal size."""
-    sample = sorted_sample(rows, point, slices * SAMPLES_PER_SLICE, total)
-    return freeze_cuts(sample, _slice_starts(lambda start, earlier: F.lit(True)))[0]
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Cuts:
-    """The values of ``as_tuple(keys)`` that fill a slice or more. Null is a value."""
-    sample = sorted_sample(rows, as_tuple(keys), slice_count(rows) * SAMPLES_PER_SLICE)
-    return freeze_cuts(sample, _slice_starts(lambda start, earlier: start == earlier))[0]
-
+def position(group: Sequence[str | Column], order: Sequence[str | Column]) -> Column:
+    """A row's place among the cuts of :func:`find_hot_groups`."""
+    return F.struct(as_tuple(group).alias("group"), as_tuple(order).alias("order"))
 
-def hot_group_cuts(rows: DataFrame, point: Column) -> tuple[Cuts, bool]:
-    """Cuts that fall inside hot groups only; ``point`` is a struct of ``group`` and ``order``.
 
-    The flag says whether some single point is hot, which no cut can divide.
-    """
-    sample = sorted_sample(rows, point, slice_count(rows) * SAMPLES_PER_SLICE)
-    cuts, hot_points = freeze_cuts(
+def find_hot_groups(
+    rows: DataFrame, group: Sequence[str | Column], order: Sequence[str | Column] = ()
+) -> HotGroups | None:
+    """The hot values of ``group``, null included, or ``None`` if there are none."""
+    sample = _sorted_sample(rows, position(group, order), slice_count(rows) * SAMPLES_PER_SLICE)
+    cuts, (hashes, hot_ties) = _freeze(
         sample,
         _slice_starts(lambda start, earlier: start["group"] == earlier["group"]),
-        _slice_starts(lambda start, earlier: start == earlier),
+        F.array_distinct(F.transform("cuts", lambda cut: F.xxhash64(cut["group"]))),
+        F.size(_slice_starts(lambda start, earlier: start == earlier)),
     )
-    return cuts, hot_points.count > 0
+    if not hashes:
+        return None
+    return HotGroups(F.xxhash64(as_tuple(group)).isin(hashes), cuts, hot_ties > 0)
+
+
+def even_cuts(rows: DataFrame, point: Column, slices: int, sample_size: int) -> Cuts:
+    """Cuts for ``slices`` of nearly equal size, or for one slice per row if rows are fewer."""
+    size = F.size("points").cast("long")
+
+    def slice_at(place: Column) -> Column:
+        return F.floor(place * F.least(size, F.lit(slices)) / size)
+
+    starts = F.filter("points", lambda _, at: (at > 0) & (slice_at(at) > slice_at(at - 1)))
+    return _freeze(_sorted_sample(rows, point, sample_size), starts)[0]
+
+
+def _sorted_sample(rows: DataFrame, point: Column, size: int) -> DataFrame:
+    """One row whose array ``points`` holds about ``size`` values of ``point``, ascending."""
+    share = min(1.0, size / max(rows.count(), 1))
+    sample = rows.select(point.alias("point")).sample(share, SAMPLE_SEED)
+    return sample.agg(F.sort_array(F.collect_list("point")).alias("points"))
 
 
-def _slice_starts(wanted) -> Column:
+def _slice_starts(wanted: Callable[[Column, Column], Column]) -> Column:
     """The sampled points that start a slice, if ``wanted(point, the point half a slice back)``."""
-    points = F.col("points")
-    return F.array_distinct(
-        F.filter(
-            points,
-            lambda point, place: (place > 0)
-            & (place % SAMPLES_PER_SLICE == 0)
-            & wanted(point, F.get(points, place - SAMPLES_PER_SLICE // 2)),
-        )
-    )
+
+    def is_start(point: Column, place: Column) -> Column:
+        earlier = F.get("points", place - SAMPLES_PER_SLICE // 2)
+        return (place > 0) & (place % SAMPLES_PER_SLICE == 0) & wanted(point, earlier)
+
+    return F.filter("points", is_start)
+
+
+def _freeze(sample: DataFrame, cuts: Column, *facts: Column) -> tuple[Cuts, list]:
+    """Fetch the ``cuts`` of a sample, and further ``facts`` about it, and make constants of them."""
+    chosen = sample.withColumn("cuts", cuts)
+    text, count, *found = chosen.select(F.to_json("cuts", EXACT_JSON), F.size("cuts"), *facts).first()
+    points = F.from_json(F.lit(text), chosen.schema["cuts"].dataType, EXACT_JSON)
+    return Cuts(F.sort_array(points), count), found

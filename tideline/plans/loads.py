@@ -49,12 +49,10 @@ def merge_staged(warehouse: Warehouse, table: str, staged: DataFrame, spec: Tabl
         warehouse.widen(table, staged.schema)
     if spec.mode is LoadMode.CURRENT:
         upsert_latest(warehouse, table, staged, spec.keys, [spec.version])
-    elif spec.mode is LoadMode.HISTORY:
-        insert_unseen(
-            warehouse, table, staged, spec.match_keys, [spec.version], by_month(spec.version)
-        )
     else:
-        insert_unseen(warehouse, table, staged, spec.match_keys)
+        is_dated = spec.version.upper() in map(str.upper, staged.columns)
+        layout = by_month(spec.version) if is_dated else None
+        insert_unseen(warehouse, table, staged, spec.match_keys, [spec.version], layout)
 
 
 def insert_unseen(

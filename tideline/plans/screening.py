@@ -7,25 +7,21 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.operators.validation import oversize_values, record_fault
+from tideline.operators.validation import oversize_values, with_faults
 from tideline.session import cached
 from tideline.sinks.warehouse import Warehouse
 from tideline.sources.responses import elements
 
 
 def screen_records(warehouse: Warehouse, responses: DataFrame, accepted: str, quarantine: str) -> None:
-    """Write each element of the good responses, as JSON text, to exactly one of two tables."""
-    judged = elements(responses).select(
-        "response_id",
-        "array_index",
-        "run_at",
-        "entity",
-        "tenant",
-        F.to_json("record").alias("json"),
-        record_fault().alias("reason"),
-    )
-    with cached(judged):
-        warehouse.replace(quarantine, judged.where(F.col("reason").isNotNull()))
+    """Write each element of the good responses to exactly one of two tables.
+
+    An accepted ``record`` stays parsed. A faulty one is kept as ``json`` text, with its ``reason``.
+    """
+    origin = ["response_id", "array_index", "run_at", "entity", "tenant"]
+    with cached(with_faults(elements(responses).select(*origin, "record"))) as judged:
+        faulty = judged.where(F.col("reason").isNotNull())
+        warehouse.replace(quarantine, faulty.select(*origin, "reason", F.to_json("record").alias("json")))
         warehouse.replace(accepted, judged.where(F.col("reason").isNull()).drop("reason"))
 
 

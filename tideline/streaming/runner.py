@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tideline.functions.columns import column
+from tideline.operators.skew import SAMPLES_PER_SLICE, even_cuts
 from tideline.sinks.warehouse import Warehouse
 
 
@@ -57,30 +56,20 @@ def replay(
     job: Callable[[DataFrame], Sequence[StreamingQuery]],
     batches: int = 3,
 ) -> None:
-    """Feed ``rows`` to a job in order of ``arrival``, such as to rebuild its target.
+    """Feed ``rows`` to a job in order of the non-null ``arrival``, such as to rebuild its target.
 
     Each batch is landed in the new shared folder ``inbox``, and the job is then started from its
     checkpoint and runs until it has caught up, just as on a schedule.
     """
-    stream = rows.sparkSession.readStream.schema(schema).parquet
     for batch in ordered_batches(rows, arrival, batches):
         batch.write.mode("append").parquet(inbox)
-        await_all(job(stream(inbox)))
+        await_all(job(rows.sparkSession.readStream.schema(schema).parquet(inbox)))
 
 
 def ordered_batches(rows: DataFrame, arrival: str, batches: int) -> list[DataFrame]:
     """Divide ``rows`` into up to ``batches`` consecutive parts of about equal size."""
-    shares = [part / batches for part in range(1, batches)] or [0.0]
-    bounds = rows.agg(F.percentile_approx(column(arrival), shares, 100).cast("array<string>")).first()[0]
-    kind = rows.select(column(arrival)).schema[0].dataType
-    edges = [None, *[F.lit(bound).cast(kind) for bound in dict.fromkeys(bounds or [])], None]
-    return [
-        rows.where(
-            (F.lit(True) if low is None else column(arrival) >= low)
-            & (F.lit(True) if high is None else column(arrival) < high)
-        )
-        for low, high in pairwise(edges)
-    ]
+    cuts = even_cuts(rows, column(arrival), batches, batches * SAMPLES_PER_SLICE)
+    return [rows.where(cuts.in_slices(column(arrival), part, part)) for part in range(cuts.count + 1)]
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
