@@ -27,10 +27,12 @@ def connect(folder: str | Path):
 
 
 def assert_same_result(result: DataFrame, folder: str | Path, statement: str) -> None:
-    """Names, types and rows agree, in any row order. Only floating-point numbers may differ a bit."""
+    """Names, types and rows agree, in any row order. Only floats may differ slightly."""
     connection = connect(folder)
     described = connection.sql(f"DESCRIBE {statement}").fetchall()
-    assert result.dtypes == [(row[0], DUCKDB_TYPES.get(row[1], row[1].lower())) for row in described]
+    assert result.dtypes == [
+        (row[0], DUCKDB_TYPES.get(row[1], row[1].lower())) for row in described
+    ]
 
     actual = sorted(map(tuple, result.collect()), key=_exact_part)
     expected = sorted(connection.sql(statement).fetchall(), key=_exact_part)

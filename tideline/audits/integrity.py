@@ -1,4 +1,4 @@
-"""Find what the merges let through: repeated keys, silent edits, unstable pages, missing parents."""
+"""Find what merges let through: repeated keys, silent edits, unstable pages, missing parents."""
 
 from __future__ import annotations
 
@@ -22,7 +22,10 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     return (
         rows.groupBy(*columns(keys))
-        .agg(F.count("*").alias("copies"), F.count_distinct(*fingerprint(rows.schema)).alias("variants"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_distinct(*fingerprint(rows.schema)).alias("variants"),
+        )
         .withColumn("null_key", ~all_present(keys))
         .where((F.col("copies") > 1) | F.col("null_key"))
     )
@@ -115,7 +118,9 @@ def missing_parents(
         .agg(F.count("*").alias("child_rows"))
     )
     at_source = parent_source.groupBy(*columns(keys)).agg(F.bool_and(is_live(spec)).alias("live"))
-    finding = F.when(F.col("live"), "not_loaded").when(~F.col("live"), "removed").otherwise("unknown")
+    finding = F.when(
+        F.col("live"), "not_loaded"
+    ).when(~F.col("live"), "removed").otherwise("unknown")
     # A left join, because an anti join would be pushed below the aggregate that tames hot parents.
     held = parents.groupBy(*columns(keys)).agg(F.count("*").alias("held_rows"))
     return (

@@ -27,7 +27,7 @@ from tideline.spec import TableSpec
 
 
 def reconcile_current(source: DataFrame, target: DataFrame, spec: TableSpec) -> DataFrame:
-    """The keys that are ``missing``, ``extra``, ``stale`` or ``ahead``, or that silently ``differ``.
+    """Each key that is ``missing``, ``extra``, ``stale`` or ``ahead``, or silently ``differs``.
 
     The source has each key once; of the target's rows, the newest is compared.
     """
@@ -100,8 +100,12 @@ def reconcile_key_ranges(
     source: DataFrame, target: DataFrame, key: str, compared: Sequence[str], width: int
 ) -> DataFrame:
     """Which key ranges agree, so that only the others need to be read again."""
-    theirs = key_range_digests(source, key, compared, width).toDF("range_start", "source_rows", "source_digest")
-    ours = key_range_digests(target, key, compared, width).toDF("range_start", "target_rows", "target_digest")
+    theirs = key_range_digests(source, key, compared, width).toDF(
+        "range_start", "source_rows", "source_digest"
+    )
+    ours = key_range_digests(target, key, compared, width).toDF(
+        "range_start", "target_rows", "target_digest"
+    )
     return theirs.join(ours, "range_start", "full").select(
         "range_start",
         F.coalesce("source_rows", F.lit(0)).alias("source_rows"),
@@ -142,7 +146,13 @@ def source_removals(export: DataFrame, history: DataFrame, spec: TableSpec) -> D
     return (
         _held_records(history, spec)
         .join(_exported_records(export, spec), list(spec.keys), "left")
-        .select(*columns(spec.keys), reason.alias("reason"), "removed_at", "held_rows", "last_changed_at")
+        .select(
+            *columns(spec.keys),
+            reason.alias("reason"),
+            "removed_at",
+            "held_rows",
+            "last_changed_at",
+        )
         .where(F.col("reason").isNotNull())
     )
 
@@ -167,8 +177,12 @@ def lookback_coverage(
     )
 
     def total(name: str, reached: bool) -> Column:
-        counted = F.filter("tallies", lambda tally: (tally["days"] <= F.col("lookback_days")) == reached)
-        return F.aggregate(counted, F.lit(0).cast("long"), lambda so_far, tally: so_far + tally[name])
+        counted = F.filter(
+            "tallies", lambda tally: (tally["days"] <= F.col("lookback_days")) == reached
+        )
+        return F.aggregate(
+            counted, F.lit(0).cast("long"), lambda so_far, tally: so_far + tally[name]
+        )
 
     lookbacks = F.explode(F.sequence(F.lit(1), F.lit(max_days)))
     return tallies.withColumn("lookback_days", lookbacks).select(
@@ -192,7 +206,9 @@ def _side_by_side(source: DataFrame, target: DataFrame, spec: TableSpec) -> Data
     """Per key: the ``source`` row, the newest ``target`` row and the number of ``target_rows``."""
     keyed = all_present(spec.keys)
     source_row = F.struct(*columns(_compared_columns(source, target, spec)))
-    target_row = F.struct(column(spec.version).alias("_age"), *columns(other_columns(target, spec.keys)))
+    target_row = F.struct(
+        column(spec.version).alias("_age"), *columns(other_columns(target, spec.keys))
+    )
     ours = (
         target.where(keyed)
         .groupBy(*columns(spec.keys))

@@ -67,7 +67,9 @@ class Deployment:
     def sync_database(self, run_at: datetime) -> None:
         """Replicate all database tables."""
         section = self.settings["database"]
-        login = {key: os.environ[name] for key, name in DATABASE_LOGIN.items() if name in os.environ}
+        login = {
+            key: os.environ[name] for key, name in DATABASE_LOGIN.items() if name in os.environ
+        }
         options = {**section.get("options", {}), **login}
         source = Database(self.spark, section["url"], options, section.get("connections", 8))
         database_sync.sync_tables(
@@ -82,7 +84,13 @@ class Deployment:
         report = load_report(responses, landing.tenant_lists, entities)
         self.warehouse.record(f"LOAD_REPORT_{self.environment}", report, run_id(run_at))
         api_sync.sync_entities(
-            landing, self.warehouse, self.manifest, self.environment, run_at, self.lookback_days, self.fields
+            landing,
+            self.warehouse,
+            self.manifest,
+            self.environment,
+            run_at,
+            self.lookback_days,
+            self.fields,
         )
 
     def backfill(self, run_at: datetime) -> None:
@@ -101,7 +109,9 @@ class Deployment:
             entity_specs(self.manifest, mode),
             page_rows=section.get("page_rows", PAGE_ROWS),
         )
-        pages = land_pages(api, self.warehouse, planned, self.environment, run_at, self.lookback_days)
+        pages = land_pages(
+            api, self.warehouse, planned, self.environment, run_at, self.lookback_days
+        )
         return api_sync.Landing(pages, lists)
 
 

@@ -95,6 +95,8 @@ def _open_objects(fields: Column, opener: Callable[[Column], Column]) -> Column:
 
 def _members(value: Column, path: Column) -> Column:
     def field(member: Column) -> Column:
-        return F.struct(F.array_append(path, member["key"]).alias("path"), member["value"].alias("value"))
+        return F.struct(
+            F.array_append(path, member["key"]).alias("path"), member["value"].alias("value")
+        )
 
     return F.transform(F.map_entries(value.try_cast(MEMBERS)), field)

@@ -17,6 +17,8 @@ from tideline.spec import TableSpec
 QUARTILE_SPAN = 1.349
 # Averages over fewer rows than this say nothing about a load.
 MIN_ROWS = 10
+# A mean may wander by this many standard deviations of its rows, however many rows there are.
+HARMLESS_SHIFT = 0.1
 
 
 def score_loads(
@@ -60,14 +62,20 @@ def score_loads(
         "volume": 2 * (F.sqrt("rows") - F.sqrt("expected_rows")),
         "nulls": F.when(
             nulls["count"] >= MIN_ROWS,
-            2 * F.sqrt(nulls["count"]) * (F.asin(F.sqrt(nulls["mean"])) - F.asin(F.sqrt(_usual(nulls, "mean")))),
+            2
+            * F.sqrt(nulls["count"])
+            * (F.asin(F.sqrt(nulls["mean"])) - F.asin(F.sqrt(_usual(nulls, "mean")))),
         ),
         "lag": _standard_errors(F.col("lag_hours")),
         "amounts": _standard_errors(F.col("log_amount")),
     }
-    scored = grid.withColumns(deviations).withColumns({name: _robust(F.col(name)) for name in deviations})
+    scored = grid.withColumns(deviations).withColumns(
+        {name: _robust(F.col(name)) for name in deviations}
+    )
     findings = [
-        F.when(F.col(name) >= threshold, f"high_{name}").when(F.col(name) <= -threshold, f"low_{name}")
+        F.when(F.col(name) >= threshold, f"high_{name}").when(
+            F.col(name) <= -threshold, f"low_{name}"
+        )
         for name in deviations
     ]
     return scored.select(
@@ -85,7 +93,9 @@ def score_loads(
 
 def _moments(value: Column) -> Column:
     return F.struct(
-        F.count(value).alias("count"), F.avg(value).alias("mean"), F.avg(value * value).alias("square")
+        F.count(value).alias("count"),
+        F.avg(value).alias("mean"),
+        F.avg(value * value).alias("square"),
     )
 
 
@@ -101,7 +111,8 @@ def _standard_errors(moments: Column) -> Column:
     mean, square = _usual(moments, "mean"), _usual(moments, "square")
     spread = square - mean * mean
     measurable = (moments["count"] >= MIN_ROWS) & (spread > 1e-9 * square)
-    return F.when(measurable, (moments["mean"] - mean) / F.sqrt(spread / moments["count"]))
+    error = F.sqrt(spread * (1 / moments["count"] + HARMLESS_SHIFT**2))
+    return F.when(measurable, (moments["mean"] - mean) / error)
 
 
 def _robust(deviation: Column) -> Column:

@@ -21,7 +21,11 @@ def load_report(responses: DataFrame, lists: DataFrame, entities: Sequence[str])
     expected = (
         tenant_list(lists)
         .join(responses.select("run_at").distinct(), "run_at")
-        .select("run_at", F.explode(F.lit(list(entities)).cast("array<string>")).alias("entity"), "tenant")
+        .select(
+            "run_at",
+            F.explode(F.lit(list(entities)).cast("array<string>")).alias("entity"),
+            "tenant",
+        )
     )
     records = F.col("records")
     pages = (

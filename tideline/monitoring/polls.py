@@ -1,4 +1,4 @@
-"""Reports on landed polls: rows with the time ``poll_at`` of their poll and an arrival number ``seq``.
+"""Reports on landed polls: rows with their poll's time ``poll_at`` and an arrival number ``seq``.
 
 Windows here run over aggregates with one row per poll, so their size follows the calendar (two
 polls a day) and not the data.
@@ -39,7 +39,9 @@ def poll_overlap(polls: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def tenant_freshness(polls: DataFrame, spec: TableSpec, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+def tenant_freshness(
+    polls: DataFrame, spec: TableSpec, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
     """When each tenant was last heard of, and its silences up to the newest poll of any tenant.
 
     ``long_gaps`` counts the silences that outlasted the lookback, in which changes may be lost.

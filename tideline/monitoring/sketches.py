@@ -65,7 +65,9 @@ def lag_quantiles(polls: DataFrame, spec: TableSpec) -> DataFrame:
             F.percentile_approx("lag", shares, QUANTILE_ACCURACY).alias("lags"),
         )
     )
-    named = {f"lag_p{percent}": F.col("lags")[place] for place, percent in enumerate(LAG_PERCENTILES)}
+    named = {
+        f"lag_p{percent}": F.col("lags")[place] for place, percent in enumerate(LAG_PERCENTILES)
+    }
     return tenants.withColumns(named).drop("lags")
 
 

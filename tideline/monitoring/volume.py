@@ -16,7 +16,7 @@ from tideline.functions.columns import column
 HOURS_PER_WEEK = 168
 # A poll counts with at most this many times the median of its hour, so a reload teaches nothing.
 SPIKE_LIMIT = 1.5
-# With this many rows in an hour of the week, a tenant's own rhythm weighs as much as the common one.
+# With this many rows in an hour of the week, a tenant's own rhythm counts for half.
 PRIOR_ROWS = 500
 
 
@@ -37,7 +37,11 @@ def fit_volume_model(volumes: DataFrame) -> DataFrame:
     damped = F.col("total") * F.col("weight")
     hours = (
         polls.groupBy("hour")
-        .agg(F.count("*").alias("polls"), F.avg(damped).alias("mean"), F.variance(damped).alias("spread"))
+        .agg(
+            F.count("*").alias("polls"),
+            F.avg(damped).alias("mean"),
+            F.variance(damped).alias("spread"),
+        )
         .collect()
     )
     rhythm = _common_rhythm(hours)
@@ -75,7 +79,7 @@ def expected_volumes(model: DataFrame, polls: DataFrame) -> DataFrame:
 
 
 def forecast_volumes(model: DataFrame, volumes: DataFrame) -> DataFrame:
-    """``predicted_rows`` beside ``actual_rows`` for every modelled tenant in the polls of ``volumes``.
+    """``predicted_rows`` beside ``actual_rows`` for each tenant in the polls of ``volumes``.
 
     The forecast is the median of a Poisson count with the expected mean, which errs least.
     """

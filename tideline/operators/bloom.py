@@ -46,7 +46,7 @@ def _block(keys: Sequence[str], blocks: int) -> Column:
 
 
 def _bits(keys: Sequence[str]) -> dict[str, Column]:
-    """Two bits in each word, chosen by six bits each of a hash that the block does not depend on."""
+    """Two bits in each word, chosen by a hash that the block does not depend on."""
     choice = F.xxhash64(F.lit("bits"), *columns(keys))
 
     def bit(number: int) -> Column:

@@ -1,4 +1,4 @@
-"""Views of a version history: current state, validity intervals, snapshots, changes, as-of joins."""
+"""Views of a version history: current state, intervals, snapshots, changes, as-of joins."""
 
 from __future__ import annotations
 
@@ -114,7 +114,7 @@ class History:
         """Give each event the version of record ``on`` that was valid ``at`` its time, or nulls.
 
         ``names`` maps the wanted history columns to their names in the result. Events and versions
-        are merged into one timeline per record, so the work grows with their sum, not their product.
+        share one timeline per record, so the work grows with their sum, not their product.
         If ``events`` were deduplicated, ``sample_from`` takes the rows that they were made from.
         """
 

@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.functions.columns import all_of, as_tuple, column
+from tideline.functions.columns import all_of, column
 from tideline.functions.rows import row_bytes
 from tideline.operators.schema import require_fit
 from tideline.operators.skew import find_hot_groups, slice_count

@@ -51,7 +51,9 @@ def delete_superseded(rows: DataFrame, keys: Sequence[str], version: str) -> Dat
         .withColumn("_number", F.monotonically_increasing_id())
         .groupBy(*columns(keys))
         .agg(
-            F.max(F.struct(rank, "_number", F.struct(*columns(rows.columns)).alias("row"))).alias("_last"),
+            F.max(
+                F.struct(rank, "_number", F.struct(*columns(rows.columns)).alias("row"))
+            ).alias("_last"),
             F.max(F.struct(rank, (-F.col("_number")).alias("_number"))).alias("_first"),
         )
         .where(F.col("_last._number") == -F.col("_first._number"))
@@ -85,7 +87,9 @@ def _choose(rows: DataFrame, keys: Sequence[str], order: Order, extreme, extreme
     values = other_columns(rows, keys)
     comparable = [name for name in values if _is_comparable(rows.schema[name].dataType)]
     ranked = F.struct(as_tuple(order).alias("_order"), *columns(comparable))
-    chosen = extreme(ranked) if comparable == values else extreme_by(F.struct(*columns(values)), ranked)
+    chosen = extreme(ranked) if comparable == values else extreme_by(
+        F.struct(*columns(values)), ranked
+    )
     return (
         rows.groupBy(*columns(keys))
         .agg(chosen.alias("_row"))

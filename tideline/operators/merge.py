@@ -40,7 +40,9 @@ def unseen_rows(
     return anti_join(staged, held, null_safe, small)
 
 
-def merge_latest(target: DataFrame, staged: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def merge_latest(
+    target: DataFrame, staged: DataFrame, keys: Sequence[str], order: Order
+) -> DataFrame:
     """The newest row of each key on either side, with the columns of both.
 
     The staged row wins a tie, which fills a new column for a version that was loaded without it.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -27,8 +27,8 @@ def warehouse_name(*path: str) -> str:
 def flatten_structs(rows: DataFrame) -> DataFrame:
     """Turn struct fields at any depth into columns called ``parent.child``. Arrays stay whole."""
     paths = [path for path, _ in leaves(rows.schema)]
-    flat = rows.select(*[F.col(".".join(map(quote, path))) for path in paths])
-    return _renamed(flat, [".".join(path) for path in paths])
+    names = _distinct([".".join(path) for path in paths])
+    return rows.select(*[".".join(map(quote, path)) for path in paths]).toDF(*names)
 
 
 def drop_metadata(rows: DataFrame) -> DataFrame:
@@ -39,11 +39,11 @@ def drop_metadata(rows: DataFrame) -> DataFrame:
 
 def uppercase_columns(rows: DataFrame) -> DataFrame:
     """Upper-case the column names. Raises if two of them become the same."""
-    return _renamed(rows, [name.upper() for name in rows.columns])
+    return rows.toDF(*_distinct([name.upper() for name in rows.columns]))
 
 
 def lowercase_columns(rows: DataFrame) -> DataFrame:
-    return _renamed(rows, [name.lower() for name in rows.columns])
+    return rows.toDF(*_distinct([name.lower() for name in rows.columns]))
 
 
 def normalize(rows: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def normalize(rows: DataFrame) -> DataFrame:
 
 
 def with_warehouse_names(rows: DataFrame) -> DataFrame:
-    return _renamed(rows, [warehouse_name(name) for name in rows.columns])
+    return rows.toDF(*_distinct([warehouse_name(name) for name in rows.columns]))
 
 
 def align_to_target(rows: DataFrame, target: StructType) -> DataFrame:
@@ -91,8 +91,8 @@ def timestamps_to_strings(rows: DataFrame) -> DataFrame:
     return rows.select(*[converted(field).alias(field.name) for field in rows.schema])
 
 
-def _renamed(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+def _distinct(names: list[str]) -> list[str]:
     repeated = [name for name, uses in Counter(name.upper() for name in names).items() if uses > 1]
     if repeated:
         raise SchemaMismatch(f"column names collide: {', '.join(repeated)}")
-    return rows.toDF(*names)
+    return names

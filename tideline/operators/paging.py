@@ -83,7 +83,9 @@ def balanced_key_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
     )
 
 
-def _overlapping(sizes: list[tuple[int, int]], offset: int, limit: int) -> tuple[list[int], int, int]:
+def _overlapping(
+    sizes: list[tuple[int, int]], offset: int, limit: int
+) -> tuple[list[int], int, int]:
     """The slices that hold wanted places, and the number of rows before and in them."""
     wanted, before, inside = [], 0, 0
     for slice_no, size in sizes:

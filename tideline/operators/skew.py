@@ -118,8 +118,10 @@ def _slice_starts(wanted: Callable[[Column, Column], Column]) -> Column:
 
 
 def _freeze(sample: DataFrame, cuts: Column, *facts: Column) -> tuple[Cuts, list]:
-    """Fetch the ``cuts`` of a sample, and further ``facts`` about it, and make constants of them."""
+    """Make constants of the ``cuts`` of a sample, and fetch further ``facts`` about it."""
     chosen = sample.withColumn("cuts", cuts)
-    text, count, *found = chosen.select(F.to_json("cuts", EXACT_JSON), F.size("cuts"), *facts).first()
+    text, count, *found = chosen.select(
+        F.to_json("cuts", EXACT_JSON), F.size("cuts"), *facts
+    ).first()
     points = F.from_json(F.lit(text), chosen.schema["cuts"].dataType, EXACT_JSON)
     return Cuts(F.sort_array(points), count), found

@@ -26,6 +26,7 @@ BY_RUN_DAY = by_day("run_at", "RUN_DATE")
 SCAN = ["scan_id", "run_at", "extract_mode", "entity", "tenant", "page_top"]
 # monotonically_increasing_id() sets this many numbers aside for each task.
 IDS_PER_TASK = 1 << 33
+WAVE_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,9 @@ def land_tenant_list(
     run's lists. Raises if they name nobody, since the run would otherwise succeed at doing nothing.
     """
     table = f"TENANT_LISTS_{environment}"
-    request = small_frame(warehouse.spark, [{"request_path": path}], "request_path string, tenant string")
+    request = small_frame(
+        warehouse.spark, [{"request_path": path}], "request_path string, tenant string"
+    )
     warehouse.append(
         table,
         send_requests(request, api.transport, api.policy, connections=1).select(
@@ -86,21 +89,21 @@ def land_pages(
     def landed() -> DataFrame:
         return landed_pages(warehouse, environment, run_at)
 
-    good = checkpointed(summarize(landed()).where(F.col("element_count").isNotNull()))
-    due = _pages_after(good.where(F.col("element_count") == F.col("page_top")), 1)
-    wanted = planned.select(*SCAN, "page_skip").unionByName(due).distinct()
+    known = checkpointed(summarize(landed()).where(F.col("element_count").isNotNull()))
     last_id = warehouse.read(table).agg(F.max("response_id")).first()[0] or 0
+    planned = checkpointed(planned.select(*SCAN, "page_skip"))
     pages_ahead = 1
-    while not (wave := checkpointed(wanted.join(good, PAGE, "left_anti"))).isEmpty():
+    while not (wave := checkpointed(_next_wave(planned, known, pages_ahead))).isEmpty():
         requests = wave.withColumn("request_path", request_path(lookback_days))
         responses = send_requests(requests, api.transport, api.policy, api.connections)
         warehouse.append(
-            table, responses.withColumn("response_id", last_id + 1 + F.monotonically_increasing_id())
+            table,
+            responses.withColumn("response_id", last_id + 1 + F.monotonically_increasing_id()),
         )
         log.info("landed a wave of up to %d pages per scan in %s", pages_ahead, table)
-        pages_ahead = min(4 * pages_ahead, api.max_pages_ahead)
-        wanted = _pages_after(_unfinished(landed().where(F.col("response_id") > last_id)), pages_ahead)
+        known = checkpointed(known.union(summarize(landed().where(F.col("response_id") > last_id))))
         last_id += api.connections * IDS_PER_TASK
+        pages_ahead = min(WAVE_GROWTH * pages_ahead, api.max_pages_ahead)
     return landed()
 
 
@@ -110,17 +113,26 @@ def landed_pages(warehouse: Warehouse, environment: str, run_at: datetime) -> Da
     return day.where(F.col("run_at") == moment(run_at))
 
 
-def _unfinished(wave: DataFrame) -> DataFrame:
-    """The last page of each scan whose pages in ``wave`` were all full."""
+def _next_wave(planned: DataFrame, known: DataFrame, pages_ahead: int) -> DataFrame:
+    """The pages to ask for, given summaries of the ``known`` responses.
+
+    These are the planned pages, the page after any full one, and ``pages_ahead`` more for a scan
+    that has not stopped, as far as they are unknown and lie before a short or failed page.
+    """
     is_full = F.col("element_count").eqNullSafe(F.col("page_top"))
+    pages = known.groupBy(*SCAN, "page_skip").agg(F.bool_or(is_full).alias("full"))
+    scans = pages.groupBy(*SCAN).agg(
+        F.max("page_skip").alias("page_skip"),
+        F.min(F.when(~F.col("full"), F.col("page_skip"))).alias("stop"),
+    )
     return (
-        summarize(wave)
-        .groupBy(*SCAN)
-        .agg(
-            F.max("page_skip").alias("page_skip"),
-            (F.count_if(is_full) == F.count_if(F.col("attempt") == 1)).alias("all_full"),
-        )
-        .where("all_full")
+        planned.union(_pages_after(pages.where(F.col("full")), 1))
+        .union(_pages_after(scans.where(F.col("stop").isNull()), pages_ahead))
+        .join(pages, PAGE, "left_anti")
+        .join(scans.select("scan_id", "stop"), "scan_id", "left")
+        .where(F.col("stop").isNull() | (F.col("page_skip") < F.col("stop")))
+        .drop("stop")
+        .distinct()
     )
 
 

@@ -23,7 +23,7 @@ from tideline.spec import LoadMode, TableSpec
 
 @dataclass(frozen=True)
 class Footprint:
-    """Where in a table a batch can find its keys, and whether they are ``small`` enough to broadcast.
+    """Where a batch's keys can lie in a table, and if they are ``small`` enough to broadcast.
 
     ``layout`` and ``folders`` are ``None`` unless the table is divided by one of the key columns.
     """
@@ -101,7 +101,9 @@ def upsert_latest(
             warehouse.replace_folders(table, rows, batch.layout, batch.folders)
 
 
-def footprint(warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str]) -> Footprint | None:
+def footprint(
+    warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str]
+) -> Footprint | None:
     """Measure a batch against a table in one pass over its keys. An empty batch gives ``None``."""
     layout = warehouse.layout(table)
     if layout and layout.source.upper() not in map(str.upper, keys):

@@ -23,7 +23,9 @@ from tideline.spec import TableSpec
 def prune_to_latest(warehouse: Warehouse, table: str, spec: TableSpec) -> None:
     """Leave one newest row per key, divided by key so that later loads rewrite only a part."""
     rows = warehouse.read(table)
-    warehouse.replace(table, keep_latest(rows, spec.keys, [spec.version]), by_key(rows, spec.keys[0]))
+    warehouse.replace(
+        table, keep_latest(rows, spec.keys, [spec.version]), by_key(rows, spec.keys[0])
+    )
 
 
 def compact_history(
@@ -37,7 +39,9 @@ def compact_history(
     """
     state, rows = warehouse.backing_table(table), warehouse.read(table)
     keyed = rows.where(all_present(spec.keys))
-    repeated = keyed.groupBy(as_tuple(spec.match_keys).alias("version")).agg(F.count("*").alias("copies"))
+    repeated = keyed.groupBy(as_tuple(spec.match_keys).alias("version")).agg(
+        F.count("*").alias("copies")
+    )
     warehouse.record(f"{table}_QUARANTINE", rows.where(~all_present(spec.keys)), state)
     warehouse.record(f"{table}_COMPACTIONS", repeated.where(F.col("copies") > 1), state)
     warehouse.replace(table, greatest_rows(keyed, spec.match_keys, prefer), by_month(spec.version))
@@ -50,7 +54,9 @@ def compact_history(
     )
 
 
-def repair_current(warehouse: Warehouse, table: str, source: DataFrame, spec: TableSpec) -> DataFrame:
+def repair_current(
+    warehouse: Warehouse, table: str, source: DataFrame, spec: TableSpec
+) -> DataFrame:
     """Make a replica agree with a full read of its source, in one step. Returns the changes made.
 
     The changes are kept in ``<table>_REPAIRS``, and keyless rows move to ``<table>_QUARANTINE``.
@@ -68,7 +74,9 @@ def repair_current(warehouse: Warehouse, table: str, source: DataFrame, spec: Ta
     return repairs
 
 
-def apply_source_removals(warehouse: Warehouse, table: str, export: DataFrame, spec: TableSpec) -> DataFrame:
+def apply_source_removals(
+    warehouse: Warehouse, table: str, export: DataFrame, spec: TableSpec
+) -> DataFrame:
     """Carry the deletes that a full ``export`` shows to the warehouse. Returns the tombstones.
 
     ``<table>_TOMBSTONES`` gets one row per record that is gone, and ``<table>_LIVE`` the history

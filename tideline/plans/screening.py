@@ -13,7 +13,9 @@ from tideline.sinks.warehouse import Warehouse
 from tideline.sources.responses import elements
 
 
-def screen_records(warehouse: Warehouse, responses: DataFrame, accepted: str, quarantine: str) -> None:
+def screen_records(
+    warehouse: Warehouse, responses: DataFrame, accepted: str, quarantine: str
+) -> None:
     """Write each element of the good responses to exactly one of two tables.
 
     An accepted ``record`` stays parsed. A faulty one is kept as ``json`` text, with its ``reason``.
@@ -21,14 +23,16 @@ def screen_records(warehouse: Warehouse, responses: DataFrame, accepted: str, qu
     origin = ["response_id", "array_index", "run_at", "entity", "tenant"]
     with cached(with_faults(elements(responses).select(*origin, "record"))) as judged:
         faulty = judged.where(F.col("reason").isNotNull())
-        warehouse.replace(quarantine, faulty.select(*origin, "reason", F.to_json("record").alias("json")))
+        warehouse.replace(
+            quarantine, faulty.select(*origin, "reason", F.to_json("record").alias("json"))
+        )
         warehouse.replace(accepted, judged.where(F.col("reason").isNull()).drop("reason"))
 
 
 def screen_lengths(
     warehouse: Warehouse, rows: DataFrame, limits: Mapping[str, int], staging: str, quarantine: str
 ) -> None:
-    """Stage the rows whose text fits, and quarantine the others uncut, with their ``oversize`` list."""
+    """Stage the rows whose text fits; quarantine the others uncut, with an ``oversize`` list."""
     checked = rows.withColumn("oversize", oversize_values(rows, limits))
     warehouse.replace(quarantine, checked.where(F.size("oversize") > 0))
     warehouse.stage(staging, checked.where(F.size("oversize") == 0).drop("oversize"))

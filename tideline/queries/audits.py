@@ -23,7 +23,9 @@ from tideline.queries.dataset import (
 def reconcile_current(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The claims that the replica lacks, has in excess, or holds differently from the source."""
     findings = reconcile.reconcile_current(*_claims(spark, sf_dir), CLAIMS)
-    return findings.toDF("id", "finding", "source_updated_at", "target_updated_at", "changed_columns")
+    return findings.toDF(
+        "id", "finding", "source_updated_at", "target_updated_at", "changed_columns"
+    )
 
 
 def repair_current(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -31,7 +33,9 @@ def repair_current(spark: SparkSession, sf_dir: str) -> DataFrame:
     source, target = _claims(spark, sf_dir)
     warehouse = warehouse_with(CLAIMS_TABLE, target)
     repairs = maintenance.repair_current(warehouse, CLAIMS_TABLE, source, CLAIMS)
-    return lowercase_columns(repairs).select("id", "repair", "rows_replaced", "status", "amount", "updated_at")
+    return lowercase_columns(repairs).select(
+        "id", "repair", "rows_replaced", "status", "amount", "updated_at"
+    )
 
 
 def reconcile_key_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,7 +68,9 @@ def duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The repeated and incomplete keys in one target of each load mode."""
     targets = {"wh_invoices": INVOICES, "wh_claims": CLAIMS, "wh_promo_claims": PROMO_CLAIMS}
     return union_batches(
-        lowercase_columns(integrity.duplicate_keys(read_export(spark, sf_dir, name), spec.unique_keys))
+        lowercase_columns(
+            integrity.duplicate_keys(read_export(spark, sf_dir, name), spec.unique_keys)
+        )
         .withColumn("id", F.col("id").cast("string"))
         .select(F.lit(name).alias("target_table"), "*")
         for name, spec in targets.items()
@@ -105,7 +111,9 @@ def orphan_references(spark: SparkSession, sf_dir: str) -> DataFrame:
     promo_claims = read_export(spark, sf_dir, "wh_promo_claims")
     claims = integrity.missing_parents(promo_claims, {"id": "claim_id"}, target, source, CLAIMS)
     links = union_batches(
-        rows.withColumns({"link_name": F.lit(name), "parent_id": F.col("id").cast("string")}).drop("id")
+        rows.withColumns(
+            {"link_name": F.lit(name), "parent_id": F.col("id").cast("string")}
+        ).drop("id")
         for name, rows in {"transaction_invoice": invoices, "promo_claim": claims}.items()
     )
     return links.select("link_name", "installationid", "parent_id", "child_rows", "finding")

@@ -11,7 +11,9 @@ newest AS (
     SELECT *, count(*) OVER (PARTITION BY id) AS copies
     FROM wh_claims
     WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, {CLAIM_TIES}) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY updated_at DESC NULLS LAST, {CLAIM_TIES}
+    ) = 1
 ),
 pairs AS (
     SELECT coalesce(s.id, t.id) AS id, s.id IS NOT NULL AS in_source, coalesce(copies, 0) AS copies,
@@ -152,7 +154,8 @@ HAVING variants > 1
 PAGING_REPEATS = f"""
 WITH {LANDED_RECORDS}
 SELECT scan_id, id, count(*) AS copies, count(DISTINCT page_skip) AS pages,
-       min(page_skip + array_index) AS first_record_no, max(page_skip + array_index) AS last_record_no
+       min(page_skip + array_index) AS first_record_no,
+       max(page_skip + array_index) AS last_record_no
 FROM records
 WHERE id IS NOT NULL AND response_id IN (
     SELECT min(response_id) FROM responses WHERE items IS NOT NULL GROUP BY scan_id, page_skip

@@ -50,7 +50,11 @@ def page_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     specs = [*entity_specs(manifest, LoadMode.HISTORY), *backfills]
     return requests.plan_requests(current_tenants(spark, sf_dir), specs, known_rows).select(
-        "entity", "tenant", "extract_mode", "page_skip", requests.request_path().alias("request_path")
+        "entity",
+        "tenant",
+        "extract_mode",
+        "page_skip",
+        requests.request_path().alias("request_path"),
     )
 
 
@@ -80,7 +84,14 @@ def rest_incremental_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
         _scanned_records(spark, sf_dir, ExtractMode.LATEST)
         .where(filters.extract_filter(INVOICES, cutoff))
         .select(
-            "scan_id", "record_no", "run_at", "entity", "tenant", "id", "apicreatedate", "apilastchangedate"
+            "scan_id",
+            "record_no",
+            "run_at",
+            "entity",
+            "tenant",
+            "id",
+            "apicreatedate",
+            "apilastchangedate",
         )
     )
 
@@ -89,7 +100,13 @@ def extract_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The invoices that a full extract and that an incremental one would take."""
     invoices = read_export(spark, sf_dir, "api_invoices")
     return filters.rows_by_extract_mode(invoices, INVOICES, moment(lookback_cutoff(RUN_AT))).select(
-        "extract_mode", "installationid", "id", "apicreatedate", "apilastchangedate", "status", "total"
+        "extract_mode",
+        "installationid",
+        "id",
+        "apicreatedate",
+        "apilastchangedate",
+        "status",
+        "total",
     )
 
 
@@ -105,8 +122,16 @@ def ordered_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each tenant's live invoices in creation order, numbered and cut into pages."""
     order = ["apicreatedate", "id", "apilastchangedate"]
     live = read_export(spark, sf_dir, "api_invoices").where(filters.is_live(INVOICES))
-    return paging.ordered_pages(live.select("installationid", *order), ["installationid"], order).select(
-        "installationid", "record_no", "page_no", "page_rows", "id", "apicreatedate", "apilastchangedate"
+    return paging.ordered_pages(
+        live.select("installationid", *order), ["installationid"], order
+    ).select(
+        "installationid",
+        "record_no",
+        "page_no",
+        "page_rows",
+        "id",
+        "apicreatedate",
+        "apilastchangedate",
     )
 
 
@@ -130,5 +155,8 @@ def _scanned_records(spark: SparkSession, sf_dir: str, mode: ExtractMode) -> Dat
     stored(f"STOPPED_SCANS_{ENVIRONMENT}", followed.stops)
     fields = StructType.fromDDL(f"{COMMON_API_FIELDS}, Total decimal(12,2)")
     return followed.records.withColumns(
-        {field.name.lower(): typed_at(F.col("record"), [field.name], field.dataType) for field in fields}
+        {
+            field.name.lower(): typed_at(F.col("record"), [field.name], field.dataType)
+            for field in fields
+        }
     )

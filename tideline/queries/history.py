@@ -31,7 +31,9 @@ def history_current(spark: SparkSession, sf_dir: str) -> DataFrame:
 def history_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored table of the span in which each invoice version was valid."""
     intervals = stored(f"{INVOICES_TABLE}_INTERVALS", _invoices(spark, sf_dir).intervals())
-    return intervals.select(*RECORD, "version_no", "valid_from", "valid_to", "is_current", "status", "total")
+    return intervals.select(
+        *RECORD, "version_no", "valid_from", "valid_to", "is_current", "status", "total"
+    )
 
 
 def history_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,7 +53,9 @@ def history_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def history_as_of_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each transaction version with the version of its invoice that was valid at that moment."""
     polls = read_export(spark, sf_dir, "transaction_polls").where(all_present(VERSION))
-    transactions = first_rows(polls.select(*VERSION, "invoiceid", "amount", "seq"), VERSION, ["seq"])
+    transactions = first_rows(
+        polls.select(*VERSION, "invoiceid", "amount", "seq"), VERSION, ["seq"]
+    )
     return _invoices(spark, sf_dir).as_of(
         transactions.drop("seq"),
         on=["installationid", "invoiceid"],
@@ -76,7 +80,9 @@ def apply_source_removals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tombstones of the invoices that the warehouse holds and the source has deleted."""
     warehouse = warehouse_with(INVOICES_TABLE, read_export(spark, sf_dir, "wh_invoices"))
     export = read_export(spark, sf_dir, "api_invoices")
-    return lowercase_columns(maintenance.apply_source_removals(warehouse, INVOICES_TABLE, export, INVOICES))
+    return lowercase_columns(
+        maintenance.apply_source_removals(warehouse, INVOICES_TABLE, export, INVOICES)
+    )
 
 
 def _invoices(spark: SparkSession, sf_dir: str, values: Sequence[str] = PREFERENCE) -> History:

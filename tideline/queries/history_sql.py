@@ -14,7 +14,8 @@ chosen AS (
     ) = 1
 ),
 versions AS (
-    SELECT *, row_number() OVER by_age AS version_no, lead(apilastchangedate) OVER by_age AS valid_to
+    SELECT *, row_number() OVER by_age AS version_no,
+           lead(apilastchangedate) OVER by_age AS valid_to
     FROM chosen
     WINDOW by_age AS (PARTITION BY installationid, id ORDER BY apilastchangedate NULLS FIRST)
 )
@@ -39,7 +40,7 @@ HISTORY_SNAPSHOTS = f"""
 WITH {_VERSIONS}
 SELECT snapshot_at, installationid, id, apilastchangedate, status, total
 FROM versions,
-     generate_series(TIMESTAMP '2025-01-01', TIMESTAMP '2025-03-01', INTERVAL 1 MONTH) s(snapshot_at)
+     unnest(['2025-01-01', '2025-02-01', '2025-03-01']::TIMESTAMP[]) times(snapshot_at)
 WHERE apilastchangedate <= snapshot_at AND coalesce(snapshot_at < valid_to, true)
 """
 

@@ -96,11 +96,15 @@ def sync_history_entities(spark: SparkSession, sf_dir: str) -> DataFrame:
     specs = entity_specs(manifest, LoadMode.HISTORY)
     for run_at, mode in landing.runs([spec.name for spec in specs]):
         if mode is ExtractMode.LATEST:
-            api_sync.sync_entities(landing, warehouse, manifest, ENVIRONMENT, run_at, fields=ENTITY_FIELDS)
+            api_sync.sync_entities(
+                landing, warehouse, manifest, ENVIRONMENT, run_at, fields=ENTITY_FIELDS
+            )
 
     versions = small_frame(spark, [], ENTITY_VERSIONS)
     histories = [
-        read_stored(warehouse, spec.target_table(ENVIRONMENT)).withColumn("entity", F.lit(spec.name))
+        read_stored(warehouse, spec.target_table(ENVIRONMENT)).withColumn(
+            "entity", F.lit(spec.name)
+        )
         for spec in specs
         if warehouse.exists(spec.target_table(ENVIRONMENT))
     ]

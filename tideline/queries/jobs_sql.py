@@ -76,7 +76,8 @@ _INVOICE_COLUMNS = """
     installationid, id, apicreatedate, apilastchangedate, apiremoveddate,
     item ->> '$.ClientId', item ->> '$.Status', TRY_CAST(item ->> '$.Total' AS DECIMAL(12, 2)),
     item ->> '$.Payment.Kind', TRY_CAST(item ->> '$.Payment.Paid' AS DECIMAL(12, 2)),
-    item ->> '$.Payment.Payer.City', TRY_CAST(item -> '$.Tags' AS VARCHAR[]), item ->> '$.Note', NULL
+    item ->> '$.Payment.Payer.City', TRY_CAST(item -> '$.Tags' AS VARCHAR[]),
+    item ->> '$.Note', NULL
 """
 
 _RECORD_IS_HELD = "held.installationid = kept.installationid AND held.id = kept.id"

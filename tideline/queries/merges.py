@@ -48,7 +48,9 @@ def merge_by_tenant_id(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def merge_by_version(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The claims after inserting every source row whose id and update time they lacked."""
-    target, staged = read_export(spark, sf_dir, "wh_claims"), read_export(spark, sf_dir, "db_claims")
+    target, staged = read_export(spark, sf_dir, "wh_claims"), read_export(
+        spark, sf_dir, "db_claims"
+    )
     return _merged(CLAIMS_TABLE, target, staged, CLAIMS.match_keys).select(
         "id", "updated_at", "status", "amount", "inserted"
     )
@@ -71,7 +73,7 @@ def merge_by_tenant_version(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def delete_superseded(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The claims that survive a delete by matching values, which loses ids whose newest rows tie."""
+    """The claims that survive a delete by matching values, which loses ids with a tie for newest."""
     warehouse = warehouse_with(CLAIMS_TABLE, read_export(spark, sf_dir, "wh_claims"))
     kept = latest.delete_superseded(warehouse.read(CLAIMS_TABLE), CLAIMS.keys, CLAIMS.version)
     warehouse.replace(CLAIMS_TABLE, kept)
@@ -92,9 +94,13 @@ def rank_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _merged(
-    table: str, target: DataFrame, staged: DataFrame, keys: Sequence[str], layout: Layout | None = None
+    table: str,
+    target: DataFrame,
+    staged: DataFrame,
+    keys: Sequence[str],
+    layout: Layout | None = None,
 ) -> DataFrame:
-    """Store ``target``, merge ``staged`` into it and return it, with new rows marked ``inserted``."""
+    """Store ``target``, merge ``staged`` into it and return it with new rows marked ``inserted``."""
 
     def marked(rows: DataFrame, inserted: bool) -> DataFrame:
         return with_warehouse_names(normalize(rows.withColumn("inserted", F.lit(inserted))))

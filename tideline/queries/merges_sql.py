@@ -19,7 +19,8 @@ WHERE apiremoveddate IS NULL
 MERGE_BY_VERSION = """
 SELECT id, updated_at, status, amount, false AS inserted FROM wh_claims
 UNION ALL
-SELECT id, updated_at, status, amount, true FROM db_claims ANTI JOIN wh_claims USING (id, updated_at)
+SELECT id, updated_at, status, amount, true
+FROM db_claims ANTI JOIN wh_claims USING (id, updated_at)
 """
 
 MERGE_BY_TENANT_VERSION = f"""

@@ -80,7 +80,7 @@ def approx_heavy_tenants(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_known_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The versions of the newest poll, screened against a stored Bloom filter of all earlier ones."""
+    """The newest poll's versions, screened against a stored Bloom filter of all earlier ones."""
     version = ["installationid", "id", "apilastchangedate"]
     rows = _transactions(spark, sf_dir).where(all_present(version))
     newest = F.col("poll_at") >= moment(RUN_AT)
@@ -92,7 +92,9 @@ def poll_volume_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each tenant's rows in the last week's polls, forecast by a model of the weeks before."""
     volumes = checkpointed(volume.poll_volumes(_transactions(spark, sf_dir), "installationid"))
     training = F.col("poll_at") < moment(FORECAST_FROM)
-    model = stored(f"{TRANSACTIONS_TABLE}_VOLUME_MODEL", volume.fit_volume_model(volumes.where(training)))
+    model = stored(
+        f"{TRANSACTIONS_TABLE}_VOLUME_MODEL", volume.fit_volume_model(volumes.where(training))
+    )
     forecast = volume.forecast_volumes(model, volumes.where(~training))
     return forecast.withColumnRenamed("tenant", "installationid")
 

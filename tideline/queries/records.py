@@ -34,7 +34,9 @@ def union_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = read_export(spark, sf_dir, "api_pages")
     clients = records(pages.where(F.col("entity") == CLIENTS.name))
     found = discover_fields(clients).get(CLIENTS.name, [])
-    typed = typed_records(clients, found, flat_schema(CLIENTS.schema, found), "response_id", "array_index")
+    typed = typed_records(
+        clients, found, flat_schema(CLIENTS.schema, found), "response_id", "array_index"
+    )
     return normalize.lowercase_columns(typed).select(
         "response_id",
         "array_index",
@@ -54,7 +56,9 @@ def validate_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse, quarantine = Warehouse.scratch(spark), f"REJECTED_RECORDS_{ENVIRONMENT}"
     pages = read_export(spark, sf_dir, "api_pages")
     screen_records(warehouse, pages, f"ACCEPTED_RECORDS_{ENVIRONMENT}", quarantine)
-    return warehouse.read(quarantine).select("response_id", "array_index", "entity", "tenant", "reason")
+    return warehouse.read(quarantine).select(
+        "response_id", "array_index", "entity", "tenant", "reason"
+    )
 
 
 def timestamps_to_strings(spark: SparkSession, sf_dir: str) -> DataFrame:

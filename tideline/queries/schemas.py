@@ -78,7 +78,15 @@ def merge_with_new_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
         read_stored(warehouse, CLAIMS_TABLE)
         .where(F.col("id").isNotNull())
         .select(
-            "id", "updated_at", "status", "amount", "legacy_ref", "tier", "flagged", "line_codes", "origin"
+            "id",
+            "updated_at",
+            "status",
+            "amount",
+            "legacy_ref",
+            "tier",
+            "flagged",
+            "line_codes",
+            "origin",
         )
     )
 

@@ -73,7 +73,9 @@ def stream_insert_only(spark: SparkSession, sf_dir: str) -> DataFrame:
     earlier = first_rows(polls.where(~streamed & all_present(spec.keys)), spec.keys, ["seq"])
     warehouse = warehouse_with(TRANSACTIONS_TABLE, with_warehouse_names(normalize(earlier)))
     job = partial(loads.stream_inserts, spec=spec)
-    target = _streamed(polls.where(streamed), TRANSACTION_POLLS, "seq", job, TRANSACTIONS_TABLE, warehouse)
+    target = _streamed(
+        polls.where(streamed), TRANSACTION_POLLS, "seq", job, TRANSACTIONS_TABLE, warehouse
+    )
     return target.select(
         "installationid", "id", "seq", "apilastchangedate", "amount", streamed.alias("streamed")
     )
@@ -105,7 +107,9 @@ def stream_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The insert and update events of the pets, each with the plan before and after."""
     job = partial(feeds.stream_change_feed, spec=PETS, values=["plan_code"])
-    return _streamed(read_export(spark, sf_dir, "pet_polls"), PET_POLLS, "seq", job, f"{PETS_TABLE}_FEED")
+    return _streamed(
+        read_export(spark, sf_dir, "pet_polls"), PET_POLLS, "seq", job, f"{PETS_TABLE}_FEED"
+    )
 
 
 def stream_fetch_health(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -28,7 +28,9 @@ def build_session(
     name: str = "tideline", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the recommended settings. The library also works in any other."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(
+        map={**DEFAULT_SETTINGS, **(settings or {})}
+    )
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -194,7 +194,9 @@ class Warehouse:
     def _aligned(self, rows: DataFrame, backing: str) -> tuple[DataFrame, Layout | None]:
         stored = self.spark.table(backing)
         layout = Layout.of(stored.schema)
-        return align_to_target(rows, (stored.drop(layout.name) if layout else stored).schema), layout
+        return align_to_target(
+            rows, (stored.drop(layout.name) if layout else stored).schema
+        ), layout
 
     def _qualified(self, name: str) -> str:
         return f"`{self.database}`.`{_checked(name)}`"

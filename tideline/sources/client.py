@@ -45,7 +45,7 @@ Transport = Callable[[str, str | None], Reply]
 
 @dataclass(frozen=True)
 class RetryPolicy:
-    """Ask up to ``tries`` times, waiting ``first_delay`` seconds and then ``growth`` times longer."""
+    """Ask up to ``tries`` times; wait ``first_delay`` seconds, then ``growth`` times longer."""
 
     tries: int = 7
     first_delay: float = 1
@@ -92,10 +92,8 @@ class HttpTransport:
 
     def __call__(self, path: str, tenant: str | None) -> Reply:
         try:
-            with urllib.request.urlopen(self.request(path, tenant), timeout=self.timeout_seconds) as reply:
+            with self._open(self.request(path, tenant)) as reply:
                 return Reply(reply.status, reply.read().decode("utf-8-sig", "replace"))
-        except urllib.error.HTTPError as refusal:
-            return Reply(refusal.code, _error_body(refusal))
         except (OSError, http.client.HTTPException):
             return Reply(None, None)
 
@@ -110,6 +108,12 @@ class HttpTransport:
             request.add_unredirected_header("Authorization", f"Basic {token}")
         return request
 
+    def _open(self, request: urllib.request.Request):
+        try:
+            return urllib.request.urlopen(request, timeout=self.timeout_seconds)
+        except urllib.error.HTTPError as refusal:
+            return refusal
+
 
 def fetch_batches(
     transport: Transport, policy: RetryPolicy, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
@@ -117,5 +121,7 @@ def fetch_batches(
     """Send a task's requests one at a time, and hand each response to Spark as soon as it is in."""
     for batch in batches:
         for request in batch.to_pylist():
-            for attempt in policy.attempts(partial(transport, request["request_path"], request["tenant"])):
+            for attempt in policy.attempts(
+                partial(transport, request["request_path"], request["tenant"])
+            ):
                 yield pa.RecordBatch.from_pylist([{**request, **attempt._asdict()}], schema)

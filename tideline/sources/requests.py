@@ -19,7 +19,9 @@ from tideline.spec import LOOKBACK_DAYS, PAGE_ROWS, TableSpec
 PAGE_PATH = "/v2/%s?$filter=APIRemovedDate eq null%s&$orderby=APICreateDate&$skip=%d&$top=%d"
 RECENT_FILTER = " and (APILastChangeDate ge datetime'%1$s' or APICreateDate ge datetime'%1$s')"
 
-ATTEMPT_SCHEMA = "attempt int, requested_at timestamp_ntz, elapsed_ms int, http_status int, body string"
+ATTEMPT_SCHEMA = (
+    "attempt int, requested_at timestamp_ntz, elapsed_ms int, http_status int, body string"
+)
 
 
 def plan_requests(
@@ -49,7 +51,9 @@ def plan_requests(
     return planned.select(
         F.xxhash64(*scan).alias("scan_id"),
         *scan,
-        F.explode(F.sequence(F.lit(0), last_skip.cast("long"), F.lit(page_rows))).alias("page_skip"),
+        F.explode(
+            F.sequence(F.lit(0), last_skip.cast("long"), F.lit(page_rows))
+        ).alias("page_skip"),
         F.lit(page_rows).alias("page_top"),
     )
 
@@ -71,7 +75,9 @@ def send_requests(
     There is one task per connection. Every action on the result sends the requests again, so write
     it to a table before doing anything else with it.
     """
-    schema = StructType([*requests.drop("request_path").schema, *StructType.fromDDL(ATTEMPT_SCHEMA)])
+    schema = StructType(
+        [*requests.drop("request_path").schema, *StructType.fromDDL(ATTEMPT_SCHEMA)]
+    )
     fetch = partial(fetch_batches, transport, policy, to_arrow_schema(schema))
     return requests.repartition(connections, "tenant", "request_path").mapInArrow(fetch, schema)
 

@@ -74,7 +74,9 @@ class TableSpec:
         return f"{self.name}_TEMP_{environment}".upper()
 
 
-def database_table(name: str, mode: str = LoadMode.CURRENT, spec_id: int | None = None) -> TableSpec:
+def database_table(
+    name: str, mode: str = LoadMode.CURRENT, spec_id: int | None = None
+) -> TableSpec:
     """A table of the application database, keyed by ``ID`` and versioned by ``UPDATED_AT``."""
     return TableSpec(name, LoadMode(mode), ("ID",), "UPDATED_AT", "INSERTED_AT", spec_id=spec_id)
 

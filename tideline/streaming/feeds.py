@@ -32,10 +32,14 @@ def stream_dedup(
     one task. A version is new if the batch that first saw it is also the last one that did.
     """
     lookback_start = days_before(F.col("poll_at"), lookback_days)
-    on_time = all_present(spec.match_keys) & column(spec.version).between(lookback_start, F.col("poll_at"))
+    on_time = all_present(spec.match_keys) & column(spec.version).between(
+        lookback_start, F.col("poll_at")
+    )
     new_versions = (
         polls.where(on_time)
-        .withColumns({"_event_time": as_instant(column(spec.version)), "_batch": F.current_timestamp()})
+        .withColumns(
+            {"_event_time": as_instant(column(spec.version)), "_batch": F.current_timestamp()}
+        )
         # A row at the watermark itself counts as late, hence the extra second.
         .withWatermark("_event_time", f"{lookback_days} days 1 second")
         .groupBy(*columns(spec.match_keys), "_event_time")
@@ -69,7 +73,9 @@ def stream_change_feed(
         if reach is None:
             return batch
         feed = warehouse.read(table, reach.folders).where(F.col("seq") < first_seq)
-        earlier = semi_join(feed.select(*columns(polled)), batch.select(*columns(spec.keys)), small=reach.small)
+        earlier = semi_join(
+            feed.select(*columns(polled)), batch.select(*columns(spec.keys)), small=reach.small
+        )
         return batch.unionByName(greatest_rows(earlier, spec.keys, ["seq"]))
 
     def load(batch: DataFrame, load_id: str) -> None:

@@ -69,7 +69,9 @@ def replay(
 def ordered_batches(rows: DataFrame, arrival: str, batches: int) -> list[DataFrame]:
     """Divide ``rows`` into up to ``batches`` consecutive parts of about equal size."""
     cuts = even_cuts(rows, column(arrival), batches, batches * SAMPLES_PER_SLICE)
-    return [rows.where(cuts.in_slices(column(arrival), part, part)) for part in range(cuts.count + 1)]
+    return [
+        rows.where(cuts.in_slices(column(arrival), part, part)) for part in range(cuts.count + 1)
+    ]
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
