@@ -12,7 +12,7 @@ from tideline.streaming import feeds, health, loads
 from tideline.streaming.runner import StreamTarget, await_all, ordered_batches
 
 POLLS = "seq bigint, poll_at timestamp_ntz, id int, updated_at timestamp_ntz, note string"
-NOTES = database_table("Notes", "history")
+BILLS = database_table("Bills", "history")
 TABLE = "BILLS_TEST"
 
 
@@ -20,7 +20,7 @@ TABLE = "BILLS_TEST"
 def deliver(spark, warehouse, tmp_path):
     """Land a batch and run a job on it. With ``stop_after``, it is stopped once and restarted."""
     inbox, target = str(tmp_path / "inbox"), StreamTarget(
-        warehouse, TABLE, str(tmp_path / "checkpoint")
+        warehouse, "TEST", str(tmp_path / "checkpoint")
     )
 
     def run(job, schema):
@@ -42,7 +42,7 @@ def deliver(spark, warehouse, tmp_path):
 
 
 def test_history_keeps_first_arrivals_however_late(deliver, warehouse):
-    job = partial(loads.stream_inserts, spec=NOTES)
+    job = partial(loads.stream_inserts, spec=BILLS)
     deliver(
         job,
         [
@@ -62,7 +62,7 @@ def test_history_keeps_first_arrivals_however_late(deliver, warehouse):
 
 
 def test_current_rows_resist_old_versions_and_take_a_late_column(deliver, warehouse):
-    job = partial(loads.stream_current, spec=NOTES, late_columns=["note"])
+    job = partial(loads.stream_current, spec=BILLS, late_columns=["note"])
     deliver(job, [(1, RUN_AT, 1, day(5), None), (2, RUN_AT, 2, day(5), "kept")])
     second = [
         (3, RUN_AT, 1, day(5), "filled"),
@@ -74,7 +74,7 @@ def test_current_rows_resist_old_versions_and_take_a_late_column(deliver, wareho
 
 
 def test_the_feed_has_each_change_once_with_the_values_before_it(deliver, warehouse):
-    job = partial(feeds.stream_change_feed, spec=NOTES, values=["note"])
+    job = partial(feeds.stream_change_feed, spec=BILLS, values=["note"])
     deliver(job, [(1, RUN_AT, 1, None, "a"), (2, RUN_AT, 1, None, "repeat")], stop_after="replace")
     second = [
         (3, RUN_AT, 1, day(2), "b"),
@@ -90,7 +90,7 @@ def test_the_feed_has_each_change_once_with_the_values_before_it(deliver, wareho
 
 
 def test_dedup_ignores_fast_clocks_accepts_the_last_moment_and_forgets(deliver, warehouse):
-    job = partial(feeds.stream_dedup, spec=NOTES)
+    job = partial(feeds.stream_dedup, spec=BILLS)
     deliver(
         job,
         [(1, day(5), 1, day(5), ""), (2, day(5), 1, day(5), ""), (3, day(5), 2, day(25), "fast")],
@@ -110,7 +110,7 @@ def test_dedup_ignores_fast_clocks_accepts_the_last_moment_and_forgets(deliver,
 
 
 def test_pages_delivered_twice_add_nothing_twice_to_any_table(deliver, warehouse):
-    job = partial(loads.stream_pages, spec=api_entity("Bills"), environment="TEST")
+    job = partial(loads.stream_pages, spec=api_entity("Bills"))
     pages = [
         page(record("1"), record(None)),
         page(scan_id=2, http_status=503),

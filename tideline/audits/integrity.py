@@ -129,3 +129,19 @@ def missing_parents(
         .join(at_source, keys, "left")
         .select(*columns(keys), "child_rows", finding.alias("finding"))
     )
+
+
+def ambiguous_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Text keys that differ only by case or outer spaces, which a merge takes for several records.
+
+    There is one row per folded key, with the number of its ``spellings`` and of their rows.
+    """
+    folded = [F.lower(F.trim(column(name))).alias(name) for name in keys]
+    return (
+        rows.where(all_present(keys))
+        .groupBy(*columns(keys))
+        .count()
+        .groupBy(*folded)
+        .agg(F.count("*").alias("spellings"), F.sum("count").alias("row_count"))
+        .where(F.col("spellings") > 1)
+    )

@@ -1,7 +1,7 @@
 """Reports on landed polls: rows with their poll's time ``poll_at`` and an arrival number ``seq``.
 
-Windows here run over aggregates with one row per poll, so their size follows the calendar (two
-polls a day) and not the data.
+Plain windows here run over aggregates with one row per poll, so their size follows the calendar
+(two polls a day) and not the data.
 """
 
 from __future__ import annotations
@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import all_present, as_tuple, column, columns
-from tideline.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, seconds_between
+from tideline.functions.times import (
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    days_before,
+    seconds_between,
+    time_text,
+)
+from tideline.operators import running
+from tideline.operators.filters import is_recent
 from tideline.spec import LOOKBACK_DAYS, TableSpec
 
 
@@ -87,3 +95,51 @@ def poll_effects(polls: DataFrame, spec: TableSpec) -> DataFrame:
         )
     )
     return effects.withColumn("target_rows", F.sum("ids_inserted").over(Window.orderBy("poll_at")))
+
+
+def lookback_cutoffs(
+    polls: DataFrame, spec: TableSpec, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """Each poll's cutoff as it is sent in SQL and in OData, and how its rows stand to it.
+
+    ``only_created`` rows are read for their creation time alone; ``too_old`` rows should have been
+    held back by the source's filter.
+    """
+    cutoff = days_before(F.col("poll_at"), lookback_days)
+    recent = is_recent(spec, cutoff).eqNullSafe(True)
+    changed = (column(spec.version) >= cutoff).eqNullSafe(True)
+    return polls.groupBy("poll_at").agg(
+        F.substring_index(time_text(cutoff), ".", 1).alias("sql_cutoff"),
+        time_text(cutoff, separator="T").alias("odata_cutoff"),
+        F.count("*").alias("row_count"),
+        F.count_if(recent & ~changed).alias("only_created"),
+        F.count_if(~recent).alias("too_old"),
+    )
+
+
+def clock_leads(polls: DataFrame, spec: TableSpec) -> DataFrame:
+    """The tenants that sent changes dated after the poll, and by how many hours at most.
+
+    Once a fast clock is set right, the tenant's next changes look older than those already held.
+    """
+    lead = seconds_between(F.col("poll_at"), column(spec.version))
+    return (
+        polls.where(all_present([spec.keys[0], spec.version]))
+        .groupBy(column(spec.keys[0]))
+        .agg(
+            F.count("*").alias("dated_rows"),
+            F.count_if(lead > 0).alias("future_rows"),
+            (F.max(lead).cast("double") / SECONDS_PER_HOUR).alias("lead_hours"),
+        )
+        .where(F.col("future_rows") > 0)
+    )
+
+
+def overtaken_versions(polls: DataFrame, spec: TableSpec) -> DataFrame:
+    """The versions that first arrived after a newer one, which last-write-wins gets wrong."""
+    dated = polls.where(all_present(spec.match_keys)).select(*columns(spec.match_keys), "seq")
+    arrivals = dated.groupBy(*columns(spec.match_keys)).agg(F.min("seq").alias("seq"))
+    newest = {"overtaken_by": running.max_before(column(spec.version))}
+    return running.with_running(arrivals, spec.keys, ["seq"], newest, sample_from=dated).where(
+        F.col("overtaken_by") > column(spec.version)
+    )

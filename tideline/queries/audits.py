@@ -77,6 +77,12 @@ def duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def ambiguous_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The transaction keys that were polled in several spellings."""
+    polls = read_export(spark, sf_dir, "transaction_polls")
+    return lowercase_columns(integrity.ambiguous_keys(polls, TRANSACTIONS.keys))
+
+
 def silent_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The transaction versions whose values changed between polls under the same change time."""
     polls = read_export(spark, sf_dir, "transaction_polls")

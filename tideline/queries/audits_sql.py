@@ -130,6 +130,15 @@ SELECT * FROM (
 WHERE copies > 1 OR null_key
 """
 
+AMBIGUOUS_KEYS = f"""
+SELECT lower(trim(polls.installationid)) AS installationid, lower(trim(polls.id)) AS id,
+       count(DISTINCT (polls.installationid, polls.id)) AS spellings, count(*) AS row_count
+FROM transaction_polls polls
+WHERE {HAS_KEY}
+GROUP BY 1, 2
+HAVING spellings > 1
+"""
+
 SILENT_CHANGES = f"""
 WITH contents AS (
     SELECT *, to_json((invoiceid, patientid, item, quantity, amount, note))::VARCHAR AS content

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tideline.functions.json_values import typed_at
 from tideline.functions.times import days_before, moment
 from tideline.operators import filters, paging
 from tideline.operators.filters import ExtractMode
+from tideline.operators.records import exact_columns
 from tideline.queries.dataset import (
     ENVIRONMENT,
     INVOICES,
@@ -36,6 +36,11 @@ def tenant_list(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tenants.tenant_list(lists)
 
 
+def tenant_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tenants that joined, and so need a backfill, or left between consecutive runs."""
+    return tenants.tenant_changes(read_export(spark, sf_dir, "installation_lists"))
+
+
 def page_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The requests of the newest run. Full extracts are sized by each tenant's live invoices."""
     manifest = read_export(spark, sf_dir, "table_manifest")
@@ -154,9 +159,4 @@ def _scanned_records(spark: SparkSession, sf_dir: str, mode: ExtractMode) -> Dat
     followed = scans.follow_scans(pages)
     stored(f"STOPPED_SCANS_{ENVIRONMENT}", followed.stops)
     fields = StructType.fromDDL(f"{COMMON_API_FIELDS}, Total decimal(12,2)")
-    return followed.records.withColumns(
-        {
-            field.name.lower(): typed_at(F.col("record"), [field.name], field.dataType)
-            for field in fields
-        }
-    )
+    return followed.records.select("*", *exact_columns(fields))

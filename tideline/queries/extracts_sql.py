@@ -4,6 +4,22 @@ from tideline.queries.dataset_sql import LANDED_RECORDS, LISTED_TENANTS, RUN_AT
 
 TENANT_LIST = f"WITH {LISTED_TENANTS} SELECT * FROM listed"
 
+TENANT_CHANGES = f"""
+WITH {LISTED_TENANTS},
+presence AS (
+    SELECT run_at, tenant, mentions IS NOT NULL AS present
+    FROM (
+        FROM (SELECT DISTINCT run_at FROM installation_lists), (SELECT DISTINCT tenant FROM listed)
+    )
+    LEFT JOIN listed USING (run_at, tenant)
+)
+SELECT run_at, lag(run_at) OVER runs AS previous_run_at, tenant,
+       if(present, 'joined', 'left') AS change
+FROM presence
+WINDOW runs AS (PARTITION BY tenant ORDER BY run_at)
+QUALIFY present <> lag(present) OVER runs
+"""
+
 PAGE_REQUESTS = f"""
 WITH {LISTED_TENANTS},
 scans AS (

@@ -73,7 +73,7 @@ def merge_by_tenant_version(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def delete_superseded(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The claims that survive a delete by matching values, which loses ids with a tie for newest."""
+    """The claims that survive a delete by matching values, which loses ids that tie for newest."""
     warehouse = warehouse_with(CLAIMS_TABLE, read_export(spark, sf_dir, "wh_claims"))
     kept = latest.delete_superseded(warehouse.read(CLAIMS_TABLE), CLAIMS.keys, CLAIMS.version)
     warehouse.replace(CLAIMS_TABLE, kept)
@@ -100,7 +100,7 @@ def _merged(
     keys: Sequence[str],
     layout: Layout | None = None,
 ) -> DataFrame:
-    """Store ``target``, merge ``staged`` into it and return it with new rows marked ``inserted``."""
+    """Store ``target``, merge ``staged`` and return the table, new rows marked ``inserted``."""
 
     def marked(rows: DataFrame, inserted: bool) -> DataFrame:
         return with_warehouse_names(normalize(rows.withColumn("inserted", F.lit(inserted))))

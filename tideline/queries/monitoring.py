@@ -62,6 +62,21 @@ def tenant_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lowercase_columns(polls.tenant_freshness(_transactions(spark, sf_dir), TRANSACTIONS))
 
 
+def lookback_cutoff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cutoff of each transactions poll, and how many of its rows were too old for it."""
+    return polls.lookback_cutoffs(_transactions(spark, sf_dir), TRANSACTIONS)
+
+
+def tenant_clock_leads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tenants whose clocks run ahead, and by how much."""
+    return lowercase_columns(polls.clock_leads(_transactions(spark, sf_dir), TRANSACTIONS))
+
+
+def overtaken_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The transaction versions that first arrived after a newer version of the same record."""
+    return lowercase_columns(polls.overtaken_versions(_transactions(spark, sf_dir), TRANSACTIONS))
+
+
 def approx_key_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct transactions and versions, per day and so far, from stored sketches."""
     warehouse, table = Warehouse.scratch(spark), f"{TRANSACTIONS_TABLE}_KEY_SKETCHES"

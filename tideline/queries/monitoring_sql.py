@@ -92,6 +92,39 @@ WHERE installationid IS NOT NULL
 GROUP BY installationid
 """
 
+LOOKBACK_CUTOFF = """
+SELECT poll_at, strftime(cutoff, '%Y-%m-%d %H:%M:%S') AS sql_cutoff,
+       strftime(cutoff, '%Y-%m-%dT%H:%M:%S.%f') AS odata_cutoff, count(*) AS row_count,
+       count(*) FILTER (apicreatedate >= cutoff AND coalesce(apilastchangedate < cutoff, true))
+           AS only_created,
+       count(*) FILTER (coalesce(greatest(apicreatedate, apilastchangedate) < cutoff, true))
+           AS too_old
+FROM (SELECT *, poll_at - INTERVAL 2 DAY AS cutoff FROM transaction_polls)
+GROUP BY ALL
+"""
+
+TENANT_CLOCK_LEADS = """
+SELECT installationid, count(apilastchangedate) AS dated_rows,
+       count(*) FILTER (apilastchangedate > poll_at) AS future_rows,
+       max(epoch(apilastchangedate - poll_at)) / 3600 AS lead_hours
+FROM transaction_polls
+WHERE installationid IS NOT NULL
+GROUP BY installationid
+HAVING future_rows > 0
+"""
+
+OVERTAKEN_VERSIONS = f"""
+WITH arrivals AS (
+    SELECT installationid, id, apilastchangedate, min(seq) AS seq
+    FROM transaction_polls
+    WHERE {HAS_KEY}
+    GROUP BY ALL
+)
+SELECT *, max(apilastchangedate) OVER (PARTITION BY installationid, id ORDER BY seq) AS overtaken_by
+FROM arrivals
+QUALIFY overtaken_by > apilastchangedate
+"""
+
 EXACT_HEAVY_TENANTS = """
 SELECT installationid, count(*) AS estimated_rows, sum(count(*)) OVER ()::BIGINT AS total_rows
 FROM transaction_polls

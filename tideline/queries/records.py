@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tideline.operators import fields, normalize
-from tideline.operators.records import discover_fields, flat_schema, typed_records
+from tideline.operators.records import discover_fields, exact_columns, flat_schema, typed_records
 from tideline.plans.screening import screen_records
 from tideline.queries.dataset import CLIENTS, ENVIRONMENT, INVOICES, read_export
 from tideline.sinks.layout import by_day
 from tideline.sinks.sized import write_sized
 from tideline.sinks.warehouse import Warehouse
 from tideline.sources.responses import records
+from tideline.spec import COMMON_API_FIELDS
 
 
 def normalize_records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -23,6 +25,13 @@ def normalize_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return normalize.align_to_target(normalize.with_warehouse_names(staged), target)
 
 
+def unwrap_envelope(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per landed record, with its origin and the fields that all entities have."""
+    common = StructType.fromDDL(COMMON_API_FIELDS)
+    landed = records(read_export(spark, sf_dir, "api_pages"))
+    return landed.select("response_id", "array_index", "entity", "tenant", *exact_columns(common))
+
+
 def flatten_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every field of every landed record as a row, with no schema declared."""
     landed = records(read_export(spark, sf_dir, "api_pages"))

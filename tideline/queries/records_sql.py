@@ -12,6 +12,13 @@ SELECT installationid AS "INSTALLATIONID", id AS "ID", apicreatedate AS "APICREA
 FROM api_invoices
 """
 
+UNWRAP_ENVELOPE = f"""
+WITH {LANDED_RECORDS}
+SELECT response_id, array_index, entity, tenant, installationid, id, apicreatedate,
+       apilastchangedate, apiremoveddate
+FROM records
+"""
+
 FLATTEN_RECORDS = f"""
 WITH RECURSIVE {LANDED_FIELDS}
 SELECT response_id, array_index, path AS field_path, kind,

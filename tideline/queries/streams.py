@@ -91,7 +91,7 @@ def stream_current(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The transaction history that the stream builds from raw responses."""
     pages = read_export(spark, sf_dir, "api_pages")
-    job = partial(loads.stream_pages, spec=TRANSACTIONS, environment=ENVIRONMENT)
+    job = partial(loads.stream_pages, spec=TRANSACTIONS)
     history = _streamed(pages, RESPONSE_SCHEMA, "response_id", job, TRANSACTIONS_TABLE)
     return history.select(*TRANSACTION_COLUMNS, "response_id")
 
@@ -128,6 +128,6 @@ def _streamed(
 ) -> DataFrame:
     """Replay ``rows`` through ``job`` and return the table that it fills."""
     warehouse = warehouse or Warehouse.scratch(rows.sparkSession)
-    target = StreamTarget(warehouse, table, checkpoint=f"{warehouse.location}/checkpoint")
+    target = StreamTarget(warehouse, ENVIRONMENT, checkpoint=f"{warehouse.location}/checkpoint")
     replay(rows, schema, arrival, f"{warehouse.location}/inbox", partial(job, target=target))
     return read_stored(warehouse, table)

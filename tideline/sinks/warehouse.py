@@ -50,9 +50,10 @@ class Warehouse:
         return Layout.of(self.spark.table(self._qualified(name)).schema)
 
     def backing_table(self, name: str) -> str:
-        """The table behind the view ``name``. It changes with every :meth:`replace`."""
+        """The table that holds the rows of ``name``. It changes with every :meth:`replace`."""
         described = self.spark.sql(f"DESCRIBE EXTENDED {self._qualified(name)} AS JSON")
-        return re.findall(r"`(\w+)`", json.loads(described.collect()[0][0])["view_text"])[-1]
+        view_text = json.loads(described.collect()[0][0]).get("view_text")
+        return re.findall(r"`(\w+)`", view_text)[-1] if view_text else name
 
     def read(self, name: str, folders: Collection[str] | None = None) -> DataFrame:
         """A table's rows, or those in some of its folders, without the partition column."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +23,11 @@ from tideline.streaming.runner import StreamTarget
 def stream_dedup(
     polls: DataFrame, target: StreamTarget, spec: TableSpec, lookback_days: int = LOOKBACK_DAYS
 ) -> list[StreamingQuery]:
-    """Emit each version once, remembering only the versions that can still come on time.
+    """Write each version once to ``<target table>_VERSIONS``, in bounded memory.
 
-    A row is on time if its version lies within the lookback before its own poll. The others go to
-    ``<table>_SET_ASIDE`` ahead of the watermark, so a tenant with a fast clock cannot advance it.
+    A row is on time if its version lies within the lookback before its own poll, and only versions
+    that can still come on time are remembered. Other rows go to ``<target table>_SET_ASIDE`` ahead
+    of the watermark, so a tenant with a fast clock cannot advance it.
 
     The state is an aggregate because ``dropDuplicates`` would shuffle every copy of a version to
     one task. A version is new if the batch that first saw it is also the last one that did.
@@ -48,24 +49,25 @@ def stream_dedup(
         .select(*columns(spec.match_keys))
     )
 
-    def record_in(table: str):
+    def record_in(suffix: str) -> Callable[[DataFrame, str], None]:
+        table = f"{spec.target_table(target.environment)}_{suffix}"
         return lambda batch, load_id: target.warehouse.record(table, batch, load_id)
 
     return [
-        target.start(new_versions, record_in(target.table), output_mode="update"),
-        target.start(polls.where(~on_time), record_in(f"{target.table}_SET_ASIDE"), "set_aside"),
+        target.start(new_versions, record_in("VERSIONS"), output_mode="update"),
+        target.start(polls.where(~on_time), record_in("SET_ASIDE"), "set_aside"),
     ]
 
 
 def stream_change_feed(
     polls: DataFrame, target: StreamTarget, spec: TableSpec, values: Sequence[str]
 ) -> list[StreamingQuery]:
-    """Append an insert or update event, with the previous ``values``, for each newer version.
+    """Append insert and update events, with the previous ``values``, to ``<target table>_FEED``.
 
     The stored feed is the state. Only its events from before a batch count towards that batch, so
     a batch that comes again gives the same events, and only those not yet stored are appended.
     """
-    warehouse, table = target.warehouse, target.table
+    warehouse, table = target.warehouse, f"{spec.target_table(target.environment)}_FEED"
     polled = [*spec.keys, "seq", spec.version, *values]
 
     def with_last_events(batch: DataFrame, first_seq: Column) -> DataFrame:

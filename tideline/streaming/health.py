@@ -15,7 +15,7 @@ from tideline.streaming.runner import StreamTarget
 def stream_fetch_health(
     responses: DataFrame, target: StreamTarget, window: str = "10 minutes"
 ) -> list[StreamingQuery]:
-    """Keep a table of totals per entity and time window up to date.
+    """Keep the totals per entity and time window in ``FETCH_HEALTH_<environment>`` up to date.
 
     There is no watermark, so no response is too late. The state is one row per entity and window,
     about a thousand a day, however much is fetched.
@@ -25,7 +25,7 @@ def stream_fetch_health(
         with cached(changed_totals):
             upsert_latest(
                 target.warehouse,
-                target.table,
+                f"FETCH_HEALTH_{target.environment}",
                 changed_totals,
                 keys=["window_start", "entity"],
                 order=["responses"],

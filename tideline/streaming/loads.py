@@ -26,14 +26,15 @@ from tideline.streaming.runner import StreamTarget
 def stream_inserts(polls: DataFrame, target: StreamTarget, spec: TableSpec) -> list[StreamingQuery]:
     """Keep the first arrival of each version (history mode) or of each record (insert-only mode).
 
-    Rows without a key go to ``<table>_QUARANTINE``.
+    Rows without a key go to ``<target table>_QUARANTINE``.
     """
+    warehouse, table = target.warehouse, spec.target_table(target.environment)
+    keyed = all_present(spec.keys)
 
     def load(batch: DataFrame, load_id: str) -> None:
-        keyed = all_present(spec.keys)
-        target.warehouse.record(f"{target.table}_QUARANTINE", batch.where(~keyed), load_id)
+        warehouse.record(f"{table}_QUARANTINE", batch.where(~keyed), load_id)
         with cached(first_rows(batch.where(keyed), spec.match_keys, ["seq"])) as staged:
-            merge_staged(target.warehouse, target.table, staged, spec)
+            merge_staged(warehouse, table, staged, spec)
 
     return [target.start(with_warehouse_names(normalize(polls)), load)]
 
@@ -46,25 +47,24 @@ def stream_current(
     Among the rows of one version the first to arrive stays, unless a later one fills one of
     ``late_columns``, which the source gained after the version was first polled.
     """
+    warehouse, table = target.warehouse, spec.target_table(target.environment)
     order = [spec.version, *[column(name).isNotNull() for name in late_columns], earliest("seq")]
 
     def load(batch: DataFrame, load_id: str) -> None:
-        if spec.evolve and target.warehouse.exists(target.table):
-            target.warehouse.widen(target.table, batch.schema)
-        upsert_latest(target.warehouse, target.table, batch, spec.keys, order)
+        if spec.evolve and warehouse.exists(table):
+            warehouse.widen(table, batch.schema)
+        upsert_latest(warehouse, table, batch, spec.keys, order)
 
     return [target.start(with_warehouse_names(normalize(polls)), load)]
 
 
 def stream_pages(
-    responses: DataFrame, target: StreamTarget, spec: TableSpec, environment: str
+    responses: DataFrame, target: StreamTarget, spec: TableSpec
 ) -> list[StreamingQuery]:
     """Load an entity's raw responses as they land, with the side tables of the scheduled job."""
-    if target.table.upper() != spec.target_table(environment):
-        raise ValueError(f"{spec.name} is loaded into {spec.target_table(environment)}")
-    create_target(target.warehouse, spec, environment)
+    create_target(target.warehouse, spec, target.environment)
 
     def load(batch: DataFrame, load_id: str) -> None:
-        load_responses(target.warehouse, batch, [spec], environment, load_id, own_staging=True)
+        load_responses(target.warehouse, batch, [spec], target.environment, load_id)
 
     return [target.start(responses.where(F.col("entity") == spec.name), load)]

@@ -15,13 +15,13 @@ from tideline.sinks.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class StreamTarget:
-    """The warehouse table that a streaming job fills, and the shared folder for its checkpoints.
+    """The warehouse that a streaming job fills, and a shared folder for this job's checkpoints.
 
     Without an ``interval`` the job takes what has arrived and stops, as a scheduled run should.
     """
 
     warehouse: Warehouse
-    table: str
+    environment: str
     checkpoint: str
     interval: str | None = None
 
@@ -77,8 +77,9 @@ def ordered_batches(rows: DataFrame, arrival: str, batches: int) -> list[DataFra
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait for the queries of a job. If one fails, stop the others and raise."""
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()
