@@ -70,9 +70,3 @@ def test_a_merge_reads_only_the_targets_keys(spark, exports, either_join):
 @pytest.mark.parametrize("query", [extracts.fetch_with_retry, audits.silent_changes])
 def test_top_rows_of_a_group_are_chosen_before_the_shuffle(spark, exports, query):
     assert re.search(r"row_number\(\), \d, Partial", plan_of(query(spark, exports)))
-
-
-def test_both_branches_of_silent_changes_share_one_scan(spark, exports):
-    result = audits.silent_changes(spark, exports)
-    result.collect()
-    assert "ReusedExchange" in plan_of(result)

@@ -7,10 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.functions.columns import all_present, as_tuple, column, columns
+from tideline.functions.columns import all_present, any_of, column, columns
 from tideline.functions.json_values import value_at
 from tideline.functions.rows import fingerprint
 from tideline.operators.filters import is_live
+from tideline.operators.joins import semi_join
+from tideline.session import checkpointed
 from tideline.sources.responses import PAGE, elements_of_response
 from tideline.spec import TableSpec
 
@@ -35,40 +37,39 @@ def silent_changes(polls: DataFrame, spec: TableSpec, content: Sequence[str]) ->
     """The versions that were polled with different ``content``, which a merge by version ignores.
 
     ``kept`` and ``latest`` are the contents of the first and the last sighting, and ``noticed_at``
-    is the poll that first showed something other than ``kept``.
+    is the poll that first showed something other than ``kept``. Fingerprints find the few versions
+    concerned, so that only their contents are shuffled.
     """
-    version = as_tuple(spec.match_keys).alias("version")
-    variants = (
-        polls.where(all_present(spec.keys))
-        .groupBy(version, F.struct(*columns(content)).alias("content"))
+    version = columns(spec.match_keys)
+    keyed = polls.where(all_present(spec.keys))
+    hashes = fingerprint(polls.select(*columns(content)).schema)
+    changed = (
+        keyed.groupBy(*version)
+        .agg(any_of(F.min(half) != F.max(half) for half in hashes).alias("_changed"))
+        .where("_changed")
+        .drop("_changed")
+    )
+    variants = checkpointed(
+        semi_join(keyed, checkpointed(changed), null_safe=[spec.version])
+        .groupBy(F.struct(*version).alias("version"), F.struct(*columns(content)).alias("content"))
         .agg(
             F.count("*").alias("sightings"),
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
-            F.min_by("poll_at", "seq").alias("first_poll_at"),
+            F.min_by("poll_at", "seq").alias("noticed_at"),
         )
     )
     totals = variants.groupBy("version").agg(
         F.sum("sightings").alias("sightings"),
         F.count("*").alias("variants"),
-        F.min_by("content", F.struct("first_seq", "first_poll_at")).alias("kept"),
+        F.min_by("content", "first_seq").alias("kept"),
         F.max_by("content", "last_seq").alias("latest"),
     )
-    # Spark keeps only the first two variants of a version ahead of the shuffle. Both branches name
-    # all aggregates of `variants`, so that they share one scan of the polls.
-    arrival = Window.partitionBy("version").orderBy("first_seq", "last_seq", "sightings")
-    second_variants = (
-        variants.withColumn("place", F.row_number().over(arrival))
-        .where(F.col("place") == 2)
-        .select("version", F.col("first_poll_at").alias("noticed_at"))
-    )
-    return totals.join(second_variants, "version").select(
-        *[F.col("version")[f"_{place}"].alias(name) for place, name in enumerate(spec.match_keys)],
-        "sightings",
-        "variants",
-        "kept",
-        "latest",
-        "noticed_at",
+    # Spark keeps only the first two variants of a version on each side of this shuffle.
+    place = F.row_number().over(Window.partitionBy("version").orderBy("first_seq"))
+    second = variants.withColumn("place", place).where(F.col("place") == 2)
+    return totals.join(second.select("version", "noticed_at"), "version").select(
+        "version.*", "sightings", "variants", "kept", "latest", "noticed_at"
     )
 
 
