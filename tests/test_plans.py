@@ -54,17 +54,19 @@ def test_filters_reach_the_scan(spark, exports):
     )
 
 
-def test_a_merge_reads_only_the_targets_keys(spark, exports, either_join):
-    staged, target = read_export(spark, exports, "db_claims"), read_export(
-        spark, exports, "wh_claims"
-    )
+def test_a_small_batch_is_matched_against_the_targets_keys_where_they_lie(spark, exports):
+    staged, target = (read_export(spark, exports, name) for name in ("db_claims", "wh_claims"))
     plan = plan_of(unseen_rows(staged, target, ["id", "updated_at"]))
     assert "ReadSchema: struct<id:bigint,updated_at:timestamp_ntz>" in plan
     assert "legacy_ref" not in plan
-    assert ("Broadcast" in plan, "SortMergeJoin" in plan) == (
-        either_join == "broadcast",
-        either_join == "shuffle",
-    )
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_large_batch_is_shuffled_only_if_its_new_keys_are_many_too(spark, exports, either_join):
+    staged, target = (read_export(spark, exports, name) for name in ("db_claims", "wh_claims"))
+    plan = plan_of(unseen_rows(staged, target, ["id", "updated_at"], small=False))
+    assert ("Broadcast" in plan) == (either_join == "broadcast")
+    assert ("hashpartitioning" in plan) == (either_join == "shuffle")
 
 
 @pytest.mark.parametrize("query", [extracts.fetch_with_retry, audits.silent_changes])

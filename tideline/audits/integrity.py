@@ -122,11 +122,8 @@ def missing_parents(
     finding = F.when(
         F.col("live"), "not_loaded"
     ).when(~F.col("live"), "removed").otherwise("unknown")
-    # A left join, because an anti join would be pushed below the aggregate that tames hot parents.
-    held = parents.groupBy(*columns(keys)).agg(F.count("*").alias("held_rows"))
     return (
-        wanted.join(held, keys, "left")
-        .where(F.col("held_rows").isNull())
+        wanted.join(parents.select(*columns(keys)).distinct(), keys, "left_anti")
         .join(at_source, keys, "left")
         .select(*columns(keys), "child_rows", finding.alias("finding"))
     )

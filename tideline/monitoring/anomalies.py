@@ -34,62 +34,59 @@ def score_loads(
 
     The polls are read once. The windows see one row per poll, whatever the tenant's size.
     """
-    measures = {
-        "null_share": (~all_present(watched)).cast("double"),
-        "lag_hours": seconds_between(column(spec.version), F.col("poll_at")).cast("double")
-        / SECONDS_PER_HOUR,
-        "log_amount": F.log1p(F.abs(column(amount))),
+    loads = _with_expected_volumes(checkpointed(_measure_loads(polls, spec, amount, watched)))
+    deviations = {
+        # Square roots give counts a variance that does not depend on their level.
+        "volume": 2 * (F.sqrt("rows") - F.sqrt("expected_rows")),
+        "nulls": _share_deviation(F.col("null_share")),
+        "lag": _mean_deviation(F.col("lag_hours")),
+        "amounts": _mean_deviation(F.col("log_amount")),
     }
-    loads = checkpointed(
-        polls.groupBy(column(spec.keys[0]).alias("tenant"), "poll_at").agg(
-            F.count("*").alias("rows"),
-            *[_moments(value).alias(name) for name, value in measures.items()],
+
+    def finding(name: str) -> Column:
+        direction = F.when(F.col(name) > 0, f"high_{name}").otherwise(f"low_{name}")
+        return F.when(F.abs(name) >= threshold, direction)
+
+    return (
+        loads.withColumns(deviations)
+        .withColumns({name: _robust(F.col(name)) for name in deviations})
+        .select(
+            "tenant",
+            "poll_at",
+            F.col("rows").alias("row_count"),
+            "expected_rows",
+            F.col("null_share.mean").alias("null_share"),
+            F.col("lag_hours.mean").alias("mean_lag_hours"),
+            F.expm1("log_amount.mean").alias("typical_amount"),
+            F.greatest(*map(F.abs, deviations)).alias("score"),
+            F.concat_ws(",", *map(finding, deviations)).alias("findings"),
         )
     )
-    tenant = Window.partitionBy("tenant")
-    first_poll = F.min(F.when(F.col("rows") > 0, F.col("poll_at"))).over(tenant)
-    grid = (
+
+
+def _measure_loads(
+    polls: DataFrame, spec: TableSpec, amount: str, watched: Sequence[str]
+) -> DataFrame:
+    lag_seconds = seconds_between(column(spec.version), F.col("poll_at")).cast("double")
+    return polls.groupBy(column(spec.keys[0]).alias("tenant"), "poll_at").agg(
+        F.count("*").alias("rows"),
+        _moments((~all_present(watched)).cast("double")).alias("null_share"),
+        _moments(lag_seconds / SECONDS_PER_HOUR).alias("lag_hours"),
+        _moments(F.log1p(F.abs(column(amount)))).alias("log_amount"),
+    )
+
+
+def _with_expected_volumes(loads: DataFrame) -> DataFrame:
+    """The loads with ``expected_rows``, plus an empty one for each poll that a tenant missed."""
+    polled_at = F.when(F.col("rows") > 0, F.col("poll_at"))
+    return (
         expected_volumes(fit_volume_model(loads), loads)
         .join(loads, ["tenant", "poll_at"], "left")
         .fillna(0, ["rows"])
-        .withColumn("first_poll", first_poll)
+        .withColumn("first_poll", F.min(polled_at).over(Window.partitionBy("tenant")))
         .where(F.col("poll_at") >= F.col("first_poll"))
     )
 
-    # Square roots give counts, and arcsines give shares, a variance that does not depend on level.
-    nulls = F.col("null_share")
-    deviations = {
-        "volume": 2 * (F.sqrt("rows") - F.sqrt("expected_rows")),
-        "nulls": F.when(
-            nulls["count"] >= MIN_ROWS,
-            2
-            * F.sqrt(nulls["count"])
-            * (F.asin(F.sqrt(nulls["mean"])) - F.asin(F.sqrt(_usual(nulls, "mean")))),
-        ),
-        "lag": _standard_errors(F.col("lag_hours")),
-        "amounts": _standard_errors(F.col("log_amount")),
-    }
-    scored = grid.withColumns(deviations).withColumns(
-        {name: _robust(F.col(name)) for name in deviations}
-    )
-    findings = [
-        F.when(F.col(name) >= threshold, f"high_{name}").when(
-            F.col(name) <= -threshold, f"low_{name}"
-        )
-        for name in deviations
-    ]
-    return scored.select(
-        "tenant",
-        "poll_at",
-        F.col("rows").alias("row_count"),
-        "expected_rows",
-        F.col("null_share.mean").alias("null_share"),
-        F.col("lag_hours.mean").alias("mean_lag_hours"),
-        F.expm1("log_amount.mean").alias("typical_amount"),
-        F.greatest(*[F.abs(name) for name in deviations]).alias("score"),
-        F.concat_ws(",", *findings).alias("findings"),
-    )
-
 
 def _moments(value: Column) -> Column:
     return F.struct(
@@ -107,7 +104,13 @@ def _usual(moments: Column, name: str) -> Column:
     )
 
 
-def _standard_errors(moments: Column) -> Column:
+def _share_deviation(moments: Column) -> Column:
+    """Arcsines give shares a variance that does not depend on their level."""
+    shift = F.asin(F.sqrt(moments["mean"])) - F.asin(F.sqrt(_usual(moments, "mean")))
+    return F.when(moments["count"] >= MIN_ROWS, 2 * F.sqrt(moments["count"]) * shift)
+
+
+def _mean_deviation(moments: Column) -> Column:
     mean, square = _usual(moments, "mean"), _usual(moments, "square")
     spread = square - mean * mean
     measurable = (moments["count"] >= MIN_ROWS) & (spread > 1e-9 * square)

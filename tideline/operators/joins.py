@@ -45,15 +45,24 @@ def anti_join(
     return _filter_by_keys(rows, keys, "left_anti", null_safe, small)
 
 
+def keys_missing_from(
+    keys: DataFrame, held: DataFrame, null_safe: Collection[str] = ()
+) -> DataFrame:
+    """The distinct ``keys`` that ``held`` lacks, when both are too large to broadcast."""
+    return _join(keys.distinct(), held.distinct().hint("merge"), "left_anti", null_safe)
+
+
 def _filter_by_keys(
     rows: DataFrame, keys: DataFrame, how: str, null_safe: Collection[str], small: bool | None
 ) -> DataFrame:
-    require_fit(rows.schema, keys.schema)
-    if small is None:
-        small = fits_broadcast(keys)
-    if not small:
-        rows, keys = _salt_hot_keys(rows, keys.distinct())
+    if fits_broadcast(keys) if small is None else small:
+        return _join(rows, F.broadcast(keys), how, null_safe)
+    rows, keys = _salt_hot_keys(rows, keys.distinct())
+    return _join(rows, keys.hint("merge"), how, null_safe).drop("_salt")
+
 
+def _join(rows: DataFrame, keys: DataFrame, how: str, null_safe: Collection[str]) -> DataFrame:
+    require_fit(rows.schema, keys.schema)
     wanted = {name: f"_key_{place}" for place, name in enumerate(keys.columns)}
     lenient = {name.upper() for name in null_safe}
     condition = all_of(
@@ -62,8 +71,7 @@ def _filter_by_keys(
         else column(name) == column(alias)
         for name, alias in wanted.items()
     )
-    lookup = keys.toDF(*wanted.values()).hint("broadcast" if small else "merge")
-    return rows.join(lookup, condition, how).drop("_salt")
+    return rows.join(keys.toDF(*wanted.values()), condition, how)
 
 
 def _salt_hot_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -6,7 +6,7 @@ key with very many rows costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,20 +44,19 @@ def delete_superseded(rows: DataFrame, keys: Sequence[str], version: str) -> Dat
     that tie for newest delete each other, and a null version outranks and deletes all dated ones.
     Use it to see what such a statement does to a table, and :func:`keep_latest` to prune safely.
     """
-    # The first rank is held by one row alone if the highest and lowest row number in it are equal.
     rank = as_tuple([column(version).isNull(), version])
+    number, row = F.col("_number"), F.struct(*columns(rows.columns)).alias("row")
     survivors = (
         rows.where(all_present(keys))
         .withColumn("_number", F.monotonically_increasing_id())
         .groupBy(*columns(keys))
         .agg(
-            F.max(
-                F.struct(rank, "_number", F.struct(*columns(rows.columns)).alias("row"))
-            ).alias("_last"),
-            F.max(F.struct(rank, (-F.col("_number")).alias("_number"))).alias("_first"),
+            F.max(F.struct(rank, number, row)).alias("_highest"),
+            F.max_by(number, F.struct(rank, -number)).alias("_lowest_number"),
         )
-        .where(F.col("_last._number") == -F.col("_first._number"))
-        .select("_last.row.*")
+        # One row alone has the first rank if the highest and lowest row number there are equal.
+        .where(F.col("_highest._number") == F.col("_lowest_number"))
+        .select("_highest.row.*")
     )
     deletable = all_present([*keys, version])
     return survivors.where(deletable).unionByName(rows.where(~deletable))
@@ -83,13 +82,16 @@ def earliest(arrival: str) -> Column:
     return F.bitwise_not(column(arrival))
 
 
-def _choose(rows: DataFrame, keys: Sequence[str], order: Order, extreme, extreme_by) -> DataFrame:
+def _choose(
+    rows: DataFrame, keys: Sequence[str], order: Order, extreme: Callable, extreme_by: Callable
+) -> DataFrame:
     values = other_columns(rows, keys)
     comparable = [name for name in values if _is_comparable(rows.schema[name].dataType)]
     ranked = F.struct(as_tuple(order).alias("_order"), *columns(comparable))
-    chosen = extreme(ranked) if comparable == values else extreme_by(
-        F.struct(*columns(values)), ranked
-    )
+    if comparable == values:
+        chosen = extreme(ranked)
+    else:
+        chosen = extreme_by(F.struct(*columns(values)), ranked)
     return (
         rows.groupBy(*columns(keys))
         .agg(chosen.alias("_row"))

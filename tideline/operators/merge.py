@@ -1,7 +1,8 @@
 """Merge a staged batch with a target that is usually far larger.
 
 While the batch's keys fit in a broadcast, the target is filtered where it lies and never shuffled.
-A larger batch is joined by shuffle, with hot keys salted.
+Of a larger batch only the keys are shuffled against the target's. Loads overlap, so the new keys
+are usually few and can be broadcast back to the batch.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import columns
-from tideline.operators.joins import anti_join, fits_broadcast, semi_join
+from tideline.operators.joins import anti_join, fits_broadcast, keys_missing_from, semi_join
 from tideline.operators.latest import Order, keep_latest
 from tideline.operators.normalize import union_batches
+from tideline.session import checkpointed
 
 
 def unseen_rows(
@@ -35,9 +37,11 @@ def unseen_rows(
     if small is None:
         small = fits_broadcast(offered)
     if small:
-        # What remains is a subset of the staged keys, so it fits as well.
-        held = semi_join(held, offered, null_safe, small=True).distinct()
-    return anti_join(staged, held, null_safe, small)
+        # What remains of the target is a subset of the staged keys, so it fits as well.
+        matched = semi_join(held, offered, null_safe, small=True).distinct()
+        return anti_join(staged, matched, null_safe, small=True)
+    new_keys = checkpointed(keys_missing_from(offered, held, null_safe))
+    return semi_join(staged, new_keys, null_safe=keys)
 
 
 def merge_latest(

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import as_tuple
-from tideline.functions.rows import EXACT_JSON
 
 MIN_SLICES = 16
 MAX_SLICES = 4_096
@@ -23,32 +22,37 @@ SAMPLE_SEED = 1
 
 @dataclass(frozen=True)
 class Cuts:
-    """A sorted array of constants that divides an ordered domain into slices.
+    """``count`` ascending values that divide an ordered domain into slices.
 
-    Being constants, the cuts stay the same when a lost task is computed again.
+    They are held in a local table of one row, so they stay the same when a lost task is run again.
     """
 
-    points: Column
+    table: DataFrame
     count: int
 
     def with_slice(self, rows: DataFrame, point: Column, name: str) -> DataFrame:
         """Add the number of cuts at or below ``point``, or 0 where it is null.
 
         The binary search is unrolled, because Spark compiles projections but not lambda functions.
+        A step names the one before only twice, as the optimizer expands every such mention.
         """
         rows = rows.withColumns({name: F.lit(0), "_point": point})
+        cuts = self.table.scalar()
         for power in reversed(range(self.count.bit_length())):
-            further = F.col(name) + (1 << power)
-            reached = F.get(self.points, further - 1) <= F.col("_point")
-            rows = rows.withColumn(name, F.when(reached, further).otherwise(F.col(name)))
+            step = 1 << power
+            reached = F.get(cuts, F.col(name) + (step - 1)) <= F.col("_point")
+            rows = rows.withColumn(name, F.col(name) + F.when(reached, step).otherwise(0))
         return rows.drop("_point")
 
     def in_slices(self, point: Column, first: int, last: int) -> Column:
         """Whether ``point`` lies in one of the slices from ``first`` to ``last``."""
-        above = point >= self.points[first - 1] if first > 0 else F.lit(True)
-        below = point < self.points[last] if last < self.count else F.lit(True)
+        above = point >= self._cut(first - 1) if first > 0 else F.lit(True)
+        below = point < self._cut(last) if last < self.count else F.lit(True)
         return above & below
 
+    def _cut(self, place: int) -> Column:
+        return self.table.select(F.col("cuts")[place]).scalar()
+
 
 @dataclass(frozen=True)
 class HotGroups:
@@ -118,10 +122,10 @@ def _slice_starts(wanted: Callable[[Column, Column], Column]) -> Column:
 
 
 def _freeze(sample: DataFrame, cuts: Column, *facts: Column) -> tuple[Cuts, list]:
-    """Make constants of the ``cuts`` of a sample, and fetch further ``facts`` about it."""
-    chosen = sample.withColumn("cuts", cuts)
-    text, count, *found = chosen.select(
-        F.to_json("cuts", EXACT_JSON), F.size("cuts"), *facts
-    ).first()
-    points = F.from_json(F.lit(text), chosen.schema["cuts"].dataType, EXACT_JSON)
-    return Cuts(F.sort_array(points), count), found
+    """Fetch the ``cuts`` of a sample, and further ``facts`` about it, in one job."""
+    about = as_tuple([F.size("cuts"), *facts]).alias("about")
+    chosen = sample.withColumn("cuts", cuts).select("cuts", about)
+    fetched = chosen.toArrow()
+    count, *found = fetched["about"][0].as_py().values()
+    table = sample.sparkSession.createDataFrame(fetched.select(["cuts"]), chosen.schema[:1])
+    return Cuts(table, count), found

@@ -96,10 +96,8 @@ def land_pages(
     while not (wave := checkpointed(_next_wave(planned, known, pages_ahead))).isEmpty():
         requests = wave.withColumn("request_path", request_path(lookback_days))
         responses = send_requests(requests, api.transport, api.policy, api.connections)
-        warehouse.append(
-            table,
-            responses.withColumn("response_id", last_id + 1 + F.monotonically_increasing_id()),
-        )
+        response_id = last_id + 1 + F.monotonically_increasing_id()
+        warehouse.append(table, responses.withColumn("response_id", response_id), rebalance=False)
         log.info("landed a wave of up to %d pages per scan in %s", pages_ahead, table)
         known = checkpointed(known.union(summarize(landed().where(F.col("response_id") > last_id))))
         last_id += api.connections * IDS_PER_TASK

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tideline.functions.columns import shared_columns
 from tideline.functions.times import moment
@@ -14,6 +13,7 @@ from tideline.operators.latest import earliest
 from tideline.operators.normalize import union_batches, uppercase_columns
 from tideline.plans import api_sync, database_sync
 from tideline.plans.loads import upsert_latest
+from tideline.plans.response_load import LINEAGE
 from tideline.queries.dataset import (
     CLAIMS,
     CLAIMS_TABLE,
@@ -123,7 +123,7 @@ def backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
 def backfill_then_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The invoices that the backfill and the polls after it inserted, each with its run."""
     warehouse = _invoice_warehouse(spark, sf_dir)
-    warehouse.widen(INVOICES_TABLE, StructType.fromDDL(api_sync.LINEAGE_SCHEMA))
+    warehouse.widen(INVOICES_TABLE, LINEAGE)
     api_sync.catch_up(read_landing(spark, sf_dir), warehouse, INVOICES, ENVIRONMENT)
     return (
         read_stored(warehouse, INVOICES_TABLE)

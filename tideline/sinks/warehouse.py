@@ -10,6 +10,7 @@ Superseded files stay where they are for running readers; :meth:`Warehouse.unuse
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -24,6 +25,8 @@ from tideline.operators.schema import new_fields
 from tideline.session import shared_folder, unique_suffix
 from tideline.sinks.layout import Layout, by_value
 
+log = logging.getLogger(__name__)
+
 LOAD_ID = "LOAD_ID"
 BY_LOAD = by_value(LOAD_ID, "LOAD")
 
@@ -41,6 +44,7 @@ class Warehouse:
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         database = f"tideline_{unique_suffix()}"
+        log.info("storing tables in the database %s", database)
         return cls(spark, database, f"{shared_folder(spark)}/{database}")
 
     def exists(self, name: str) -> bool:
@@ -80,17 +84,21 @@ class Warehouse:
         """Make ``rows`` the whole table in one step. They may be computed from the table itself."""
         self._publish(name, layout.cluster(rows) if layout else rows, layout)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows by column name, leaving old files alone. A missing table is created."""
+    def append(self, name: str, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add rows by column name, leaving old files alone. A missing table is created.
+
+        Unless ``rebalance`` is off, the rows are first shuffled into files of even size.
+        """
         if not self.exists(name):
             self.replace(name, rows)
             return
         backing = self._qualified(self.backing_table(name))
         rows, layout = self._aligned(rows, backing)
+        if rebalance:
+            rows = layout.cluster(rows) if layout else rows.hint("rebalance")
         # The batches of a stream belong to a session of their own, with its own table cache.
         rows.sparkSession.catalog.refreshTable(backing)
-        rows = layout.label(layout.cluster(rows)) if layout else rows.hint("rebalance")
-        rows.write.insertInto(backing)
+        (layout.label(rows) if layout else rows).write.insertInto(backing)
         self.spark.catalog.refreshTable(backing)
 
     def replace_folders(

@@ -32,15 +32,12 @@ def stream_dedup(
     The state is an aggregate because ``dropDuplicates`` would shuffle every copy of a version to
     one task. A version is new if the batch that first saw it is also the last one that did.
     """
-    lookback_start = days_before(F.col("poll_at"), lookback_days)
-    on_time = all_present(spec.match_keys) & column(spec.version).between(
-        lookback_start, F.col("poll_at")
-    )
+    version, poll_at = column(spec.version), F.col("poll_at")
+    in_lookback = version.between(days_before(poll_at, lookback_days), poll_at)
+    on_time = all_present(spec.match_keys) & in_lookback
     new_versions = (
         polls.where(on_time)
-        .withColumns(
-            {"_event_time": as_instant(column(spec.version)), "_batch": F.current_timestamp()}
-        )
+        .withColumns({"_event_time": as_instant(version), "_batch": F.current_timestamp()})
         # A row at the watermark itself counts as late, hence the extra second.
         .withWatermark("_event_time", f"{lookback_days} days 1 second")
         .groupBy(*columns(spec.match_keys), "_event_time")

@@ -16,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tideline.functions.columns import all_present, column
 from tideline.operators.latest import earliest, first_rows
 from tideline.operators.normalize import normalize, with_warehouse_names
-from tideline.plans.api_sync import create_target, load_responses
 from tideline.plans.loads import merge_staged, upsert_latest
+from tideline.plans.response_load import ResponseLoad, create_target
 from tideline.session import cached
 from tideline.spec import TableSpec
 from tideline.streaming.runner import StreamTarget
@@ -65,6 +65,6 @@ def stream_pages(
     create_target(target.warehouse, spec, target.environment)
 
     def load(batch: DataFrame, load_id: str) -> None:
-        load_responses(target.warehouse, batch, [spec], target.environment, load_id)
+        ResponseLoad(target.warehouse, target.environment, load_id).apply(batch, [spec])
 
     return [target.start(responses.where(F.col("entity") == spec.name), load)]
