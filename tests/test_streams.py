@@ -14,27 +14,27 @@ from tideline.streaming.runner import StreamTarget, await_all, ordered_batches
 POLLS = "seq bigint, poll_at timestamp_ntz, id int, updated_at timestamp_ntz, note string"
 BILLS = database_table("Bills", "history")
 TABLE = "BILLS_TEST"
+FEED = f"{TABLE}_FEED"
+VERSIONS = f"{TABLE}_VERSIONS"
 
 
 @pytest.fixture
 def deliver(spark, warehouse, tmp_path):
     """Land a batch and run a job on it. With ``stop_after``, it is stopped once and restarted."""
-    inbox, target = str(tmp_path / "inbox"), StreamTarget(
-        warehouse, "TEST", str(tmp_path / "checkpoint")
-    )
+    inbox = str(tmp_path / "inbox")
+    target = StreamTarget(warehouse, "TEST", str(tmp_path / "checkpoint"))
 
     def run(job, schema):
         queries = job(spark.readStream.schema(schema).parquet(inbox), target)
         await_all(queries)
         return queries
 
-    def land_and_run(job, batch, stop_after=None):
+    def land_and_run(job, batch, stop_after=None, table=TABLE):
         batch = frame(POLLS, batch) if isinstance(batch, list) else batch
         batch.write.mode("append").parquet(inbox)
         if stop_after:
-            with pytest.raises(StreamingQueryException, match="stopped"), stopping(
-                stop_after, TABLE, after=True
-            ):
+            stop = stopping(stop_after, table, after=True)
+            with stop, pytest.raises(StreamingQueryException, match="stopped"):
                 run(job, batch.schema)
         return run(job, batch.schema)
 
@@ -75,14 +75,15 @@ def test_current_rows_resist_old_versions_and_take_a_late_column(deliver, wareho
 
 def test_the_feed_has_each_change_once_with_the_values_before_it(deliver, warehouse):
     job = partial(feeds.stream_change_feed, spec=BILLS, values=["note"])
-    deliver(job, [(1, RUN_AT, 1, None, "a"), (2, RUN_AT, 1, None, "repeat")], stop_after="replace")
+    first = [(1, RUN_AT, 1, None, "a"), (2, RUN_AT, 1, None, "repeat")]
+    deliver(job, first, stop_after="replace", table=FEED)
     second = [
         (3, RUN_AT, 1, day(2), "b"),
         (4, RUN_AT, 1, day(1), "old"),
         (5, RUN_AT, 1, day(3), "c"),
     ]
-    deliver(job, second, stop_after="append")
-    assert rows_of(warehouse.read(TABLE), "seq", "change_kind", "previous_note", "note") == [
+    deliver(job, second, stop_after="append", table=FEED)
+    assert rows_of(warehouse.read(FEED), "seq", "change_kind", "previous_note", "note") == [
         (1, "insert", None, "a"),
         (3, "update", "a", "b"),
         (5, "update", "b", "c"),
@@ -101,10 +102,10 @@ def test_dedup_ignores_fast_clocks_accepts_the_last_moment_and_forgets(deliver,
         (5, day(5), 3, day(3), ""),
         (6, day(5), 4, too_late, "late"),
     ]
-    deliver(job, second, stop_after="record")
+    deliver(job, second, stop_after="record", table=VERSIONS)
     versions, _ = deliver(job, [(7, day(20), 5, day(20), "")])
 
-    assert rows_of(warehouse.read(TABLE), "ID") == [(1,), (3,), (5,)]
+    assert rows_of(warehouse.read(VERSIONS), "ID") == [(1,), (3,), (5,)]
     assert rows_of(warehouse.read(f"{TABLE}_SET_ASIDE"), "note") == [("fast",), ("late",)]
     assert versions.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 

@@ -76,7 +76,7 @@ def poll_effects(polls: DataFrame, spec: TableSpec) -> DataFrame:
     """What each poll does to a newest-version replica that starts empty.
 
     The version held before a poll is the greatest that earlier polls offered, so all polls are
-    judged in one pass instead of one merge each.
+    counted in one pass instead of one merge each.
     """
     offer = as_tuple([F.max(column(spec.version))]).alias("offer")
     earlier = Window.partitionBy(*columns(spec.keys)).orderBy("poll_at")

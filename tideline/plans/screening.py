@@ -21,12 +21,12 @@ def screen_records(
     An accepted ``record`` stays parsed. A faulty one is kept as ``json`` text, with its ``reason``.
     """
     origin = ["response_id", "array_index", "run_at", "entity", "tenant"]
-    with cached(with_faults(elements(responses).select(*origin, "record"))) as judged:
-        faulty = judged.where(F.col("reason").isNotNull())
+    with cached(with_faults(elements(responses).select(*origin, "record"))) as checked:
+        faulty = checked.where(F.col("reason").isNotNull())
         warehouse.replace(
             quarantine, faulty.select(*origin, "reason", F.to_json("record").alias("json"))
         )
-        warehouse.replace(accepted, judged.where(F.col("reason").isNull()).drop("reason"))
+        warehouse.replace(accepted, checked.where(F.col("reason").isNull()).drop("reason"))
 
 
 def screen_lengths(

@@ -145,7 +145,7 @@ WITH offers AS (
     SELECT id, poll_at, count(*) AS copies, max(coalesce(updated_at, {OLDEST})) AS offer
     FROM pet_polls GROUP BY ALL
 ),
-judged AS (
+compared AS (
     SELECT *, (SELECT max(offer) FROM offers o WHERE o.id = n.id AND o.poll_at < n.poll_at) AS held
     FROM offers n
 )
@@ -154,7 +154,7 @@ SELECT poll_at, sum(copies)::BIGINT AS rows_extracted,
        count(*) FILTER (offer > held) AS ids_updated,
        count(*) FILTER (offer = held) AS ids_unchanged,
        count(*) FILTER (offer < held) AS ids_stale,
-       (SELECT count(DISTINCT id) FROM offers o WHERE o.poll_at <= judged.poll_at) AS target_rows
-FROM judged
+       (SELECT count(DISTINCT id) FROM offers o WHERE o.poll_at <= compared.poll_at) AS target_rows
+FROM compared
 GROUP BY poll_at
 """

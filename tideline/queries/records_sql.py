@@ -41,7 +41,7 @@ WHERE entity = 'Clients'
 
 VALIDATE_RECORDS = rf"""
 WITH {LANDED_RECORDS},
-judged AS (
+checked AS (
     SELECT response_id, array_index, entity, tenant, CASE
         WHEN json_type(item) IS DISTINCT FROM 'OBJECT' THEN 'not_object'
         WHEN (item ->> '$.InstallationId') IS NULL THEN 'no_tenant'
@@ -61,7 +61,7 @@ judged AS (
     END AS reason
     FROM elements
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM checked WHERE reason IS NOT NULL
 """
 
 TIMESTAMPS_TO_STRINGS = """
