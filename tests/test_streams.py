@@ -16,6 +16,7 @@ BILLS = database_table("Bills", "history")
 TABLE = "BILLS_TEST"
 FEED = f"{TABLE}_FEED"
 VERSIONS = f"{TABLE}_VERSIONS"
+HEALTH = "FETCH_HEALTH_TEST"
 
 
 @pytest.fixture
@@ -128,8 +129,8 @@ def test_health_totals_take_in_very_late_responses(deliver, warehouse):
         responses({"requested_at": day(1), "body": "é"}, {"requested_at": day(20)}),
     )
     late = {"requested_at": day(1) + timedelta(minutes=9), "http_status": None, "attempt": 2}
-    deliver(health.stream_fetch_health, responses(late), stop_after="replace_folders")
-    assert rows_of(warehouse.read(TABLE)) == [
+    deliver(health.stream_fetch_health, responses(late), stop_after="replace_folders", table=HEALTH)
+    assert rows_of(warehouse.read(HEALTH)) == [
         (day(1), "Bills", 2, 1, 1, 2, None),
         (day(20), "Bills", 1, 0, 0, 0, None),
     ]

@@ -90,6 +90,24 @@ def test_folders_are_skipped_only_if_the_match_key_decides_the_folder(warehouse)
     assert rows_of(warehouse.read("T")) == [(1, day(1)), (2, day(2)), (3, None)]
 
 
+def test_rows_written_just_before_a_stop_are_not_inserted_again(spark, warehouse):
+    warehouse.replace("T", frame(DATED, [(1, day(1))]), by_day("AT"))
+    staged = frame(DATED, [(2, day(2))])
+    insert_unseen(warehouse, "T", staged, ["ID", "AT"])
+    # As if the run had stopped after writing its files, before the catalog learnt of their folder.
+    backing = f"{warehouse.database}.{warehouse.backing_table('T')}"
+    spark.sql(f"ALTER TABLE {backing} DROP PARTITION (CHANGE_DATE = '2025-03-02')")
+    insert_unseen(warehouse, "T", staged, ["ID", "AT"])
+    assert rows_of(warehouse.read("T")) == [(1, day(1)), (2, day(2))]
+
+
+def test_someone_elses_table_is_not_taken_for_staging(warehouse):
+    frame("ID int", [(1,)]).write.saveAsTable(f"{warehouse.database}.THEIRS")
+    with pytest.raises(ValueError, match="not a staging table"):
+        warehouse.stage("THEIRS", frame("ID int", []))
+    assert rows_of(warehouse.read("THEIRS")) == [(1,)]
+
+
 def test_names_cannot_leave_the_warehouse(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="only letters"):
         warehouse.replace("../T", frame("ID int", []))

@@ -46,21 +46,19 @@ class Api:
 def land_tenant_list(
     api: Api, warehouse: Warehouse, environment: str, run_at: datetime, path: str = TENANT_LIST_PATH
 ) -> DataFrame:
-    """Ask for the tenants, append the answer to ``TENANT_LISTS_<environment>``, and return the
-    run's lists. Raises if they name nobody, since the run would otherwise succeed at doing nothing.
+    """Ask for the tenants, store the answer in ``TENANT_LISTS_<environment>`` and return it.
+
+    Raises if it names nobody, since the run would otherwise succeed at doing nothing.
     """
     table = f"TENANT_LISTS_{environment}"
-    request = small_frame(
-        warehouse.spark, [{"request_path": path}], "request_path string, tenant string"
-    )
-    warehouse.append(
-        table,
-        send_requests(request, api.transport, api.policy, connections=1).select(
-            F.xxhash64("requested_at", "attempt").alias("list_id"),
-            moment(run_at).alias("run_at"),
-            F.when(F.col("http_status") == 200, F.col("body")).alias("body"),
-        ),
+    schema = "request_path string, tenant string"
+    request = small_frame(warehouse.spark, [{"request_path": path}], schema)
+    answers = send_requests(request, api.transport, api.policy, connections=1).select(
+        F.xxhash64("requested_at", "attempt").alias("list_id"),
+        moment(run_at).alias("run_at"),
+        F.when(F.col("http_status") == 200, F.col("body")).alias("body"),
     )
+    warehouse.append(table, answers)
     lists = warehouse.read(table).where(F.col("run_at") == moment(run_at))
     if tenant_list(lists).isEmpty():
         raise RuntimeError(f"the API listed no tenants; its answers are in {table}")
@@ -85,6 +83,7 @@ def land_pages(
     table = f"API_PAGES_{environment}"
     if not warehouse.exists(table):
         warehouse.replace(table, small_frame(warehouse.spark, [], RESPONSE_SCHEMA), BY_RUN_DAY)
+    warehouse.recover(table)
 
     def landed() -> DataFrame:
         return landed_pages(warehouse, environment, run_at)

@@ -69,7 +69,9 @@ def insert_unseen(
     """
     if not warehouse.exists(table):
         warehouse.replace(table, staged, layout)
-    elif batch := footprint(warehouse, table, staged, keys):
+        return
+    warehouse.recover(table)
+    if batch := footprint(warehouse, table, staged, keys):
         held = warehouse.read(table, batch.folders)
         warehouse.append(table, unseen_rows(staged, held, keys, null_safe, batch.small))
 

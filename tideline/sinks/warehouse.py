@@ -55,8 +55,7 @@ class Warehouse:
 
     def backing_table(self, name: str) -> str:
         """The table that holds the rows of ``name``. It changes with every :meth:`replace`."""
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self._qualified(name)} AS JSON")
-        view_text = json.loads(described.collect()[0][0]).get("view_text")
+        view_text = self._describe(name).get("view_text")
         return re.findall(r"`(\w+)`", view_text)[-1] if view_text else name
 
     def read(self, name: str, folders: Collection[str] | None = None) -> DataFrame:
@@ -73,7 +72,10 @@ class Warehouse:
         return backing.select("*", "_metadata.file_path", "_metadata.file_size")
 
     def unused_files(self, name: str) -> DataFrame:
-        """The files in a table's folder that hold none of its rows, for a retention job."""
+        """The files in a table's folder that hold none of its rows, for a retention job.
+
+        Spare the young ones: they may belong to a running write or a running reader.
+        """
         stored = self.spark.read.load(
             f"{self.location}/{_checked(name).upper()}", "binaryFile", recursiveFileLookup=True
         ).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
@@ -101,6 +103,12 @@ class Warehouse:
         (layout.label(rows) if layout else rows).write.insertInto(backing)
         self.spark.catalog.refreshTable(backing)
 
+    def recover(self, name: str) -> None:
+        """Register any folder that an append wrote but was stopped from adding to the catalog."""
+        if self.layout(name):
+            backing = self._qualified(self.backing_table(name))
+            self.spark.sql(f"ALTER TABLE {backing} RECOVER PARTITIONS")
+
     def replace_folders(
         self,
         name: str,
@@ -151,8 +159,11 @@ class Warehouse:
 
     def clear_staging(self, name: str) -> None:
         """Forget whatever a stopped run left in a staging table."""
-        if self.exists(name):
-            self.spark.sql(f"DROP TABLE {self._qualified(name)}")
+        if not self.exists(name):
+            return
+        if self._describe(name)["type"] != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not a staging table")
+        self.spark.sql(f"DROP TABLE {self._qualified(name)}")
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the only content of a staging table, and read them from there."""
@@ -203,9 +214,12 @@ class Warehouse:
     def _aligned(self, rows: DataFrame, backing: str) -> tuple[DataFrame, Layout | None]:
         stored = self.spark.table(backing)
         layout = Layout.of(stored.schema)
-        return align_to_target(
-            rows, (stored.drop(layout.name) if layout else stored).schema
-        ), layout
+        schema = stored.drop(layout.name).schema if layout else stored.schema
+        return align_to_target(rows, schema), layout
+
+    def _describe(self, name: str) -> dict:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self._qualified(name)} AS JSON")
+        return json.loads(described.collect()[0][0])
 
     def _qualified(self, name: str) -> str:
         return f"`{self.database}`.`{_checked(name)}`"
