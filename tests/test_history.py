@@ -80,9 +80,8 @@ def test_compaction_survives_a_stop_and_then_has_nothing_to_do(warehouse):
 def test_a_repair_is_all_or_nothing_and_keeps_columns_of_the_target(warehouse):
     held = [(None, 1, "a"), (1, 1, "b"), (2, 9, "c"), (3, 1, "d"), (3, 1, "d"), (4, 1, "e")]
     warehouse.replace("T", frame("ID int, UPDATED_AT int, LEGACY string", held))
-    source, spec = frame(
-        "id int, updated_at int", [(1, 1), (2, 1), (3, 1), (5, 1)]
-    ), database_table("T")
+    source = frame("id int, updated_at int", [(1, 1), (2, 1), (3, 1), (5, 1)])
+    spec = database_table("T")
     with pytest.raises(Stopped), stopping("_point_view", "T"):
         repair_current(warehouse, "T", source, spec)
     assert rows_of(warehouse.read("T")) == held

@@ -102,8 +102,7 @@ def test_key_ranges_are_even_across_gaps_and_beyond_double_precision(count):
 
 
 def test_key_ranges_from_a_sample_are_nearly_even(spark):
-    ranges = balanced_key_ranges(
-        spark.range(1_600_000).selectExpr("id * id AS id"), "id", 16
-    ).collect()
+    squares = spark.range(1_600_000).selectExpr("id * id AS id")
+    ranges = balanced_key_ranges(squares, "id", 16).collect()
     assert sum(row.row_count for row in ranges) == 1_600_000
     assert all(abs(row.row_count - 100_000) < 5_000 for row in ranges)

@@ -126,9 +126,8 @@ def test_files_stay_within_bounds_whatever_their_rows_weigh(spark, warehouse):
     for _ in range(2):
         write_sized(warehouse, "T", rows, by_value("kind", "FOLDER"), LIMIT)
 
-    files = warehouse.read_with_files("T").groupBy(
-        "kind", "file_path", "file_size"
-    ).count().collect()
+    written = warehouse.read_with_files("T")
+    files = written.groupBy("kind", "file_path", "file_size").count().collect()
     assert all(file.file_size <= LIMIT or file["count"] == 1 for file in files)
     assert [file["count"] for file in files if file.kind == "repetitive"] == [3_000]
     assert len(files) < 40

@@ -119,9 +119,8 @@ def missing_parents(
         .agg(F.count("*").alias("child_rows"))
     )
     at_source = parent_source.groupBy(*columns(keys)).agg(F.bool_and(is_live(spec)).alias("live"))
-    finding = F.when(
-        F.col("live"), "not_loaded"
-    ).when(~F.col("live"), "removed").otherwise("unknown")
+    live = F.col("live")
+    finding = F.when(live, "not_loaded").when(~live, "removed").otherwise("unknown")
     return (
         wanted.join(parents.select(*columns(keys)).distinct(), keys, "left_anti")
         .join(at_source, keys, "left")

@@ -33,6 +33,7 @@ def reconcile_current(source: DataFrame, target: DataFrame, spec: TableSpec) ->
     """
     compared = _compared_columns(source, target, spec)
     theirs, ours = F.col("source"), F.col("target")
+    on_both_sides = theirs.isNotNull() & ours.isNotNull()
     differing = [F.when(_differs(name), name.lower()) for name in compared]
     finding = (
         F.when(ours.isNull(), "missing")
@@ -42,15 +43,13 @@ def reconcile_current(source: DataFrame, target: DataFrame, spec: TableSpec) ->
         .when(any_of(map(_differs, compared)), "differs")
     )
     return (
-        _side_by_side(source, target, spec)
+        _paired_rows(source, target, spec)
         .select(
             *columns(spec.keys),
             finding.alias("finding"),
             theirs[spec.version].alias("source_version"),
             ours[spec.version].alias("target_version"),
-            F.when(theirs.isNotNull() & ours.isNotNull(), F.concat_ws(",", *differing)).alias(
-                "changed_columns"
-            ),
+            F.when(on_both_sides, F.concat_ws(",", *differing)).alias("changed_columns"),
         )
         .where(F.col("finding").isNotNull())
     )
@@ -73,7 +72,7 @@ def needed_repairs(source: DataFrame, target: DataFrame, spec: TableSpec) -> Dat
         for name in other_columns(target, spec.keys)
     ]
     return (
-        _side_by_side(source, target, spec)
+        _paired_rows(source, target, spec)
         .select(
             *columns(spec.keys),
             repair.alias("repair"),
@@ -91,7 +90,8 @@ def key_range_digests(rows: DataFrame, key: str, compared: Sequence[str], width:
     """
     rows = rows.where(column(key).isNotNull()).select(*columns([key, *compared]))
     sums = [F.sum(half.cast("decimal(38,0)")) for half in fingerprint(rows.schema)]
-    return rows.groupBy((column(key) - F.pmod(column(key), F.lit(width))).alias("range_start")).agg(
+    range_start = column(key) - F.pmod(column(key), F.lit(width))
+    return rows.groupBy(range_start.alias("range_start")).agg(
         F.count("*").alias("rows"), F.md5(F.concat_ws(":", F.count("*"), *sums)).alias("digest")
     )
 
@@ -100,13 +100,13 @@ def reconcile_key_ranges(
     source: DataFrame, target: DataFrame, key: str, compared: Sequence[str], width: int
 ) -> DataFrame:
     """Which key ranges agree, so that only the others need to be read again."""
-    theirs = key_range_digests(source, key, compared, width).toDF(
-        "range_start", "source_rows", "source_digest"
-    )
-    ours = key_range_digests(target, key, compared, width).toDF(
-        "range_start", "target_rows", "target_digest"
-    )
-    return theirs.join(ours, "range_start", "full").select(
+
+    def digests(rows: DataFrame, side: str) -> DataFrame:
+        ranges = key_range_digests(rows, key, compared, width)
+        return ranges.toDF("range_start", f"{side}_rows", f"{side}_digest")
+
+    both = digests(source, "source").join(digests(target, "target"), "range_start", "full")
+    return both.select(
         "range_start",
         F.coalesce("source_rows", F.lit(0)).alias("source_rows"),
         F.coalesce("target_rows", F.lit(0)).alias("target_rows"),
@@ -177,12 +177,11 @@ def lookback_coverage(
     )
 
     def total(name: str, reached: bool) -> Column:
-        counted = F.filter(
-            "tallies", lambda tally: (tally["days"] <= F.col("lookback_days")) == reached
-        )
-        return F.aggregate(
-            counted, F.lit(0).cast("long"), lambda so_far, tally: so_far + tally[name]
-        )
+        def add(so_far: Column, tally: Column) -> Column:
+            is_reached = tally["days"] <= F.col("lookback_days")
+            return so_far + F.when(is_reached == reached, tally[name]).otherwise(0)
+
+        return F.aggregate("tallies", F.lit(0).cast("long"), add)
 
     lookbacks = F.explode(F.sequence(F.lit(1), F.lit(max_days)))
     return tallies.withColumn("lookback_days", lookbacks).select(
@@ -202,7 +201,7 @@ def _differs(name: str) -> Column:
     return ~F.col("source")[name].eqNullSafe(F.col("target")[name])
 
 
-def _side_by_side(source: DataFrame, target: DataFrame, spec: TableSpec) -> DataFrame:
+def _paired_rows(source: DataFrame, target: DataFrame, spec: TableSpec) -> DataFrame:
     """Per key: the ``source`` row, the newest ``target`` row and the number of ``target_rows``."""
     keyed = all_present(spec.keys)
     source_row = F.struct(*columns(_compared_columns(source, target, spec)))

@@ -116,10 +116,9 @@ def orphan_references(spark: SparkSession, sf_dir: str) -> DataFrame:
     source, target = _claims(spark, sf_dir)
     promo_claims = read_export(spark, sf_dir, "wh_promo_claims")
     claims = integrity.missing_parents(promo_claims, {"id": "claim_id"}, target, source, CLAIMS)
+    parent_id = F.col("id").cast("string")
     links = union_batches(
-        rows.withColumns(
-            {"link_name": F.lit(name), "parent_id": F.col("id").cast("string")}
-        ).drop("id")
+        rows.withColumns({"link_name": F.lit(name), "parent_id": parent_id}).drop("id")
         for name, rows in {"transaction_invoice": invoices, "promo_claim": claims}.items()
     )
     return links.select("link_name", "installationid", "parent_id", "child_rows", "finding")

@@ -17,9 +17,11 @@ from pyspark.sql.types import StructType
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.rdd.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A run over many tables has more distinct plans than the default of 100 compiled classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -75,6 +77,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a session setting for a block."""
+    usual = spark.conf.get(name)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def small_frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A few rows of settings or results as a DataFrame, without starting Python workers."""
     fields = StructType.fromDDL(schema)

@@ -144,7 +144,7 @@ class Warehouse:
         rows = rows.withColumn(LOAD_ID, F.lit(_checked(load_id)))
         if self.exists(name):
             self.widen(name, rows.schema)
-        self.replace_folders(name, BY_LOAD.cluster(rows), BY_LOAD, [load_id])
+        self.replace_folders(name, rows.hint("rebalance"), BY_LOAD, [load_id])
 
     def widen(self, name: str, schema: StructType) -> list[StructField]:
         """Add and return the fields that the table lacks. Old rows read null; none is rewritten."""

@@ -47,13 +47,12 @@ def plan_requests(
         sizes = known_rows.withColumn("extract_mode", F.lit(ExtractMode.ALL.value))
         planned = planned.join(sizes, ["entity", "tenant", "extract_mode"], "left")
         last_skip = F.coalesce("row_count", last_skip)
+    skips = F.sequence(F.lit(0), last_skip.cast("long"), F.lit(page_rows))
     scan = ["run_at", "extract_mode", "entity", "tenant"]
     return planned.select(
         F.xxhash64(*scan).alias("scan_id"),
         *scan,
-        F.explode(
-            F.sequence(F.lit(0), last_skip.cast("long"), F.lit(page_rows))
-        ).alias("page_skip"),
+        F.explode(skips).alias("page_skip"),
         F.lit(page_rows).alias("page_top"),
     )
 

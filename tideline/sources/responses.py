@@ -44,9 +44,8 @@ def summarize(responses: DataFrame) -> DataFrame:
 
 def elements(responses: DataFrame) -> DataFrame:
     """One row per array element of a good response, as ``array_index`` and variant ``record``."""
-    return responses.select(
-        "*", F.posexplode(elements_of_response()).alias("array_index", "record")
-    ).drop("body")
+    element = F.posexplode(elements_of_response()).alias("array_index", "record")
+    return responses.select("*", element).drop("body")
 
 
 def records(responses: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tideline.monitoring.fetches import fetch_health
 from tideline.plans.loads import upsert_latest
-from tideline.session import cached
+from tideline.session import cached, setting
 from tideline.sinks.layout import by_month
 from tideline.streaming.runner import StreamTarget
 
+STATE_PARTITIONS = 2
+
 
 def stream_fetch_health(
     responses: DataFrame, target: StreamTarget, window: str = "10 minutes"
@@ -32,4 +34,6 @@ def stream_fetch_health(
                 layout=by_month("window_start", "WINDOW_MONTH"),
             )
 
-    return [target.start(fetch_health(responses, window), load, output_mode="update")]
+    # A stream keeps the number of partitions that it started with, and one state store for each.
+    with setting(responses.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+        return [target.start(fetch_health(responses, window), load, output_mode="update")]
