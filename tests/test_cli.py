@@ -29,12 +29,14 @@ def run(warehouse, database, tmp_path):
         fields.Bills = "Total decimal(6,2)"
         """
     )
-    return lambda command, run_at: cli.main(
-        ["--config", str(settings), "--run-at", run_at, command]
-    )
+
+    def run_command(command, run_at="2025-03-15"):
+        cli.main(["--config", str(settings), "--run-at", run_at, *command.split()])
+
+    return run_command
 
 
-def test_sync_database(run, database, warehouse):
+def test_sync_database_and_then_repair(run, database, warehouse):
     rows = [(1, day(1), day(14)), (2, day(1), day(1))]
     append_rows(
         database,
@@ -43,13 +45,18 @@ def test_sync_database(run, database, warehouse):
     )
     run("sync-database", "2025-03-15")
     assert rows_of(warehouse.read("NOTES_TEST")) == rows[:1]
+    run("repair notes")
+    assert rows_of(warehouse.read("NOTES_TEST")) == rows
+    with pytest.raises(ValueError, match="no table Bills in mode current"):
+        run("repair Bills")
 
 
-def test_backfill_and_then_sync_api(run, warehouse):
+def test_backfill_sync_api_and_compact(run, warehouse):
     with mock.patch.object(cli, "HttpTransport", lambda url: FakeApi({"north": 1})):
         run("backfill", "2025-03-15")
     with mock.patch.object(cli, "HttpTransport", lambda url: FakeApi({"north": 2, "south": 0})):
         run("sync-api", "2025-03-15T13:00+01:00")
+    run("compact Bills")
     assert rows_of(warehouse.read("BILLS_TEST"), "ID", "TOTAL", "LOADED_AT") == [
         ("0", Decimal("1.50"), day(15)),
         ("1", Decimal("1.50"), day(15, 12)),

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import frame, ordered, rows_of
+from tests.support import day, frame, ordered, rows_of
 from tideline.errors import SchemaMismatch
 from tideline.operators.latest import delete_superseded, first_rows, keep_latest, rank_versions
 from tideline.operators.merge import merge_latest, unseen_rows
@@ -38,6 +38,14 @@ def test_null_versions_match_only_where_asked(either_join):
     assert payloads(unseen_rows(rows, rows, ["id", "version"], null_safe=["VERSION"])) == "b"
 
 
+def test_versions_match_to_the_microsecond_on_any_day(either_join):
+    schema = "id int, version timestamp_ntz, payload string"
+    held = [(1, day(1), "a"), (1, day(9), "b"), (1, None, "c")]
+    new = [(1, day(9).replace(microsecond=1), "d"), (1, day(5), "e"), (2, None, "f")]
+    staged, target = frame(schema, held[1:] + new), frame(schema, held)
+    assert payloads(unseen_rows(staged, target, ["id", "version"], ["version"])) == "def"
+
+
 def test_keys_of_different_types_are_not_compared():
     with pytest.raises(SchemaMismatch, match="type conflict"):
         unseen_rows(frame("id string", [("01",)]), frame("id int", [(1,)]), ["id"])

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tideline.monitoring.fetches import load_report
 from tideline.operators.filters import ExtractMode
-from tideline.plans import api_sync, database_sync
+from tideline.operators.normalize import uppercase_columns
+from tideline.plans import api_sync, database_sync, maintenance
 from tideline.plans.landing import Api, land_pages, land_tenant_list
 from tideline.session import build_session, small_frame
 from tideline.sinks.warehouse import Warehouse
@@ -24,7 +25,18 @@ from tideline.sources.client import HttpTransport, RetryPolicy
 from tideline.sources.jdbc import Database
 from tideline.sources.requests import plan_requests
 from tideline.sources.tenants import tenant_list
-from tideline.spec import LOOKBACK_DAYS, MANIFEST_SCHEMA, PAGE_ROWS, LoadMode, entity_specs, run_id
+from tideline.spec import (
+    LOOKBACK_DAYS,
+    MANIFEST_SCHEMA,
+    PAGE_ROWS,
+    LoadMode,
+    TableSpec,
+    database_specs,
+    entity_specs,
+    run_id,
+)
+
+log = logging.getLogger(__name__)
 
 # JDBC options, and the environment variables that hold them.
 DATABASE_LOGIN = {"user": "TIDELINE_DB_USER", "password": "TIDELINE_DB_PASSWORD"}
@@ -64,16 +76,24 @@ class Deployment:
         numbered = [{"spec_id": number, **entry} for number, entry in enumerate(entries, start=1)]
         return small_frame(self.spark, numbered, MANIFEST_SCHEMA)
 
+    @cached_property
+    def database(self) -> Database:
+        section = self.settings["database"]
+        options = dict(section.get("options", {}))
+        for option, variable in DATABASE_LOGIN.items():
+            if variable in os.environ:
+                options[option] = os.environ[variable]
+        return Database(self.spark, section["url"], options, section.get("connections", 8))
+
     def sync_database(self, run_at: datetime) -> None:
         """Replicate all database tables."""
-        section = self.settings["database"]
-        login = {
-            key: os.environ[name] for key, name in DATABASE_LOGIN.items() if name in os.environ
-        }
-        options = {**section.get("options", {}), **login}
-        source = Database(self.spark, section["url"], options, section.get("connections", 8))
         database_sync.sync_tables(
-            source, self.warehouse, self.manifest, self.environment, run_at, self.lookback_days
+            self.database,
+            self.warehouse,
+            self.manifest,
+            self.environment,
+            run_at,
+            self.lookback_days,
         )
 
     def sync_api(self, run_at: datetime) -> None:
@@ -99,6 +119,21 @@ class Deployment:
         for spec in entity_specs(self.manifest, LoadMode.INSERT_ONLY, self.fields):
             api_sync.backfill(landing, self.warehouse, spec, self.environment, run_at)
 
+    def repair(self, table: str) -> None:
+        """Make a current-mode table agree with a full read of its source, deletes included."""
+        spec = _named(table, database_specs(self.manifest), LoadMode.CURRENT)
+        source = uppercase_columns(self.database.extract(spec, cutoff=None))
+        target = spec.target_table(self.environment)
+        with self.warehouse.staged(spec.staging_table(self.environment), source) as staged:
+            self.warehouse.widen(target, staged.schema)
+            repairs = maintenance.repair_current(self.warehouse, target, staged, spec)
+        log.info("repaired %d keys of %s", repairs.count(), target)
+
+    def compact(self, table: str) -> None:
+        """Rewrite an API entity's history with each version once, in files of even size."""
+        spec = _named(table, entity_specs(self.manifest, LoadMode.HISTORY), LoadMode.HISTORY)
+        maintenance.compact_history(self.warehouse, spec.target_table(self.environment), spec)
+
     def _land(self, mode: LoadMode, run_at: datetime) -> api_sync.Landing:
         section = self.settings["api"]
         policy = RetryPolicy(**section.get("retry", {}))
@@ -115,11 +150,12 @@ class Deployment:
         return api_sync.Landing(pages, lists)
 
 
-COMMANDS = {
+RUN_COMMANDS = {
     "sync-database": Deployment.sync_database,
     "sync-api": Deployment.sync_api,
     "backfill": Deployment.backfill,
 }
+TABLE_COMMANDS = {"repair": Deployment.repair, "compact": Deployment.compact}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -131,7 +167,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(
         f"tideline {options.command}", settings={"spark.sql.catalogImplementation": "hive"}
     )
-    COMMANDS[options.command](Deployment(spark, settings), options.run_at)
+    deployment = Deployment(spark, settings)
+    if options.command in RUN_COMMANDS:
+        RUN_COMMANDS[options.command](deployment, options.run_at)
+    else:
+        TABLE_COMMANDS[options.command](deployment, options.table)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -144,11 +184,20 @@ def _parser() -> argparse.ArgumentParser:
         help="the time of the run, by default now in UTC; give that of a stopped run to resume it",
     )
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, job in COMMANDS.items():
+    for name, job in RUN_COMMANDS.items():
         commands.add_parser(name, help=job.__doc__)
+    for name, job in TABLE_COMMANDS.items():
+        commands.add_parser(name, help=job.__doc__).add_argument("table")
     return parser
 
 
+def _named(table: str, specs: Sequence[TableSpec], mode: LoadMode) -> TableSpec:
+    for spec in specs:
+        if spec.name.upper() == table.upper() and spec.mode is mode:
+            return spec
+    raise ValueError(f"the settings list no table {table} in mode {mode}")
+
+
 def _wall_clock(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time

@@ -1,8 +1,8 @@
 """Merge a staged batch with a target that is usually far larger.
 
 While the batch's keys fit in a broadcast, the target is filtered where it lies and never shuffled.
-Of a larger batch only the keys are shuffled against the target's. Loads overlap, so the new keys
-are usually few and can be broadcast back to the batch.
+Of a larger batch only the keys are shuffled, against the target's keys from the same days. Loads
+overlap, so the new keys are usually few and can be broadcast back to the batch.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from tideline.functions.columns import columns
+from tideline.functions.columns import column, columns
 from tideline.operators.joins import anti_join, fits_broadcast, keys_missing_from, semi_join
 from tideline.operators.latest import Order, keep_latest
 from tideline.operators.normalize import union_batches
@@ -40,7 +41,7 @@ def unseen_rows(
         # What remains of the target is a subset of the staged keys, so it fits as well.
         matched = semi_join(held, offered, null_safe, small=True).distinct()
         return anti_join(staged, matched, null_safe, small=True)
-    new_keys = checkpointed(keys_missing_from(offered, held, null_safe))
+    new_keys = checkpointed(keys_missing_from(offered, _on_days_of(offered, held), null_safe))
     return semi_join(staged, new_keys, null_safe=keys)
 
 
@@ -55,3 +56,13 @@ def merge_latest(
         [target.withColumn("_staged", F.lit(False)), staged.withColumn("_staged", F.lit(True))]
     )
     return keep_latest(both, keys, [*order, "_staged"]).drop("_staged")
+
+
+def _on_days_of(offered: DataFrame, held: DataFrame) -> DataFrame:
+    """The held keys from the days that the batch has. The calendar bounds this broadcast."""
+    for field in offered.schema:
+        if isinstance(field.dataType, TimestampNTZType | TimestampType):
+            day = column(field.name).cast("date").alias("_day")
+            days = offered.select(day).distinct()
+            held = semi_join(held.select("*", day), days, ["_day"], small=True).drop("_day")
+    return held

@@ -16,6 +16,7 @@ from tideline.sinks.warehouse import Warehouse
 from tideline.sources.client import RetryPolicy, Transport
 from tideline.sources.requests import request_path, send_requests
 from tideline.sources.responses import PAGE, RESPONSE_SCHEMA, summarize
+from tideline.sources.scans import failed_pages
 from tideline.sources.tenants import tenant_list
 from tideline.spec import LOOKBACK_DAYS
 
@@ -101,6 +102,8 @@ def land_pages(
         known = checkpointed(known.union(summarize(landed().where(F.col("response_id") > last_id))))
         last_id += api.connections * IDS_PER_TASK
         pages_ahead = min(WAVE_GROWTH * pages_ahead, api.max_pages_ahead)
+    if failed := failed_pages(known).where(F.col("responses") > 0).count():
+        log.warning("%d pages failed; repeat the run of %s to ask again", failed, run_at)
     return landed()
 
 
