@@ -1,4 +1,4 @@
-"""Size and fingerprint of whole rows, derived from their schema."""
+"""Size, fingerprint and salt of whole rows, derived from their schema."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    DataType,
     MapType,
     StringType,
     StructField,
@@ -16,7 +17,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from tideline.functions.columns import column
+from tideline.functions.columns import column, columns
 
 NESTED = (ArrayType, MapType, StructType, VariantType)
 BYTES_PER_FIELD = 16
@@ -47,6 +48,25 @@ def fingerprint(fields: Iterable[StructField]) -> tuple[Column, Column]:
     return F.xxhash64(F.lit(1), *parts), F.xxhash64(F.lit(2), *parts)
 
 
+def salt(fields: Iterable[StructField], count: int) -> Column:
+    """A number below ``count`` that spreads the rows of one key, and even copies of one row.
+
+    It comes from the row and its input partition. Unlike a random number, it does not depend on the
+    order in which a retried task meets its rows.
+    """
+    values = columns(field.name for field in fields if is_comparable(field.dataType))
+    return F.pmod(F.hash(F.spark_partition_id(), *values), F.lit(count))
+
+
+def is_comparable(data_type: DataType) -> bool:
+    """Whether Spark can sort and hash values of this type."""
+    if isinstance(data_type, StructType):
+        return all(is_comparable(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return is_comparable(data_type.elementType)
+    return not isinstance(data_type, MapType | VariantType)
+
+
 def _flat(field: StructField) -> Column:
     value = column(field.name)
     return F.to_json(value, EXACT_JSON) if isinstance(field.dataType, NESTED) else value

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import all_of, column
-from tideline.functions.rows import row_bytes
+from tideline.functions.rows import row_bytes, salt
 from tideline.operators.schema import require_fit
 from tideline.operators.skew import find_hot_groups, slice_count
 
@@ -75,16 +75,11 @@ def _join(rows: DataFrame, keys: DataFrame, how: str, null_safe: Collection[str]
 
 
 def _salt_hot_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Spread each hot key of ``rows`` over many tasks, and repeat its entry in ``keys`` for each.
-
-    The salt is the input partition. Unlike a random number, it does not depend on the order in
-    which a retried task meets its rows.
-    """
+    """Spread each hot key of ``rows`` over many tasks, and repeat it in ``keys`` for each."""
     hot = find_hot_groups(rows, keys.columns)
     if hot is None:
         return rows, keys
-    salts = F.when(hot.contains_row, slice_count(rows)).otherwise(1)
-    return (
-        rows.withColumn("_salt", F.spark_partition_id() % salts),
-        keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
-    )
+    count = slice_count(rows)
+    row_salt = F.when(hot.contains_row, salt(rows.schema, count)).otherwise(0)
+    all_salts = F.sequence(F.lit(0), F.when(hot.contains_row, count - 1).otherwise(0))
+    return rows.withColumn("_salt", row_salt), keys.withColumn("_salt", F.explode(all_salts))

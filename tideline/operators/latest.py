@@ -10,9 +10,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from tideline.functions.columns import all_present, as_tuple, column, columns, other_columns
+from tideline.functions.rows import is_comparable
 from tideline.operators import running
 
 Order = Sequence[str | Column]
@@ -86,7 +86,7 @@ def _choose(
     rows: DataFrame, keys: Sequence[str], order: Order, extreme: Callable, extreme_by: Callable
 ) -> DataFrame:
     values = other_columns(rows, keys)
-    comparable = [name for name in values if _is_comparable(rows.schema[name].dataType)]
+    comparable = [name for name in values if is_comparable(rows.schema[name].dataType)]
     ranked = F.struct(as_tuple(order).alias("_order"), *columns(comparable))
     if comparable == values:
         chosen = extreme(ranked)
@@ -98,11 +98,3 @@ def _choose(
         .select(*columns(keys), "_row.*")
         .select(*columns(rows.columns))
     )
-
-
-def _is_comparable(data_type: DataType) -> bool:
-    if isinstance(data_type, StructType):
-        return all(_is_comparable(field.dataType) for field in data_type)
-    if isinstance(data_type, ArrayType):
-        return _is_comparable(data_type.elementType)
-    return not isinstance(data_type, MapType | VariantType)

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from tideline.functions.columns import column, quote
+from tideline.functions.rows import salt
 
 IDS_PER_RANGE = 100_000_000
 MAX_KEY_FOLDERS = 4_096
 HASH_FOLDERS = 16
+FOLDER_SHARES = 32
 
 
 @dataclass(frozen=True)
@@ -37,9 +39,13 @@ class Layout:
         folder = F.expr(self.expression).alias(self.name, metadata={"layout": asdict(self)})
         return rows.select("*", folder)
 
-    def cluster(self, rows: DataFrame) -> DataFrame:
-        """Bring each folder's rows together; Spark splits large folders and joins small ones."""
-        return self.label(rows).hint("rebalance", self.name).drop(self.name)
+    def cluster(self, rows: DataFrame, shares: int = FOLDER_SHARES) -> DataFrame:
+        """Bring each folder's rows together, in a few ``shares`` so that no task gets them all.
+
+        Adaptive execution then splits the shares that are still large and joins the small ones.
+        """
+        labelled = self.label(rows).withColumn("_share", salt(rows.schema, shares))
+        return labelled.hint("rebalance", self.name, "_share").drop(self.name, "_share")
 
 
 def by_month(source: str, name: str = "CHANGE_MONTH") -> Layout:
