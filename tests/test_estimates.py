@@ -130,6 +130,23 @@ def test_planted_faults_are_flagged_and_ordinary_loads_are_not():
     assert flagged == [(*load, fault) for load, fault in planted.items()]
 
 
+def test_a_small_tenants_long_silence_is_flagged_but_not_a_short_one_or_one_old_row():
+    polls = [day(1) + timedelta(hours=12 * number) for number in range(56)]
+    # These loads are made up for the test.
+    loads = [("gone", poll_at, 4) for poll_at in polls[:36]]
+    loads += [("quiet", poll_at, 4) for poll_at in polls if poll_at != polls[20]]
+    loads += [("busy", poll_at, 20) for poll_at in polls]
+    rows = [
+        (poll_at, tenant, "1", poll_at - timedelta(hours=2 * number), 5.0)
+        for tenant, poll_at, count in loads
+        for number in range(count)
+    ]
+    rows.append((polls[9], "busy", "1", polls[9] - timedelta(days=400), 5.0))
+    scored = score_loads(frame(f"{POLLS}, amount double", rows), BILLS, "amount", ["id"])
+    flagged = rows_of(scored.where("findings <> ''"), "tenant", "poll_at", "findings")
+    assert flagged == [("gone", poll_at, "low_volume") for poll_at in polls[36:]]
+
+
 def test_few_loads_of_the_exports_are_flagged(spark, exports):
     ((loads,),) = exact(
         exports, "SELECT count(DISTINCT (installationid, poll_at)) FROM transaction_polls"

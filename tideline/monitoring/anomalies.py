@@ -11,7 +11,7 @@ from tideline.functions.columns import all_present, column
 from tideline.functions.times import SECONDS_PER_HOUR, seconds_between
 from tideline.monitoring.volume import expected_volumes, fit_volume_model
 from tideline.session import checkpointed
-from tideline.spec import TableSpec
+from tideline.spec import LOOKBACK_DAYS, TableSpec
 
 # The quartiles of a normal distribution are this many standard deviations apart.
 QUARTILE_SPAN = 1.349
@@ -19,6 +19,10 @@ QUARTILE_SPAN = 1.349
 MIN_ROWS = 10
 # A mean may wander by this many standard deviations of its rows, however many rows there are.
 HARMLESS_SHIFT = 0.1
+# A row's lag counts up to twice the lookback, so that one ancient row cannot flag a load.
+MAX_LAG_HOURS = 2 * 24 * LOOKBACK_DAYS
+# Polls overlap, so it takes this many to bring one poll's worth of new rows.
+POLLS_PER_LOOKBACK = 4
 
 
 def score_loads(
@@ -36,8 +40,7 @@ def score_loads(
     """
     loads = _with_expected_volumes(checkpointed(_measure_loads(polls, spec, amount, watched)))
     deviations = {
-        # Square roots give counts a variance that does not depend on their level.
-        "volume": 2 * (F.sqrt("rows") - F.sqrt("expected_rows")),
+        "volume": _volume_deviation(),
         "nulls": _share_deviation(F.col("null_share")),
         "lag": _mean_deviation(F.col("lag_hours")),
         "amounts": _mean_deviation(F.col("log_amount")),
@@ -68,10 +71,12 @@ def _measure_loads(
     polls: DataFrame, spec: TableSpec, amount: str, watched: Sequence[str]
 ) -> DataFrame:
     lag_seconds = seconds_between(column(spec.version), F.col("poll_at")).cast("double")
+    lag_hours = lag_seconds / SECONDS_PER_HOUR
+    capped_lag = F.signum(lag_hours) * F.least(F.abs(lag_hours), F.lit(MAX_LAG_HOURS))
     return polls.groupBy(column(spec.keys[0]).alias("tenant"), "poll_at").agg(
         F.count("*").alias("rows"),
         _moments((~all_present(watched)).cast("double")).alias("null_share"),
-        _moments(lag_seconds / SECONDS_PER_HOUR).alias("lag_hours"),
+        _moments(capped_lag).alias("lag_hours"),
         _moments(F.log1p(F.abs(column(amount)))).alias("log_amount"),
     )
 
@@ -79,15 +84,27 @@ def _measure_loads(
 def _with_expected_volumes(loads: DataFrame) -> DataFrame:
     """The loads with ``expected_rows``, plus an empty one for each poll that a tenant missed."""
     polled_at = F.when(F.col("rows") > 0, F.col("poll_at"))
+    last_heard = F.max(polled_at).over(Window.partitionBy("tenant").orderBy("poll_at"))
     return (
         expected_volumes(fit_volume_model(loads), loads)
         .join(loads, ["tenant", "poll_at"], "left")
         .fillna(0, ["rows"])
-        .withColumn("first_poll", F.min(polled_at).over(Window.partitionBy("tenant")))
-        .where(F.col("poll_at") >= F.col("first_poll"))
+        .withColumn("last_heard", last_heard)
+        .where(F.col("last_heard").isNotNull())
     )
 
 
+def _volume_deviation() -> Column:
+    """The Poisson deviance of the row count. An empty load answers for its whole silence."""
+    rows, expected = F.col("rows"), F.col("expected_rows")
+    silence = Window.partitionBy("tenant", "last_heard")
+    missed = F.sum(F.when(rows == 0, expected)).over(silence) / POLLS_PER_LOOKBACK
+    deviance = F.when(rows == 0, F.greatest(expected, missed)).otherwise(
+        rows * F.log(rows / expected) - rows + expected
+    )
+    return F.signum(rows - expected) * F.sqrt(2 * F.abs(deviance))
+
+
 def _moments(value: Column) -> Column:
     return F.struct(
         F.count(value).alias("count"),
@@ -119,7 +136,8 @@ def _mean_deviation(moments: Column) -> Column:
 
 
 def _robust(deviation: Column) -> Column:
-    """Centre and scale by the tenant's quartiles, which the anomalies themselves barely move."""
-    quartiles = F.percentile(deviation, [0.25, 0.5, 0.75]).over(Window.partitionBy("tenant"))
+    """Centre and scale by the quartiles of the tenant's non-empty loads."""
+    ordinary = F.when(F.col("rows") > 0, deviation)
+    quartiles = F.percentile(ordinary, [0.25, 0.5, 0.75]).over(Window.partitionBy("tenant"))
     scale = F.greatest(F.lit(1.0), (quartiles[2] - quartiles[0]) / QUARTILE_SPAN)
-    return (deviation - quartiles[1]) / scale
+    return F.coalesce(ordinary - quartiles[1], deviation) / scale
