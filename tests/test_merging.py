@@ -79,6 +79,17 @@ def test_prunes_equal_their_definitions(rows):
     )
 
 
+@settings(max_examples=8, deadline=None, database=None, derandomize=True)
+@given(version_rows, version_rows)
+def test_a_current_table_holds_the_newest_versions_of_the_history(held, polled):
+    target, staged = (frame(VERSIONS, rows).dropna(subset="id") for rows in (held, polled))
+    history = target.union(unseen_rows(staged, target, ["id", "version"], ["version"]))
+    current = merge_latest(target, staged, ["id"], ["version"])
+    newest = keep_latest(history, ["id"], ["version"])
+    assert rows_of(current, "id", "version") == rows_of(newest, "id", "version")
+    assert rows_of(merge_latest(current, staged, ["id"], ["version"])) == rows_of(current)
+
+
 def test_staged_row_wins_a_tie_and_so_fills_a_new_column():
     target = frame("id int, version int, legacy string", [(1, 5, "x"), (2, 5, "y"), (4, 9, "z")])
     staged = frame(

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideline.operators.joins import semi_join
 from tideline.sources.responses import PAGE, record_count
 from tideline.sources.tenants import tenant_list
 from tideline.spec import BATCH_BYTES
@@ -18,15 +19,9 @@ def load_report(responses: DataFrame, lists: DataFrame, entities: Sequence[str])
     The rows come from the tenant lists, so a tenant for which nothing came is reported too.
     """
     load = ["run_at", "entity", "tenant"]
-    expected = (
-        tenant_list(lists)
-        .join(responses.select("run_at").distinct(), "run_at")
-        .select(
-            "run_at",
-            F.explode(F.lit(list(entities)).cast("array<string>")).alias("entity"),
-            "tenant",
-        )
-    )
+    listed = semi_join(tenant_list(lists), responses.select("run_at").distinct())
+    entity = F.explode(F.lit(list(entities)).cast("array<string>")).alias("entity")
+    expected = listed.select("run_at", entity, "tenant")
     records = F.col("records")
     pages = (
         responses.withColumn("records", record_count())

@@ -127,9 +127,8 @@ def ordered_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each tenant's live invoices in creation order, numbered and cut into pages."""
     order = ["apicreatedate", "id", "apilastchangedate"]
     live = read_export(spark, sf_dir, "api_invoices").where(filters.is_live(INVOICES))
-    return paging.ordered_pages(
-        live.select("installationid", *order), ["installationid"], order
-    ).select(
+    pages = paging.ordered_pages(live.select("installationid", *order), ["installationid"], order)
+    return pages.select(
         "installationid",
         "record_no",
         "page_no",

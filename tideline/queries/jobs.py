@@ -101,16 +101,11 @@ def sync_history_entities(spark: SparkSession, sf_dir: str) -> DataFrame:
             )
 
     versions = small_frame(spark, [], ENTITY_VERSIONS)
-    histories = [
-        read_stored(warehouse, spec.target_table(ENVIRONMENT)).withColumn(
-            "entity", F.lit(spec.name)
-        )
-        for spec in specs
-        if warehouse.exists(spec.target_table(ENVIRONMENT))
-    ]
-    return union_batches(
-        [versions, *[rows.select(shared_columns(rows, versions)) for rows in histories]]
-    )
+    for spec in specs:
+        if warehouse.exists(table := spec.target_table(ENVIRONMENT)):
+            history = read_stored(warehouse, table).withColumn("entity", F.lit(spec.name))
+            versions = union_batches([versions, history.select(shared_columns(history, versions))])
+    return versions
 
 
 def backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
