@@ -1,5 +1,7 @@
 """What readers of a warehouse table see while it is written."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -82,6 +84,22 @@ def test_an_upsert_rewrites_only_the_key_ranges_that_it_touches(warehouse, eithe
     assert files_of(warehouse, "T", "ID = 11") == untouched
 
 
+def test_an_upsert_stopped_between_folders_shows_each_key_once_and_can_be_finished(warehouse):
+    old, new = (frame("ID int, VERSION int", [(1, version), (11, version)]) for version in (1, 2))
+    upsert_latest(warehouse, "T", old, ["ID"], ["VERSION"], by_key(old, "ID", ids_per_range=10))
+    switch = warehouse.replace_folders
+
+    def switch_first_folder(name, rows, layout, folders):
+        switch(name, rows, layout, folders[:1])
+        raise Stopped
+
+    with pytest.raises(Stopped), patch.object(warehouse, "replace_folders", switch_first_folder):
+        upsert_latest(warehouse, "T", new, ["ID"], ["VERSION"])
+    assert rows_of(warehouse.read("T")) == [(1, 2), (11, 1)]
+    upsert_latest(warehouse, "T", new, ["ID"], ["VERSION"])
+    assert rows_of(warehouse.read("T")) == [(1, 2), (11, 2)]
+
+
 def test_folders_are_skipped_only_if_the_match_key_decides_the_folder(warehouse):
     warehouse.replace("T", frame(DATED, [(1, day(1)), (2, day(2))]), by_day("AT"))
     staged = frame(DATED, [(1, day(2)), (3, None)])

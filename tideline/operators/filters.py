@@ -13,6 +13,8 @@ from tideline.spec import TableSpec
 
 
 class ExtractMode(StrEnum):
+    """Whether a run asks for all live records or only for the recent ones."""
+
     ALL = "all"
     LATEST = "latest"
 

@@ -52,6 +52,7 @@ def normalize(rows: DataFrame) -> DataFrame:
 
 
 def with_warehouse_names(rows: DataFrame) -> DataFrame:
+    """Rename each column by :func:`warehouse_name`. Raises if two names become the same."""
     return rows.toDF(*_distinct([warehouse_name(name) for name in rows.columns]))
 
 

@@ -37,6 +37,7 @@ def require_fit(target: StructType, incoming: StructType) -> None:
 
 
 def require_columns(schema: StructType, names: Iterable[str], table: str) -> None:
+    """Raise unless ``table``, which has this schema, has all of ``names``."""
     present = {name.upper() for name in schema.names}
     missing = [name for name in names if name.upper() not in present]
     if missing:

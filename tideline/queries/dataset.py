@@ -1,4 +1,14 @@
-"""The deployment's exported tables, their descriptions and its settings."""
+"""The deployment's exported tables, their descriptions and its settings.
+
+A folder of exports holds one Parquet table of each of these names:
+
+- ``db_claims``, ``db_promo_claims``: tables of the application database.
+- ``api_invoices``: a full export of one API entity, removed records included.
+- ``wh_claims``, ``wh_promo_claims``, ``wh_invoices``: their targets before the newest runs.
+- ``pet_polls``, ``transaction_polls``: the rows that each poll of the last weeks returned.
+- ``api_pages``, ``installation_lists``: raw API responses with records and with tenants.
+- ``table_manifest``, ``column_catalog``: what is loaded, and the columns on both sides.
+"""
 
 from __future__ import annotations
 
@@ -64,6 +74,7 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_landing(spark: SparkSession, folder: str) -> Landing:
+    """The raw API responses of the backfill and the newest polls."""
     return Landing(
         read_export(spark, folder, "api_pages"), read_export(spark, folder, "installation_lists")
     )

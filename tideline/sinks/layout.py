@@ -49,10 +49,12 @@ class Layout:
 
 
 def by_month(source: str, name: str = "CHANGE_MONTH") -> Layout:
+    """One folder for each month of a time column, and one called ``undated``."""
     return Layout(name, source, f"coalesce(substring_index({_day(source)}, '-', 2), 'undated')")
 
 
 def by_day(source: str, name: str = "CHANGE_DATE") -> Layout:
+    """One folder for each day of a time column, and one called ``undated``."""
     return Layout(name, source, f"coalesce({_day(source)}, 'undated')")
 
 

@@ -33,6 +33,8 @@ class Reply(NamedTuple):
 
 
 class Attempt(NamedTuple):
+    """One try of a request, under the column names of a landed response."""
+
     attempt: int
     requested_at: datetime
     elapsed_ms: int

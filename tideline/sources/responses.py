@@ -68,8 +68,10 @@ def unwrap(responses: DataFrame) -> DataFrame:
 
 
 def unwrapped_summaries(unwrapped: DataFrame) -> DataFrame:
+    """What :func:`summarize` gives, without parsing again."""
     return unwrapped.where(F.coalesce("array_index", F.lit(0)) == 0).drop("array_index", "record")
 
 
 def unwrapped_records(unwrapped: DataFrame) -> DataFrame:
+    """What :func:`records` gives, without parsing again."""
     return unwrapped.where(is_object(F.col("record")))

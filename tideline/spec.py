@@ -65,6 +65,7 @@ class TableSpec:
 
     @property
     def required_columns(self) -> tuple[str, ...]:
+        """The columns that a source must have to be loaded in this mode."""
         return (*self.match_keys, self.created) if self.is_incremental else self.keys
 
     def target_table(self, environment: str) -> str:
