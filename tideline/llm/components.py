@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +45,7 @@ def smallest_reachable(links: DataFrame) -> Lookup:
         )
         links = checkpointed(sized_for(left.distinct(), count))
 
-    found = levels.pop() if levels else Lookup(links.toDF("node", "root"), 0)
+    found = levels.pop() if levels else Lookup(links.toDF("node", "root"), 0, 0)
     for level in reversed(levels):
         both = relabel(level.rows, "root", found, "node").unionByName(found.rows)
         found = Lookup.of(sized_for(both, level.count + found.count))
@@ -64,4 +66,4 @@ def _flattened(forest: Lookup) -> Lookup:
         if not jumped.where(F.col("above").isNotNull()).count():
             return forest
         rows = jumped.select("node", F.coalesce("above", "root").alias("root"))
-        forest = Lookup(rows, forest.count)
+        forest = replace(forest, rows=rows)

@@ -122,6 +122,7 @@ def _all_matches(text: Column, parts: Sequence[Part]) -> Column:
 
 def _matches(text: Column, part: Part, place: int) -> Column:
     """A part's matches, each with the distance from the end of the one before to its own end."""
+    pattern = F.lit(part.pattern)
 
     def described(match: Column, number: Column, gaps: Column) -> Column:
         return F.struct(
@@ -136,8 +137,8 @@ def _matches(text: Column, part: Part, place: int) -> Column:
         )
 
     def all_described(wholes: Column) -> Column:
-        values = F.regexp_extract_all(text, F.lit(part.pattern), part.group) if part.group else wholes
-        found = F.zip_with(wholes, values, lambda a, b: F.struct(a.alias("whole"), b.alias("value")))
+        values = F.regexp_extract_all(text, pattern, part.group) if part.group else wholes
+        found = F.arrays_zip(wholes, values).cast("array<struct<whole:string,value:string>>")
         listed = let(
             F.split(text, part.pattern),
             lambda gaps: F.transform(found, lambda match, number: described(match, number, gaps)),
@@ -145,7 +146,7 @@ def _matches(text: Column, part: Part, place: int) -> Column:
         return F.when(F.size(wholes) > 0, listed)
 
     possible = any_of(text.contains(mark) for mark in part.marks or ("",))
-    found = let(F.regexp_extract_all(text, F.lit(part.pattern), 0), all_described)
+    found = let(F.regexp_extract_all(text, pattern, 0), all_described)
     return F.coalesce(F.when(possible, found), F.array())
 
 

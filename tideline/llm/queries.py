@@ -8,11 +8,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import any_of
-from tideline.llm import credentials, quality, simhash
-
-
-def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+from tideline.llm import (
+    class_lm,
+    credentials,
+    decontamination,
+    language,
+    licenses,
+    packing,
+    personal_data,
+    personal_patterns,
+    quality,
+    sharding,
+    simhash,
+)
+from tideline.llm.spread import Lookup, with_row_ids
+from tideline.llm.texts import read_table
+from tideline.llm.tokens import Tokenizer
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,12 +38,40 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_backoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its predicted language. A third of the documents is held out of training."""
+    docs = read_table(spark, folder).select("doc_id", "text", "lang", _held_out(3, 1))
+    model = language.fit_language_model(docs.where(~F.col("held_out")))
+    return language.identify_languages(docs, model, keep=("doc_id", "held_out"))
+
+
+def length_bucket_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sequence of up to 2,048 tokens, its document, length bucket, batch and slot."""
+    return packing.pack_batches(read_table(spark, folder), Tokenizer())
+
+
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its SimHash in hexadecimal and the smallest id of its near-duplicate group."""
     groups = simhash.near_duplicates(read_table(spark, folder), shingle_words=4, max_distance=4)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def class_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its unigram and class-model scores. A tenth is held out of training."""
+    docs = read_table(spark, folder).select("doc_id", "text", _held_out(10, 0))
+    model = class_lm.fit_class_model(docs.where(~F.col("held_out")))
+    return class_lm.score_texts(docs, model, keep=("doc_id", "held_out")).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def quality_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its basic counts, whether it is too short or repetitive, and the verdict."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -42,6 +81,68 @@ def quality_cascade(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, failed.alias("base_failed"), "kept")
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, whether it holds benchmark items, how many, and the closest one's span."""
+    key = F.struct("doc_id", F.xxhash64("text").alias("content"))
+    docs = read_table(spark, folder).select("doc_id", "text", key.alias("key"))
+    leaks = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"), keep=["key"])
+    closest = F.min(F.struct((-F.col("similarity")).alias("rank"), *decontamination.LEAK_FIELDS))
+    items = F.count_distinct(F.struct("item_id"))
+    per_document = leaks.groupBy("key").agg(items.alias("items"), closest.alias("closest"))
+    rows = with_row_ids(docs.drop("text"))
+    flagged = Lookup.of(per_document).attach_to(rows, "_row")
+    return flagged.select(
+        "doc_id",
+        F.col("items").isNotNull().alias("contaminated"),
+        F.coalesce("items", F.lit(0)).alias("n_items"),
+        *[F.col("closest")[name].alias(name) for name in decontamination.LEAK_FIELDS],
+    )
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the licenses that it states, their best coverage and their spans."""
+    spans = F.transform("matches", lambda m: F.concat_ws(":", m["license"], m["start"], m["end"]))
+    return licenses.find_licenses(read_table(spark, folder)).select(
+        "doc_id",
+        F.size("matches").cast("long").alias("n_matches"),
+        F.array_join(F.sort_array(F.array_distinct("matches.license")), ",").alias("licenses"),
+        F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)).alias("coverage"),
+        F.array_join(spans, ",").alias("spans"),
+    )
+
+
+def best_fit_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its place in one of 16 shards of nearly equal bytes; copies stay together."""
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+    docs = read_table(spark, folder).select("doc_id", "text", checksum)
+    return sharding.assign_shards(docs, shards=16, keep=("doc_id", "text_crc32")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the counts and digest of its pattern matches, and the tagger's spans too."""
+    docs, spans = read_table(spark, folder), F.col("spans")
+    tagger = personal_data.fit_tagger(personal_data.label_by_patterns(docs))
+    matched = F.filter(spans, lambda span: span["by_pattern"])
+    return personal_data.find_personal_data(docs, tagger).select(
+        "doc_id",
+        *_span_summary(spans, matched, personal_patterns.KINDS),
+        (F.size(spans) - F.size(matched)).cast("long").alias("n_tagged"),
+    )
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+    return remainder.eqNullSafe(fold).alias("held_out")
+
+
 def _span_summary(spans: Column, base: Column, kinds: Iterable[str]) -> list[Column]:
     """A count per kind and a digest of the ``base`` spans, and all ``spans`` as text."""
 

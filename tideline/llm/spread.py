@@ -3,44 +3,46 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideline.functions.rows import row_bytes
 from tideline.llm.texts import whole_text
 from tideline.operators.joins import broadcast_limit
 from tideline.session import checkpointed, small_frame
 
-FIELD_BYTES = 48
 ROWS_PER_TASK = 1_000_000
 ROW_BITS = 33
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A frozen, counted table with one row per key and no value over ``FIELD_BYTES``."""
+    """A frozen table with one row per key, with its row ``count`` and its ``size`` in bytes."""
 
     rows: DataFrame
     count: int
+    size: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
         frozen = checkpointed(rows)
-        return cls(frozen, frozen.count())
+        count, size = frozen.agg(F.count("*"), F.sum(row_bytes(frozen.schema))).first()
+        return cls(frozen, count, size or 0)
 
     def renamed(self, *names: str) -> Lookup:
-        return Lookup(self.rows.toDF(*names), self.count)
+        return replace(self, rows=self.rows.toDF(*names))
 
     def attach_to(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Left-join this table to ``rows`` on its first column.
 
-        The table is broadcast if its count proves that it fits. Otherwise ``rows`` are salted by
+        The table is broadcast if its measured size fits. Otherwise ``rows`` are salted by
         ``spread_by``, which must vary within a key, and each key goes to the salts that it has.
         """
         key, spark = self.rows.columns[0], rows.sparkSession
-        if self.count * len(self.rows.columns) * FIELD_BYTES <= broadcast_limit(spark):
+        if self.size <= broadcast_limit(spark):
             return rows.join(F.broadcast(self.rows), key, "left")
         salts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
