@@ -18,7 +18,7 @@ GENERATOR = 0b1100_0111_0101
 WORD_BITS, CHECK_BITS, INDEX_BITS = 23, 11, 12
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 NEARBY = 6
-MAX_DISTANCE = 8
+MAX_DISTANCE = 5
 
 
 def syndromes(words: np.ndarray) -> np.ndarray:
@@ -50,7 +50,7 @@ def nearby_codewords(words: np.ndarray, width: int) -> np.ndarray:
 def fuzzy_keys(fingerprints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """``(keys, fingerprints)`` such that any two fingerprints within ``distance`` share a key.
 
-    Up to four bits that takes 33 keys each at most. Up to eight bits, two segments still differ
+    Up to four bits that takes 33 keys each at most. With five bits, two segments still differ
     in at most two bits each, so a bit is flipped in both at once, for at most 108 keys.
     """
     segments = [
