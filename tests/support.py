@@ -5,14 +5,14 @@ from __future__ import annotations
 import contextlib
 import io
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
 from unittest import mock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tideline.session import small_frame
+from tideline.session import small_frame, unique_suffix
 from tideline.sinks.warehouse import Warehouse
 from tideline.sources.responses import RESPONSE_SCHEMA
 from tideline.sources.tenants import LIST_SCHEMA
@@ -51,6 +51,26 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextlib.contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[Callable]:
+    """Give a function that counts the rows that the jobs of the block wrote to shuffles."""
+    context, group = spark.sparkContext, unique_suffix()
+    tracker = context.statusTracker()
+
+    def total() -> int:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        attempts = map(context._jsc.sc().statusStore().lastStageAttempt, stages)
+        return sum(attempt.shuffleWriteRecords() for attempt in attempts)
+
+    context.setJobGroup(group, "measured by a test")
+    try:
+        yield total
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def record(record_id: object, changed: datetime | None = day(14), **fields: object) -> dict:
     return {
         "odata.etag": "tag",

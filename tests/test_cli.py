@@ -11,7 +11,7 @@ from tests.fake_api import FakeApi
 from tests.support import day, frame, rows_of
 from tideline import cli
 from tideline.session import shared_folder
-from tideline.sinks.jdbc import append_rows
+from tideline.sinks.jdbc import append_rows, execute
 from tideline.spec import LoadMode, database_specs, entity_specs
 
 
@@ -57,7 +57,7 @@ def test_backfill_sync_api_and_compact(run, warehouse):
     with mock.patch.object(cli, "HttpTransport", lambda url: FakeApi({"north": 2, "south": 0})):
         run("sync-api", "2025-03-15T13:00+01:00")
     run("compact Bills")
-    assert rows_of(warehouse.read("BILLS_TEST"), "ID", "TOTAL", "LOADED_AT") == [
+    assert rows_of(warehouse.read("BILLS_TEST"), "ID", "TOTAL", "_LOADED_AT") == [
         ("0", Decimal("1.50"), day(15)),
         ("1", Decimal("1.50"), day(15, 12)),
     ]
@@ -65,6 +65,29 @@ def test_backfill_sync_api_and_compact(run, warehouse):
     assert rows_of(report, "tenant", "outcome") == [("north", "loaded"), ("south", "no_data")]
 
 
+def test_the_settings_can_choose_a_database_as_the_warehouse(run, database, tmp_path):
+    catalog = (
+        "SELECT * FROM (VALUES ('public', 'notes', 'id', 'integer', 'int4', 0)) AS t "
+        "(table_schema, table_name, column_name, data_type, udt_name, character_maximum_length)"
+    )
+    connection = f'url = "{database.url}", catalog_query = "{catalog}"'
+    settings = tmp_path / "settings.toml"
+    both = settings.read_text().replace(f'url = "{database.url}"', connection)
+    settings.write_text(f"target_database = {{ {connection} }}\n{both}")
+    execute(
+        database,
+        "CREATE TABLE NOTES (ID INT, INSERTED_AT TIMESTAMP, UPDATED_AT TIMESTAMP)",
+        "INSERT INTO NOTES VALUES (1, NULL, '2025-03-14 00:00:00')",
+        *[f"CREATE TABLE NOTES{part}_TEST (ID INT)" for part in ("", "_TEMP")],
+        *[f"CREATE TABLE BILLS{part}_TEST (ID VARCHAR(9))" for part in ("", "_TEMP")],
+    )
+    run("sync-database")
+    with mock.patch.object(cli, "HttpTransport", lambda url: FakeApi({"north": 1})):
+        run("backfill")
+    assert rows_of(database.scan("NOTES_TEST")) == [(1, None, day(14))]
+    assert rows_of(database.scan("BILLS_TEST"), "ID", "TOTAL") == [("0", Decimal("1.50"))]
+
+
 def test_the_example_settings_describe_a_manifest(spark):
     settings = tomllib.loads((Path(__file__).parents[1] / "example.toml").read_text())
     manifest = cli.Deployment(spark, settings).manifest

@@ -147,6 +147,26 @@ def test_a_small_tenants_long_silence_is_flagged_but_not_a_short_one_or_one_old_
     assert flagged == [("gone", poll_at, "low_volume") for poll_at in polls[36:]]
 
 
+def test_small_loads_and_lost_tenants_are_judged_and_the_lag_is_reported_uncut():
+    polls = [day(1) + timedelta(hours=12 * number) for number in range(20)]
+
+    def row(poll, number):
+        """The faults of polls 5, 10 and 15 are made up for the test."""
+        lag = timedelta(hours=5 * number + 9_000 * (poll == 10))
+        key, amount = (None, 1e6 * (9 + number)) if poll == 5 else ("1", 9.0 + number)
+        return polls[poll], None if poll == 15 else "small", key, polls[poll] - lag, amount
+
+    rows = [row(poll, number) for poll in range(20) for number in range(9)]
+    scored = score_loads(frame(f"{POLLS}, amount double", rows), BILLS, "amount", ["id"])
+    flagged = scored.where("findings <> ''")
+    assert rows_of(flagged, "tenant", "poll_at", "findings", "mean_lag_hours") == [
+        (None, polls[15], "high_volume", 20),
+        ("small", polls[5], "high_nulls,high_amounts", 20),
+        ("small", polls[10], "high_lag", 9_020),
+        ("small", polls[15], "low_volume", None),
+    ]
+
+
 def test_few_loads_of_the_exports_are_flagged(spark, exports):
     ((loads,),) = exact(
         exports, "SELECT count(DISTINCT (installationid, poll_at)) FROM transaction_polls"

@@ -74,7 +74,7 @@ def test_compaction_survives_a_stop_and_then_has_nothing_to_do(warehouse):
     assert rows_of(compact_history(warehouse, "T", BILLS), "TOTAL", "copies") == [(2, 2), (3, 1)]
     assert rows_of(compact_history(warehouse, "T", BILLS), "TOTAL", "copies") == [(2, 1), (3, 1)]
     assert rows_of(warehouse.read("T_QUARANTINE"), "TOTAL") == [(4,)]
-    assert rows_of(warehouse.read_with_files("T"), "CHANGE_MONTH") == [("2025-03",), ("undated",)]
+    assert rows_of(warehouse.read_with_files("T"), "_CHANGE_MONTH") == [("2025-03",), ("undated",)]
 
 
 def test_a_repair_is_all_or_nothing_and_keeps_columns_of_the_target(warehouse):

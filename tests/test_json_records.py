@@ -3,21 +3,20 @@
 from datetime import datetime
 from decimal import Decimal
 
-import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import RUN_AT, frame, page, record, responses, rows_of
-from tideline.errors import SchemaMismatch
+from tests.support import RUN_AT, day, frame, page, record, responses, rows_of
 from tideline.operators import fields
 from tideline.operators.records import discover_fields, flat_schema, typed_records
 from tideline.plans.screening import screen_records
 from tideline.sources.responses import records, summarize
-from tideline.sources.tenants import LIST_SCHEMA, tenant_list, unreadable_lists
+from tideline.sources.tenants import LIST_SCHEMA, tenant_changes, tenant_list, unreadable_lists
 
 
 def typed(declared, *sent, held=None):
     landed = records(responses(page(*sent)))
-    found = discover_fields(landed)["Bills"]
+    found = discover_fields(landed, {"Bills": declared})["Bills"].fields
     rows = typed_records(landed, found, flat_schema(declared, found, held), "array_index")
     return [row.asDict() for row in rows.orderBy("array_index").drop("array_index").collect()]
 
@@ -33,6 +32,12 @@ def test_only_a_whole_accepted_body_with_an_array_is_good():
         '{"value": "[1]"}',
         '{"value": {"Id": 1}}',
         '[{"value": []}]',
+        '{"value":[{"Id":"1"}]},"x":1',
+        '{"value":[{"Id":"1"}]}}]]<html>',
+        '{"value": [1]}, {"value": ["end"]}]}',
+        '{"value": [1], "value": [1 2]}',
+        '{"value": [{"Id": nul, "Id": 1}]}',
+        "{'value': [NaN]}",
     ]
     landed = responses(
         page(), page(None, {}), page({}, http_status=429), *[{"body": body} for body in bad_bodies]
@@ -108,10 +113,44 @@ def test_undeclared_fields_are_kept_but_a_null_object_is_no_column():
     ]
 
 
-def test_data_used_as_field_names_is_an_error(monkeypatch):
-    monkeypatch.setattr("tideline.operators.records.MAX_FIELDS", 2)
-    with pytest.raises(SchemaMismatch, match="distinct fields"):
-        discover_fields(records(responses(page({"a": 1, "b": 2, "c": 3}))))
+def test_values_of_the_wrong_kind_or_form_do_not_pass_for_others():
+    assert typed(
+        "Id string, Size double, At timestamp_ntz",
+        {"Id": {}, "Size": "12f", "At": "2025-03-14T08:2"},
+        {"Id": [1], "Size": "NaN", "At": "2025-03-14T08:20:00+07:00"},
+        {"Id": "{}", "Size": 1e30},
+    ) == [*[{"ID": None, "SIZE": None, "AT": None}] * 2, {"ID": "{}", "SIZE": 1e30, "AT": None}]
+
+
+def test_the_last_of_repeated_members_counts_in_a_plain_session(spark):
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    body = r"""{"value": [], "value": [
+        {"a": 1, "in": {"b": [{"a": "\\"}], "b" : 1.10}, "t": "\"a\": 0, \"a\"", "a": 2}, {"a": 3}
+    ]}"""
+    parsed = records(responses({"body": body})).select("array_index", F.to_json("record"))
+    assert rows_of(parsed) == [
+        (0, r'{"a":2,"in":{"b":1.1},"t":"\"a\": 0, \"a\""}'),
+        (1, '{"a":3}'),
+    ]
+
+
+def test_a_page_beyond_the_size_of_a_variant_gives_all_its_records(spark):
+    element = F.format_string('{"Note":"%s"},', F.repeat(F.col("id").cast("string"), 2_820))
+    body = F.concat(F.lit('{"value":['), F.repeat(element, 49_999), F.lit("{}]}"))
+    landed = spark.range(1).select(body.alias("body"), F.lit(200).alias("http_status"))
+    assert summarize(landed).first().element_count == 50_000
+
+
+def test_a_cut_off_list_confirms_no_change_but_a_real_join_is_confirmed():
+    a, b, c = (f'[{{"InstallationId": "{name}"}}]' for name in "abc")
+    bodies = [(1, a), (1, b), (2, a), (2, b[:9]), (3, a), (3, b), (4, b), (4, c)]
+    lists = frame(LIST_SCHEMA, [(n, day(run), body) for n, (run, body) in enumerate(bodies)])
+    assert rows_of(tenant_changes(lists), "run_at", "tenant", "change", "confirmed") == [
+        (day(2), "b", "left", False),
+        (day(3), "b", "joined", False),
+        (day(4), "a", "left", True),
+        (day(4), "c", "joined", True),
+    ]
 
 
 def test_each_element_is_accepted_or_quarantined_for_its_first_fault(warehouse):

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from tests.support import plan_of
+from tideline.functions.json_values import END_MARK
 from tideline.operators.merge import unseen_rows
 from tideline.queries import audits, extracts, history, monitoring, records, schemas
 from tideline.queries.dataset import read_export
+from tideline.sources.responses import summarize
 
 
 @pytest.mark.parametrize(
@@ -45,7 +47,9 @@ def test_row_by_row_work_is_not_shuffled(spark, exports, query):
     ],
 )
 def test_bodies_are_parsed_once(spark, exports, query):
-    assert plan_of(query(spark, exports)).count("parseJson") == 1
+    plan = plan_of(query(spark, exports))
+    one_parse = plan_of(summarize(read_export(spark, exports, "api_pages")))
+    assert plan.count(END_MARK) == one_parse.count(END_MARK) > 0
 
 
 def test_filters_reach_the_scan(spark, exports):
@@ -72,3 +76,8 @@ def test_a_large_batch_is_shuffled_only_if_its_new_keys_are_many_too(spark, expo
 @pytest.mark.parametrize("query", [extracts.fetch_with_retry, audits.silent_changes])
 def test_top_rows_of_a_group_are_chosen_before_the_shuffle(spark, exports, query):
     assert re.search(r"row_number\(\), \d, Partial", plan_of(query(spark, exports)))
+
+
+def test_a_hot_key_does_not_make_the_as_of_join_compute_its_inputs_again(spark, rough_exports):
+    plan = plan_of(history.history_as_of_join(spark, rough_exports))
+    assert "_slice" in plan and "Scan parquet" not in plan

@@ -26,6 +26,8 @@ from tideline.queries import (
 
 STATEMENTS = {
     jobs.sync_current: jobs_sql.SYNC_CURRENT,
+    jobs.sync_current_twice: jobs_sql.SYNC_CURRENT_TWICE,
+    jobs.land_api_pages: jobs_sql.LAND_API_PAGES,
     jobs.sync_insert_only: jobs_sql.SYNC_INSERT_ONLY,
     jobs.sync_tables: jobs_sql.SYNC_TABLES,
     jobs.sync_history: jobs_sql.SYNC_HISTORY,

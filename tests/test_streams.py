@@ -1,7 +1,9 @@
 """Streams go on from their checkpoints, and a batch that is delivered twice counts once."""
 
+import re
 from datetime import timedelta
 from functools import partial
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -70,20 +72,50 @@ def test_current_rows_resist_old_versions_and_take_a_late_column(deliver, wareho
         (4, RUN_AT, 2, day(5), "edited"),
         (5, RUN_AT, 2, day(4), "old"),
     ]
-    deliver(job, second, stop_after="replace_folders")
+    deliver(job, second, stop_after="overlay")
     assert rows_of(warehouse.read(TABLE), "ID", "NOTE") == [(1, "filled"), (2, "kept")]
+    assert rows_of(warehouse.read(warehouse.changes_table(TABLE)), "ID") == [(1,)]
+
+
+def test_insert_only_keeps_first_versions_across_a_restart(deliver, warehouse):
+    job = partial(loads.stream_inserts, spec=database_table("Bills", "insert_only"))
+    deliver(job, [(1, RUN_AT, 1, day(5), "first")])
+    second = [(2, RUN_AT, 1, day(6), ""), (3, RUN_AT, 2, None, "new"), (4, RUN_AT, 2, None, "")]
+    deliver(job, second, stop_after="append")
+    assert rows_of(warehouse.read(TABLE), "ID", "NOTE") == [(1, "first"), (2, "new")]
+
+
+@pytest.mark.parametrize(
+    "job", [loads.stream_inserts, partial(feeds.stream_change_feed, values=["note"])]
+)
+def test_equal_batches_cost_the_same_however_old_the_stream_is(spark, warehouse, job):
+    target = Mock(warehouse=warehouse, environment="TEST")
+    statements = []
+    for number in range(6):
+        job(frame(POLLS, [(number, RUN_AT, 1, day(number + 1), "")]), target, BILLS)
+        batch, load = target.start.call_args.args
+        with (
+            patch.object(spark, "sql", wraps=spark.sql) as sql,
+            patch.object(warehouse, "read", wraps=warehouse.read) as read,
+        ):
+            load(batch, f"batch_{number}")
+        statements.append([call.args[0] for call in sql.call_args_list])
+        of_feed = [call.args[1:] for call in read.call_args_list if call.args[0] == FEED]
+        assert [folders for folders in of_feed if folders] in ([], [([f"batch_{number}"],)])
+    assert len(statements[3]) == len(statements[5])
+    assert not re.search("RECOVER|QUARANTINE.* ADD", "\n".join(statements[5]))
 
 
 def test_the_feed_has_each_change_once_with_the_values_before_it(deliver, warehouse):
     job = partial(feeds.stream_change_feed, spec=BILLS, values=["note"])
     first = [(1, RUN_AT, 1, None, "a"), (2, RUN_AT, 1, None, "repeat")]
-    deliver(job, first, stop_after="replace", table=FEED)
+    deliver(job, first, stop_after="record", table=FEED)
     second = [
         (3, RUN_AT, 1, day(2), "b"),
         (4, RUN_AT, 1, day(1), "old"),
         (5, RUN_AT, 1, day(3), "c"),
     ]
-    deliver(job, second, stop_after="append", table=FEED)
+    deliver(job, second, stop_after="overlay", table=f"{FEED}_STATE")
     assert rows_of(warehouse.read(FEED), "seq", "change_kind", "previous_note", "note") == [
         (1, "insert", None, "a"),
         (3, "update", "a", "b"),
@@ -119,17 +151,32 @@ def test_pages_delivered_twice_add_nothing_twice_to_any_table(deliver, warehouse
         page(record("2"), entity="Other"),
     ]
     deliver(job, responses(*pages), stop_after="append")
-    tables = [TABLE, "QUARANTINE_TEST", "FAILED_PAGES_TEST"]
+    tables = [TABLE, "QUARANTINE_TEST", "FAILED_RESPONSES_TEST"]
     assert [warehouse.read(table).count() for table in tables] == [1, 1, 1]
 
 
+@pytest.mark.parametrize("last_of_first_batch", [1, 2, 4])
+def test_failed_responses_do_not_depend_on_batching(deliver, warehouse, last_of_first_batch):
+    landed = responses(
+        page(record("1"), page_top=1),
+        page(page_skip=1, http_status=503),
+        page(page_skip=1, attempt=2),
+        {"scan_id": 2, "body": "<html>"},
+    )
+    for side in ("<=", ">"):
+        batch = landed.where(f"response_id {side} {last_of_first_batch}")
+        deliver(partial(loads.stream_pages, spec=api_entity("Bills")), batch)
+    failures = warehouse.read("FAILED_RESPONSES_TEST")
+    assert rows_of(failures, "response_id", "reason") == [(2, "refused"), (4, "unreadable")]
+
+
 def test_health_totals_take_in_very_late_responses(deliver, warehouse):
     deliver(
         health.stream_fetch_health,
         responses({"requested_at": day(1), "body": "é"}, {"requested_at": day(20)}),
     )
     late = {"requested_at": day(1) + timedelta(minutes=9), "http_status": None, "attempt": 2}
-    deliver(health.stream_fetch_health, responses(late), stop_after="replace_folders", table=HEALTH)
+    deliver(health.stream_fetch_health, responses(late), stop_after="overlay", table=HEALTH)
     assert rows_of(warehouse.read(HEALTH)) == [
         (day(1), "Bills", 2, 1, 1, 2, None),
         (day(20), "Bills", 1, 0, 0, 0, None),

@@ -1,15 +1,13 @@
 """What readers of a warehouse table see while it is written."""
 
-from unittest.mock import patch
-
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import Stopped, day, frame, rows_of, stopping
 from tideline.errors import SchemaMismatch
-from tideline.plans.loads import footprint, insert_unseen, upsert_latest
-from tideline.sinks.layout import by_day, by_key, by_value
+from tideline.plans.loads import footprint, insert_unseen
+from tideline.sinks.layout import by_day, by_value
 from tideline.sinks.sized import write_sized
 from tideline.sinks.warehouse import Warehouse
 
@@ -71,33 +69,7 @@ def test_a_repeated_load_replaces_its_own_side_rows_only(warehouse):
     for load_id, numbers in [("a", [1]), ("b", [2]), ("c", [3]), ("a", [4]), ("b", [])]:
         warehouse.record("SIDE", frame("N int", [(number,) for number in numbers]), load_id)
     assert rows_of(warehouse.read("SIDE")) == [(3, "c"), (4, "a")]
-
-
-def test_an_upsert_rewrites_only_the_key_ranges_that_it_touches(warehouse, either_join):
-    rows = frame("ID int, VERSION int", [(1, 1), (2, 1), (3, 5), (11, 1), (None, 1)])
-    upsert_latest(warehouse, "T", rows, ["ID"], ["VERSION"], by_key(rows, "ID", ids_per_range=10))
-    untouched = files_of(warehouse, "T", "ID = 11")
-    upsert_latest(
-        warehouse, "T", frame("ID int, VERSION int", [(2, 2), (3, 2), (25, 2)]), ["ID"], ["VERSION"]
-    )
-    assert rows_of(warehouse.read("T")) == [(None, 1), (1, 1), (2, 2), (3, 5), (11, 1), (25, 2)]
-    assert files_of(warehouse, "T", "ID = 11") == untouched
-
-
-def test_an_upsert_stopped_between_folders_shows_each_key_once_and_can_be_finished(warehouse):
-    old, new = (frame("ID int, VERSION int", [(1, version), (11, version)]) for version in (1, 2))
-    upsert_latest(warehouse, "T", old, ["ID"], ["VERSION"], by_key(old, "ID", ids_per_range=10))
-    switch = warehouse.replace_folders
-
-    def switch_first_folder(name, rows, layout, folders):
-        switch(name, rows, layout, folders[:1])
-        raise Stopped
-
-    with pytest.raises(Stopped), patch.object(warehouse, "replace_folders", switch_first_folder):
-        upsert_latest(warehouse, "T", new, ["ID"], ["VERSION"])
-    assert rows_of(warehouse.read("T")) == [(1, 2), (11, 1)]
-    upsert_latest(warehouse, "T", new, ["ID"], ["VERSION"])
-    assert rows_of(warehouse.read("T")) == [(1, 2), (11, 2)]
+    assert warehouse.folders("SIDE") == ["a", "c"]
 
 
 def test_folders_are_skipped_only_if_the_match_key_decides_the_folder(warehouse):
@@ -115,7 +87,8 @@ def test_rows_written_just_before_a_stop_are_not_inserted_again(spark, warehouse
     # As if the run had stopped after writing its files, before the catalog learnt of their folder.
     backing = f"{warehouse.database}.{warehouse.backing_table('T')}"
     spark.sql(f"ALTER TABLE {backing} DROP PARTITION (CHANGE_DATE = '2025-03-02')")
-    insert_unseen(warehouse, "T", staged, ["ID", "AT"])
+    restarted = Warehouse(spark, warehouse.database, warehouse.location)
+    insert_unseen(restarted, "T", staged, ["ID", "AT"])
     assert rows_of(warehouse.read("T")) == [(1, day(1)), (2, day(2))]
 
 

@@ -4,24 +4,47 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import BinaryType, FractionalType, StringType, StructField, TimestampType
 
 from tideline.functions.columns import column
+from tideline.functions.rows import EXACT_JSON, NESTED
+from tideline.session import small_frame
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Rows, nulls, exact distinct values and the longest text of every column, from one scan."""
-    statistics = F.array(*[_statistics(field) for field in rows.schema])
-    return rows.agg(statistics.alias("columns")).select(F.inline("columns"))
+    """Rows, nulls, exact distinct values and the longest text of every column, from one scan.
+
+    Each cell becomes one narrow row, so the work grows with the number of cells.
+    """
+    place, value, cells = F.col("place"), F.col("value"), F.col("cells")
+    unpivoted = rows.select(F.posexplode(F.array(*map(_as_text, rows.schema))), F.lit(1))
+    nothing = [{"place": number, "cells": 0} for number in range(len(rows.columns))]
+    is_text = F.lit([isinstance(field.dataType, StringType) for field in rows.schema])
+    return (
+        small_frame(rows.sparkSession, nothing, "place int, value string, cells bigint")
+        .union(unpivoted)
+        .groupBy(place, value)
+        .agg(F.sum(cells).alias("cells"))
+        .groupBy(F.lit([name.lower() for name in rows.columns])[place].alias("column_name"))
+        .agg(
+            F.sum(cells).alias("row_count"),
+            F.sum(F.when(value.isNull(), cells)).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            F.max(F.when(is_text[place], F.length(value))).alias("max_length"),
+        )
+    )
 
 
-def _statistics(field: StructField) -> Column:
+def _as_text(field: StructField) -> Column:
+    """Text that is equal exactly for equal values."""
     value = column(field.name)
-    longest = F.max(F.length(value)) if isinstance(field.dataType, StringType) else F.lit(None)
-    return F.struct(
-        F.lit(field.name.lower()).alias("column_name"),
-        F.count("*").alias("row_count"),
-        F.count_if(value.isNull()).alias("null_count"),
-        F.count_distinct(value).alias("distinct_count"),
-        longest.cast("int").alias("max_length"),
-    )
+    match field.dataType:
+        case BinaryType():
+            value = F.hex(value)
+        case TimestampType():
+            value = F.unix_micros(value)
+        case FractionalType():
+            value = F.when(value == 0, F.abs(value)).otherwise(value)
+        case kind if isinstance(kind, NESTED):
+            value = F.to_json(value, EXACT_JSON)
+    return value.cast("string")

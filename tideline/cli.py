@@ -14,15 +14,20 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideline.errors import LoadFailed
 from tideline.monitoring.fetches import load_report
+from tideline.operators.catalog import length_limits
 from tideline.operators.filters import ExtractMode
 from tideline.operators.normalize import uppercase_columns
 from tideline.plans import api_sync, database_sync, maintenance
+from tideline.plans.database_warehouse import sync_into_database
 from tideline.plans.landing import Api, land_pages, land_tenant_list
+from tideline.plans.targets import DatabaseTargets, ParquetTargets, Targets
 from tideline.session import build_session, small_frame
+from tideline.sinks.jdbc import Upload
 from tideline.sinks.warehouse import Warehouse
 from tideline.sources.client import HttpTransport, RetryPolicy
-from tideline.sources.jdbc import Database
+from tideline.sources.jdbc import CATALOG_QUERY, LENGTHS_QUERY, Database
 from tideline.sources.requests import plan_requests
 from tideline.sources.tenants import tenant_list
 from tideline.spec import (
@@ -40,6 +45,7 @@ log = logging.getLogger(__name__)
 
 # JDBC options, and the environment variables that hold them.
 DATABASE_LOGIN = {"user": "TIDELINE_DB_USER", "password": "TIDELINE_DB_PASSWORD"}
+TARGET_LOGIN = {"user": "TIDELINE_TARGET_USER", "password": "TIDELINE_TARGET_PASSWORD"}
 
 
 @dataclass(frozen=True)
@@ -63,7 +69,20 @@ class Deployment:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, **self.settings["warehouse"])
+        section = self.settings["warehouse"]
+        return Warehouse(self.spark, section["database"], section["location"])
+
+    @cached_property
+    def database_targets(self) -> DatabaseTargets | None:
+        """The relational warehouse, if the settings name one. Side tables stay in Parquet."""
+        if section := self.settings.get("target_database"):
+            upload = Upload(**section.get("upload", {}))
+            return DatabaseTargets(self._connect(section, TARGET_LOGIN), self.warehouse, upload)
+        return None
+
+    def api_targets(self, own_staging: bool = False) -> Targets:
+        file_bytes = self.settings["warehouse"].get("file_bytes")
+        return self.database_targets or ParquetTargets(self.warehouse, file_bytes, own_staging)
 
     @cached_property
     def manifest(self) -> DataFrame:
@@ -78,15 +97,13 @@ class Deployment:
 
     @cached_property
     def database(self) -> Database:
-        section = self.settings["database"]
-        options = dict(section.get("options", {}))
-        for option, variable in DATABASE_LOGIN.items():
-            if variable in os.environ:
-                options[option] = os.environ[variable]
-        return Database(self.spark, section["url"], options, section.get("connections", 8))
+        return self._connect(self.settings["database"], DATABASE_LOGIN)
 
     def sync_database(self, run_at: datetime) -> None:
         """Replicate all database tables."""
+        if self.database_targets:
+            self._sync_into_database(run_at)
+            return
         database_sync.sync_tables(
             self.database,
             self.warehouse,
@@ -111,13 +128,15 @@ class Deployment:
             run_at,
             self.lookback_days,
             self.fields,
+            self.api_targets(),
         )
 
     def backfill(self, run_at: datetime) -> None:
         """Read the insert-only entities in full and add the records that their targets lack."""
         landing = self._land(LoadMode.INSERT_ONLY, run_at)
+        targets = self.api_targets(own_staging=True)
         for spec in entity_specs(self.manifest, LoadMode.INSERT_ONLY, self.fields):
-            api_sync.backfill(landing, self.warehouse, spec, self.environment, run_at)
+            api_sync.backfill(landing, self.warehouse, spec, self.environment, run_at, targets)
 
     def repair(self, table: str) -> None:
         """Make a current-mode table agree with a full read of its source, deletes included."""
@@ -134,6 +153,31 @@ class Deployment:
         spec = _named(table, entity_specs(self.manifest, LoadMode.HISTORY), LoadMode.HISTORY)
         maintenance.compact_history(self.warehouse, spec.target_table(self.environment), spec)
 
+    def _connect(self, section: dict, login: dict[str, str]) -> Database:
+        options = dict(section.get("options", {}))
+        for option, variable in login.items():
+            if variable in os.environ:
+                options[option] = os.environ[variable]
+        return Database(self.spark, section["url"], options, section.get("connections", 8))
+
+    def _sync_into_database(self, run_at: datetime) -> None:
+        """Load each table in turn; one that fails does not hold up the others."""
+        targets, failures = self.database_targets, {}
+        source_query = self.settings["database"].get("catalog_query", CATALOG_QUERY)
+        held_query = self.settings["target_database"].get("catalog_query", LENGTHS_QUERY)
+        source_catalog = self.database.catalog(source_query)
+        held_catalog = targets.database.catalog(held_query)
+        for spec in database_specs(self.manifest):
+            lengths = length_limits(held_catalog, spec.target_table(self.environment))
+            run = (spec, self.environment, run_at, self.lookback_days)
+            try:
+                sync_into_database(self.database, targets, *run, source_catalog, lengths)
+            except Exception as error:
+                log.exception("loading %s failed", spec.name)
+                failures[spec.name] = error
+        if failures:
+            raise LoadFailed(failures)
+
     def _land(self, mode: LoadMode, run_at: datetime) -> api_sync.Landing:
         section = self.settings["api"]
         policy = RetryPolicy(**section.get("retry", {}))

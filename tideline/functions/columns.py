@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +41,11 @@ def as_tuple(items: Iterable[str | Column]) -> Column:
     return F.struct(*[column(item).alias(f"_{place}") for place, item in enumerate(items)])
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, wherever the optimizer moves the expression."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 

@@ -2,26 +2,74 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, TimestampNTZType
-
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+)
+
+from tideline.functions.columns import let, quote
 from tideline.functions.times import parse_time
 
 MEMBERS = "map<string,variant>"
+NUMBER_FORM = r"\A-?\d+(\.\d+)?\z"
+STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+    "maxStringLen": str(2**31 - 1),
+}
+# No sender can know this text, so no document can pretend to have been read to its end.
+END_MARK = uuid.uuid4().hex
+# How deeply the values between two members of the same name may be nested.
+REPEAT_DEPTH = 64
 
 
 def parse_array(text: Column, member: str | None = None) -> Column:
     """The array that a document is, or that its top-level ``member`` is; otherwise null.
 
-    A document that is not well-formed gives null, never its readable beginning. Spark's parser
-    stops after the first complete value, so the text is bracketed to make trailing junk an error.
+    A document that is not well-formed gives null, never its readable beginning. Each element
+    becomes a variant by itself, so Spark's limit of 128 MiB holds for an element and not for the
+    document. Of an object's members with the same name the last counts, in any session.
     """
-    document = F.try_parse_json(F.concat(F.lit('[[{"text":'), text, F.lit("}]]")))
-    path = "$[0][0].text" + (f'["{member}"]' if member else "")
-    return F.try_variant_get(document, path, "array<variant>")
+    well_formed = _whole_array(text, member, "string").isNotNull()
+    second_try = _whole_array(_without_repeated_members(text), member, "variant")
+    return F.coalesce(_whole_array(text, member, "variant"), F.when(well_formed, second_try))
+
+
+def _whole_array(text: Column, member: str | None, element_type: str) -> Column:
+    """Spark stops after the first complete value, so a marked document must follow the real one."""
+    shape, marked = f"array<{element_type}>", [END_MARK]
+    if member:
+        shape, marked = f"struct<{quote(member)}: {shape}>", {member: marked}
+    both = F.concat(F.lit('{"both":['), text, F.lit(f",{json.dumps(marked)}]}}"))
+
+    def first_if_marked(parsed: Column) -> Column:
+        arrays = parsed["both"][member] if member else parsed["both"]
+        mark = F.get(F.get(arrays, 1), 0).try_cast("string")
+        return F.when(parsed["broken"].isNull() & (mark == END_MARK), arrays[0])
+
+    return let(F.from_json(both, f"both array<{shape}>, broken string", STRICT), first_if_marked)
+
+
+def _without_repeated_members(text: Column) -> Column:
+    """Well-formed JSON without the members whose name comes again in the same object."""
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    nested = "(?!)"
+    for _ in range(REPEAT_DEPTH):
+        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{string}|{nested})*+[\]}}]'
+    value_and_comma = rf'\s*+:(?:[^",\[\]{{}}]++|{string}|{nested})*+,\s*+'
+    comes_again = rf"(?=(?:(?!\1){string}{value_and_comma})*+\1)"
+    return F.regexp_replace(text, f"({string}){value_and_comma}{comes_again}|({string})", "$2")
 
 
 def is_object(value: Column) -> Column:
@@ -56,12 +104,20 @@ def typed_at(record: Column, path: Sequence[str], data_type: DataType) -> Column
     """The member at ``path`` as ``data_type``; null if absent or inconvertible.
 
     Scalars go through their text, so ``"12.50"`` is a number and ``7`` is an id, while ``true``
-    does not become the amount 1.
+    does not become the amount 1, nor an object or array a text.
     """
-    if isinstance(data_type, ArrayType | MapType):
-        return value_at(record, path).try_cast(data_type)
-    text = value_at(record, path, "string")
-    return parse_time(text) if isinstance(data_type, TimestampNTZType) else text.try_cast(data_type)
+    value, text = value_at(record, path), value_at(record, path, "string")
+    is_quoted = F.to_json(value).startswith('"')
+    match data_type:
+        case ArrayType() | MapType():
+            return value.try_cast(data_type)
+        case TimestampNTZType():
+            return parse_time(text)
+        case NumericType():
+            return F.when(text.rlike(NUMBER_FORM) | ~is_quoted, text.try_cast(data_type))
+        case StringType():
+            return F.when(~F.left(text, F.lit(1)).isin("{", "[") | is_quoted, text)
+    return text.try_cast(data_type)
 
 
 def leaf_fields(record: Column) -> Column:

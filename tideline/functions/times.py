@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 EPOCH = datetime(1970, 1, 1)
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
+TIME_FORM = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?\z"
 
 
 def moment(value: datetime) -> Column:
@@ -48,5 +49,5 @@ def time_text(time: Column, separator: str = " ") -> Column:
 
 
 def parse_time(text: Column) -> Column:
-    """Read text that starts with a full date, cut to microseconds. Anything else is null."""
-    return F.regexp_extract(text, r"^\d{4}-\d\d-\d\d.*", 0).try_cast("timestamp_ntz")
+    """Read a whole date and time without a zone, cut to microseconds. Anything else is null."""
+    return F.regexp_extract(text, TIME_FORM, 0).try_cast("timestamp_ntz")

@@ -7,22 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.functions.columns import all_present, column
+from tideline.functions.columns import all_present, as_tuple, column
 from tideline.functions.times import SECONDS_PER_HOUR, seconds_between
 from tideline.monitoring.volume import expected_volumes, fit_volume_model
 from tideline.session import checkpointed
-from tideline.spec import LOOKBACK_DAYS, TableSpec
+from tideline.spec import TableSpec
 
 # The quartiles of a normal distribution are this many standard deviations apart.
 QUARTILE_SPAN = 1.349
-# Averages over fewer rows than this say nothing about a load.
-MIN_ROWS = 10
+# What all tenants do counts as this many rows, or loads, of a tenant's own.
+PRIOR_ROWS, PRIOR_LOADS = 20, 4
 # A mean may wander by this many standard deviations of its rows, however many rows there are.
 HARMLESS_SHIFT = 0.1
-# A row's lag counts up to twice the lookback, so that one ancient row cannot flag a load.
-MAX_LAG_HOURS = 2 * 24 * LOOKBACK_DAYS
+# Values on a log scale are taken to vary by at least this much, even if they never have.
+LEAST_SPREAD = 0.05
 # Polls overlap, so it takes this many to bring one poll's worth of new rows.
 POLLS_PER_LOOKBACK = 4
+HOURS_PER_POLL = 12
 
 
 def score_loads(
@@ -36,14 +37,21 @@ def score_loads(
     explains. ``findings`` names those beyond ``threshold``. A poll that brought nothing for a
     tenant is a load of zero rows, so outages are found too.
 
+    Loads of any size are judged: few rows only widen the standard error, and a tenant with few
+    rows borrows what is usual from all tenants. Lags and amounts are compared on a log scale. A
+    poll's rows without a tenant are one load, whose tenant is null.
+
     The polls are read once. The windows see one row per poll, whatever the tenant's size.
     """
-    loads = _with_expected_volumes(checkpointed(_measure_loads(polls, spec, amount, watched)))
+    measured = checkpointed(_measure_loads(polls, spec, amount, watched))
+    measures = ("null_share", "log_lag", "log_amount")
+    overall = measured.agg(F.struct(*[_pooled(F.col(name)).alias(name) for name in measures]))
+    loads = _with_expected_volumes(measured).withColumn("overall", overall.scalar())
     deviations = {
         "volume": _volume_deviation(),
-        "nulls": _share_deviation(F.col("null_share")),
-        "lag": _mean_deviation(F.col("lag_hours")),
-        "amounts": _mean_deviation(F.col("log_amount")),
+        "nulls": _share_deviation("null_share"),
+        "lag": _mean_deviation("log_lag"),
+        "amounts": _mean_deviation("log_amount"),
     }
 
     def finding(name: str) -> Column:
@@ -59,7 +67,7 @@ def score_loads(
             F.col("rows").alias("row_count"),
             "expected_rows",
             F.col("null_share.mean").alias("null_share"),
-            F.col("lag_hours.mean").alias("mean_lag_hours"),
+            "mean_lag_hours",
             F.expm1("log_amount.mean").alias("typical_amount"),
             F.greatest(*map(F.abs, deviations)).alias("score"),
             F.concat_ws(",", *map(finding, deviations)).alias("findings"),
@@ -72,25 +80,27 @@ def _measure_loads(
 ) -> DataFrame:
     lag_seconds = seconds_between(column(spec.version), F.col("poll_at")).cast("double")
     lag_hours = lag_seconds / SECONDS_PER_HOUR
-    capped_lag = F.signum(lag_hours) * F.least(F.abs(lag_hours), F.lit(MAX_LAG_HOURS))
     return polls.groupBy(column(spec.keys[0]).alias("tenant"), "poll_at").agg(
         F.count("*").alias("rows"),
         _moments((~all_present(watched)).cast("double")).alias("null_share"),
-        _moments(capped_lag).alias("lag_hours"),
+        F.avg(lag_hours).alias("mean_lag_hours"),
+        _moments(F.asinh(lag_hours / HOURS_PER_POLL)).alias("log_lag"),
         _moments(F.log1p(F.abs(column(amount)))).alias("log_amount"),
     )
 
 
 def _with_expected_volumes(loads: DataFrame) -> DataFrame:
     """The loads with ``expected_rows``, plus an empty one for each poll that a tenant missed."""
+    load = as_tuple(["tenant", "poll_at"])
     polled_at = F.when(F.col("rows") > 0, F.col("poll_at"))
     last_heard = F.max(polled_at).over(Window.partitionBy("tenant").orderBy("poll_at"))
     return (
         expected_volumes(fit_volume_model(loads), loads)
-        .join(loads, ["tenant", "poll_at"], "left")
+        .withColumn("load", load)
+        .join(loads.withColumn("load", load).drop("tenant", "poll_at"), "load", "left")
         .fillna(0, ["rows"])
         .withColumn("last_heard", last_heard)
-        .where(F.col("last_heard").isNotNull())
+        .where((F.col("rows") > 0) | all_present(["tenant", "last_heard"]))
     )
 
 
@@ -109,35 +119,52 @@ def _moments(value: Column) -> Column:
     return F.struct(
         F.count(value).alias("count"),
         F.avg(value).alias("mean"),
-        F.avg(value * value).alias("square"),
+        (F.var_pop(value) * F.count(value)).alias("scatter"),
     )
 
 
-def _usual(moments: Column, name: str) -> Column:
-    """A moment over all rows of the tenant."""
-    tenant = Window.partitionBy("tenant")
-    return F.try_divide(
-        F.sum(moments[name] * moments["count"]).over(tenant), F.sum(moments["count"]).over(tenant)
-    )
+def _sums(moments: Column) -> list[Column]:
+    """Rows, their total, the degrees of freedom and the squared deviations inside a load."""
+    count = moments["count"]
+    total, scatter = F.zeroifnull(moments["mean"] * count), F.zeroifnull(moments["scatter"])
+    return [count, total, F.greatest(count - 1, F.lit(0)), scatter]
+
+
+def _pooled(moments: Column) -> Column:
+    """The middle load's mean, and the variance within loads, over all tenants."""
+    freedom, scatter = map(F.sum, _sums(moments)[2:])
+    middle = F.percentile_approx(moments["mean"], 0.5)
+    variance = F.coalesce(F.try_divide(scatter, freedom), F.var_pop(moments["mean"]))
+    return F.struct(middle.alias("mean"), variance.alias("variance"))
+
+
+def _usual(name: str) -> tuple[Column, Column, Column]:
+    """Rows, mean and variance of the tenant's other loads, drawn towards those of all tenants."""
+    tenant, overall = Window.partitionBy("tenant"), F.col("overall")[name]
+    count, total, freedom, scatter = (F.sum(own).over(tenant) - own for own in _sums(F.col(name)))
+    mean = (total + PRIOR_ROWS * overall["mean"]) / (count + PRIOR_ROWS)
+    variance = (scatter + PRIOR_ROWS * overall["variance"]) / (freedom + PRIOR_ROWS)
+    return count + PRIOR_ROWS, mean, variance
 
 
-def _share_deviation(moments: Column) -> Column:
+def _share_deviation(name: str) -> Column:
     """Arcsines give shares a variance that does not depend on their level."""
-    shift = F.asin(F.sqrt(moments["mean"])) - F.asin(F.sqrt(_usual(moments, "mean")))
-    return F.when(moments["count"] >= MIN_ROWS, 2 * F.sqrt(moments["count"]) * shift)
+    own, (others, mean, _) = F.col(name), _usual(name)
+    shift = F.asin(F.sqrt(own["mean"])) - F.asin(F.sqrt(F.least(F.abs(mean), F.lit(1.0))))
+    return 2 * shift / F.sqrt(1 / own["count"] + 1 / others)
 
 
-def _mean_deviation(moments: Column) -> Column:
-    mean, square = _usual(moments, "mean"), _usual(moments, "square")
-    spread = square - mean * mean
-    measurable = (moments["count"] >= MIN_ROWS) & (spread > 1e-9 * square)
-    error = F.sqrt(spread * (1 / moments["count"] + HARMLESS_SHIFT**2))
-    return F.when(measurable, (moments["mean"] - mean) / error)
+def _mean_deviation(name: str) -> Column:
+    own, (others, mean, variance) = F.col(name), _usual(name)
+    share = F.try_divide(F.lit(1), own["count"]) + 1 / others + HARMLESS_SHIFT**2
+    return (own["mean"] - mean) / F.sqrt((variance + LEAST_SPREAD**2) * share)
 
 
 def _robust(deviation: Column) -> Column:
-    """Centre and scale by the quartiles of the tenant's non-empty loads."""
-    ordinary = F.when(F.col("rows") > 0, deviation)
-    quartiles = F.percentile(ordinary, [0.25, 0.5, 0.75]).over(Window.partitionBy("tenant"))
-    scale = F.greatest(F.lit(1.0), (quartiles[2] - quartiles[0]) / QUARTILE_SPAN)
-    return F.coalesce(ordinary - quartiles[1], deviation) / scale
+    """Centre and scale by the quartiles of the tenant's non-empty loads, as far as it has many."""
+    tenant, ordinary = Window.partitionBy("tenant"), F.when(F.col("rows") > 0, deviation)
+    others = F.greatest(F.count(ordinary).over(tenant) - 1, F.lit(0))
+    trust = (others / (others + PRIOR_LOADS)) ** 2
+    quartiles = F.percentile(ordinary, [0.25, 0.5, 0.75]).over(tenant)
+    scale = F.greatest(F.lit(1.0), (quartiles[2] - quartiles[0]) / QUARTILE_SPAN) ** trust
+    return F.coalesce(ordinary - trust * quartiles[1], deviation) / scale

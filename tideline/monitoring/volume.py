@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tideline.functions.columns import column
 
 HOURS_PER_WEEK = 168
-# A poll counts with at most this many times the median of its hour, so a reload teaches nothing.
-SPIKE_LIMIT = 1.5
+# A median varies this many times the squared median deviation, over the number of values.
+MEDIAN_VARIANCE = 3.45
 # With this many rows in an hour of the week, a tenant's own rhythm counts for half.
 PRIOR_ROWS = 500
 
@@ -26,21 +26,26 @@ def poll_volumes(polls: DataFrame, tenant: str) -> DataFrame:
 
 
 def fit_volume_model(volumes: DataFrame) -> DataFrame:
-    """One row per tenant, whose array ``expected`` has its mean rows for each hour of the week."""
+    """One row per tenant, whose array ``expected`` has its mean rows for each hour of the week.
+
+    Every poll is scaled to the median of its hour. It then tells how rows are shared among the
+    tenants, while a reload or an outage teaches nothing. Rows without a tenant count as one tenant.
+    """
     usual = F.median("total").over(Window.partitionBy("hour"))
     polls = (
         volumes.groupBy("poll_at")
         .agg(F.sum("rows").alias("total"))
         .withColumn("hour", _hour_of_week())
-        .withColumn("weight", F.least(F.lit(1.0), SPIKE_LIMIT * usual / F.col("total")))
+        .withColumn("usual", usual)
+        .withColumn("weight", F.col("usual") / F.col("total"))
     )
-    damped = F.col("total") * F.col("weight")
+    deviation = F.median(F.abs(F.col("total") - F.col("usual")))
     hours = (
         polls.groupBy("hour")
         .agg(
             F.count("*").alias("polls"),
-            F.avg(damped).alias("mean"),
-            F.variance(damped).alias("spread"),
+            F.max("usual").alias("mean"),
+            (MEDIAN_VARIANCE * deviation * deviation).alias("spread"),
         )
         .collect()
     )
@@ -55,8 +60,7 @@ def fit_volume_model(volumes: DataFrame) -> DataFrame:
         return level * factor * (seen + PRIOR_ROWS) / (level * F.lit(exposure)[hour] + PRIOR_ROWS)
 
     return (
-        volumes.where(F.col("tenant").isNotNull())
-        .join(polls, "poll_at")
+        volumes.join(polls, "poll_at")
         .groupBy("tenant", "hour")
         .agg(F.sum(F.col("rows") * F.col("weight")).alias("rows"))
         .groupBy("tenant")
@@ -84,7 +88,7 @@ def forecast_volumes(model: DataFrame, volumes: DataFrame) -> DataFrame:
     The forecast is the median of a Poisson count with the expected mean, which errs least.
     """
     return (
-        expected_volumes(model, volumes)
+        expected_volumes(model.where(F.col("tenant").isNotNull()), volumes)
         .join(volumes, ["tenant", "poll_at"], "left")
         .select(
             "tenant",

@@ -13,7 +13,9 @@ from tideline.operators.latest import earliest
 from tideline.spec import TableSpec
 
 
-def change_events(rows: DataFrame, spec: TableSpec, values: Sequence[str]) -> DataFrame:
+def change_events(
+    rows: DataFrame, spec: TableSpec, values: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
     """An ``insert`` for a key's first row by ``seq``, and an ``update`` for each newer version.
 
     Repeats and older versions give nothing. The event before a row is the first arrival of the
@@ -31,5 +33,6 @@ def change_events(rows: DataFrame, spec: TableSpec, values: Sequence[str]) -> Da
             F.when(before.isNull(), "insert").otherwise("update").alias("change_kind"),
             *columns(reported),
             *[before[name].alias(f"previous_{name.lower()}") for name in reported],
+            *columns(carried),
         )
     )

@@ -125,11 +125,12 @@ class History:
                 allowMissingColumns=True,
             )
 
-        # A version has a null event, so it sorts before the events of its own moment.
+        # A version has no event, so it sorts before the events of its own moment.
+        tiebreak = F.when(F.col("_event").isNotNull(), F.xxhash64("_event"))
         joined = running.with_running(
             timeline(self.versions(), events),
             [F.col("_record")[f"_{place}"] for place in range(len(on))],
-            ["_time", "_event"],
+            ["_time", tiebreak],
             {"_valid": running.max_before(F.col("_state"))},
             sample_from=None if sample_from is None else timeline(self._keyed(), sample_from),
         )

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from tideline.functions.columns import column, columns
+from tideline.functions.columns import all_present, as_tuple, column, columns
 from tideline.operators.joins import anti_join, fits_broadcast, keys_missing_from, semi_join
-from tideline.operators.latest import Order, keep_latest
+from tideline.operators.latest import Order, greatest_rows, keep_latest
 from tideline.operators.normalize import union_batches
 from tideline.session import checkpointed
 
@@ -46,16 +46,43 @@ def unseen_rows(
 
 
 def merge_latest(
-    target: DataFrame, staged: DataFrame, keys: Sequence[str], order: Order
+    target: DataFrame, staged: DataFrame, keys: Sequence[str], order: Order, fills: bool = True
 ) -> DataFrame:
     """The newest row of each key on either side, with the columns of both.
 
-    The staged row wins a tie, which fills a new column for a version that was loaded without it.
+    If the staged row ``fills`` a new column for a version that was loaded without it, it wins a
+    tie. Otherwise it loses.
     """
     both = union_batches(
-        [target.withColumn("_staged", F.lit(False)), staged.withColumn("_staged", F.lit(True))]
+        [target.withColumn("_wins", F.lit(not fills)), staged.withColumn("_wins", F.lit(fills))]
+    )
+    return keep_latest(both, keys, [*order, "_wins"]).drop("_wins")
+
+
+def winning_rows(
+    staged: DataFrame,
+    target: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    fills: bool,
+    small: bool | None = None,
+) -> DataFrame:
+    """The staged rows with a key that :func:`merge_latest` keeps; ``_replaces`` marks known keys.
+
+    Only the key and order columns of the target are read, and only staged keys leave its tasks.
+    """
+    offers = greatest_rows(staged.where(all_present(keys)), keys, order)
+    held = (
+        semi_join(target, staged.select(*columns(keys)), small=small)
+        .groupBy(*columns(keys))
+        .agg(F.max(as_tuple(order)).alias("_held"))
+    )
+    offer, rival = as_tuple(order), F.col("_held")
+    return (
+        offers.join(held, list(keys), "left")
+        .where(rival.isNull() | (offer >= rival if fills else offer > rival))
+        .select(*columns(staged.columns), rival.isNotNull().alias("_replaces"))
     )
-    return keep_latest(both, keys, [*order, "_staged"]).drop("_staged")
 
 
 def _on_days_of(offered: DataFrame, held: DataFrame) -> DataFrame:

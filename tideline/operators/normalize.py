@@ -20,8 +20,12 @@ METADATA_COLUMNS = frozenset({"ODATA_ETAG"})
 
 
 def warehouse_name(*path: str) -> str:
-    """The target column of a field: ``Payment.Payer.City`` is ``PAYMENT_PAYER_CITY``."""
-    return "_".join(path).replace(".", "_").upper()
+    """The target column of a field: ``Payment.Payer.City`` is ``PAYMENT_PAYER_CITY``.
+
+    A leading underscore is doubled, which leaves names with a single one to the library.
+    """
+    name = "_".join(path).replace(".", "_").upper()
+    return f"_{name}" if name.startswith("_") else name
 
 
 def flatten_structs(rows: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def with_running(
     """Add a column for each of ``functions``, over ``group`` in ascending ``order``, nulls first.
 
     Where ``rows`` is an aggregate with one row per group and order, pass its input as
-    ``sample_from``: hot groups are then found without computing the aggregate twice.
+    ``sample_from``: hot groups are then found there, and the aggregate is computed only once.
     """
     group = [column(item) for item in group] or [F.lit("all rows")]
     order = [column(item) for item in order]
@@ -102,6 +102,8 @@ def with_running(
         return with_running(told_apart, group, [*order, "_tie"], functions, told_apart).drop("_tie")
 
     sliced = hot.cuts.with_slice(rows, F.when(hot.contains_row, position(group, order)), "_slice")
+    if sample_from is not None:
+        sliced = checkpointed(sliced)
     # At most two rows per cut, and the number of cuts is capped, so this broadcast is bounded.
     carried = F.broadcast(_carried_values(sliced.where(hot.contains_row), group, order, functions))
     combined = {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,21 +11,25 @@ from pyspark.sql.types import StructType
 
 from tideline.functions.columns import columns
 from tideline.functions.rows import row_bytes
-from tideline.operators.joins import anti_join, broadcast_limit, semi_join
+from tideline.operators.joins import anti_join, broadcast_limit, fits_broadcast, semi_join
 from tideline.operators.latest import Order, keep_latest
-from tideline.operators.merge import merge_latest, unseen_rows
+from tideline.operators.merge import merge_latest, unseen_rows, winning_rows
 from tideline.operators.normalize import align_to_target
 from tideline.operators.schema import new_fields, require_fit
+from tideline.plans.compaction import compact_changes
+from tideline.session import checkpointed
 from tideline.sinks.layout import Layout, by_key, by_month
 from tideline.sinks.warehouse import Warehouse
 from tideline.spec import LoadMode, TableSpec
 
+Choice = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Footprint:
     """Where a batch's keys can lie in a table, and if they are ``small`` enough to broadcast.
 
-    ``layout`` and ``folders`` are ``None`` unless the table is divided by one of the key columns.
+    ``layout`` and ``folders`` are ``None`` unless the table is divided by key columns.
     """
 
     layout: Layout | None
@@ -40,19 +44,28 @@ def check_fit(warehouse: Warehouse, table: str, schema: StructType, evolve: bool
         check(warehouse.read(table).schema, schema)
 
 
-def merge_staged(warehouse: Warehouse, table: str, staged: DataFrame, spec: TableSpec) -> None:
+def merge_staged(
+    warehouse: Warehouse,
+    table: str,
+    staged: DataFrame,
+    spec: TableSpec,
+    choose: Choice | None = None,
+    rows_per_file: int = 0,
+) -> None:
     """Merge in the spec's mode. Merging the same rows again changes nothing.
 
-    Outside current mode, ``staged`` must hold each match key once.
+    Outside current mode, ``staged`` must hold each match key once, or ``choose`` must see to that.
     """
     if spec.evolve and warehouse.exists(table):
-        warehouse.widen(table, staged.schema)
+        warehouse.widen(table, (choose(staged) if choose else staged).schema)
     if spec.mode is LoadMode.CURRENT:
         upsert_latest(warehouse, table, staged, spec.keys, [spec.version])
     else:
         is_dated = spec.version.upper() in map(str.upper, staged.columns)
         layout = by_month(spec.version) if is_dated else None
-        insert_unseen(warehouse, table, staged, spec.match_keys, [spec.version], layout)
+        insert_unseen(
+            warehouse, table, staged, spec.match_keys, [spec.version], layout, choose, rows_per_file
+        )
 
 
 def insert_unseen(
@@ -62,18 +75,22 @@ def insert_unseen(
     keys: Sequence[str],
     null_safe: Collection[str] = (),
     layout: Layout | None = None,
+    choose: Choice | None = None,
+    rows_per_file: int = 0,
 ) -> None:
     """Append the staged rows whose ``keys`` the table lacks. ``layout`` is for a new table.
 
-    If a run stops while appending, the next one inserts just the keys that are still missing.
+    ``choose`` removes repeats from those rows alone, so known rows are never shuffled. If a run
+    stops while appending, the next one inserts just the keys that are still missing.
     """
     if not warehouse.exists(table):
-        warehouse.replace(table, staged, layout)
+        warehouse.replace(table, choose(staged) if choose else staged, layout, rows_per_file)
         return
     warehouse.recover(table)
     if batch := footprint(warehouse, table, staged, keys):
         held = warehouse.read(table, batch.folders)
-        warehouse.append(table, unseen_rows(staged, held, keys, null_safe, batch.small))
+        unseen = unseen_rows(staged, held, keys, null_safe, batch.small)
+        warehouse.append(table, choose(unseen) if choose else unseen, rows_per_file=rows_per_file)
 
 
 def upsert_latest(
@@ -83,24 +100,34 @@ def upsert_latest(
     keys: Sequence[str],
     order: Order,
     layout: Layout | None = None,
-) -> None:
-    """Leave one row per key, the greatest by ``order``; a staged row wins a tie.
+) -> DataFrame:
+    """Leave one row per key, the greatest by ``order``, in one step. Returns the rows written.
 
-    A table that is divided by a key column is known to hold each key once, so only the folders
-    with a staged key are rewritten. Any other table is pruned as a whole and gets ``layout``, by
-    default ranges of the first key.
+    A staged row wins a tie only in the load that adds columns, which it thereby fills. A table
+    that is divided by key columns is known to hold each key once, so just the staged rows that win
+    are written, as a batch of changes. Any other table is pruned as a whole and gets ``layout``, by
+    default key ranges of equal size.
     """
-    layout = layout or by_key(staged, keys[0])
     if not warehouse.exists(table):
-        warehouse.replace(table, keep_latest(staged, keys, order), layout)
-    elif batch := footprint(warehouse, table, staged, keys):
-        held = warehouse.read(table, batch.folders)
-        staged = align_to_target(staged, held.schema)
-        if batch.layout is None:
-            warehouse.replace(table, merge_latest(held, staged, keys, order), layout)
-        else:
-            rows = _merged_folders(held, staged, keys, order, batch)
-            warehouse.replace_folders(table, rows, batch.layout, batch.folders)
+        warehouse.replace(table, keep_latest(staged, keys, order), layout or by_key(staged, keys))
+        return warehouse.read(table)
+    warehouse.show_changes(table)
+    if not (batch := footprint(warehouse, table, staged, keys)):
+        return staged
+    held, fills = warehouse.read(table, batch.folders), warehouse.has_unfilled_columns(table)
+    staged = align_to_target(staged, held.schema)
+    if batch.layout is None:
+        pruned = _pruned(held, staged, keys, order, fills)
+        warehouse.replace(table, pruned, layout or by_key(held.union(staged), keys))
+        return warehouse.read(table)
+
+    winners = winning_rows(staged, held, keys, order, fills, batch.small)
+    winners = checkpointed(winners.drop("_replaces"))
+    if not winners.isEmpty():
+        compact_changes(warehouse, table, keys, warehouse.overlay(table, winners, keys))
+    if fills:
+        warehouse.mark_filled(table)
+    return winners
 
 
 def footprint(
@@ -108,7 +135,7 @@ def footprint(
 ) -> Footprint | None:
     """Measure a batch against a table in one pass over its keys. An empty batch gives ``None``."""
     layout = warehouse.layout(table)
-    if layout and layout.source.upper() not in map(str.upper, keys):
+    if layout and not {*map(str.upper, layout.sources)} <= {*map(str.upper, keys)}:
         layout = None
     offered = rows.select(*columns(keys))
     folder = F.expr(layout.expression) if layout else F.lit("")
@@ -119,12 +146,13 @@ def footprint(
     return Footprint(layout, sorted(sizes) if layout else None, small)
 
 
-def _merged_folders(
-    held: DataFrame, staged: DataFrame, keys: Sequence[str], order: Order, batch: Footprint
+def _pruned(
+    held: DataFrame, staged: DataFrame, keys: Sequence[str], order: Order, fills: bool
 ) -> DataFrame:
-    """The new rows of the touched folders. A small batch lets all others pass without a shuffle."""
-    if not batch.small:
-        return batch.layout.cluster(merge_latest(held, staged, keys, order))
-    offered = staged.select(*columns(keys))
-    winners = merge_latest(semi_join(held, offered, small=True), staged, keys, order)
-    return anti_join(held, offered, small=True).unionByName(batch.layout.cluster(winners))
+    """Both sides with one row per key. Only rows of repeated and staged keys are compared."""
+    repeated = held.groupBy(*columns(keys)).agg((F.count("*") > 1).alias("_repeated"))
+    contested = repeated.where("_repeated").drop("_repeated").union(staged.select(*columns(keys)))
+    contested = checkpointed(contested)
+    small = fits_broadcast(contested)
+    winners = merge_latest(semi_join(held, contested, small=small), staged, keys, order, fills)
+    return anti_join(held, contested, small=small).unionByName(winners)

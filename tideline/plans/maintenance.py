@@ -21,11 +21,9 @@ from tideline.spec import TableSpec
 
 
 def prune_to_latest(warehouse: Warehouse, table: str, spec: TableSpec) -> None:
-    """Leave one newest row per key, divided by key so that later loads rewrite only a part."""
+    """Leave one newest row per key, divided by key so that later loads write only changes."""
     rows = warehouse.read(table)
-    warehouse.replace(
-        table, keep_latest(rows, spec.keys, [spec.version]), by_key(rows, spec.keys[0])
-    )
+    warehouse.replace(table, keep_latest(rows, spec.keys, [spec.version]), by_key(rows, spec.keys))
 
 
 def compact_history(
@@ -70,7 +68,7 @@ def repair_current(
     if not (repairs.isEmpty() and keyless.isEmpty()):
         intact = anti_join(keyed, repairs.select(*columns(spec.keys)))
         mended = repairs.where(F.col("repair") != "delete").select(*columns(rows.columns))
-        warehouse.replace(table, intact.unionByName(mended), by_key(rows, spec.keys[0]))
+        warehouse.replace(table, intact.unionByName(mended), by_key(rows, spec.keys))
     return repairs
 
 

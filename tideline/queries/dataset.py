@@ -3,9 +3,11 @@
 A folder of exports holds one Parquet table of each of these names:
 
 - ``db_claims``, ``db_promo_claims``: tables of the application database.
+- ``db_claims_next``: the claims as the next run finds them.
 - ``api_invoices``: a full export of one API entity, removed records included.
 - ``wh_claims``, ``wh_promo_claims``, ``wh_invoices``: their targets before the newest runs.
 - ``pet_polls``, ``transaction_polls``: the rows that each poll of the last weeks returned.
+- ``pilot_polls``: the same for the tenants that try out a less reliable connector.
 - ``api_pages``, ``installation_lists``: raw API responses with records and with tenants.
 - ``table_manifest``, ``column_catalog``: what is loaded, and the columns on both sides.
 """
@@ -28,6 +30,7 @@ from tideline.spec import LoadMode, api_entity, database_table, lookback_cutoff
 
 ENVIRONMENT = "PROD"
 RUN_AT = datetime(2025, 3, 15)
+NEXT_RUN_AT = datetime(2025, 3, 15, 12)
 
 # The fields of each API entity beyond the common ones. Weight is text because some tenants send
 # it with a unit.
@@ -80,6 +83,12 @@ def read_landing(spark: SparkSession, folder: str) -> Landing:
     )
 
 
+def read_catalogs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The column catalogs of the source database and of the warehouse."""
+    both, side = read_export(spark, folder, "column_catalog"), F.col("table_catalog")
+    return both.where(side == "source"), both.where(side == "warehouse")
+
+
 def recent_claims(spark: SparkSession, folder: str) -> DataFrame:
     """The claims that the newest run extracts."""
     claims = read_export(spark, folder, "db_claims")

@@ -6,15 +6,19 @@ TENANT_LIST = f"WITH {LISTED_TENANTS} SELECT * FROM listed"
 
 TENANT_CHANGES = f"""
 WITH {LISTED_TENANTS},
+checked AS (
+    SELECT run_at,
+           bool_and(coalesce(json_type(TRY_CAST(body AS JSON)) = 'ARRAY', false)) AS readable
+    FROM installation_lists GROUP BY ALL
+),
 presence AS (
-    SELECT run_at, tenant, mentions IS NOT NULL AS present
-    FROM (
-        FROM (SELECT DISTINCT run_at FROM installation_lists), (SELECT DISTINCT tenant FROM listed)
-    )
+    SELECT run_at, readable, tenant, mentions IS NOT NULL AS present
+    FROM (FROM checked, (SELECT DISTINCT tenant FROM listed))
     LEFT JOIN listed USING (run_at, tenant)
 )
 SELECT run_at, lag(run_at) OVER runs AS previous_run_at, tenant,
-       if(present, 'joined', 'left') AS change
+       if(present, 'joined', 'left') AS change,
+       readable AND lag(readable) OVER runs AS confirmed
 FROM presence
 WINDOW runs AS (PARTITION BY tenant ORDER BY run_at)
 QUALIFY present <> lag(present) OVER runs

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tideline.functions.columns import shared_columns
 from tideline.functions.times import moment
@@ -13,6 +14,7 @@ from tideline.operators.latest import earliest
 from tideline.operators.normalize import union_batches, uppercase_columns
 from tideline.plans import api_sync, database_sync
 from tideline.plans.loads import upsert_latest
+from tideline.plans.recorded_landing import land_recording
 from tideline.plans.response_load import LINEAGE
 from tideline.queries.dataset import (
     CLAIMS,
@@ -21,6 +23,7 @@ from tideline.queries.dataset import (
     ENVIRONMENT,
     INVOICES,
     INVOICES_TABLE,
+    NEXT_RUN_AT,
     PETS,
     PETS_TABLE,
     PROMO_CLAIMS,
@@ -51,6 +54,15 @@ def sync_current(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_stored(warehouse, CLAIMS_TABLE)
 
 
+def sync_current_twice(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The claims replica after two runs twelve hours apart; the second writes only its changes."""
+    warehouse = warehouse_with(CLAIMS_TABLE, read_export(spark, sf_dir, "wh_claims"))
+    for run_at, export in [(RUN_AT, "db_claims"), (NEXT_RUN_AT, "db_claims_next")]:
+        source = Exports({CLAIMS.name: read_export(spark, sf_dir, export)}.get)
+        database_sync.sync_current(source, warehouse, CLAIMS, ENVIRONMENT, run_at)
+    return read_stored(warehouse, CLAIMS_TABLE).withColumnRenamed("_loaded_at", "loaded_at")
+
+
 def sync_insert_only(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The promotion claims after a full read has inserted the ids that the target lacked."""
     warehouse = warehouse_with(PROMO_CLAIMS_TABLE, read_export(spark, sf_dir, "wh_promo_claims"))
@@ -82,6 +94,25 @@ def sync_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     return database_sync.sync_tables(source, warehouse, manifest, ENVIRONMENT, RUN_AT).drop("error")
 
 
+def land_api_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every response that the planned requests of the recorded runs receive, as it was landed."""
+    manifest, warehouse = read_export(spark, sf_dir, "table_manifest"), Warehouse.scratch(spark)
+    landed = land_recording(read_landing(spark, sf_dir), warehouse, manifest, ENVIRONMENT)
+    return landed.select(
+        "response_id",
+        "scan_id",
+        "run_at",
+        "extract_mode",
+        "entity",
+        "tenant",
+        "page_skip",
+        "page_top",
+        "try_no",
+        "http_status",
+        "body",
+    )
+
+
 def sync_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The invoice history after the newest poll has been loaded from its raw pages."""
     warehouse = _invoice_warehouse(spark, sf_dir)
@@ -103,7 +134,8 @@ def sync_history_entities(spark: SparkSession, sf_dir: str) -> DataFrame:
     versions = small_frame(spark, [], ENTITY_VERSIONS)
     for spec in specs:
         if warehouse.exists(table := spec.target_table(ENVIRONMENT)):
-            history = read_stored(warehouse, table).withColumn("entity", F.lit(spec.name))
+            origin = {"entity": F.lit(spec.name), "loaded_at": F.col("_loaded_at")}
+            history = read_stored(warehouse, table).withColumns(origin)
             versions = union_batches([versions, history.select(shared_columns(history, versions))])
     return versions
 
@@ -118,17 +150,17 @@ def backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
 def backfill_then_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The invoices that the backfill and the polls after it inserted, each with its run."""
     warehouse = _invoice_warehouse(spark, sf_dir)
-    warehouse.widen(INVOICES_TABLE, LINEAGE)
+    warehouse.widen(INVOICES_TABLE, StructType.fromDDL(LINEAGE))
     api_sync.catch_up(read_landing(spark, sf_dir), warehouse, INVOICES, ENVIRONMENT)
     return (
         read_stored(warehouse, INVOICES_TABLE)
-        .where(F.col("loaded_at").isNotNull())
+        .where(F.col("_loaded_at").isNotNull())
         .select(
             "installationid",
             "id",
             "apilastchangedate",
-            F.col("loaded_at").alias("run_at"),
-            F.col("loaded_by").alias("extract_mode"),
+            F.col("_loaded_at").alias("run_at"),
+            F.col("_loaded_by").alias("extract_mode"),
             "status",
             "total",
         )

@@ -22,6 +22,48 @@ QUALIFY id IS NULL OR NOT bool_or(extracted) OVER () OR row_number() OVER (
 ) = 1
 """
 
+SYNC_CURRENT_TWICE = f"""
+SELECT * EXCLUDE (precedence)
+FROM (
+    SELECT *, 1 AS precedence FROM wh_claims
+    UNION ALL BY NAME
+    SELECT *, {RUN_AT} AS loaded_at, 2 AS precedence FROM db_claims WHERE {IS_RECENT}
+    UNION ALL BY NAME
+    SELECT *, {RUN_AT} + INTERVAL 12 HOUR AS loaded_at, 0 AS precedence FROM db_claims_next
+    WHERE greatest(inserted_at, updated_at) >= loaded_at - INTERVAL 2 DAY
+)
+QUALIFY id IS NULL OR count(loaded_at) OVER () = 0 OR row_number() OVER (
+    PARTITION BY id ORDER BY updated_at DESC NULLS LAST, precedence DESC, {CLAIM_TIES}
+) = 1
+"""
+
+LAND_API_PAGES = f"""
+WITH RECURSIVE {LISTED_TENANTS}, {LANDED_RECORDS},
+numbered AS (
+    SELECT * EXCLUDE (items), len(items) AS sent, row_number() OVER (
+        PARTITION BY scan_id, page_skip ORDER BY attempt, response_id
+    )::INTEGER AS try_no
+    FROM responses SEMI JOIN listed USING (run_at, tenant)
+    WHERE EXISTS (
+        FROM table_manifest WHERE source_kind = 'api' AND table_name = entity
+        AND (load_mode, extract_mode) IN (('history', 'latest'), ('insert_only', 'all'))
+    )
+),
+tried AS (
+    FROM numbered WHERE try_no <= 7
+    QUALIFY try_no <= min(if(http_status = 200, try_no, 7)) OVER (PARTITION BY scan_id, page_skip)
+),
+reached AS (
+    SELECT DISTINCT scan_id, 0::BIGINT AS page_skip FROM tried
+    UNION
+    SELECT scan_id, page_skip + page_top FROM reached JOIN tried USING (scan_id, page_skip)
+    WHERE sent = page_top AND sent > 0
+)
+SELECT response_id, scan_id, run_at, extract_mode, entity, tenant, page_skip, page_top, try_no,
+       http_status, body
+FROM tried SEMI JOIN reached USING (scan_id, page_skip)
+"""
+
 SYNC_INSERT_ONLY = """
 SELECT * FROM wh_promo_claims
 UNION ALL
@@ -72,7 +114,7 @@ kept AS (
 )
 """
 
-_INVOICE_COLUMNS = """
+INVOICE_COLUMNS = """
     installationid, id, apicreatedate, apilastchangedate, apiremoveddate,
     item ->> '$.ClientId', item ->> '$.Status', TRY_CAST(item ->> '$.Total' AS DECIMAL(12, 2)),
     item ->> '$.Payment.Kind', TRY_CAST(item ->> '$.Payment.Paid' AS DECIMAL(12, 2)),
@@ -87,7 +129,7 @@ SYNC_HISTORY = f"""
 WITH {_KEPT_RECORDS}
 SELECT * FROM wh_invoices
 UNION ALL
-SELECT {_INVOICE_COLUMNS}
+SELECT {INVOICE_COLUMNS}
 FROM kept ANTI JOIN wh_invoices held ON {_RECORD_IS_HELD} AND {_SAME_VERSION}
 WHERE entity = 'Invoices' AND extract_mode = 'latest' AND run_at = {RUN_AT}
 QUALIFY row_number() OVER (
@@ -99,7 +141,7 @@ BACKFILL = f"""
 WITH {_KEPT_RECORDS}
 SELECT * FROM wh_invoices
 UNION ALL
-SELECT {_INVOICE_COLUMNS}
+SELECT {INVOICE_COLUMNS}
 FROM kept ANTI JOIN wh_invoices held ON {_RECORD_IS_HELD}
 WHERE entity = 'Invoices' AND extract_mode = 'all'
 QUALIFY row_number() OVER (PARTITION BY installationid, id ORDER BY response_id, array_index) = 1
@@ -120,7 +162,7 @@ QUALIFY row_number() OVER (
 """
 
 # A backfill inserts a record only if nothing came before it; a poll, only a version's first offer.
-BACKFILL_THEN_SYNC = f"""
+CAUGHT_UP_RECORDS = f"""
 WITH {_KEPT_RECORDS},
 offered AS (
     SELECT * FROM kept
@@ -131,8 +173,7 @@ offered AS (
         PARTITION BY installationid, id ORDER BY run_at, extract_mode, response_id, array_index
     ) = 1
 )
-SELECT installationid, id, apilastchangedate, run_at, extract_mode, item ->> '$.Status' AS status,
-       TRY_CAST(item ->> '$.Total' AS DECIMAL(12, 2)) AS total
+SELECT kept.*
 FROM offered kept ANTI JOIN wh_invoices held ON {_RECORD_IS_HELD} AND {_SAME_VERSION}
 QUALIFY row_number() OVER (
     PARTITION BY installationid, id, apilastchangedate
@@ -140,6 +181,12 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
+BACKFILL_THEN_SYNC = f"""
+SELECT installationid, id, apilastchangedate, run_at, extract_mode, item ->> '$.Status' AS status,
+       TRY_CAST(item ->> '$.Total' AS DECIMAL(12, 2)) AS total
+FROM ({CAUGHT_UP_RECORDS})
+"""
+
 REPLAY_CURRENT_POLLS = f"""
 WITH offers AS (
     SELECT id, poll_at, count(*) AS copies, max(coalesce(updated_at, {OLDEST})) AS offer

@@ -116,8 +116,17 @@ def poll_volume_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The loads whose volume, nulls, lag or amounts are unlike their tenant's other loads."""
+    return _flagged_loads(_transactions(spark, sf_dir))
+
+
+def pilot_load_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The loads of the less reliable pilot connector that look damaged and should be read again."""
+    return _flagged_loads(read_export(spark, sf_dir, "pilot_polls"))
+
+
+def _flagged_loads(polled: DataFrame) -> DataFrame:
     watched = ["id", "apilastchangedate", "invoiceid", "amount"]
-    scored = anomalies.score_loads(_transactions(spark, sf_dir), TRANSACTIONS, "amount", watched)
+    scored = anomalies.score_loads(polled, TRANSACTIONS, "amount", watched)
     return scored.where(F.col("findings") != "").withColumnRenamed("tenant", "installationid")
 
 

@@ -42,7 +42,7 @@ def union_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The clients of all pages in one table, although their fields differ by tenant and run."""
     pages = read_export(spark, sf_dir, "api_pages")
     clients = records(pages.where(F.col("entity") == CLIENTS.name))
-    found = discover_fields(clients).get(CLIENTS.name, [])
+    found = discover_fields(clients, {CLIENTS.name: CLIENTS.schema})[CLIENTS.name].fields
     typed = typed_records(
         clients, found, flat_schema(CLIENTS.schema, found), "response_id", "array_index"
     )

@@ -13,6 +13,7 @@ from tideline.queries.dataset import (
     CLAIMS,
     CLAIMS_TABLE,
     ENVIRONMENT,
+    read_catalogs,
     read_export,
     read_stored,
     recent_claims,
@@ -24,29 +25,29 @@ from tideline.sources.responses import records
 
 def catalog_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Name, position, type and length of the source columns of the manifest's database tables."""
-    source, _ = _catalogs(spark, sf_dir)
+    source, _ = read_catalogs(spark, sf_dir)
     return catalog.manifest_columns(source, read_export(spark, sf_dir, "table_manifest"))
 
 
 def map_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The warehouse type of every source column."""
-    source, _ = _catalogs(spark, sf_dir)
+    source, _ = read_catalogs(spark, sf_dir)
     return catalog.map_column_types(source)
 
 
 def detect_new_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The source columns that the production staging and target tables lack."""
-    return catalog.detect_new_columns(*_catalogs(spark, sf_dir), ENVIRONMENT)
+    return catalog.detect_new_columns(*read_catalogs(spark, sf_dir), ENVIRONMENT)
 
 
 def resolve_new_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The statements that add the missing columns to the production targets."""
-    return catalog.resolve_new_columns(*_catalogs(spark, sf_dir), ENVIRONMENT)
+    return catalog.resolve_new_columns(*read_catalogs(spark, sf_dir), ENVIRONMENT)
 
 
 def catalog_type_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The production columns whose type or length no longer fits their source."""
-    return catalog.type_drift(*_catalogs(spark, sf_dir), ENVIRONMENT)
+    return catalog.type_drift(*read_catalogs(spark, sf_dir), ENVIRONMENT)
 
 
 def observed_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def merge_with_new_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def oversize_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The claim texts that are too long for the warehouse; their rows are kept out of staging."""
-    _, held = _catalogs(spark, sf_dir)
+    _, held = read_catalogs(spark, sf_dir)
     warehouse, quarantine = Warehouse.scratch(spark), f"{CLAIMS_TABLE}_OVERSIZE"
     screen_lengths(
         warehouse,
@@ -103,9 +104,3 @@ def oversize_values(spark: SparkSession, sf_dir: str) -> DataFrame:
         quarantine,
     )
     return read_stored(warehouse, quarantine).select("id", F.inline("oversize"))
-
-
-def _catalogs(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The column catalogs of the source database and of the warehouse."""
-    both, side = read_export(spark, sf_dir, "column_catalog"), F.col("table_catalog")
-    return both.where(side == "source"), both.where(side == "warehouse")

@@ -24,7 +24,7 @@ from tideline.queries.dataset import (
     read_stored,
     warehouse_with,
 )
-from tideline.sinks.warehouse import Warehouse
+from tideline.sinks.warehouse import LOAD_ID, Warehouse
 from tideline.sources.responses import RESPONSE_SCHEMA
 from tideline.spec import LoadMode
 from tideline.streaming import feeds, health, loads
@@ -93,7 +93,7 @@ def stream_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = read_export(spark, sf_dir, "api_pages")
     job = partial(loads.stream_pages, spec=TRANSACTIONS)
     history = _streamed(pages, RESPONSE_SCHEMA, "response_id", job, TRANSACTIONS_TABLE)
-    return history.select(*TRANSACTION_COLUMNS, "response_id")
+    return history.select(*TRANSACTION_COLUMNS, F.col("_response_id").alias("response_id"))
 
 
 def stream_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -107,9 +107,8 @@ def stream_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The insert and update events of the pets, each with the plan before and after."""
     job = partial(feeds.stream_change_feed, spec=PETS, values=["plan_code"])
-    return _streamed(
-        read_export(spark, sf_dir, "pet_polls"), PET_POLLS, "seq", job, f"{PETS_TABLE}_FEED"
-    )
+    polls = read_export(spark, sf_dir, "pet_polls")
+    return _streamed(polls, PET_POLLS, "seq", job, f"{PETS_TABLE}_FEED").drop(LOAD_ID)
 
 
 def stream_fetch_health(spark: SparkSession, sf_dir: str) -> DataFrame:

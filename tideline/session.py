@@ -22,7 +22,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A run over many tables has more distinct plans than the default of 100 compiled classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.hive.gatherFastStats": "false",

@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from tideline.functions.columns import column, quote
+from tideline.functions.columns import column, columns, quote
 from tideline.functions.rows import salt
 
-IDS_PER_RANGE = 100_000_000
-MAX_KEY_FOLDERS = 4_096
-HASH_FOLDERS = 16
+KEY_RANGE = "KEY_RANGE"
+ROWS_PER_RANGE = 10_000_000
+MAX_KEY_FOLDERS = 512
 FOLDER_SHARES = 32
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The partition column ``name``, which the SQL ``expression`` derives from column ``source``.
+    """The partition column ``name``, which the SQL ``expression`` derives from the ``sources``.
 
     The expression gives non-null text that is safe as a folder name.
     """
 
     name: str
-    source: str
+    sources: list[str]
     expression: str
 
     @staticmethod
@@ -39,7 +41,7 @@ class Layout:
         folder = F.expr(self.expression).alias(self.name, metadata={"layout": asdict(self)})
         return rows.select("*", folder)
 
-    def cluster(self, rows: DataFrame, shares: int = FOLDER_SHARES) -> DataFrame:
+    def cluster(self, rows: DataFrame, shares: int | Column = FOLDER_SHARES) -> DataFrame:
         """Bring each folder's rows together, in a few ``shares`` so that no task gets them all.
 
         Adaptive execution then splits the shares that are still large and joins the small ones.
@@ -48,33 +50,47 @@ class Layout:
         return labelled.hint("rebalance", self.name, "_share").drop(self.name, "_share")
 
 
-def by_month(source: str, name: str = "CHANGE_MONTH") -> Layout:
+def by_month(source: str, name: str = "_CHANGE_MONTH") -> Layout:
     """One folder for each month of a time column, and one called ``undated``."""
-    return Layout(name, source, f"coalesce(substring_index({_day(source)}, '-', 2), 'undated')")
+    return Layout(name, [source], f"coalesce(substring_index({_day(source)}, '-', 2), 'undated')")
 
 
 def by_day(source: str, name: str = "CHANGE_DATE") -> Layout:
     """One folder for each day of a time column, and one called ``undated``."""
-    return Layout(name, source, f"coalesce({_day(source)}, 'undated')")
+    return Layout(name, [source], f"coalesce({_day(source)}, 'undated')")
 
 
 def by_value(source: str, name: str) -> Layout:
     """One folder for each value of a column with few values."""
     text = f"regexp_replace(cast({quote(source)} AS string), '[^0-9A-Za-z_.-]', '_')"
-    return Layout(name, source, f"coalesce({text}, 'none')")
+    return Layout(name, [source], f"coalesce({text}, 'none')")
 
 
-def by_key(rows: DataFrame, source: str, ids_per_range: int = IDS_PER_RANGE) -> Layout:
-    """Ranges of a numeric key, or hash buckets of any other.
+def by_key(rows: DataFrame, keys: Sequence[str], rows_per_range: int = ROWS_PER_RANGE) -> Layout:
+    """Folders with equal numbers of ``rows``: ranges of one numeric key, or else hash buckets.
 
-    Serial ids grow with time and changes favour young rows, so most ranges stay untouched by a
-    load. Ranges wrap around, which bounds the number of folders however sparse the ids are.
+    Serial ids grow with time and changes favour young rows, so most ranges change slowly.
     """
-    if isinstance(rows.select(column(source)).schema[0].dataType, IntegralType):
-        number = f"pmod({quote(source)} div {ids_per_range}, {MAX_KEY_FOLDERS})"
+    folders = min(math.ceil(rows.count() / rows_per_range), MAX_KEY_FOLDERS)
+    first_type = rows.select(column(keys[0])).schema[0].dataType
+    if folders <= 1:
+        number = "0"
+    elif len(keys) == 1 and isinstance(first_type, IntegralType):
+        shares = [place / folders for place in range(1, folders)]
+        cuts = rows.agg(F.percentile_approx(column(keys[0]), shares)).first()[0] or []
+        number = _range_number(quote(keys[0]), sorted(set(cuts)))
     else:
-        number = f"pmod(xxhash64({quote(source)}), {HASH_FOLDERS})"
-    return Layout("KEY_RANGE", source, f"coalesce(cast({number} AS string), 'none')")
+        number = f"pmod(xxhash64({', '.join(columns(keys))}), {folders})"
+    return Layout(KEY_RANGE, list(keys), f"cast({number} AS string)")
+
+
+def _range_number(key: str, cuts: list[int], first: int = 0) -> str:
+    """A binary search for the number of cuts below ``key``, in SQL. Null is below them all."""
+    if not cuts:
+        return str(first)
+    middle = len(cuts) // 2
+    above = _range_number(key, cuts[middle + 1 :], first + middle + 1)
+    return f"if({key} > {cuts[middle]}, {above}, {_range_number(key, cuts[:middle], first)})"
 
 
 def _day(source: str) -> str:

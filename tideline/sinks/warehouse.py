@@ -4,6 +4,9 @@ Parquet cannot change rows in place, so each table is a view over a backing tabl
 a fresh folder and the catalog is pointed at it afterwards: readers see the old rows until the new
 ones are complete, and a failed write changes nothing. A table has one writer at a time.
 
+A table with one row per key can also have a table of changes, in numbered batches, which its view
+lays over the backing table. So a load need only write the rows that it changes.
+
 Superseded files stay where they are for running readers; :meth:`Warehouse.unused_files` lists them.
 """
 
@@ -12,14 +15,14 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tideline.functions.columns import column
+from tideline.functions.columns import column, columns
 from tideline.operators.normalize import align_to_target
 from tideline.operators.schema import new_fields
 from tideline.session import shared_folder, unique_suffix
@@ -29,6 +32,9 @@ log = logging.getLogger(__name__)
 
 LOAD_ID = "LOAD_ID"
 BY_LOAD = by_value(LOAD_ID, "LOAD")
+BATCH = "_BATCH"
+BY_BATCH = by_value(BATCH, "CHANGE_BATCH")
+UNFILLED = "tideline.unfilled"
 
 
 class Warehouse:
@@ -38,6 +44,7 @@ class Warehouse:
         self.spark = spark
         self.database = _checked(database)
         self.location = location.rstrip("/")
+        self._fully_registered: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_text(self.location)}")
 
     @classmethod
@@ -56,7 +63,15 @@ class Warehouse:
     def backing_table(self, name: str) -> str:
         """The table that holds the rows of ``name``. It changes with every :meth:`replace`."""
         view_text = self._describe(name).get("view_text")
-        return re.findall(r"`(\w+)`", view_text)[-1] if view_text else name
+        return re.search(r"`\.`(\w+)`", view_text)[1] if view_text else name
+
+    def changes_table(self, name: str) -> str:
+        """The table of changes that lies over the backing table, if :meth:`overlay` has made it."""
+        return f"{self.backing_table(name)}_CHANGES"
+
+    def folders(self, name: str) -> list[str]:
+        shown = self.spark.sql(f"SHOW PARTITIONS {self._qualified(self.backing_table(name))}")
+        return [row[0].partition("=")[2] for row in shown.collect()]
 
     def read(self, name: str, folders: Collection[str] | None = None) -> DataFrame:
         """A table's rows, or those in some of its folders, without the partition column."""
@@ -67,7 +82,7 @@ class Warehouse:
         return rows.drop(layout.name) if layout else rows
 
     def read_with_files(self, name: str) -> DataFrame:
-        """A table's rows with their partition column, ``file_path`` and ``file_size``."""
+        """The backing table's rows with their partition column, ``file_path`` and ``file_size``."""
         backing = self.spark.table(self._qualified(self.backing_table(name)))
         return backing.select("*", "_metadata.file_path", "_metadata.file_size")
 
@@ -77,37 +92,66 @@ class Warehouse:
         Spare the young ones: they may belong to a running write or a running reader.
         """
         stored = self.spark.read.load(
-            f"{self.location}/{_checked(name).upper()}", "binaryFile", recursiveFileLookup=True
+            self._home(name), "binaryFile", recursiveFileLookup=True
         ).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        used = self.read_with_files(name).select("file_path").distinct()
-        return stored.join(used, "file_path", "left_anti")
+        used = self.read_with_files(name).select("file_path")
+        if self.exists(changes := self.changes_table(name)):
+            used = used.union(self.read_with_files(changes).select("file_path"))
+        return stored.join(used.distinct(), "file_path", "left_anti")
 
-    def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
+    def replace(
+        self, name: str, rows: DataFrame, layout: Layout | None = None, rows_per_file: int = 0
+    ) -> None:
         """Make ``rows`` the whole table in one step. They may be computed from the table itself."""
-        self._publish(name, layout.cluster(rows) if layout else rows, layout)
+        self._publish(name, layout.cluster(rows) if layout else rows, layout, rows_per_file)
 
-    def append(self, name: str, rows: DataFrame, rebalance: bool = True) -> None:
+    def append(
+        self, name: str, rows: DataFrame, rebalance: bool = True, rows_per_file: int = 0
+    ) -> None:
         """Add rows by column name, leaving old files alone. A missing table is created.
 
         Unless ``rebalance`` is off, the rows are first shuffled into files of even size.
         """
         if not self.exists(name):
-            self.replace(name, rows)
+            self.replace(name, rows, rows_per_file=rows_per_file)
             return
         backing = self._qualified(self.backing_table(name))
         rows, layout = self._aligned(rows, backing)
         if rebalance:
             rows = layout.cluster(rows) if layout else rows.hint("rebalance")
+        self.recover(name)
+        self._fully_registered.discard(name)
         # The batches of a stream belong to a session of their own, with its own table cache.
         rows.sparkSession.catalog.refreshTable(backing)
-        (layout.label(rows) if layout else rows).write.insertInto(backing)
+        _writer(rows, layout, rows_per_file).mode("append").saveAsTable(backing)
         self.spark.catalog.refreshTable(backing)
+        self._fully_registered.add(name)
 
     def recover(self, name: str) -> None:
-        """Register any folder that an append wrote but was stopped from adding to the catalog."""
-        if self.layout(name):
+        """Register any folder that an append wrote but was stopped from adding to the catalog.
+
+        The folders are listed only on first use and after an append that failed.
+        """
+        if name not in self._fully_registered and self.layout(name):
             backing = self._qualified(self.backing_table(name))
             self.spark.sql(f"ALTER TABLE {backing} RECOVER PARTITIONS")
+        self._fully_registered.add(name)
+
+    def overlay(self, name: str, rows: DataFrame, keys: Sequence[str]) -> int:
+        """In one step, let ``rows``, one per key, stand for their keys. Returns their batch."""
+        changes = self.changes_table(name)
+        batch = max(map(int, self.folders(changes) if self.exists(changes) else []), default=0) + 1
+        number = F.lit(batch).alias(BATCH, metadata={"keys": list(keys)})
+        numbered = rows.hint("rebalance").select("*", number)
+        self.replace_folders(changes, numbered, BY_BATCH, [str(batch)])
+        self.show_changes(name)
+        return batch
+
+    def show_changes(self, name: str) -> None:
+        """Make sure that the view includes the table of changes, which a stop may have left out."""
+        changes = self.changes_table(name)
+        if self.exists(changes) and changes not in self._describe(name)["view_text"]:
+            self._point_view(name, self.backing_table(name))
 
     def replace_folders(
         self,
@@ -119,8 +163,8 @@ class Warehouse:
     ) -> None:
         """Make ``rows``, which the caller has clustered, the content of ``folders``.
 
-        Nothing changes until all rows are written; then each folder switches in one step.
-        ``layout`` is for a new table.
+        Nothing changes until all rows are written; then each folder switches in one step, and one
+        without rows leaves the catalog. No other folder is listed. ``layout`` is for a new table.
         """
         if not self.exists(name):
             self._publish(name, rows, layout, rows_per_file)
@@ -130,15 +174,24 @@ class Warehouse:
         path = self._fresh_folder(name)
         _writer(rows, layout, rows_per_file).save(path)
 
-        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {backing}").collect()}
+        written = {file.split("/")[-2] for file in self._files_in(path)}
         for folder in folders:
             partition = f"PARTITION (`{layout.name}` = {_text(folder)})"
             location = f"LOCATION {_text(f'{path}/{layout.name}={folder}')}"
-            if f"{layout.name}={folder}" in known:
+            if f"{layout.name}={folder}" not in written:
+                self.spark.sql(f"ALTER TABLE {backing} DROP IF EXISTS {partition}")
+            elif self.spark.sql(f"SHOW PARTITIONS {backing} {partition}").collect():
                 self.spark.sql(f"ALTER TABLE {backing} {partition} SET {location}")
             else:
                 self.spark.sql(f"ALTER TABLE {backing} ADD {partition} {location}")
 
+    def forget_folders(self, name: str, folders: Collection[str]) -> None:
+        """Take folders out of a table. Their files stay where they are."""
+        backing, layout = self._qualified(self.backing_table(name)), self.layout(name)
+        for folder in folders:
+            partition = f"PARTITION (`{layout.name}` = {_text(folder)})"
+            self.spark.sql(f"ALTER TABLE {backing} DROP IF EXISTS {partition}")
+
     def record(self, name: str, rows: DataFrame, load_id: str) -> None:
         """Put a load's rows in a side table, in place of those from an earlier try of that load."""
         rows = rows.withColumn(LOAD_ID, F.lit(_checked(load_id)))
@@ -150,13 +203,22 @@ class Warehouse:
         """Add and return the fields that the table lacks. Old rows read null; none is rewritten."""
         added = new_fields(self.read(name).schema, schema)
         if added:
-            backing = self._qualified(self.backing_table(name))
-            missing = new_fields(self.spark.table(backing).schema, schema)
-            if missing:
+            table = self.backing_table(name)
+            backing = self._qualified(table)
+            self.spark.sql(f"ALTER TABLE {backing} SET TBLPROPERTIES ('{UNFILLED}' = 'true')")
+            if missing := new_fields(self.spark.table(backing).schema, schema):
                 self.spark.sql(f"ALTER TABLE {backing} ADD COLUMNS ({StructType(missing).toDDL()})")
-            self._point_view(name, backing)
+            self._point_view(name, table)
         return added
 
+    def has_unfilled_columns(self, name: str) -> bool:
+        """Whether the table was widened, and the load that did so has not yet finished."""
+        return UNFILLED in self._describe(self.backing_table(name)).get("table_properties", {})
+
+    def mark_filled(self, name: str) -> None:
+        backing = self._qualified(self.backing_table(name))
+        self.spark.sql(f"ALTER TABLE {backing} UNSET TBLPROPERTIES IF EXISTS ('{UNFILLED}')")
+
     def clear_staging(self, name: str) -> None:
         """Forget whatever a stopped run left in a staging table."""
         if not self.exists(name):
@@ -185,8 +247,8 @@ class Warehouse:
     ) -> None:
         if self.exists(name):
             self._unregister_old_backing_tables(name)
-        backing = self._qualified(f"{name}__{unique_suffix()}")
-        self._create(backing, self._fresh_folder(name), rows, layout, rows_per_file)
+        backing, path = f"{name}__{unique_suffix()}", self._fresh_folder(name)
+        self._create(self._qualified(backing), path, rows, layout, rows_per_file)
         self._point_view(name, backing)
 
     def _create(
@@ -201,15 +263,37 @@ class Warehouse:
         _writer(rows, layout, rows_per_file).saveAsTable(table, path=path)
 
     def _point_view(self, name: str, backing: str) -> None:
+        query = f"SELECT * FROM {self._qualified(backing)}"
+        if self.exists(changes := f"{backing}_CHANGES"):
+            self.widen(changes, self.read(backing).schema)
+            query = self._overlaid(self._qualified(backing), self._qualified(changes))
         verb = "ALTER" if self.exists(name) else "CREATE"
-        self.spark.sql(f"{verb} VIEW {self._qualified(name)} AS SELECT * FROM {backing}")
+        self.spark.sql(f"{verb} VIEW {self._qualified(name)} AS {query}")
+
+    def _overlaid(self, backing: str, changes: str) -> str:
+        """The rows of unchanged keys, and each changed key's row from its last batch."""
+        schema = self.spark.table(backing).schema
+        layout = Layout.of(schema)
+        keys = columns(self.spark.table(changes).schema[BATCH].metadata["keys"])
+        values = ", ".join(columns(name for name in schema.names if name != layout.name))
+        return f"""
+            SELECT {values}, `{layout.name}` FROM {backing} held ANTI JOIN {changes} changed
+                ON {" AND ".join(f"held.{key} = changed.{key}" for key in keys)}
+            UNION ALL
+            SELECT {values}, {layout.expression} FROM (
+                SELECT *, rank() OVER (PARTITION BY {", ".join(keys)} ORDER BY {BATCH} DESC) AS _AGE
+                FROM {changes}
+            ) WHERE _AGE = 1
+        """
 
     def _unregister_old_backing_tables(self, name: str) -> None:
-        current = self.backing_table(name).lower()
+        current, suffix = self.backing_table(name).lower(), "__[0-9a-f]{12}"
         for row in self.spark.sql(f"SHOW TABLES IN `{self.database}` LIKE '{name}__*'").collect():
             table = row.tableName.lower()
-            if table != current and re.fullmatch(rf"{name.lower()}__[0-9a-f]{{12}}", table):
-                self.spark.sql(f"DROP TABLE {self._qualified(table)}")
+            ours = re.fullmatch(f"{name.lower()}{suffix}(_changes({suffix})?)?", table)
+            if ours and not table.startswith(current):
+                kind = "VIEW" if table.endswith("_changes") else "TABLE"
+                self.spark.sql(f"DROP {kind} {self._qualified(table)}")
 
     def _aligned(self, rows: DataFrame, backing: str) -> tuple[DataFrame, Layout | None]:
         stored = self.spark.table(backing)
@@ -225,11 +309,22 @@ class Warehouse:
         return f"`{self.database}`.`{_checked(name)}`"
 
     def _fresh_folder(self, name: str) -> str:
-        return f"{self.location}/{_checked(name).upper()}/{unique_suffix()}"
+        return f"{self._home(name)}/{unique_suffix()}"
+
+    def _home(self, name: str) -> str:
+        """The folder of a table's files, and of those of its changes."""
+        return f"{self.location}/{re.sub('__[0-9A-F]{12}_CHANGES$', '', _checked(name).upper())}"
+
+    def _files_in(self, path: str) -> list[str]:
+        return self.spark.read.load(path, "binaryFile", recursiveFileLookup=True).inputFiles()
 
 
 def _writer(rows: DataFrame, layout: Layout | None, rows_per_file: int) -> DataFrameWriter:
-    writer = layout.label(rows).write.partitionBy(layout.name) if layout else rows.write
+    writer = rows.write
+    if layout:
+        # Sorted files let a reader skip row groups by their statistics.
+        in_order = layout.label(rows).sortWithinPartitions(layout.name, *columns(layout.sources))
+        writer = in_order.write.partitionBy(layout.name)
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
     return writer.format("parquet")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 LOOKBACK_DAYS = 2
 PAGE_ROWS = 50_000
 BATCH_BYTES = 16_000_000
+LOADED_AT = "_LOADED_AT"
 MANIFEST_SCHEMA = "spec_id bigint, source_kind string, table_name string, load_mode string"
 
 # The fields that every record of the API has.

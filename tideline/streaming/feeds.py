@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,10 +12,9 @@ from tideline.functions.columns import all_present, column, columns
 from tideline.functions.times import as_instant, days_before
 from tideline.operators.changes import change_events
 from tideline.operators.joins import semi_join
-from tideline.operators.latest import greatest_rows
-from tideline.plans.loads import footprint, insert_unseen
-from tideline.session import cached
-from tideline.sinks.layout import by_key
+from tideline.plans.loads import upsert_latest
+from tideline.session import checkpointed
+from tideline.sinks.warehouse import LOAD_ID
 from tideline.spec import LOOKBACK_DAYS, TableSpec
 from tideline.streaming.runner import StreamTarget
 
@@ -61,29 +60,24 @@ def stream_change_feed(
 ) -> list[StreamingQuery]:
     """Append insert and update events, with the previous ``values``, to ``<target table>_FEED``.
 
-    The stored feed is the state. Only its events from before a batch count towards that batch, so
-    a batch that comes again gives the same events, and only those not yet stored are appended.
+    Each key's last event is kept in ``<target table>_FEED_STATE``, so earlier events are never
+    read. The state changes in one step after a batch's events are stored. A batch that comes again
+    therefore either finds its own id there and is done, or stores the same events in their place.
     """
     warehouse, table = target.warehouse, f"{spec.target_table(target.environment)}_FEED"
-    polled = [*spec.keys, "seq", spec.version, *values]
-
-    def with_last_events(batch: DataFrame, first_seq: Column) -> DataFrame:
-        reach = footprint(warehouse, table, batch, spec.keys) if warehouse.exists(table) else None
-        if reach is None:
-            return batch
-        feed = warehouse.read(table, reach.folders).where(F.col("seq") < first_seq)
-        earlier = semi_join(
-            feed.select(*columns(polled)), batch.select(*columns(spec.keys)), small=reach.small
-        )
-        return batch.unionByName(greatest_rows(earlier, spec.keys, ["seq"]))
+    state, polled = f"{table}_STATE", [*spec.keys, "seq", spec.version, *values]
 
     def load(batch: DataFrame, load_id: str) -> None:
-        first_seq = F.lit(batch.agg(F.min("seq")).first()[0])
-        with (
-            cached(with_last_events(batch, first_seq)) as rows,
-            cached(change_events(rows, spec, values).where(F.col("seq") >= first_seq)) as events,
-        ):
-            layout = by_key(events, spec.keys[0])
-            insert_unseen(warehouse, table, events, [*spec.keys, "seq"], layout=layout)
+        rows = batch.withColumn(LOAD_ID, F.lit(load_id))
+        if warehouse.exists(state):
+            keys = batch.select(*columns(spec.keys))
+            last_events = checkpointed(semi_join(warehouse.read(state), keys))
+            if not last_events.where(F.col(LOAD_ID) == load_id).isEmpty():
+                return
+            rows = rows.unionByName(last_events)
+        events = change_events(rows, spec, values, [LOAD_ID]).where(F.col(LOAD_ID) == load_id)
+        warehouse.record(table, events, load_id)
+        stored = warehouse.read(table, [load_id]).select(*columns(polled), LOAD_ID)
+        upsert_latest(warehouse, state, stored, spec.keys, ["seq"])
 
     return [target.start(polls.where(all_present(spec.keys)).select(*columns(polled)), load)]

@@ -18,6 +18,7 @@ from tideline.operators.latest import earliest, first_rows
 from tideline.operators.normalize import normalize, with_warehouse_names
 from tideline.plans.loads import merge_staged, upsert_latest
 from tideline.plans.response_load import ResponseLoad, create_target
+from tideline.plans.targets import ParquetTargets
 from tideline.session import cached
 from tideline.spec import TableSpec
 from tideline.streaming.runner import StreamTarget
@@ -59,12 +60,15 @@ def stream_current(
 
 
 def stream_pages(
-    responses: DataFrame, target: StreamTarget, spec: TableSpec
+    responses: DataFrame, target: StreamTarget, spec: TableSpec, file_bytes: int | None = None
 ) -> list[StreamingQuery]:
-    """Load an entity's raw responses as they land, with the side tables of the scheduled job."""
-    create_target(target.warehouse, spec, target.environment)
+    """Load an entity's raw responses as they land, setting bad responses and records aside."""
+    warehouse, environment = target.warehouse, target.environment
+    targets = ParquetTargets(warehouse, file_bytes)
+    create_target(warehouse, spec, environment)
 
     def load(batch: DataFrame, load_id: str) -> None:
-        ResponseLoad(target.warehouse, target.environment, load_id).apply(batch, [spec])
+        step = ResponseLoad(warehouse, targets, environment, load_id, whole_scans=False)
+        step.apply(batch, [spec])
 
     return [target.start(responses.where(F.col("entity") == spec.name), load)]
