@@ -24,7 +24,7 @@ def scrambled(seed, pieces, count):
 
 
 def test_strong_parts_match_a_plain_search():
-    pieces = ["Token", "secret", "API_KEY", "=", ": ", '"', "0a1b2c3d", "AKIA", "MADEUP0", "😀", "\n"]
+    pieces = ["Token", "secret", "API_KEY", "0a1b2c3d", "AKIA", "MADEUP0", ": ", *'="😀\n']
     rows = [(seed, scrambled(seed, pieces, 150)) for seed in range(60)]
     rows += [*ODD_ROWS, (70, f"{prose(1, 40_000)} {ACCESS}"), (None, ACCESS), (None, ACCESS)]
     result = find_secrets(documents(rows))

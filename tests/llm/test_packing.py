@@ -12,6 +12,7 @@ from tests.support import ordered, rows_of
 from tideline.llm.packing import optimal_bounds, pack_batches
 from tideline.llm.tokens import Tokenizer
 
+HISTOGRAMS = st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=8)
 LIMITS = {"max_length": 200, "buckets": 4, "token_budget": 1000}
 
 
@@ -21,7 +22,7 @@ def tokenizer():
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=8), st.integers(1, 5))
+@given(HISTOGRAMS, st.integers(1, 5))
 def test_bounds_pad_no_more_than_any_others(histogram, buckets):
     def padded(bounds):
         return sum(n * min(b for b in bounds if b >= length) for length, n in histogram.items())

@@ -16,11 +16,13 @@ from tideline.llm.tagger import Span, Weights, best_tags
 from tideline.llm.tagger_training import initial_weights, loss_and_gradients
 
 CARD = "4111 1111 1111 1111"
+STARTS_AND_SIZES = st.tuples(st.integers(0, 9), st.integers(1, 5))
 
 
 def made_up_values(random):
+    name, host = prose(random.randrange(10**6), 2).split()
     return [
-        f"{prose(random.random(), 1)}.{random.randrange(99)}@{prose(random.random(), 1)}.example.com",
+        f"{name}.{random.randrange(99)}@{host}.example.com",
         ".".join(str(random.randrange(256)) for _ in range(4)),
         str(random.randrange(10**15, 10**16)),
         f"+1 ({random.randrange(200, 999)}) 555-01{random.randrange(10, 99)}",
@@ -93,7 +95,7 @@ def test_decoding_finds_the_best_of_all_paths():
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.tuples(st.integers(0, 9), st.integers(1, 5)), st.integers(1, 9), max_size=7))
+@given(st.dictionaries(STARTS_AND_SIZES, st.integers(1, 9), max_size=7))
 def test_reconciling_keeps_the_most_evidence(proposals):
     def apart(spans):
         return all(a.end <= b.start or b.end <= a.start for a, b in combinations(spans, 2))

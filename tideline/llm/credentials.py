@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.functions.columns import any_of, column
+from tideline.functions.columns import any_of, column, let
 from tideline.llm.spread import with_row_ids
-from tideline.llm.texts import carried, let, whole_text
+from tideline.llm.texts import carried, whole_text
 from tideline.session import checkpointed
 
 

@@ -24,7 +24,7 @@ FOUND = "spans array<struct<kind string, start long, end long, by_pattern boolea
 
 
 def label_by_patterns(docs: DataFrame, sample_size: int = 10_000, text: str = "text") -> DataFrame:
-    """About ``sample_size`` texts with the ``spans`` that look like personal data to the patterns."""
+    """About ``sample_size`` texts with the ``spans`` that the patterns take for personal data."""
 
     def looks(content: str) -> list[Span]:
         return [s for s in pattern_matches(content) if has_shape(s.kind, content[s.start : s.end])]

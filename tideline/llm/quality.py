@@ -11,10 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.columns import column
+from tideline.functions.columns import column, let
 from tideline.llm.spread import text_sample
 from tideline.llm.text_measures import MEASURES
-from tideline.llm.texts import carried, let, whole_text
+from tideline.llm.texts import carried, whole_text
 
 
 @dataclass(frozen=True)

@@ -66,8 +66,3 @@ def map_texts(
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], output.names)
 
     return source.mapInArrow(run, output).toDF(*names, *results.names)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, wherever the optimizer moves the expression."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
