@@ -10,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.support import rows_of
 from tideline.llm.personal_data import find_personal_data, fit_tagger, label_by_patterns, reconcile
 from tideline.llm.personal_patterns import is_valid, pattern_matches
-from tideline.llm.tagger import Span, Weights, best_tags
+from tideline.llm.tagger import Span, Tagger, Weights, best_tags
 from tideline.llm.tagger_training import initial_weights, loss_and_gradients
 
 CARD = "4111 1111 1111 1111"
@@ -130,6 +131,18 @@ def test_personal_data_is_masked_and_other_text_is_not(tagger):
     }
 
 
+def test_spans_inside_a_long_number_or_beyond_the_text_are_dropped():
+    weights = initial_weights(np.random.default_rng(1), 3, 4, 2)
+    weights.transitions[:, 1] += 100
+    tags_everything = Tagger(("phone",), weights)
+    rows = [(1, "7" * 300_000), (2, "555 010 0142"), (3, "")]
+    assert rows_of(find_personal_data(documents(rows), tags_everything), "doc_id", "masked") == [
+        (1, None),
+        (2, "[PHONE]"),
+        (3, None),
+    ]
+
+
 def test_without_training_rows_only_patterns_count():
     untrained = fit_tagger(label_by_patterns(documents([])))
     assert find_personal_data(documents([]), untrained).collect() == []

@@ -6,6 +6,7 @@ adds what they miss, such as ``name [at] example [dot] com`` or a phone number w
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
@@ -21,6 +22,8 @@ from tideline.llm.tagger_training import train_tagger
 from tideline.llm.texts import map_texts
 
 FOUND = "spans array<struct<kind string, start long, end long, by_pattern boolean>>"
+RUN = re.compile(r"[^\W_]*")
+LONGEST_REST = 64
 
 
 def label_by_patterns(docs: DataFrame, sample_size: int = 10_000, text: str = "text") -> DataFrame:
@@ -126,14 +129,19 @@ def _spans(text: str, proposals: Iterable[tuple[Span, float]]) -> list[tuple]:
 
 
 def _whole_words(text: str, span: Span) -> Span:
-    """Drop stray punctuation from a span's edges, and widen it where it cuts a word or number."""
-    kind, start, end = span
+    """Drop stray punctuation from a span's edges, and widen it where it cuts a word or number.
+
+    A span deep inside a long run of letters and digits is no value of its own, and becomes empty.
+    """
+    kind, start, end = span.kind, span.start, min(span.end, len(text))
     while start < end and not (text[start].isalnum() or text[start] in "+("):
         start += 1
     while start < end and not text[end - 1].isalnum():
         end -= 1
-    while 0 < start < end and text[start - 1 : start + 1].isalnum():
-        start -= 1
-    while start < end < len(text) and text[end].isalnum():
-        end += 1
-    return Span(kind, start, end)
+    if start >= end:
+        return Span(kind, end, end)
+    before = RUN.match(text[max(start - LONGEST_REST, 0) : start + 1][::-1]).end() - 1
+    after = RUN.match(text[end : end + LONGEST_REST]).end()
+    if LONGEST_REST in (before, after):
+        return Span(kind, end, end)
+    return Span(kind, start - max(before, 0), end + after)
