@@ -27,7 +27,7 @@ def near_duplicates(
     docs: DataFrame,
     shingle_words: int = 4,
     max_distance: int = 4,
-    block_rows: int = 2048,
+    block_rows: int = 32_768,
     text: str = "text",
     id_column: str = "doc_id",
 ) -> DataFrame:
@@ -51,7 +51,9 @@ def near_duplicates(
 
     source = docs.select(column(id_column).alias("id"), column(text).alias("text"))
     prints = with_row_ids(map_texts(source, fingerprints, "fingerprint long", "text", ["id"]))
-    distinct = checkpointed(prints.select("fingerprint").distinct())
+    # Each fingerprint is about to get thirty keys, so the partitions must not be joined up.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = checkpointed(prints.select("fingerprint").distinct().repartition(tasks))
     roots = smallest_reachable(spanning_links(distinct, max_distance, block_rows))
 
     rooted = relabel(prints.withColumn("root", F.col("fingerprint")), "root", roots, "_row")
