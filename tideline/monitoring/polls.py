@@ -27,22 +27,21 @@ def poll_overlap(polls: DataFrame, spec: TableSpec) -> DataFrame:
     keyed = all_present(spec.keys)
     first_poll = F.min("poll_at").alias("poll_at")
     versions = polls.where(keyed).groupBy(*columns(spec.match_keys)).agg(first_poll)
-    records = versions.groupBy(*columns(spec.keys)).agg(first_poll)
-    events = (
-        polls.select("poll_at", F.when(keyed, "row").otherwise("keyless").alias("event"))
-        .union(versions.select("poll_at", F.lit("version")))
-        .union(records.select("poll_at", F.lit("record")))
+    # A record has one row per poll here, however many versions it has.
+    first_of_record = F.min("poll_at").over(Window.partitionBy(*columns(spec.keys)))
+    news = (
+        versions.groupBy(*columns(spec.keys), "poll_at")
+        .agg(F.count("*").alias("versions"))
+        .withColumn("is_first", F.col("poll_at") == first_of_record)
+        .groupBy("poll_at")
+        .agg(F.count_if("is_first").alias("new_records"), F.sum("versions").alias("new_versions"))
     )
-    event = F.col("event")
     reread = F.col("rows_extracted") - F.col("keyless_rows") - F.col("new_versions")
     return (
-        events.groupBy("poll_at")
-        .agg(
-            F.count_if(event.isin("row", "keyless")).alias("rows_extracted"),
-            F.count_if(event == "keyless").alias("keyless_rows"),
-            F.count_if(event == "record").alias("new_records"),
-            F.count_if(event == "version").alias("new_versions"),
-        )
+        polls.groupBy("poll_at")
+        .agg(F.count("*").alias("rows_extracted"), F.count_if(~keyed).alias("keyless_rows"))
+        .join(news, "poll_at", "left")
+        .fillna(0)
         .withColumns({"reread_rows": reread, "reread_share": reread / F.col("rows_extracted")})
     )
 
