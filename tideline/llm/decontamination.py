@@ -1,15 +1,15 @@
 """Find benchmark items that have leaked into documents, word for word or slightly changed.
 
-Every window of a text that has as many words as some item gets a SimHash of its words. A Hamming
-index returns all items within a radius of it, and the exact weighted similarity of their shingles
-decides. Words are runs of letters and digits, so case, spacing and punctuation hide nothing.
+Every window of a text that has as many words as some item gets a SimHash of its word pairs. A
+Hamming index returns all items within a radius of it, and the exact weighted similarity of their
+shingles decides. Words are runs of letters and digits, so case and punctuation hide nothing.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,7 +22,7 @@ from tideline.functions.columns import column
 from tideline.llm.hamming import HammingIndex, window_simhashes
 from tideline.llm.spread import with_row_ids
 from tideline.llm.texts import carried, map_texts, whole_text
-from tideline.llm.words import Alphabet, Words
+from tideline.llm.words import Alphabet, Words, scramble
 from tideline.session import checkpointed
 
 SLICE_BYTES = 256 << 10
@@ -85,7 +85,7 @@ class LeakFinder:
         for number, item in enumerate(items):
             if strings := words.strings(words.of_text(number)):
                 own = hashes[words.of_text(number)]
-                size, simhash = next(window_simhashes(own, [len(own)]))
+                size, simhash = next(_simhashes(own, [len(own)]))
                 self._items[size].append((item.item_id, " ".join(strings), item.shared or {}))
                 prints[size].append(simhash)
         self._indexes = {
@@ -95,8 +95,10 @@ class LeakFinder:
     def find(self, texts: pa.Array) -> list[list[list[tuple]]]:
         words = Words(texts.to_pylist(), self._alphabet)
         best = defaultdict(dict)
-        for size, simhashes in window_simhashes(words.hashes(), self._indexes):
+        for size, simhashes in _simhashes(words.hashes(), self._indexes):
             starts, places = self._indexes[size].search(simhashes)
+            if not len(starts):
+                continue
             owners = words.text_of(starts)
             inside = starts + size <= words.firsts[owners + 1]
             for owner, start, place in sorted(np.c_[owners, starts, places][inside].tolist()):
@@ -121,6 +123,15 @@ class LeakFinder:
         ]
 
 
+def _simhashes(words: np.ndarray, sizes: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """Per size in words, all windows' SimHashes. Single words would let "the" decide most bits."""
+    if 1 in sizes:
+        yield 1, words
+    pairs = scramble(scramble(words[:-1]) + words[1:])
+    for size, simhashes in window_simhashes(pairs, [size - 1 for size in sizes if size > 1]):
+        yield size + 1, simhashes
+
+
 def shingles(words: list[str], length: int) -> Counter:
     shifted = [words[skip:] for skip in range(min(length, len(words)))]
     return Counter(map(" ".join, zip(*shifted, strict=False)))

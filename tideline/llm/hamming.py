@@ -82,11 +82,14 @@ class HammingIndex:
         """The positions of the probe and of the stored fingerprint in each near pair."""
         values = probes.view(np.uint16)
         flags = self._flags.take(values, mode="wrap").view(np.uint32) & OWN_FLAGS
-        hits = np.flatnonzero(flags.view(np.uint8) != 0).astype(np.int32)
-        places = np.searchsorted(self._keys, values[hits].astype(np.int32) * BLOCKS + hits % BLOCKS)
+        flagged = np.flatnonzero(flags != 0)
+        rows, blocks = np.divmod(np.flatnonzero(flags[flagged].view(np.uint8) != 0), BLOCKS)
+        hits = flagged[rows]
+        keys = values[hits * BLOCKS + blocks].astype(np.int32) * BLOCKS + blocks.astype(np.int32)
+        places = np.searchsorted(self._keys, keys)
         begin = self._firsts[places]
         which, entries = expand(begin, self._firsts[places + 1] - begin)
-        probe, stored = hits[which].astype(np.int64) // BLOCKS, self._owners[entries]
+        probe, stored = hits[which], self._owners[entries]
         near = np.bitwise_count(probes[probe] ^ self._fingerprints[stored]) <= self._radius
         count = len(self._fingerprints)
         return np.divmod(np.unique(probe[near] * count + stored[near]), count)
