@@ -10,7 +10,7 @@ from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, prose, words_of
 from tests.support import frame, ordered, rows_of
 from tideline.llm import golay
 from tideline.llm.components import smallest_reachable
-from tideline.llm.simhash import near_duplicates
+from tideline.llm.simhash import near_duplicates, spanning_links
 
 
 def plain_fingerprint(text):
@@ -67,6 +67,17 @@ def test_groups_match_a_comparison_of_all_pairs_when_keys_are_crowded():
     )
 
 
+@pytest.mark.parametrize("distance", [0, 4, 5])
+def test_links_connect_exactly_the_fingerprints_within_the_distance(distance):
+    random, prints = Random(distance), set()
+    for flips in [distance, distance + 1] * 400:
+        value = random.getrandbits(63)
+        prints |= {value, value ^ sum(1 << bit for bit in random.sample(range(63), flips))}
+    table = frame("fingerprint long", [(value,) for value in prints])
+    near = [(b, a) for a, b in combinations(sorted(prints), 2) if (a ^ b).bit_count() <= distance]
+    assert rows_of(spanning_links(table, distance, block_rows=99).distinct()) == sorted(near)
+
+
 def test_components_of_a_chain_and_a_hub(either_join):
     chain = Random(2).sample(range(12), 12)
     links = [*zip(chain, chain[1:], strict=False), *((500, spoke) for spoke in range(100, 400))]

@@ -17,6 +17,7 @@ from tideline.llm import golay
 from tideline.llm.components import relabel, smallest_reachable, unite
 from tideline.llm.spread import Lookup, with_row_ids
 from tideline.llm.texts import map_texts
+from tideline.llm.words import scramble
 from tideline.session import checkpointed
 
 SEED = 42
@@ -120,16 +121,33 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterato
 
 
 def _verified_forest(prints: np.ndarray, sizes: np.ndarray, max_distance: int) -> pa.RecordBatch:
-    """Link the members of consecutive tiles of the given ``sizes`` to their smallest relative."""
-    tile_sizes = np.repeat(sizes, sizes)
-    nodes, members = np.unique(prints, return_inverse=True)
-    roots, bits = np.arange(len(nodes)), prints.astype(np.uint64)
-    for gap in range(1, sizes.max(initial=0)):
-        if gap.bit_count() == 1:
-            unfinished = tile_sizes > gap
-            bits, members = bits[unfinished], members[unfinished]
-            tile_sizes = tile_sizes[unfinished]
-        near = np.flatnonzero(np.bitwise_count(bits[gap:] ^ bits[:-gap]) <= max_distance)
-        roots = unite(roots, members[near], members[near + gap])
+    """Link the members of consecutive tiles of the given ``sizes`` to their smallest relative.
+
+    The bits are dealt to one more comb than may differ, so near fingerprints agree in a whole
+    comb. Sorting a tile by each comb in turn spares most comparisons and misses no pair.
+    """
+    shared = np.repeat(sizes > 1, sizes)
+    tiles = np.repeat(scramble(np.arange(len(sizes), dtype=np.uint64)), sizes)[shared]
+    nodes, members = np.unique(prints[shared], return_inverse=True)
+    roots, bits = np.arange(len(nodes)), nodes.astype(np.uint64)
+    for first in range(max_distance + 1):
+        comb = np.uint64(sum(1 << bit for bit in range(first, 64, max_distance + 1)))
+        cells = tiles ^ (bits[members] & comb)
+        counts = np.unique(cells, return_counts=True)[1]
+        for left, right in _near_pairs(bits, members[np.argsort(cells)], counts, max_distance):
+            roots = unite(roots, left, right)
     linked = np.flatnonzero(roots != np.arange(len(nodes)))
     return pa.record_batch([nodes[linked], nodes[roots[linked]]], ["high", "low"])
+
+
+def _near_pairs(
+    bits: np.ndarray, members: np.ndarray, counts: np.ndarray, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The near pairs in consecutive cells of ``counts`` members, for one gap at a time."""
+    cell_sizes = np.repeat(counts, counts)
+    for gap in range(1, counts.max(initial=0)):
+        if gap.bit_count() == 1:
+            members, cell_sizes = members[cell_sizes > gap], cell_sizes[cell_sizes > gap]
+            values = bits[members]
+        near = np.flatnonzero(np.bitwise_count(values[gap:] ^ values[:-gap]) <= max_distance)
+        yield members[near], members[near + gap]
