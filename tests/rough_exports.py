@@ -26,6 +26,7 @@ HOT_VALUES = {
     "installation_lists": {},
     "table_manifest": {},
     "column_catalog": {},
+    "db_claims_next": {},
 }
 NULLED = {"updated_at", "apilastchangedate", "status", "amount", "total", "item", "http_status"}
 

@@ -106,7 +106,7 @@ def upsert_latest(
     A staged row wins a tie only in the load that adds columns, which it thereby fills. A table
     that is divided by key columns is known to hold each key once, so just the staged rows that win
     are written, as a batch of changes. Any other table is pruned as a whole and gets ``layout``, by
-    default key ranges of equal size.
+    default key ranges of equal size. Every staged row must have a key.
     """
     if not warehouse.exists(table):
         warehouse.replace(table, keep_latest(staged, keys, order), layout or by_key(staged, keys))

@@ -1,7 +1,7 @@
 """Land runs from a recording of the API, such as a gateway's log, in place of the live API.
 
-Which responses a run would have received is worked out by joins on narrow rows. Nothing is asked
-twice and nothing is made up: a request that the recording lacks is a failure.
+Which pages a run would have reached is worked out by joins on narrow rows. Nothing is made up: a
+request that the recording lacks is a failure.
 """
 
 from __future__ import annotations
@@ -52,11 +52,11 @@ def land_recording(
     specs = entity_specs(manifest, LoadMode.HISTORY) + entity_specs(manifest, LoadMode.INSERT_ONLY)
     requests = plan_requests(tenant_list(recording.tenant_lists.where(wanted)), specs)
     planned = checkpointed(semi_join(requests.select(*REQUEST), pages.select(*RUN).distinct()))
-    fetched = checkpointed(semi_join(pages.coalesce(connections), planned).hint("rebalance"))
+    fetched = checkpointed(tries(semi_join(pages.coalesce(connections), planned), policy))
 
-    tried = checkpointed(tries(summarize(fetched), policy))
+    tried = checkpointed(summarize(fetched))
     visited = visited_pages(tried)
-    received = tried.join(visited, PAGE, "left_semi").select("response_id", "try_no")
+    unreached = tried.join(visited, PAGE, "left_anti").select("response_id")
     stops = visited.where(F.col("response_id").isNull()).select(*PAGE, "origin.*")
     unstarted = anti_join(planned, tried.select(*REQUEST).distinct())
     unrecorded = stops.join(tried, PAGE, "left_anti").unionByName(
@@ -67,7 +67,7 @@ def land_recording(
     load_id = f"{run_id(run_at) if run_at else 'every_run'}_{mode.value if mode else 'any_mode'}"
     warehouse.record(f"STOPPED_SCANS_{environment}", stops, load_id)
     warehouse.record(f"UNRECORDED_REQUESTS_{environment}", unrecorded, load_id)
-    responses = fetched.join(received, "response_id")
+    responses = anti_join(fetched, checkpointed(unreached))
     if warehouse.exists(table):
         warehouse.widen(table, responses.schema)
     insert_unseen(warehouse, table, responses, ["run_at", "response_id"], layout=BY_RUN_DAY)

@@ -1,4 +1,4 @@
-"""The HTTP client that runs inside fetch tasks. It is the only Python that executors run."""
+"""The HTTP client that runs inside fetch tasks."""
 
 from __future__ import annotations
 

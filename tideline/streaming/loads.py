@@ -46,7 +46,8 @@ def stream_current(
     """Keep the newest row of each key.
 
     Among the rows of one version the first to arrive stays, unless a later one fills one of
-    ``late_columns``, which the source gained after the version was first polled.
+    ``late_columns``, which the source gained after the version was first polled. Rows without a
+    key go to ``<target table>_QUARANTINE``.
     """
     warehouse, table = target.warehouse, spec.target_table(target.environment)
     order = [spec.version, *[column(name).isNotNull() for name in late_columns], earliest("seq")]
@@ -54,7 +55,9 @@ def stream_current(
     def load(batch: DataFrame, load_id: str) -> None:
         if spec.evolve and warehouse.exists(table):
             warehouse.widen(table, batch.schema)
-        upsert_latest(warehouse, table, batch, spec.keys, order)
+        if not (keyless := batch.where(~all_present(spec.keys))).isEmpty():
+            warehouse.record(f"{table}_QUARANTINE", keyless, load_id)
+        upsert_latest(warehouse, table, batch.where(all_present(spec.keys)), spec.keys, order)
 
     return [target.start(with_warehouse_names(normalize(polls)), load)]
 
