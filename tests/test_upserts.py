@@ -25,12 +25,13 @@ def files_of(warehouse, condition="true"):
 def test_scattered_changes_write_and_shuffle_only_themselves(spark, warehouse):
     upsert(warehouse, spark.range(50_000).selectExpr("id AS ID", "1 AS VERSION"))
     untouched = files_of(warehouse, "ID % 1000 = 0")
-    with shuffled_rows(spark) as shuffled:
-        upsert(warehouse, [(key * 499, key % 2 + 1) for key in range(100)])
-    assert warehouse.read(warehouse.changes_table("T")).count() == 50
-    assert shuffled() < 500
+    for run in (1, 2):
+        with shuffled_rows(spark) as shuffled:
+            upsert(warehouse, [(key * 499 + run, key % 2 + 1) for key in range(100)])
+        assert warehouse.read(warehouse.changes_table("T")).count() == 50 * run
+        assert 0 < shuffled() < 500
     assert files_of(warehouse, "ID % 1000 = 0") == untouched
-    assert rows_of(warehouse.read("T").groupBy("VERSION").count()) == [(1, 49_950), (2, 50)]
+    assert rows_of(warehouse.read("T").groupBy("VERSION").count()) == [(1, 49_900), (2, 100)]
     assert warehouse.unused_files("T").isEmpty()
 
 

@@ -114,8 +114,8 @@ def upsert_latest(
     warehouse.show_changes(table)
     if not (batch := footprint(warehouse, table, staged, keys)):
         return staged
-    held, fills = warehouse.read(table, batch.folders), warehouse.has_unfilled_columns(table)
-    staged = align_to_target(staged, held.schema)
+    held = warehouse.read_versions(table, batch.folders)
+    staged, fills = align_to_target(staged, held.schema), warehouse.has_unfilled_columns(table)
     if batch.layout is None:
         pruned = _pruned(held, staged, keys, order, fills)
         warehouse.replace(table, pruned, layout or by_key(held.union(staged), keys))

@@ -81,6 +81,14 @@ class Warehouse:
             rows = rows.where(column(layout.name).isin(list(folders)))
         return rows.drop(layout.name) if layout else rows
 
+    def read_versions(self, name: str, folders: Collection[str] | None = None) -> DataFrame:
+        """Like :meth:`read`, plus the rows that changes have superseded; so it needs no join."""
+        backing = self.backing_table(name)
+        rows = self.read(backing, folders)
+        if self.exists(changes := f"{backing}_CHANGES"):
+            return rows.unionByName(self.read(changes).drop(BATCH), allowMissingColumns=True)
+        return rows
+
     def read_with_files(self, name: str) -> DataFrame:
         """The backing table's rows with their partition column, ``file_path`` and ``file_size``."""
         backing = self.spark.table(self._qualified(self.backing_table(name)))

@@ -12,6 +12,7 @@ from tideline.functions.columns import all_present, column, columns
 from tideline.functions.times import as_instant, days_before
 from tideline.operators.changes import change_events
 from tideline.operators.joins import semi_join
+from tideline.operators.latest import greatest_rows
 from tideline.plans.loads import upsert_latest
 from tideline.session import checkpointed
 from tideline.sinks.warehouse import LOAD_ID
@@ -70,8 +71,8 @@ def stream_change_feed(
     def load(batch: DataFrame, load_id: str) -> None:
         rows = batch.withColumn(LOAD_ID, F.lit(load_id))
         if warehouse.exists(state):
-            keys = batch.select(*columns(spec.keys))
-            last_events = checkpointed(semi_join(warehouse.read(state), keys))
+            held = semi_join(warehouse.read_versions(state), batch.select(*columns(spec.keys)))
+            last_events = checkpointed(greatest_rows(held, spec.keys, ["seq"]))
             if not last_events.where(F.col(LOAD_ID) == load_id).isEmpty():
                 return
             rows = rows.unionByName(last_events)
