@@ -17,6 +17,8 @@ from tideline.operators.schema import leaves, new_fields, require_fit
 
 # What the API adds to a record for transport only, by warehouse name.
 METADATA_COLUMNS = frozenset({"ODATA_ETAG"})
+# Hive cannot prune partitions by a name with a leading underscore, so here the field gets one.
+PARTITION_COLUMNS = frozenset({"CHANGE_MONTH", "KEY_RANGE"})
 
 
 def warehouse_name(*path: str) -> str:
@@ -25,7 +27,7 @@ def warehouse_name(*path: str) -> str:
     A leading underscore is doubled, which leaves names with a single one to the library.
     """
     name = "_".join(path).replace(".", "_").upper()
-    return f"_{name}" if name.startswith("_") else name
+    return f"_{name}" if name.startswith("_") or name in PARTITION_COLUMNS else name
 
 
 def flatten_structs(rows: DataFrame) -> DataFrame:
