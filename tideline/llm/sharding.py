@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.columns import column
 from tideline.llm.best_fit import Run, best_fit_decreasing, tightest_packing
-from tideline.llm.spread import Lookup, numbered, with_row_ids
+from tideline.llm.spread import Lookup, numbered, salted_join, with_row_ids
 from tideline.llm.texts import carried
 from tideline.session import checkpointed
 
@@ -60,7 +60,7 @@ def assign_shards(
 
     ranked = numbered(groups, "rank", F.desc("bytes"), "digest")
     homes = ranked.select("digest", "rank", _shard_of(F.col("rank"), runs).alias("shard"))
-    placed = Lookup.of(homes).attach_to(rows, "_row").drop("digest")
+    placed = checkpointed(salted_join(rows, homes, "_row").drop("digest"))
     ordered = numbered(placed, "position", "shard", "rank", *slots, "_row")
     firsts = Lookup.of(ordered.groupBy("shard").agg(F.min("position").alias("first")))
     return (

@@ -36,18 +36,23 @@ class Lookup:
         return replace(self, rows=self.rows.toDF(*names))
 
     def attach_to(self, rows: DataFrame, spread_by: str) -> DataFrame:
-        """Left-join this table to ``rows`` on its first column.
-
-        The table is broadcast if its measured size fits. Otherwise ``rows`` are salted by
-        ``spread_by``, which must vary within a key, and each key goes to the salts that it has.
-        """
-        key, spark = self.rows.columns[0], rows.sparkSession
-        if self.size <= broadcast_limit(spark):
-            return rows.join(F.broadcast(self.rows), key, "left")
-        salts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-        copies = salted.select(key, "_salt").distinct().join(self.rows.hint("merge"), key)
-        return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
+        """Like :func:`salted_join`, but by broadcast if the table's measured size fits."""
+        if self.size <= broadcast_limit(rows.sparkSession):
+            return rows.join(F.broadcast(self.rows), self.rows.columns[0], "left")
+        return salted_join(rows, self.rows, spread_by)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, spread_by: str) -> DataFrame:
+    """Left-join a ``table`` with one row per key to ``rows``, on the table's first column.
+
+    ``rows`` are salted by ``spread_by``, which must vary within a key, and each key goes to the
+    salts that it has.
+    """
+    key = table.columns[0]
+    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = salted.select(key, "_salt").distinct().join(table.hint("merge"), key)
+    return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
 
 
 def with_row_ids(rows: DataFrame) -> DataFrame:
