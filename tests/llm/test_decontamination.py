@@ -1,10 +1,12 @@
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import frame, rows_of
-from tideline.llm.decontamination import LeakSettings, find_leaks, weighted_similarity
-from tideline.llm.hamming import HammingIndex, window_simhashes
+from tideline.llm.decontamination import LeakFinder, LeakSettings, find_leaks, weighted_similarity
+from tideline.llm.hamming import HammingIndex, span_simhashes, window_simhashes
 
 ITEMS = {1: prose(1001, 60), 2: f"Straße {prose(1002, 17)}", 3: "Quux zork?"}
 
@@ -22,6 +24,8 @@ def test_window_simhashes_match_plain_voting():
     for size, simhashes in found.items():
         votes = np.array([bits[start : start + size].sum(axis=0) for start in range(331 - size)])
         assert simhashes.tolist() == np.packbits(2 * votes > size).view(np.uint64).tolist()
+    spans = span_simhashes(hashes, 330 - np.array(sizes), np.array(sizes))
+    assert spans.tolist() == [found[size][-1] for size in sizes]
 
 
 @pytest.mark.parametrize("radius", [0, 3, 6, 11])
@@ -35,6 +39,47 @@ def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
     assert np.array_equal(HammingIndex(stored, radius).search(probes), expected)
 
 
+def test_slack_adds_most_pairs_just_beyond_the_radius_and_loses_none_within():
+    random = np.random.default_rng(5)
+    stored = random.integers(2**64, size=1, dtype=np.uint64)
+    noise = np.packbits(random.random((4000, 64)) < 13 / 64).view(np.uint64)
+    found = np.isin(np.arange(4000), HammingIndex(stored, 11, slack=3).search(stored ^ noise)[0])
+    distances = np.bitwise_count(noise)
+    assert found[distances <= 11].all() and not found[distances > 14].any()
+    assert found[(distances > 11) & (distances <= 14)].mean() > 0.85
+
+
+EDITS = {
+    "changed word": lambda words, other: [*other[:9], *words[:25], "x", *words[26:], *other[9:]],
+    "changed end": lambda words, other: [*other[:9], *words[: -((len(words) - 4) // 9)], *other],
+    "cut end, alone": lambda words, other: words[:-8],
+    "lost word, alone": lambda words, other: words[:25] + words[26:],
+}
+
+
+@pytest.mark.parametrize("edit", EDITS)
+def test_edited_items_are_found_nearly_as_often_as_by_comparing_every_window(edit):
+    items = [prose(seed, 50 + seed % 20).split() for seed in range(200)]
+    texts = [EDITS[edit](item, prose(500 + n, 30).split()) for n, item in enumerate(items)]
+    rows = [Row(item_id=n, text=" ".join(item), shared=None) for n, item in enumerate(items)]
+    (leaks,) = LeakFinder(rows, LeakSettings()).find(pa.array(map(" ".join, texts)))
+
+    def holds(text, item):
+        windows = (text[at : at + len(item)] for at in range(max(len(text) - len(item), 0) + 1))
+        return any(weighted_similarity(item, window, {}, 5) >= 0.8 for window in windows)
+
+    expected = {(n, n) for n in range(len(items)) if holds(texts[n], items[n])}
+    found = {(n, leak[0]) for n, some in enumerate(leaks) for leak in some}
+    assert len(expected) == len(items)
+    assert found <= expected and len(found) >= 0.95 * len(expected)
+
+
+def test_a_text_shorter_than_its_item_is_reported_with_its_own_span():
+    cut = " ".join(ITEMS[1].split()[1:-1])
+    leaks = find_leaks(documents([(1, f"({cut})"), *ODD_ROWS]), benchmark(ITEMS.items()))
+    assert rows_of(leaks) == [(1, 1, 1, 1 + len(cut), pytest.approx(54 / 56))]
+
+
 def test_shingles_that_many_items_share_weigh_less():
     item, window = "a b c d e f".split(), "a b c d e x".split()
     shared = dict.fromkeys(["a b", "b c", "c d", "d e"], 100)

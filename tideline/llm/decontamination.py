@@ -1,8 +1,9 @@
 """Find benchmark items that have leaked into documents, word for word or slightly changed.
 
-Every window of a text that has as many words as some item gets a SimHash of its word pairs. A
-Hamming index returns all items within a radius of it, and the exact weighted similarity of their
-shingles decides. Words are runs of letters and digits, so case and punctuation hide nothing.
+Every window of a text that has as many words as some item gets a SimHash of its word pairs; a text
+that is shorter than the item is one window. A Hamming index returns all items within a radius of
+it, and the exact weighted similarity of their shingles decides. Words are runs of letters and
+digits, so case and punctuation hide nothing.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import column
-from tideline.llm.hamming import HammingIndex, window_simhashes
+from tideline.llm.hamming import HammingIndex, span_simhashes, window_simhashes
 from tideline.llm.spread import with_row_ids
 from tideline.llm.texts import carried, map_texts, whole_text
 from tideline.llm.words import Alphabet, Words, scramble
@@ -29,14 +31,21 @@ SLICE_BYTES = 256 << 10
 ITEM_OVERHEAD_BYTES = 200
 LEAK_FIELDS = ("item_id", "start", "end", "similarity")
 
+# An item size, the first words of some windows, and the places of the items that they are near.
+Candidates = tuple[int, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class LeakSettings:
-    """``radius`` is in bits of 64. ``block_bytes`` bounds the item text that a task holds."""
+    """How close a leak must be. ``block_bytes`` bounds the item text that a task holds.
+
+    Every window within ``radius`` bits of 64 is verified, and most up to ``slack`` bits further.
+    """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 11
+    slack: int = 3
     block_bytes: int = 4 << 20
 
 
@@ -54,9 +63,9 @@ def find_leaks(
     the tasks in blocks, each of which reads all documents once and shuffles none.
 
     Null texts, and texts or items without a word, match nothing. An item shorter than a shingle
-    must occur whole, and a text with fewer words than an item cannot hold it. Texts of any length
-    are searched whole. Repeated documents and null ids are each reported, repeated items count
-    once, and either table may be empty. A result column replaces a ``keep`` column of its name.
+    must occur whole. Texts of any length are searched whole, even those with fewer words than the
+    item. Repeated documents and null ids are each reported, repeated items count once, and either
+    table may be empty. A result column replaces a ``keep`` column of its name.
     """
     items = _weighted_items(benchmark, settings.shingle_words)
     size = items.agg(F.sum(F.octet_length("text") + ITEM_OVERHEAD_BYTES)).first()[0] or 1
@@ -89,37 +98,54 @@ class LeakFinder:
                 self._items[size].append((item.item_id, " ".join(strings), item.shared or {}))
                 prints[size].append(simhash)
         self._indexes = {
-            size: HammingIndex(np.concatenate(prints[size]), settings.radius) for size in prints
+            size: HammingIndex(np.concatenate(some), settings.radius, settings.slack)
+            for size, some in prints.items()
         }
 
     def find(self, texts: pa.Array) -> list[list[list[tuple]]]:
         words = Words(texts.to_pylist(), self._alphabet)
-        best = defaultdict(dict)
-        for size, simhashes in _simhashes(words.hashes(), self._indexes):
-            starts, places = self._indexes[size].search(simhashes)
-            if not len(starts):
-                continue
+        hashes, best = words.hashes(), defaultdict(dict)
+        candidates = chain(self._near_windows(words, hashes), self._near_short_texts(words, hashes))
+        for size, starts, places in candidates:
             owners = words.text_of(starts)
-            inside = starts + size <= words.firsts[owners + 1]
-            for owner, start, place in sorted(np.c_[owners, starts, places][inside].tolist()):
-                reached = best[owner].get((size, place), (0, None))[0]
+            ends = np.minimum(starts + size, words.firsts[owners + 1])
+            for owner, start, end, place in sorted(np.c_[owners, starts, ends, places].tolist()):
+                reached = best[owner].get((size, place), (0,))[0]
                 if reached < 1:
-                    similarity = self._similarity(words.strings(slice(start, start + size)), place)
+                    similarity = self._similarity(words.strings(slice(start, end)), size, place)
                     if similarity > reached and similarity >= self._settings.min_similarity:
-                        best[owner][size, place] = similarity, start - words.firsts[owner]
+                        best[owner][size, place] = similarity, start, end
         return [[self._leaks(words, number, best.get(number)) for number in range(len(texts))]]
 
-    def _similarity(self, window: list[str], place: int) -> float:
-        _, item, shared = self._items[len(window)][place]
+    def _near_windows(self, words: Words, hashes: np.ndarray) -> Iterator[Candidates]:
+        for size, simhashes in _simhashes(hashes, self._indexes):
+            starts, places = self._indexes[size].search(simhashes)
+            if len(starts):
+                inside = starts + size <= words.firsts[words.text_of(starts) + 1]
+                yield size, starts[inside], places[inside]
+
+    def _near_short_texts(self, words: Words, hashes: np.ndarray) -> Iterator[Candidates]:
+        counts = np.diff(words.firsts)
+        short = np.flatnonzero((counts > 1) & (counts < max(self._indexes, default=0)))
+        short = short[np.argsort(counts[short])]
+        starts, counts = words.firsts[short], counts[short]
+        simhashes = span_simhashes(_pairs(hashes), starts, counts - 1)
+        for size, index in self._indexes.items():
+            found, places = index.search(simhashes[: np.searchsorted(counts, size)])
+            if len(found):
+                yield size, starts[found], places
+
+    def _similarity(self, window: list[str], size: int, place: int) -> float:
+        _, item, shared = self._items[size][place]
         return weighted_similarity(item.split(" "), window, shared, self._settings.shingle_words)
 
     def _leaks(self, words: Words, number: int, windows: dict | None) -> list[tuple]:
         if not windows:
             return []
-        starts, ends = words.offsets(number)
+        (starts, ends), first = words.offsets(number), words.firsts[number]
         return [
-            (self._items[size][place][0], starts[first], ends[first + size - 1], similarity)
-            for (size, place), (similarity, first) in windows.items()
+            (self._items[size][place][0], starts[start - first], ends[end - first - 1], similarity)
+            for (size, place), (similarity, start, end) in windows.items()
         ]
 
 
@@ -127,11 +153,15 @@ def _simhashes(words: np.ndarray, sizes: Collection[int]) -> Iterator[tuple[int,
     """Per size in words, all windows' SimHashes. Single words would let "the" decide most bits."""
     if 1 in sizes:
         yield 1, words
-    pairs = scramble(scramble(words[:-1]) + words[1:])
-    for size, simhashes in window_simhashes(pairs, [size - 1 for size in sizes if size > 1]):
+    pair_counts = [size - 1 for size in sizes if size > 1]
+    for size, simhashes in window_simhashes(_pairs(words), pair_counts):
         yield size + 1, simhashes
 
 
+def _pairs(words: np.ndarray) -> np.ndarray:
+    return scramble(scramble(words[:-1]) + words[1:])
+
+
 def shingles(words: list[str], length: int) -> Counter:
     shifted = [words[skip:] for skip in range(min(length, len(words)))]
     return Counter(map(" ".join, zip(*shifted, strict=False)))
@@ -146,6 +176,8 @@ def weighted_similarity(
     shingle that only the window has weighs as much as the item's do on average.
     """
     wanted, seen = shingles(item, length), shingles(window, length)
+    if wanted.keys().isdisjoint(seen):
+        return 0.0
 
     def weight(some: Counter) -> float:
         return math.fsum(n / (1 + math.log(shared.get(shingle, 1))) for shingle, n in some.items())

@@ -35,6 +35,14 @@ def window_simhashes(hashes: np.ndarray, sizes: Iterable[int]) -> Iterator[tuple
         yield size, _at_least(votes, size // 2 + 1)
 
 
+def span_simhashes(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The same for a few windows that each have a start and a positive size of their own."""
+    _, members = expand(starts, sizes)
+    bits = np.unpackbits(hashes[members].view(np.uint8)).reshape(-1, 64)
+    votes = np.add.reduceat(bits, np.cumsum(sizes) - sizes, dtype=np.int32)
+    return np.packbits(2 * votes > sizes[:, None]).view(np.uint64)
+
+
 def _extended(head: Counters, head_size: int, tail: Counters, tail_size: int) -> Counters:
     """Add to each window of ``head`` the window of ``tail`` that follows it."""
     digits, carry = [], []
@@ -61,10 +69,11 @@ class HammingIndex:
 
     Each of four blocks is indexed with all its variants up to a tolerance. To exceed all four
     tolerances takes more than ``radius`` differing bits, so a near probe is found in some block.
+    The blocks also turn up most pairs just beyond the radius; those up to ``slack`` bits are kept.
     """
 
-    def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        self._fingerprints, self._radius = fingerprints, radius
+    def __init__(self, fingerprints: np.ndarray, radius: int, slack: int = 0) -> None:
+        self._fingerprints, self._reach = fingerprints, radius + slack
         self._flags = np.zeros(len(BLOCK_VALUES), np.uint8)
         keys, owners, weights = [], [], np.bitwise_count(BLOCK_VALUES)
         for block, values in enumerate(fingerprints.view(np.uint16).reshape(-1, BLOCKS).T):
@@ -83,6 +92,8 @@ class HammingIndex:
         values = probes.view(np.uint16)
         flags = self._flags.take(values, mode="wrap").view(np.uint32) & OWN_FLAGS
         flagged = np.flatnonzero(flags != 0)
+        if not len(flagged):
+            return flagged, flagged
         rows, blocks = np.divmod(np.flatnonzero(flags[flagged].view(np.uint8) != 0), BLOCKS)
         hits = flagged[rows]
         keys = values[hits * BLOCKS + blocks].astype(np.int32) * BLOCKS + blocks.astype(np.int32)
@@ -90,6 +101,6 @@ class HammingIndex:
         begin = self._firsts[places]
         which, entries = expand(begin, self._firsts[places + 1] - begin)
         probe, stored = hits[which], self._owners[entries]
-        near = np.bitwise_count(probes[probe] ^ self._fingerprints[stored]) <= self._radius
+        near = np.bitwise_count(probes[probe] ^ self._fingerprints[stored]) <= self._reach
         count = len(self._fingerprints)
         return np.divmod(np.unique(probe[near] * count + stored[near]), count)
