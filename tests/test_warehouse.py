@@ -1,5 +1,7 @@
 """What readers of a warehouse table see while it is written."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -92,6 +94,15 @@ def test_rows_written_just_before_a_stop_are_not_inserted_again(spark, warehouse
     assert rows_of(warehouse.read("T")) == [(1, day(1)), (2, day(2))]
 
 
+def test_ids_are_reserved_across_runs_without_reading_the_table_again(spark, warehouse):
+    warehouse.replace("T", frame(DATED, [(7, day(1))]), by_day("AT"))
+    assert warehouse.reserve_ids("T", "ID", 10) == 8
+    warehouse.append("T", frame(DATED, [(8, day(2))]))
+    later = Warehouse(spark, warehouse.database, warehouse.location)
+    with mock.patch.object(Warehouse, "read", side_effect=AssertionError):
+        assert [later.reserve_ids("T", "ID", 10) for _ in range(2)] == [18, 28]
+
+
 def test_someone_elses_table_is_not_taken_for_staging(warehouse):
     frame("ID int", [(1,)]).write.saveAsTable(f"{warehouse.database}.THEIRS")
     with pytest.raises(ValueError, match="not a staging table"):

@@ -90,17 +90,17 @@ def land_pages(
         return landed_pages(warehouse, environment, run_at)
 
     known = checkpointed(summarize(landed()).where(F.col("element_count").isNotNull()))
-    last_id = warehouse.read(table).agg(F.max("response_id")).first()[0] or 0
     planned = checkpointed(planned.select(*SCAN, "page_skip"))
     pages_ahead = 1
     while not (wave := checkpointed(_next_wave(planned, known, pages_ahead))).isEmpty():
         requests = wave.withColumn("request_path", request_path(lookback_days))
         responses = send_requests(requests, api.transport, api.policy, api.connections)
-        response_id = last_id + 1 + F.monotonically_increasing_id()
+        first_id = warehouse.reserve_ids(table, "response_id", api.connections * IDS_PER_TASK)
+        response_id = first_id + F.monotonically_increasing_id()
         warehouse.append(table, responses.withColumn("response_id", response_id), rebalance=False)
         log.info("landed a wave of up to %d pages per scan in %s", pages_ahead, table)
-        known = checkpointed(known.union(summarize(landed().where(F.col("response_id") > last_id))))
-        last_id += api.connections * IDS_PER_TASK
+        answers = summarize(landed().where(F.col("response_id") >= first_id))
+        known = checkpointed(known.union(answers))
         pages_ahead = min(WAVE_GROWTH * pages_ahead, api.max_pages_ahead)
     if failed := failed_pages(known).where(F.col("responses") > 0).count():
         log.warning("%d pages failed; repeat the run of %s to ask again", failed, run_at)

@@ -35,6 +35,7 @@ BY_LOAD = by_value(LOAD_ID, "LOAD")
 BATCH = "_BATCH"
 BY_BATCH = by_value(BATCH, "CHANGE_BATCH")
 UNFILLED = "tideline.unfilled"
+RESERVED = "tideline.reserved"
 
 
 class Warehouse:
@@ -213,7 +214,7 @@ class Warehouse:
         if added:
             table = self.backing_table(name)
             backing = self._qualified(table)
-            self.spark.sql(f"ALTER TABLE {backing} SET TBLPROPERTIES ('{UNFILLED}' = 'true')")
+            self._set_property(table, UNFILLED, "true")
             if missing := new_fields(self.spark.table(backing).schema, schema):
                 self.spark.sql(f"ALTER TABLE {backing} ADD COLUMNS ({StructType(missing).toDDL()})")
             self._point_view(name, table)
@@ -221,12 +222,24 @@ class Warehouse:
 
     def has_unfilled_columns(self, name: str) -> bool:
         """Whether the table was widened, and the load that did so has not yet finished."""
-        return UNFILLED in self._describe(self.backing_table(name)).get("table_properties", {})
+        return UNFILLED in self._properties(self.backing_table(name))
 
     def mark_filled(self, name: str) -> None:
         backing = self._qualified(self.backing_table(name))
         self.spark.sql(f"ALTER TABLE {backing} UNSET TBLPROPERTIES IF EXISTS ('{UNFILLED}')")
 
+    def reserve_ids(self, name: str, id_column: str, count: int) -> int:
+        """Set ``count`` consecutive ids aside, above all earlier ones, and return the first.
+
+        The catalog remembers the last of them, so only a table's first reservation reads its rows.
+        """
+        backing = self.backing_table(name)
+        last = self._properties(backing).get(RESERVED)
+        if last is None:
+            last = self.read(name).agg(F.max(column(id_column))).first()[0] or 0
+        self._set_property(backing, RESERVED, str(int(last) + count))
+        return int(last) + 1
+
     def clear_staging(self, name: str) -> None:
         """Forget whatever a stopped run left in a staging table."""
         if not self.exists(name):
@@ -313,6 +326,13 @@ class Warehouse:
         described = self.spark.sql(f"DESCRIBE EXTENDED {self._qualified(name)} AS JSON")
         return json.loads(described.collect()[0][0])
 
+    def _properties(self, table: str) -> dict[str, str]:
+        return self._describe(table).get("table_properties", {})
+
+    def _set_property(self, table: str, key: str, value: str) -> None:
+        assignment = f"{_text(key)} = {_text(value)}"
+        self.spark.sql(f"ALTER TABLE {self._qualified(table)} SET TBLPROPERTIES ({assignment})")
+
     def _qualified(self, name: str) -> str:
         return f"`{self.database}`.`{_checked(name)}`"
 
