@@ -5,7 +5,14 @@ from pyspark.sql import Row
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import frame, rows_of
-from tideline.llm.decontamination import LeakFinder, LeakSettings, find_leaks, weighted_similarity
+from tideline.llm.decontamination import (
+    LeakFinder,
+    LeakSettings,
+    find_leaks,
+    item_blocks,
+    weighted_similarity,
+    window_size,
+)
 from tideline.llm.hamming import HammingIndex, span_simhashes, window_simhashes
 
 ITEMS = {1: prose(1001, 60), 2: f"Straße {prose(1002, 17)}", 3: "Quux zork?"}
@@ -57,9 +64,10 @@ EDITS = {
 }
 
 
+@pytest.mark.parametrize("shortest", [50, 130])
 @pytest.mark.parametrize("edit", EDITS)
-def test_edited_items_are_found_nearly_as_often_as_by_comparing_every_window(edit):
-    items = [prose(seed, 50 + seed % 20).split() for seed in range(200)]
+def test_edited_items_are_found_nearly_as_often_as_by_comparing_every_window(edit, shortest):
+    items = [prose(seed, shortest + seed % 20).split() for seed in range(200)]
     texts = [EDITS[edit](item, prose(500 + n, 30).split()) for n, item in enumerate(items)]
     rows = [Row(item_id=n, text=" ".join(item), shared=None) for n, item in enumerate(items)]
     (leaks,) = LeakFinder(rows, LeakSettings()).find(pa.array(map(" ".join, texts)))
@@ -74,6 +82,36 @@ def test_edited_items_are_found_nearly_as_often_as_by_comparing_every_window(edi
     assert found <= expected and len(found) >= 0.95 * len(expected)
 
 
+def test_window_sizes_are_few_and_close_to_the_lengths():
+    sizes = {length: window_size(length) for length in range(2049)}
+    assert all(sizes[length] == length for length in range(65))
+    assert all(0 <= length - size <= length / 32 for length, size in sizes.items())
+    assert len(set(sizes.values())) == 65 + 5 * 32
+
+
+def test_items_that_share_a_window_size_are_verified_in_their_full_length():
+    items = [prose(length, length) for length in range(256, 264)]
+    rows = [Row(item_id=n, text=item, shared=None) for n, item in enumerate(items)]
+    finder, around = LeakFinder(rows, LeakSettings()), prose(1, 40)
+    for n, item in enumerate(items):
+        rest, start, count = item.split(" ", 1)[1], len(around) + 1, 252 + n
+        (leaks,) = finder.find(pa.array([item, f"{around} {item} {around}", rest, f"x {rest}"]))
+        assert leaks == [
+            [(n, 0, len(item), 1)],
+            [(n, start, start + len(item), 1)],
+            [(n, 0, len(rest), pytest.approx((count - 1) / count))],
+            [(n, 0, len(rest) + 2, pytest.approx((count - 1) / (count + 1)))],
+        ]
+
+
+def test_blocks_hold_every_item_once_and_follow_the_window_sizes():
+    items = benchmark([(n, prose(n, 10 + n % 12)) for n in range(60)])
+    blocks = list(item_blocks(items, LeakSettings(block_bytes=5000)))
+    sizes = [size for block in blocks for size in sorted({item.size for item in block})]
+    assert len(blocks) == 4 and sizes == sorted(sizes)
+    assert sorted(item.item_id for block in blocks for item in block) == list(range(60))
+
+
 def test_a_text_shorter_than_its_item_is_reported_with_its_own_span():
     cut = " ".join(ITEMS[1].split()[1:-1])
     leaks = find_leaks(documents([(1, f"({cut})"), *ODD_ROWS]), benchmark(ITEMS.items()))

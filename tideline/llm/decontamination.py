@@ -4,6 +4,9 @@ Every window of a text that has as many words as some item gets a SimHash of its
 that is shorter than the item is one window. A Hamming index returns all items within a radius of
 it, and the exact weighted similarity of their shingles decides. Words are runs of letters and
 digits, so case and punctuation hide nothing.
+
+Each window size costs a pass over the words, so long items of nearly equal length share one. Such
+an item is indexed by its first and its last window, and verified in its full length.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +28,14 @@ from tideline.llm.hamming import HammingIndex, span_simhashes, window_simhashes
 from tideline.llm.spread import with_row_ids
 from tideline.llm.texts import carried, map_texts, whole_text
 from tideline.llm.words import Alphabet, Words, scramble
-from tideline.session import checkpointed
+from tideline.session import checkpointed, small_frame
 
 SLICE_BYTES = 256 << 10
 ITEM_OVERHEAD_BYTES = 200
+SIZE_DIGITS = 6
 LEAK_FIELDS = ("item_id", "start", "end", "similarity")
 
-# An item size, the first words of some windows, and the places of the items that they are near.
+# A window size, the first words of some windows, and the places in its index that they are near.
 Candidates = tuple[int, np.ndarray, np.ndarray]
 
 
@@ -60,63 +64,101 @@ def find_leaks(
 
     A row has ``keep``, ``item_id``, and the ``start``, ``end`` (code points, end exclusive) and
     ``similarity`` of the best window; the first wins a tie. The benchmark is measured and sent to
-    the tasks in blocks, each of which reads all documents once and shuffles none.
+    the tasks in blocks of similar lengths. Each block reads all documents once and shuffles none.
 
     Null texts, and texts or items without a word, match nothing. An item shorter than a shingle
     must occur whole. Texts of any length are searched whole, even those with fewer words than the
     item. Repeated documents and null ids are each reported, repeated items count once, and either
     table may be empty. A result column replaces a ``keep`` column of its name.
     """
-    items = _weighted_items(benchmark, settings.shingle_words)
-    size = items.agg(F.sum(F.octet_length("text") + ITEM_OVERHEAD_BYTES)).first()[0] or 1
-    blocks = math.ceil(size / settings.block_bytes)
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     schema = f"_leaks array<struct<item_id {id_type}, start long, end long, similarity double>>"
     names = carried(keep, [*LEAK_FIELDS, "_leaks"])
 
-    def leaks_of(block: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("_row"), F.lit(blocks)) == block)
-        finder = LeakFinder(chosen.collect(), settings)
+    def leaks_of(items: list[Row]) -> DataFrame:
+        finder = LeakFinder(items, settings)
         found = map_texts(docs, finder.find, schema, text, names, SLICE_BYTES)
         return checkpointed(found.select(*map(column, names), F.inline("_leaks")))
 
-    return reduce(DataFrame.union, map(leaks_of, range(blocks)))
+    return reduce(DataFrame.union, map(leaks_of, item_blocks(benchmark, settings)))
+
+
+def window_size(words: int) -> int:
+    """An item's length cut to its leading binary digits: exact up to 64 words, then within 1/32."""
+    dropped = max(words.bit_length() - SIZE_DIGITS, 0)
+    return words >> dropped << dropped
+
+
+def item_blocks(benchmark: DataFrame, settings: LeakSettings) -> Iterator[list[Row]]:
+    """The distinct items by rising window size, in one or more blocks of about ``block_bytes``.
+
+    Neighbouring blocks share at most one size, so the windows of a size are fingerprinted about
+    once, however many blocks there are. There are 32 sizes for each doubling of the length.
+    """
+    items = _weighted_items(benchmark, settings.shingle_words)
+    weight = F.octet_length("text") + ITEM_OVERHEAD_BYTES
+    totals = dict(sorted(items.groupBy("size").agg(F.sum(weight)).collect()))
+    extents = [
+        {"size": size, "before": end - total, "bytes": total}
+        for (size, total), end in zip(totals.items(), accumulate(totals.values()), strict=True)
+    ]
+    table = small_frame(benchmark.sparkSession, extents, "size long, before long, bytes long")
+    place = F.col("before") + F.pmod(F.xxhash64("_row"), F.col("bytes"))
+    placed = items.join(F.broadcast(table), "size").withColumn("place", place)
+    placed = checkpointed(placed.select("item_id", "text", "shared", "size", "place"))
+    for start in range(0, sum(totals.values()) or 1, settings.block_bytes):
+        block = placed.where(F.col("place").between(start, start + settings.block_bytes - 1))
+        if (rows := block.collect()) or not totals:
+            yield rows
 
 
 class LeakFinder:
-    """One block of benchmark items, with a Hamming index for each length in words."""
+    """One block of benchmark items, with a Hamming index for each window size.
+
+    Each fingerprint in an index has an anchor: its item, its offset there and the item's length.
+    """
 
     def __init__(self, items: Sequence[Row], settings: LeakSettings) -> None:
         self._settings, self._alphabet = settings, Alphabet("LMN")
-        self._items, prints = defaultdict(list), defaultdict(list)
+        self._items, prints, anchors = [], defaultdict(list), defaultdict(list)
         words = Words([item.text for item in items], self._alphabet)
         hashes = words.hashes()
         for number, item in enumerate(items):
             if strings := words.strings(words.of_text(number)):
                 own = hashes[words.of_text(number)]
-                size, simhash = next(_simhashes(own, [len(own)]))
-                self._items[size].append((item.item_id, " ".join(strings), item.shared or {}))
-                prints[size].append(simhash)
+                size, simhashes = next(_simhashes(own, [window_size(len(own))]))
+                for offset in {0, len(own) - size}:
+                    prints[size].append(simhashes[offset])
+                    anchors[size].append((len(self._items), offset, len(own)))
+                self._items.append((item.item_id, " ".join(strings), item.shared or {}))
+        self._anchors = {size: np.array(some) for size, some in anchors.items()}
         self._indexes = {
-            size: HammingIndex(np.concatenate(some), settings.radius, settings.slack)
+            size: HammingIndex(np.array(some), settings.radius, settings.slack)
             for size, some in prints.items()
         }
 
     def find(self, texts: pa.Array) -> list[list[list[tuple]]]:
-        words = Words(texts.to_pylist(), self._alphabet)
-        hashes, best = words.hashes(), defaultdict(dict)
-        candidates = chain(self._near_windows(words, hashes), self._near_short_texts(words, hashes))
-        for size, starts, places in candidates:
-            owners = words.text_of(starts)
-            ends = np.minimum(starts + size, words.firsts[owners + 1])
-            for owner, start, end, place in sorted(np.c_[owners, starts, ends, places].tolist()):
-                reached = best[owner].get((size, place), (0,))[0]
-                if reached < 1:
-                    similarity = self._similarity(words.strings(slice(start, end)), size, place)
-                    if similarity > reached and similarity >= self._settings.min_similarity:
-                        best[owner][size, place] = similarity, start, end
+        words, best = Words(texts.to_pylist(), self._alphabet), defaultdict(dict)
+        for owner, start, end, item in self._passages(words):
+            reached = best[owner].get(item, (0,))[0]
+            if reached < 1:
+                similarity = self._similarity(words.strings(slice(start, end)), item)
+                if similarity > reached and similarity >= self._settings.min_similarity:
+                    best[owner][item] = similarity, start, end
         return [[self._leaks(words, number, best.get(number)) for number in range(len(texts))]]
 
+    def _passages(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """Text, first word, end and item of each near window, widened to the item's length."""
+        hashes = words.hashes()
+        candidates = chain(self._near_windows(words, hashes), self._near_short_texts(words, hashes))
+        for size, near, places in candidates:
+            items, offsets, lengths = self._anchors[size][places].T
+            owners = words.text_of(near)
+            first, last = words.firsts[owners], words.firsts[owners + 1]
+            starts = np.maximum(np.minimum(near - offsets, last - lengths), first)
+            passages = np.c_[owners, starts, np.minimum(starts + lengths, last), items]
+            yield from sorted(set(map(tuple, passages.tolist())))
+
     def _near_windows(self, words: Words, hashes: np.ndarray) -> Iterator[Candidates]:
         for size, simhashes in _simhashes(hashes, self._indexes):
             starts, places = self._indexes[size].search(simhashes)
@@ -135,17 +177,17 @@ class LeakFinder:
             if len(found):
                 yield size, starts[found], places
 
-    def _similarity(self, window: list[str], size: int, place: int) -> float:
-        _, item, shared = self._items[size][place]
-        return weighted_similarity(item.split(" "), window, shared, self._settings.shingle_words)
+    def _similarity(self, window: list[str], item: int) -> float:
+        _, text, shared = self._items[item]
+        return weighted_similarity(text.split(" "), window, shared, self._settings.shingle_words)
 
     def _leaks(self, words: Words, number: int, windows: dict | None) -> list[tuple]:
         if not windows:
             return []
         (starts, ends), first = words.offsets(number), words.firsts[number]
         return [
-            (self._items[size][place][0], starts[start - first], ends[end - first - 1], similarity)
-            for (size, place), (similarity, start, end) in windows.items()
+            (self._items[item][0], starts[start - first], ends[end - first - 1], similarity)
+            for item, (similarity, start, end) in windows.items()
         ]
 
 
@@ -187,17 +229,21 @@ def weighted_similarity(
 
 
 def _weighted_items(benchmark: DataFrame, length: int) -> DataFrame:
-    """The distinct items; ``shared`` counts the items that have each of their common shingles."""
+    """The distinct items with their window ``size``.
+
+    ``shared`` counts the items that have each of an item's common shingles.
+    """
     alphabet = Alphabet("LMN")
 
-    def distinct_shingles(texts: pa.Array) -> list[list[list[str]]]:
+    def described(texts: pa.Array) -> list[list]:
         words = Words(texts.to_pylist(), alphabet)
-        each = (words.strings(words.of_text(number)) for number in range(len(texts)))
-        return [[list(shingles(strings, length)) for strings in each]]
+        each = [words.strings(words.of_text(number)) for number in range(len(texts))]
+        sizes = [window_size(len(strings)) for strings in each]
+        return [sizes, [list(shingles(strings, length)) for strings in each]]
 
     items = benchmark.select("item_id", whole_text("text").alias("text")).distinct()
     items = with_row_ids(
-        map_texts(items, distinct_shingles, "shingles array<string>", "text", items.columns)
+        map_texts(items, described, "size long, shingles array<string>", "text", items.columns)
     )
     uses = items.select("_row", F.explode("shingles").alias("shingle"))
     common = uses.groupBy("shingle").count().where(F.col("count") > 1)
