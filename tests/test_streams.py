@@ -177,12 +177,24 @@ def test_health_totals_take_in_very_late_responses(deliver, warehouse):
     )
     late = {"requested_at": day(1) + timedelta(minutes=9), "http_status": None, "attempt": 2}
     deliver(health.stream_fetch_health, responses(late), stop_after="overlay", table=HEALTH)
-    assert rows_of(warehouse.read(HEALTH)) == [
+    assert rows_of(warehouse.read(HEALTH).drop(health.LOAD_ID, health.REVISION)) == [
         (day(1), "Bills", 2, 1, 1, 2, None),
         (day(20), "Bills", 1, 0, 0, 0, None),
     ]
 
 
+def test_health_holds_no_state_and_counts_anew_under_a_new_checkpoint(spark, warehouse, tmp_path):
+    landed = responses({"elapsed_ms": 5}, {"elapsed_ms": 9})
+    landed.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "inbox"))
+    reader = spark.readStream.schema(landed.schema).option("maxFilesPerTrigger", 1)
+    for checkpoint in ("first", "second"):
+        target = StreamTarget(warehouse, "TEST", str(tmp_path / checkpoint))
+        (query,) = health.stream_fetch_health(reader.parquet(str(tmp_path / "inbox")), target)
+        await_all([query])
+        assert query.lastProgress.batchId == 1 and not query.lastProgress.stateOperators
+        assert rows_of(warehouse.read(HEALTH), "responses", "slowest_ms") == [(2, 9)]
+
+
 def test_replayed_batches_are_in_order_and_complete(spark):
     batches = [rows_of(batch) for batch in ordered_batches(spark.range(1_000), "id", 4)]
     assert len(batches) == 4

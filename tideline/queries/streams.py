@@ -114,7 +114,8 @@ def stream_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_fetch_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Responses, failures, retries and bytes per entity in ten-minute windows."""
     pages, table = read_export(spark, sf_dir, "api_pages"), f"FETCH_HEALTH_{ENVIRONMENT}"
-    return _streamed(pages, RESPONSE_SCHEMA, "response_id", health.stream_fetch_health, table)
+    totals = _streamed(pages, RESPONSE_SCHEMA, "response_id", health.stream_fetch_health, table)
+    return totals.drop(health.LOAD_ID, health.REVISION)
 
 
 def _streamed(

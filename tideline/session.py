@@ -76,17 +76,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Change a session setting for a block."""
-    usual = spark.conf.get(name)
-    spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        spark.conf.set(name, usual)
-
-
 def small_frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A few rows of settings or results as a DataFrame, without starting Python workers."""
     fields = StructType.fromDDL(schema)

@@ -3,15 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tideline.monitoring.fetches import fetch_health
-from tideline.plans.loads import upsert_latest
-from tideline.session import cached, setting
+from tideline.operators.joins import semi_join
+from tideline.plans.loads import footprint, upsert_latest
+from tideline.session import checkpointed
 from tideline.sinks.layout import by_month
-from tideline.streaming.runner import StreamTarget
+from tideline.streaming.runner import StreamTarget, stream_of
 
-STATE_PARTITIONS = 2
+KEYS = ("window_start", "entity")
+# The batch that last changed a row, and how many did so before it.
+LOAD_ID, REVISION = "_load_id", "_revision"
+COMBINED_BY = {
+    "responses": F.sum,
+    "failures": F.sum,
+    "retries": F.sum,
+    "body_bytes": F.sum,
+    "slowest_ms": F.max,
+}
 
 
 def stream_fetch_health(
@@ -19,21 +30,41 @@ def stream_fetch_health(
 ) -> list[StreamingQuery]:
     """Keep the totals per entity and time window in ``FETCH_HEALTH_<environment>`` up to date.
 
-    There is no watermark, so no response is too late. The state is one row per entity and window,
-    about a thousand a day, however much is fetched.
+    Each batch is added to the stored totals of the windows that it touches. So no response is too
+    late, and the stream holds no state that could grow with its age.
     """
+    warehouse, table = target.warehouse, f"FETCH_HEALTH_{target.environment}"
+    layout = by_month("window_start", "WINDOW_MONTH")
 
-    def load(changed_totals: DataFrame, load_id: str) -> None:
-        with cached(changed_totals):
-            upsert_latest(
-                target.warehouse,
-                f"FETCH_HEALTH_{target.environment}",
-                changed_totals,
-                keys=["window_start", "entity"],
-                order=["responses"],
-                layout=by_month("window_start", "WINDOW_MONTH"),
-            )
-
-    # A stream keeps the number of partitions that it started with, and one state store for each.
-    with setting(responses.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
-        return [target.start(fetch_health(responses, window), load, output_mode="update")]
+    def load(batch: DataFrame, load_id: str) -> None:
+        stamps = {LOAD_ID: F.lit(load_id), REVISION: F.lit(0).cast("long")}
+        totals = checkpointed(fetch_health(batch, window).withColumns(stamps))
+        if warehouse.exists(table) and (touched := footprint(warehouse, table, totals, KEYS)):
+            warehouse.show_changes(table)
+            held = warehouse.read(table, touched.folders)
+            held = semi_join(held, totals.select(*KEYS), small=touched.small)
+            totals = checkpointed(_added(held, totals, load_id))
+        upsert_latest(warehouse, table, totals, KEYS, [REVISION], layout)
+
+    return [target.start(responses, load)]
+
+
+def _added(held: DataFrame, totals: DataFrame, load_id: str) -> DataFrame:
+    """The sums of both, for the windows that have not taken in this batch yet.
+
+    A stream with a new checkpoint reads everything again, so it does not build on another's totals.
+    """
+    is_own = F.col(LOAD_ID).startswith(stream_of(load_id))
+    sums = [how(F.when(is_own, F.col(name))).alias(name) for name, how in COMBINED_BY.items()]
+    return (
+        held.unionByName(totals)
+        .groupBy(*KEYS)
+        .agg(
+            *sums,
+            F.lit(load_id).alias(LOAD_ID),
+            (F.max(REVISION) + 1).alias(REVISION),
+            F.count_if(F.col(LOAD_ID) == load_id).alias("deliveries"),
+        )
+        .where(F.col("deliveries") == 1)
+        .drop("deliveries")
+    )

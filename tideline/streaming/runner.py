@@ -74,6 +74,11 @@ def ordered_batches(rows: DataFrame, arrival: str, batches: int) -> list[DataFra
     ]
 
 
+def stream_of(load_id: str) -> str:
+    """The beginning that the load ids of one checkpoint have in common."""
+    return load_id.partition("_")[0]
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait for the queries of a job. If one fails, stop the others and raise."""
     try:
