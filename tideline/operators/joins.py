@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +57,7 @@ def _filter_by_keys(
 ) -> DataFrame:
     if fits_broadcast(keys) if small is None else small:
         return _join(rows, F.broadcast(keys), how, null_safe)
-    rows, keys = _salt_hot_keys(rows, keys.distinct())
+    rows, keys = salt_hot_keys(rows, keys.distinct(), keys.columns)
     return _join(rows, keys.hint("merge"), how, null_safe).drop("_salt")
 
 
@@ -74,12 +74,17 @@ def _join(rows: DataFrame, keys: DataFrame, how: str, null_safe: Collection[str]
     return rows.join(keys.toDF(*wanted.values()), condition, how)
 
 
-def _salt_hot_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Spread each hot key of ``rows`` over many tasks, and repeat it in ``keys`` for each."""
-    hot = find_hot_groups(rows, keys.columns)
+def salt_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Spread each hot key of ``rows`` over many tasks, and repeat it in ``table`` for each.
+
+    If there is a hot key, both sides get a column ``_salt`` that the join must include.
+    """
+    hot = find_hot_groups(rows, keys)
     if hot is None:
-        return rows, keys
+        return rows, table
     count = slice_count(rows)
     row_salt = F.when(hot.contains_row, salt(rows.schema, count)).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(hot.contains_row, count - 1).otherwise(0))
-    return rows.withColumn("_salt", row_salt), keys.withColumn("_salt", F.explode(all_salts))
+    return rows.withColumn("_salt", row_salt), table.withColumn("_salt", F.explode(all_salts))
