@@ -10,7 +10,7 @@ from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, prose, words_of
 from tests.support import frame, ordered, rows_of
 from tideline.llm import golay
 from tideline.llm.components import smallest_reachable
-from tideline.llm.simhash import near_duplicates, spanning_links
+from tideline.llm.simhash import in_tiles, near_duplicates, spanning_links
 
 
 def plain_fingerprint(text):
@@ -78,6 +78,21 @@ def test_links_connect_exactly_the_fingerprints_within_the_distance(distance):
     assert rows_of(spanning_links(table, distance, block_rows=99).distinct()) == sorted(near)
 
 
+def test_a_crowded_key_is_cut_into_bounded_tiles_that_part_no_near_pair():
+    # These differ only in their first segment, so all share the keys of the other two.
+    prints = np.array(sorted(Random(3).sample(range(1 << 22), 2500))) + (12345 << 22)
+    table = frame("fingerprint long", [(value,) for value in prints.tolist()])
+    rows = in_tiles(table, max_distance=4, block_rows=512).toArrow()
+    tiles = rows.group_by(["key", "tile"]).aggregate([("fingerprint", "list")])
+    met = np.zeros((len(prints), len(prints)), bool)
+    for members in tiles["fingerprint_list"].to_numpy():
+        places = np.searchsorted(prints, members)
+        met[np.ix_(places, places)] = True
+        assert len(members) < 2.5 * 512
+    near = np.bitwise_count(prints[:, None] ^ prints) <= 4
+    assert near.sum() > 2 * len(prints) and met[near].all()
+
+
 def test_components_of_a_chain_and_a_hub(either_join):
     chain = Random(2).sample(range(12), 12)
     links = [*zip(chain, chain[1:], strict=False), *((500, spoke) for spoke in range(100, 400))]

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from tideline.functions.columns import column
 from tideline.llm import golay
 from tideline.llm.components import relabel, smallest_reachable, unite
-from tideline.llm.spread import Lookup, with_row_ids
+from tideline.llm.spread import Lookup, task_count, with_row_ids
 from tideline.llm.texts import map_texts
 from tideline.llm.words import scramble
 from tideline.session import checkpointed
 
 SEED = 42
 HASHES_AT_ONCE = 1 << 15
+USUAL_KEYS = 30
+SAMPLED_PER_BLOCK = 256
 
 
 def near_duplicates(
@@ -52,8 +54,7 @@ def near_duplicates(
 
     source = docs.select(column(id_column).alias("id"), column(text).alias("text"))
     prints = with_row_ids(map_texts(source, fingerprints, "fingerprint long", "text", ["id"]))
-    # Each fingerprint is about to get thirty keys, so the partitions must not be joined up.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = task_count(docs.sparkSession, USUAL_KEYS * prints.count())
     distinct = checkpointed(prints.select("fingerprint").distinct().repartition(tasks))
     roots = smallest_reachable(spanning_links(distinct, max_distance, block_rows))
 
@@ -84,8 +85,21 @@ def fingerprint(content: bytes, shingle_words: int) -> int:
 def spanning_links(prints: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
     """``(high, low)`` links that connect the distinct ``prints`` just as all near pairs would.
 
-    Fingerprints meet by key. A crowded key is cut into blocks of about ``block_rows``, and each
-    two of its blocks meet in a tile of their own. A tile emits fewer links than it has members.
+    A tile emits fewer links than it has members.
+    """
+    return (
+        in_tiles(prints, max_distance, block_rows)
+        .repartition("key", "tile")
+        .sortWithinPartitions("key", "tile")
+        .mapInArrow(partial(_link_tiles, max_distance=max_distance), "high long, low long")
+    )
+
+
+def in_tiles(prints: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
+    """``(key, tile, fingerprint)`` rows such that any two near ``prints`` share a tile of some key.
+
+    A crowded key is cut into blocks of about ``block_rows``, and each two of its blocks meet in a
+    tile of their own. A sample decides only the number of blocks; every fingerprint gets its tiles.
     """
 
     def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,19 +107,20 @@ def spanning_links(prints: DataFrame, max_distance: int, block_rows: int) -> Dat
             keys = golay.fuzzy_keys(batch["fingerprint"].to_numpy(), max_distance)
             yield pa.record_batch(list(keys), ["key", "fingerprint"])
 
-    keyed = prints.mapInArrow(with_keys, "key int, fingerprint long")
-    sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    def keyed(some: DataFrame) -> DataFrame:
+        return some.mapInArrow(with_keys, "key int, fingerprint long")
+
+    one_in = max(block_rows // SAMPLED_PER_BLOCK, 1)
+    sample = keyed(prints.where(F.pmod(F.hash("fingerprint"), F.lit(one_in)) == 0))
+    sizes = sample.groupBy("key").agg(F.ceil(F.count("*") * one_in / block_rows).alias("blocks"))
     crowded = Lookup.of(sizes.where(F.col("blocks") > 1))
     blocks = F.coalesce("blocks", F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
     tile = F.least(own, "other") * blocks + F.greatest(own, "other")
     return (
-        crowded.attach_to(keyed, "fingerprint")
+        crowded.attach_to(keyed(prints), "fingerprint")
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("key", tile.alias("tile"), "fingerprint")
-        .repartition("key", "tile")
-        .sortWithinPartitions("key", "tile")
-        .mapInArrow(partial(_link_tiles, max_distance=max_distance), "high long, low long")
     )
 
 

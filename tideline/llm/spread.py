@@ -6,7 +6,7 @@ import math
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.rows import row_bytes
@@ -81,10 +81,14 @@ def numbered(rows: DataFrame, name: str, *order: str | Column) -> DataFrame:
     )
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Enough tasks for so many narrow ``rows``, and no fewer than there are cores."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+
+
 def sized_for(rows: DataFrame, count: int) -> DataFrame:
     """At most ``count`` narrow ``rows`` in no more partitions than they or the cores can use."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(max(cores, math.ceil(count / ROWS_PER_TASK)))
+    return rows.coalesce(task_count(rows.sparkSession, count))
 
 
 def text_sample(docs: DataFrame, text: str, size: int) -> DataFrame:
