@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, words_of
+from tests.support import plan_of
 from tideline.llm.class_lm import Tokens, fit_class_model, score_texts
 
 # A made-up grammar in which these parts follow each other in turn.
@@ -64,6 +65,18 @@ def test_scores_match_plain_counting_when_most_words_are_joined():
         assert (row.unigram_score, row.score) == pytest.approx((unigram, words - shares + steps))
 
 
+def test_rare_and_unseen_words_that_fill_the_scored_texts_are_salted():
+    model = fit_class_model(documents([(1, "a a a a rare")]), 2, 1, 2, sweeps=0, lexicon_words=1)
+    scored = score_texts(documents((n, "rare unseen " * n) for n in range(30)), model)
+    assert "_salt" in plan_of(scored)
+    rows = sorted(scored.collect())
+    assert [row.n_known for row in rows] == list(range(1, 31))
+    total = 6 + 0.1 * (3 + 1)
+    for n, row in enumerate(rows):
+        expected = n * math.log10(1.1 * 0.1 / total**2) + math.log10(1.1 / total)
+        assert row.unigram_score == pytest.approx(expected)
+
+
 def test_empty_tables():
     model = fit_class_model(documents([]))
     (row,) = score_texts(documents([(1, "a b")]), model).collect()

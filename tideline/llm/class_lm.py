@@ -20,10 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.columns import column
+from tideline.functions.columns import column, shared_columns
 from tideline.llm.exchange import Clustering, exchange_classes
 from tideline.llm.spread import with_row_ids
 from tideline.llm.texts import carried, map_texts, slices, whole_text
+from tideline.operators.joins import salt_hot_keys
 from tideline.session import checkpointed
 
 END = ""
@@ -165,11 +166,12 @@ def score_texts(
     schema = "n_tokens long, known long, steps double, words double, rare array<string>"
     partly = with_row_ids(map_texts(source, score, schema, "text", slots, SLICE_BYTES))
 
-    # No training word is hot here: each is rarer than all words of the lexicon.
+    # A word that was rare or unseen in training may still fill the texts that are scored.
+    uses = partly.select("_row", F.explode("rare").alias("word"))
+    uses, counts = salt_hot_keys(uses, model.rare_words, ["word"])
     gain = F.log10(F.col("count") / SMOOTHING + 1)
     rest = (
-        partly.select("_row", F.explode("rare").alias("word"))
-        .join(model.rare_words.hint("merge"), "word")
+        uses.join(counts.hint("merge"), shared_columns(uses, counts))
         .groupBy("_row")
         .agg(F.count("*").alias("seen"), F.sum(gain).alias("gain"))
     )
