@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Iterable
-from functools import reduce
+from functools import lru_cache, reduce, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+REUSED_EXPRESSIONS = 1_024
+
 
 def quote(name: str) -> str:
     """``name`` as a Spark SQL identifier."""
@@ -46,6 +49,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def reused(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Keep the expressions that ``build`` makes of hashable arguments, for one Spark context.
+
+    Each node of an expression costs calls into the JVM, which a stream would pay in every batch.
+    """
+
+    @lru_cache(REUSED_EXPRESSIONS)
+    def built(context: SparkContext, *arguments: object) -> Column:
+        return build(*arguments)
+
+    return wraps(build)(lambda *arguments: built(SparkContext.getOrCreate(), *arguments))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideline.functions.columns import reused
 from tideline.functions.json_values import is_object, parse_array
 
 RESPONSE_SCHEMA = (
@@ -22,6 +23,7 @@ PAGE = ["scan_id", "page_skip"]
 RECORDS_MEMBER = "value"
 
 
+@reused
 def elements_of_response() -> Column:
     """The array of a good response, and null for any other."""
     return parse_array(F.when(F.col("http_status") == 200, F.col("body")), RECORDS_MEMBER)
