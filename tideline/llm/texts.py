@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -41,6 +42,13 @@ def slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
             yield batch.slice(start, length)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Workers are reused, so their peaks would add up."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     docs: DataFrame,
     work: Callable[[pa.Array], Sequence],
@@ -64,5 +72,6 @@ def map_texts(
         for part in slices(batches, slice_bytes):
             made = map(pa.array, work(part.columns[-1]), types)
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], output.names)
+        release_memory()
 
     return source.mapInArrow(run, output).toDF(*names, *results.names)
