@@ -24,8 +24,11 @@ def tokens_of(text):
 
 
 def classes_of(model, text):
-    units = model.lexicon.look_up(Tokens(pa.array([text or ""])))[1]
-    return model.clustering.classes[units].tolist()
+    own = dict(zip(model.lexicon.words.to_pylist(), model.lexicon_classes.tolist(), strict=True))
+    own.update(model.rare_words.dropna().select("word", "class").collect())
+    tokens, pools = Tokens(pa.array([text or ""])), model.clustering.pool_classes
+    found = np.array([own.get(word, -1) for word in tokens.words.to_pylist()])
+    return np.where(found < 0, pools[tokens.pools(len(pools))], found)[tokens.kinds].tolist()
 
 
 def test_exchange_finds_the_grammar_and_beats_unigrams_on_held_out_text():
@@ -36,9 +39,22 @@ def test_exchange_finds_the_grammar_and_beats_unigrams_on_held_out_text():
         assert row.perplexity < 7 < 20 < 10 ** (-row.unigram_score / row.n_tokens)
 
 
+@pytest.mark.parametrize("lexicon_words", [10, 250_000])
+def test_thousands_of_words_with_one_ending_are_placed_by_context(lexicon_words, monkeypatch):
+    monkeypatch.setattr("tideline.llm.class_lm.BLOCK_TOKENS", 60_000, raising=False)
+    nouns, verbs = ([f"{part}{n}ing" for n in range(3000)] for part in ("cat", "sees"))
+    texts = [f"the {noun} is {verb}" for noun, verb in zip(nouns, verbs, strict=True)]
+    model = fit_class_model(documents(enumerate(texts * 10)), 8, lexicon_words=lexicon_words)
+    of_nouns, of_verbs = (set(classes_of(model, " ".join(part))[:-1]) for part in (nouns, verbs))
+    assert of_nouns.isdisjoint(of_verbs)
+    probes = documents([(1, "the cat7ing is sees9ing"), (2, "the sees9ing is cat7ing")])
+    right, swapped = sorted(score_texts(probes, model).collect())
+    assert right.score > swapped.score + 5
+
+
 def test_scores_match_plain_counting_when_most_words_are_joined():
     training = [(n, sentences(n)) for n in range(9)] + ODD_ROWS
-    model = fit_class_model(documents(training), 5, 30, pools=8, sweeps=2, lexicon_words=200)
+    model = fit_class_model(documents(training), 5, pools=8, sweeps=2, lexicon_words=200)
     assert len(model.lexicon.words) <= 201 < model.rare_words.count()
 
     counts, moves, members = Counter(), np.zeros((5, 5)), set()
@@ -66,7 +82,7 @@ def test_scores_match_plain_counting_when_most_words_are_joined():
 
 
 def test_rare_and_unseen_words_that_fill_the_scored_texts_are_salted():
-    model = fit_class_model(documents([(1, "a a a a rare")]), 2, 1, 2, sweeps=0, lexicon_words=1)
+    model = fit_class_model(documents([(1, "a a a a rare")]), 2, pools=2, sweeps=0, lexicon_words=1)
     scored = score_texts(documents((n, "rare unseen " * n) for n in range(30)), model)
     assert "_salt" in plan_of(scored)
     rows = sorted(scored.collect())

@@ -1,14 +1,15 @@
 """A class-based bigram model: P(word | word before) = P(class | class before) P(word | class).
 
-Tokens are the words between ASCII white space, with A to Z lower-cased, and one end per text. The
-units that are clustered are the most frequent words and, for all other words, pools by their
-ending. So every token is counted, and unseen words have a class too. Each word keeps its exact
+Tokens are the words between ASCII white space, with A to Z lower-cased, and one end per text. Every
+word that was seen twice is placed by its own contexts, however large the vocabulary. Words seen
+once move in pools by their ending, which give unseen words a class too. Each word keeps its exact
 count: frequent words are looked up inside the tasks, and the rest by a join.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -17,13 +18,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import column, shared_columns
-from tideline.llm.exchange import Clustering, exchange_classes
+from tideline.llm.exchange import PIECES, Clustering, Layout, bigram_pieces, exchange_classes
 from tideline.llm.spread import with_row_ids
-from tideline.llm.texts import carried, map_texts, slices, whole_text
+from tideline.llm.texts import carried, map_texts, release_memory, slices, whole_text
 from tideline.operators.joins import salt_hot_keys
 from tideline.session import checkpointed
 
@@ -32,7 +34,10 @@ SMOOTHING = 0.1
 ENDING_LENGTH = 3
 LONGEST_KEY_BYTES = 64
 SLICE_BYTES = 8 << 20
-PAIRS_AT_ONCE = 4_000_000
+PAIR_SLICE_BYTES = 4 << 20
+PATH_SLICE_BYTES = 1 << 20
+SPARK_HASH_SEED = 42
+BLOCK_TOKENS = 1_000_000
 RESULTS = ("n_tokens", "n_known", "unigram_score", "score", "perplexity")
 
 
@@ -59,30 +64,25 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The end token and the frequent words, by falling count. The first are units of their own."""
+    """The end token and the frequent words, by falling count."""
 
     words: pa.Array
     counts: np.ndarray
-    own_units: int
-    pools: int
 
-    @property
-    def units(self) -> int:
-        return self.own_units + self.pools
-
-    def look_up(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's rank in the lexicon, or -1, and its unit."""
-        ranks = pc.index_in(tokens.words, self.words).fill_null(-1).to_numpy()
-        pooled = (ranks < 0) | (ranks >= self.own_units)
-        units = np.where(pooled, self.own_units + tokens.pools(self.pools), ranks)
-        return ranks[tokens.kinds], units[tokens.kinds]
+    def ranks(self, words: pa.Array) -> np.ndarray:
+        """Each word's rank in the lexicon, or -1."""
+        return pc.index_in(words, self.words).fill_null(-1).to_numpy()
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``class_words`` counts each class's distinct words; ``rare_words`` stays distributed."""
+    """``class_words`` counts each class's distinct words; ``rare_words`` stays distributed.
+
+    A word that takes its pool's class has -1 in ``lexicon_classes``, or a null ``class``.
+    """
 
     lexicon: Lexicon
+    lexicon_classes: np.ndarray
     rare_words: DataFrame
     clustering: Clustering
     class_words: np.ndarray
@@ -107,7 +107,8 @@ class ClassModel:
 def fit_class_model(
     docs: DataFrame,
     classes: int = 64,
-    word_units: int = 4096,
+    *,
+    min_count: int = 2,
     pools: int = 1024,
     sweeps: int = 6,
     lexicon_words: int = 250_000,
@@ -115,36 +116,42 @@ def fit_class_model(
 ) -> ClassModel:
     """Learn from every token of ``docs``; a null text is empty, and a repeated row counts again.
 
-    At most ``word_units`` words are clustered by themselves. At most ``lexicon_words``, which
-    should be no fewer, are sent to the tasks; that bound does not change a score.
+    All words seen ``min_count`` times are clustered by themselves; 1 means every word, which fits
+    the training texts better and new texts worse. At most ``lexicon_words`` are sent to the tasks.
+    That bound affects the order in which words are moved, but leaves none out.
     """
     texts = docs.select(whole_text(text).alias("text"))
     counted = texts.mapInArrow(partial(_count_words, pools=pools), "word string, pool int, n long")
     vocabulary = checkpointed(counted.groupBy("word", "pool").agg(F.sum("n").alias("count")))
 
-    # Words of about the same count share a level, so the cut-offs need no sort and have no ties.
+    # Words of about the same count share a level, so the cut-off needs no sort and has no ties.
     is_word, level = F.col("word") != END, F.floor(F.log2("count") * 4)
-    census = vocabulary.where(is_word).groupBy(level.alias("level"), "pool").count().toArrow()
-    levels, word_pools, sizes = (values.to_numpy() for values in census.columns)
+    census = vocabulary.where(is_word).groupBy(level).agg(F.count("*"), F.sum("count")).toArrow()
+    levels, sizes, tokens = (values.to_numpy() for values in census.columns)
     from_level_on = np.cumsum(np.bincount(levels, sizes)[::-1])[::-1]
-    lexicon_level = int((from_level_on > lexicon_words).sum())
-    unit_level = max(lexicon_level, int((from_level_on > word_units).sum()))
-    pooled = levels < unit_level
+    rare = is_word & (level < int((from_level_on > lexicon_words).sum()))
+    lexicon = _lexicon(vocabulary.where(~rare).select("word", "count").toArrow())
 
-    rare = is_word & (level < lexicon_level)
-    frequent = vocabulary.where(~rare).select("word", "count").toArrow()
-    lexicon = _lexicon(frequent, 1 + int(sizes[~pooled].sum()), pools)
+    layout = Layout(classes, max(math.ceil(tokens.sum() / BLOCK_TOKENS), 1), pools, min_count)
+    pieces = texts.mapInArrow(partial(_count_pairs, lexicon=lexicon, layout=layout), PIECES)
+    clustering, placed = exchange_classes(pieces, layout, sweeps)
 
-    pairs = texts.mapInArrow(partial(_count_pairs, lexicon=lexicon), "pair long, n long")
-    bigrams = pairs.groupBy("pair").agg(F.sum("n").alias("count"))
-    first, second = F.floor(F.col("pair") / lexicon.units), F.col("pair") % lexicon.units
-    bigrams = bigrams.withColumns({"first": first.cast("int"), "second": second.cast("int")})
-    clustering = exchange_classes(bigrams, lexicon.units, classes, sweeps)
+    ranked = placed.where(F.col("key") >= 0).toArrow()
+    lexicon_classes = np.append(0, np.full(len(lexicon.words) - 1, -1))
+    lexicon_classes[ranked["key"].to_numpy()] = ranked["class"].to_numpy()
 
-    own_words = lexicon.counts[: lexicon.own_units] > 0
-    unit_words = np.concatenate([own_words, np.bincount(word_pools[pooled], sizes[pooled], pools)])
-    class_words = np.bincount(clustering.classes, unit_words, classes)
-    return ClassModel(lexicon, vocabulary.where(rare).drop("pool"), clustering, class_words)
+    pooled, class_words = is_word & (F.col("count") < min_count), np.zeros(classes)
+    for number, size in placed.groupBy("class").count().collect():
+        class_words[number] += size
+    for pool, size in vocabulary.where(pooled).groupBy("pool").count().collect():
+        class_words[clustering.pool_classes[pool]] += size
+
+    digest = -1 - F.shiftrightunsigned(F.xxhash64("word"), 2)
+    key = digest - F.pmod(digest, F.lit(pools)) + F.col("pool")
+    own = vocabulary.where(rare & ~pooled).withColumn("key", key).join(placed.hint("merge"), "key")
+    rare_words = own.unionByName(vocabulary.where(rare & pooled), allowMissingColumns=True)
+    rare_words = rare_words.select("word", "count", "class")
+    return ClassModel(lexicon, lexicon_classes, rare_words, clustering, class_words)
 
 
 def score_texts(
@@ -162,22 +169,27 @@ def score_texts(
     names = carried(keep, RESULTS)
     slots = [f"kept_{place}" for place in range(len(names))]
     source = docs.select(*map(column, [*names, text])).toDF(*slots, "text")
-    score = partial(_score, model.lexicon, model.clustering.classes, model.step_scores())
-    schema = "n_tokens long, known long, steps double, words double, rare array<string>"
+    steps, pool_classes = model.step_scores(), model.clustering.pool_classes
+    score = partial(_score, model.lexicon, model.lexicon_classes, pool_classes, len(steps))
+    schema = "n_tokens long, known long, words double, path binary, rare array<string>"
     partly = with_row_ids(map_texts(source, score, schema, "text", slots, SLICE_BYTES))
 
     # A word that was rare or unseen in training may still fill the texts that are scored.
-    uses = partly.select("_row", F.explode("rare").alias("word"))
+    uses = partly.select("_row", F.posexplode("rare").alias("place", "word"))
     uses, counts = salt_hot_keys(uses, model.rare_words, ["word"])
     gain = F.log10(F.col("count") / SMOOTHING + 1)
+    placed = F.collect_list(F.col("place").cast("long") * len(steps) + F.col("class"))
     rest = (
         uses.join(counts.hint("merge"), shared_columns(uses, counts))
         .groupBy("_row")
-        .agg(F.count("*").alias("seen"), F.sum(gain).alias("gain"))
+        .agg(F.count("*").alias("seen"), F.sum(gain).alias("gain"), placed.alias("placed"))
     )
     words = F.col("words") + F.coalesce("gain", F.lit(0.0))
     unigram_total = model.tokens + SMOOTHING * (float(model.class_words.sum()) + 1)
-    scored = partly.drop("rare").join(rest, "_row", "left")
+    joined = partly.drop("rare").join(rest, "_row", "left")
+    joined = joined.select(*slots, "n_tokens", "known", "words", "seen", "gain", "placed", "path")
+    output = joined.drop("placed", "path").withColumn("steps", F.lit(0.0)).schema
+    scored = joined.mapInArrow(partial(_add_steps, steps=steps), output)
     return scored.select(
         *slots,
         "n_tokens",
@@ -188,28 +200,55 @@ def score_texts(
     ).toDF(*names, *RESULTS)
 
 
-def _score(lexicon: Lexicon, classes: np.ndarray, steps: np.ndarray, texts: pa.Array) -> list:
-    """Score texts as if words outside the lexicon were unseen, and list those words."""
+def _score(
+    lexicon: Lexicon, own: np.ndarray, pool_classes: np.ndarray, classes: int, texts: pa.Array
+) -> list:
+    """Score words as if those outside the lexicon were unseen, and list those.
+
+    A text's path has the class of each token, plus ``classes`` for the listed ones.
+    """
     tokens = Tokens(texts)
-    ranks, units = lexicon.look_up(tokens)
-    counts, path = np.append(lexicon.counts, 0), classes[units]
+    ranks, counts = lexicon.ranks(tokens.words), np.append(lexicon.counts, 0)
+    own = np.append(own, -1)[ranks]
+    path = np.where(own < 0, pool_classes[tokens.pools(len(pool_classes))], own)
+    path = (path + classes * (ranks < 0)).astype(_path_type(classes))[tokens.kinds]
+    ranks = ranks[tokens.kinds]
     rare = np.flatnonzero(ranks < 0)
     rare_firsts = np.searchsorted(rare, tokens.firsts)
     return [
         np.diff(tokens.firsts),
         tokens.sums((counts > 0).astype(np.int32)[ranks]),
-        tokens.sums(steps[np.roll(path, 1), path]),
         tokens.sums(np.log10(counts + SMOOTHING)[ranks]),
+        [part.tobytes() for part in np.split(path, tokens.firsts[1:-1])],
         pa.ListArray.from_arrays(rare_firsts, tokens.words.take(tokens.kinds[rare])),
     ]
 
 
-def _lexicon(frequent: pa.Table, own_units: int, pools: int) -> Lexicon:
+def _add_steps(batches: Iterator[pa.RecordBatch], steps: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Put the joined words' classes into each path, and sum the ``steps`` along it."""
+    classes = len(steps)
+    for part in slices(batches, PATH_SLICE_BYTES):
+        marked = np.frombuffer(b"".join(part["path"].to_pylist()), _path_type(classes))
+        lengths = part["n_tokens"].to_numpy()
+        firsts, rare = np.cumsum(lengths) - lengths, np.flatnonzero(marked >= classes)
+        places, found = np.divmod(part["placed"].flatten().to_numpy(), classes)
+        joined = part["placed"].value_lengths().fill_null(0).to_numpy()
+        path = marked % classes
+        path[rare[np.repeat(np.searchsorted(rare, firsts), joined) + places]] = found
+        sums = np.add.reduceat(steps[np.roll(path, 1), path], firsts)
+        yield part.drop_columns(["placed", "path"]).append_column("steps", pa.array(sums))
+
+
+def _path_type(classes: int) -> np.dtype:
+    return np.min_scalar_type(2 * classes - 1)
+
+
+def _lexicon(frequent: pa.Table) -> Lexicon:
     is_end = pc.field("word") == END
     words = frequent.filter(~is_end).sort_by([("count", "descending"), ("word", "ascending")])
     counts = np.append(frequent.filter(is_end)["count"].to_numpy().sum(), words["count"].to_numpy())
     names = pa.concat_arrays([pa.array([END]), *words["word"].cast(pa.string()).chunks])
-    return Lexicon(names, counts, own_units, pools)
+    return Lexicon(names, counts)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch], pools: int) -> Iterator[pa.RecordBatch]:
@@ -217,24 +256,28 @@ def _count_words(batches: Iterator[pa.RecordBatch], pools: int) -> Iterator[pa.R
         tokens = Tokens(part["text"])
         counts = [tokens.words, tokens.pools(pools), np.bincount(tokens.kinds)]
         yield pa.record_batch(counts, ["word", "pool", "n"])
+    release_memory()
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
-    """Count adjacent units. Every text closes with an end, which also stands before the next."""
-
-    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        pairs, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.record_batch([pairs.astype(np.int64), counts], ["pair", "n"])
-
-    held, pair_type = [], np.min_scalar_type(lexicon.units**2)
-    for part in slices(batches, SLICE_BYTES):
-        units = lexicon.look_up(Tokens(part["text"]))[1].astype(pair_type)
-        held.append(np.roll(units, 1) * lexicon.units + units)
-        if sum(map(len, held)) >= PAIRS_AT_ONCE:
-            yield counted(held)
-            held = []
-    if held:
-        yield counted(held)
+def _count_pairs(
+    batches: Iterator[pa.RecordBatch], lexicon: Lexicon, layout: Layout
+) -> Iterator[pa.RecordBatch]:
+    """Count adjacent words. Every text closes with an end, which also stands before the next."""
+    for part in slices(batches, PAIR_SLICE_BYTES):
+        tokens = Tokens(part["text"])
+        yield bigram_pieces(_keys(tokens, lexicon, layout), tokens.kinds, layout)
+    release_memory()
+
+
+def _keys(tokens: Tokens, lexicon: Lexicon, layout: Layout) -> np.ndarray:
+    """The rank of each unpooled word of the lexicon; for others a negative hash with their pool."""
+    keys = lexicon.ranks(tokens.words).astype(np.int64)
+    hashed = (keys < 0) | ((keys > 0) & (lexicon.counts[keys] < layout.min_count))
+    words = tokens.words.filter(hashed).cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.array([xxhash.xxh64_intdigest(word, SPARK_HASH_SEED) for word in words], np.uint64)
+    digests = -1 - (hashes >> 2).astype(np.int64)
+    keys[hashed] = digests - digests % layout.pools + tokens.pools(layout.pools)[hashed]
+    return keys
 
 
 def _with_bounded_length(words: pa.Array) -> pa.Array:

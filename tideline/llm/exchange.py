@@ -1,26 +1,66 @@
-"""Exchange clustering: move each word to the class that best explains its neighbours."""
+"""Exchange clustering: move each word to the class that best explains its neighbours.
+
+Words are dealt into blocks by their key. A block keeps its words' bigrams in one partition and
+moves its words there. Between sweeps the blocks send each other only the classes that they need.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tideline.llm.spread import sized_for
-from tideline.session import checkpointed
+from tideline.llm.texts import release_memory
+from tideline.session import checkpointed, shared_folder
 
 MIN_GAIN = 1e-3
+MOVES_AT_ONCE = 512
+MERGE_BYTES = 4 << 20
+SUMS_AT_ONCE = 256
+PIECES = "block int, piece binary"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How words are keyed and dealt out. A word's block is its key modulo ``blocks``.
+
+    Keys from 0 on are ranks by frequency, 0 being the text boundary. A negative key modulo
+    ``pools`` is the pool that the word moves with if it was seen fewer than ``min_count`` times.
+    """
+
+    classes: int
+    blocks: int
+    pools: int
+    min_count: int
+
+    def pooled(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return (keys < 0) & (counts < self.min_count)
+
+    def by_block(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct ``keys`` by block and then value, and the place of each given key there."""
+        distinct, places = np.unique(keys, return_inverse=True)
+        order = np.argsort(distinct % self.blocks, kind="stable")
+        return distinct[order], np.argsort(order)[places]
+
+    def runs(self, keys: np.ndarray) -> Iterator[tuple[int, slice]]:
+        """Each block's part of some ``keys`` that are in the order of their blocks."""
+        bounds = np.searchsorted(keys % self.blocks, np.arange(self.blocks + 1))
+        for block in np.flatnonzero(np.diff(bounds)).tolist():
+            yield block, slice(bounds[block], bounds[block + 1])
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """The class of each unit, and how often each class follows each other in the corpus."""
+    """The class of each pool, and how often each class follows each other in the corpus."""
 
-    classes: np.ndarray
+    pool_classes: np.ndarray
     transitions: np.ndarray
 
     @property
@@ -30,77 +70,271 @@ class Clustering:
         return (_x_log_x(self.transitions).sum() - 2 * _x_log_x(sizes).sum()) / max(sizes.sum(), 1)
 
 
-def exchange_classes(bigrams: DataFrame, units: int, classes: int, sweeps: int) -> Clustering:
-    """Cluster the ``units`` of distinct ``(first, second, count)`` rows into ``classes``.
+def bigram_pieces(keys: np.ndarray, kinds: np.ndarray, layout: Layout) -> pa.RecordBatch:
+    """The bigrams of the circular sequence ``keys[kinds]``, for the blocks of both their words."""
+    keys, places = layout.by_block(keys)
+    second = places[kinds]
+    first, size = np.roll(second, 1), len(keys)
+    cells = np.concatenate([(first * size + second) * 2, (second * size + first) * 2 + 1])
+    cells, counts = np.unique(cells, return_counts=True)
+    firsts = np.searchsorted(cells, np.arange(size + 1) * 2 * size)
+    blocks, pieces = [], []
+    for block, run in layout.runs(keys):
+        bounds = firsts[run.start : run.stop + 1]
+        own = slice(bounds[0], bounds[-1])
+        others, sides = keys[(cells[own] >> 1) % size], cells[own] & 1
+        blocks.append(block)
+        pieces.append(_pack(keys[run], np.diff(bounds), others, sides, counts[own]))
+    return pa.record_batch([pa.array(blocks, pa.int32()), pa.array(pieces)], ["block", "piece"])
+
+
+def exchange_classes(
+    pieces: DataFrame, layout: Layout, sweeps: int
+) -> tuple[Clustering, DataFrame]:
+    """Cluster the words of :func:`bigram_pieces`, and list ``key`` and ``class`` of the unpooled.
 
-    Unit 0, the text boundary, has class 0 to itself. The next units start in classes of their own
-    and all others in the last. In each sweep the executors sum every unit's neighbours by class,
-    and the units are then moved one by one on these sums, which are ``2 * units * classes`` numbers
-    whatever the corpus. Sweeps end when the likelihood stops rising, and the best one is returned.
+    The text boundary has class 0 to itself. The next ranks start in classes of their own and all
+    other words in the last. Only sums by class and by pool leave the executors. Sweeps end when the
+    likelihood stops rising, and the best one is returned.
     """
-    after = F.struct(F.col("first").alias("unit"), F.col("second").alias("other"))
-    before = F.struct(F.col("second").alias("unit"), (F.col("first") + units).alias("other"))
-    grouped = (
-        bigrams.select(F.inline(F.array(after, before)), "count")
-        .groupBy("unit")
-        .agg(F.collect_list(F.struct("other", "count")).alias("around"))
-        .select("unit", "around.other", "around.count")
-    )
-    neighbours = sized_for(checkpointed(grouped), units * units // 4)
-
-    assigned, best = np.minimum(np.arange(units), classes - 1), None
+    shared_folder(pieces.sparkSession)
+    dealt = pieces.rdd.partitionBy(layout.blocks)
+    graph = _frozen(dealt.mapPartitions(partial(_graph, layout), True), dealt)
+    requests = graph.flatMap(partial(_requests, layout)).partitionBy(layout.blocks)
+    routes = _frozen(_together(layout, _routes, graph, requests, in_place=True), requests)
+
+    inbox = _together(layout, _start, routes).partitionBy(layout.blocks)
+    pool_classes, tried = np.full(layout.pools, layout.classes - 1), []
+    nothing = _pack(np.zeros((layout.classes + layout.pools) * 2 * layout.classes, np.int64))
     for remaining in range(sweeps, -1, -1):
-        contexts = _class_contexts(neighbours, assigned, classes)
-        current = Clustering(assigned, _by_class(contexts, assigned)[:, :classes])
-        if best and current.likelihood < best.likelihood + MIN_GAIN:
-            return max(best, current, key=lambda clustering: clustering.likelihood)
-        best = current
-        if remaining:
-            assigned = sweep(contexts, assigned)
-    return best
-
-
-def sweep(contexts: np.ndarray, assigned: np.ndarray) -> np.ndarray:
-    """Take each unit out of its class and put it where the likelihood gains most."""
-    assigned, table = assigned.copy(), _by_class(contexts, assigned)
-    counts, sizes = contexts.sum(axis=1) / 2, table.sum(axis=1) / 2
-    for unit in np.flatnonzero(counts[1:]) + 1:
-        table[assigned[unit]] -= contexts[unit]
-        sizes[assigned[unit]] -= counts[unit]
-        seen = np.flatnonzero(contexts[unit])
-        cells = table[:, seen]
-        gains = (_x_log_x(cells + contexts[unit, seen]) - _x_log_x(cells)).sum(axis=1)
-        gains -= 2 * (_x_log_x(sizes + counts[unit]) - _x_log_x(sizes))
-        assigned[unit] = 1 + gains[1:].argmax()
-        table[assigned[unit]] += contexts[unit]
-        sizes[assigned[unit]] += counts[unit]
-    return assigned
-
-
-def _class_contexts(neighbours: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
-    """Per unit, how often each class follows it, then how often each class precedes it."""
-    width, column_of = 2 * classes, np.concatenate([assigned, assigned + classes])
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            others, counts = batch["other"], batch["count"].flatten().to_numpy()
-            cells = others.value_parent_indices().to_numpy() * width
-            cells += column_of.take(others.flatten().to_numpy())
-            sums = np.bincount(cells, counts, len(batch) * width)
-            lists = pa.ListArray.from_arrays(np.arange(0, len(sums) + 1, width), sums)
-            yield pa.record_batch([batch["unit"], lists], ["unit", "sums"])
-
-    found = neighbours.mapInArrow(summed, "unit int, sums array<double>").toArrow()
-    contexts = np.zeros((len(assigned), width))
-    sums = found["sums"].combine_chunks().flatten().to_numpy()
-    contexts[found["unit"].to_numpy()] = sums.reshape(-1, width)
-    return contexts
-
-
-def _by_class(contexts: np.ndarray, assigned: np.ndarray) -> np.ndarray:
-    table = np.zeros((contexts.shape[1] // 2, contexts.shape[1]))
-    np.add.at(table, assigned, contexts)
-    return table
+        sums = _together(layout, _sums, graph, inbox)
+        total = sums.treeAggregate(nothing, _add, _add, 1 + (layout.blocks > SUMS_AT_ONCE))
+        total = _unpack(total)[0].reshape(-1, 2 * layout.classes).astype(float)
+        table, pool_contexts = np.split(total, [layout.classes])
+        tried.append((Clustering(pool_classes, table[:, : layout.classes]), inbox))
+        stalled = len(tried) > 1 and tried[-1][0].likelihood < tried[-2][0].likelihood + MIN_GAIN
+        if stalled or not remaining:
+            break
+        pool_classes, table = sweep(pool_contexts, pool_classes, table)
+        move = partial(_move, table=table, pool_classes=pool_classes)
+        inbox = _together(layout, move, graph, routes, inbox).partitionBy(layout.blocks)
+
+    best, inbox = max(tried, key=lambda each: each[0].likelihood)
+    placed = _together(layout, _placed, graph, inbox)
+    packed = pieces.sparkSession.createDataFrame(placed, "placed binary")
+    return best, checkpointed(packed.mapInArrow(_class_rows, "key long, class long"))
+
+
+def sweep(
+    contexts: np.ndarray, assigned: np.ndarray, table: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Take each row out of its class and put it where the likelihood gains most.
+
+    ``table`` sums the contexts of the whole corpus by class, and is returned with the moves made.
+    The most frequent rows move one by one, and rarer ones, which change it little, in groups.
+    """
+    assigned, table, counts = assigned.copy(), table.copy(), contexts.sum(axis=1) / 2
+    order = np.argsort(-counts, kind="stable")
+    order, done = order[(counts[order] > 0) & (assigned[order] > 0)], 0
+    while done < len(order):
+        rows = order[done : done + min(1 + done // 32, MOVES_AT_ONCE)]
+        some, old = contexts[rows], assigned[rows]
+        sizes = table.sum(axis=1, keepdims=True) / 2
+        gains = _gains(some, old, table) - 2 * _gains(counts[rows, None], old, sizes)
+        assigned[rows] = new = 1 + gains[:, 1:].argmax(axis=1)
+        moved = new != old
+        np.subtract.at(table, old[moved], some[moved])
+        np.add.at(table, new[moved], some[moved])
+        done += len(rows)
+    return assigned, table
+
+
+def _gains(rows: np.ndarray, old: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """What each row adds to each class's sum of x log x, once it has left its ``old`` class."""
+    owners, columns = np.nonzero(rows)
+    counts, width = rows[owners, columns], rows.shape[1]
+    distinct, kinds = np.unique(counts.astype(np.int64) * width + columns, return_inverse=True)
+    cells = table.T[distinct % width]
+    gains = (_x_log_x(cells + (distinct // width)[:, None]) - _x_log_x(cells))[kinds]
+    own = table[old[owners], columns]
+    gains[np.arange(len(owners)), old[owners]] = _x_log_x(own) - _x_log_x(own - counts)
+    return np.add.reduceat(gains, np.searchsorted(owners, np.arange(len(rows))))
+
+
+def _frozen(parts: RDD, source: RDD) -> RDD:
+    """Checkpoint ``parts`` and let Spark free the shuffle that they were made from."""
+    parts.checkpoint()
+    parts.context.runJob(parts, lambda rows: [sum(1 for _ in rows)], [0])
+    source.cleanShuffleDependencies(blocking=True)
+    return parts
+
+
+def _together(layout: Layout, work: Callable, *tables: RDD, in_place: bool = False) -> RDD:
+    """Run ``work`` on each block's ``(block, (name, part))`` rows, which lie side by side."""
+
+    def run(rows: Iterable[tuple]) -> Iterator:
+        held = defaultdict(dict)
+        for block, (name, part) in rows:
+            held[block][name] = part
+        for block, parts in held.items():
+            yield from work(layout, block, parts)
+            release_memory()
+
+    return reduce(RDD.union, tables).partitionBy(layout.blocks).mapPartitions(run, in_place)
+
+
+def _graph(layout: Layout, rows: Iterable[tuple]) -> Iterator[tuple]:
+    """A block's words, the keys that it ``needs`` the classes of, and its bigrams with those."""
+    merged, held, sizes = defaultdict(list), defaultdict(list), defaultdict(int)
+    for block, piece in rows:
+        held[block].append(piece)
+        sizes[block] += len(piece)
+        if sizes[block] > max(MERGE_BYTES, sum(map(len, merged[block])) // 2):
+            merged[block], sizes[block] = [_pack(*_merged(merged[block] + held.pop(block)))], 0
+    for block in sizes:
+        keys, degrees, others, sides, counts = _merged(merged[block] + held[block])
+        totals = np.add.reduceat(counts, np.cumsum(degrees) - degrees) // 2
+        distinct, kinds = _numbered(np.append(others, keys))
+        needs, places = layout.by_block(distinct)
+        yield block, ("words", _pack(keys, totals))
+        yield block, ("needs", _pack(needs))
+        yield block, ("bigrams", _pack(degrees, places[kinds[: len(others)]] * 2 + sides, counts))
+        del others, sides, counts, kinds
+        release_memory()
+
+
+def _merged(pieces: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Sum pieces: sorted keys, their numbers of bigrams, and each one's other word, side, count."""
+    columns = map(np.concatenate, zip(*map(_unpack, pieces), strict=True))
+    keys, degrees, others, sides, counts = columns
+    del columns
+    (keys, owners), (distinct, others) = _numbered(keys), _numbered(others)
+    cells = np.repeat(owners * len(distinct), degrees)
+    cells += others
+    cells *= 2
+    cells += sides
+    del others
+    counts = counts[np.argsort(cells)]
+    cells.sort()
+    firsts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+    cells, counts = cells[firsts], np.add.reduceat(counts, firsts, dtype=np.int64)
+    degrees = np.diff(np.searchsorted(cells, np.arange(len(keys) + 1) * 2 * len(distinct)))
+    sides = (cells & 1).astype(np.int8)
+    return keys, degrees, distinct[(cells >> 1) % len(distinct)], sides, counts
+
+
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys`` in order and the place of each among them, sorting no repeats."""
+    encoded = pa.array(keys).dictionary_encode()
+    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, places[encoded.indices.to_numpy()]
+
+
+def _requests(layout: Layout, row: tuple) -> Iterator[tuple]:
+    block, (name, part) = row
+    if name == "needs":
+        needs = _unpack(part)[0].astype(np.int64)
+        for home, run in layout.runs(needs):
+            yield home, (block, _pack(needs[run]))
+
+
+def _senders(parts: dict) -> list[int]:
+    return sorted(name for name in parts if isinstance(name, int))
+
+
+def _routes(layout: Layout, block: int, parts: dict) -> Iterator[tuple]:
+    """For each block that asked, the steps from one of the words that it needs to the next."""
+    keys, routes = _words(parts["words"])[0], {}
+    for sender in _senders(parts):
+        places = np.searchsorted(keys, _unpack(parts[sender])[0])
+        routes[sender] = _pack(np.diff(places, prepend=0))
+    yield block, ("routes", routes)
+    last = layout.classes - 1
+    yield block, ("start", _pack(np.where(keys < 0, last, np.minimum(keys, last))))
+
+
+def _send(block: int, parts: dict, assigned: np.ndarray) -> Iterator[tuple]:
+    for receiver, steps in parts["routes"].items():
+        yield receiver, (block, _pack(assigned[np.cumsum(_unpack(steps)[0])]))
+
+
+def _start(layout: Layout, block: int, parts: dict) -> Iterator[tuple]:
+    return _send(block, parts, _unpack(parts["start"])[0])
+
+
+def _words(part: bytes) -> list[np.ndarray]:
+    return [values.astype(np.int64) for values in _unpack(part)]
+
+
+def _members(layout: Layout, block: int, parts: dict) -> tuple[np.ndarray, ...]:
+    """A block's keys, which of them are pooled, and their classes, which it sent to itself."""
+    keys, counts = _words(parts["words"])
+    return keys, layout.pooled(keys, counts), _unpack(parts[block])[0].astype(np.int64)
+
+
+def _contexts(layout: Layout, parts: dict, rows: np.ndarray, height: int) -> np.ndarray:
+    """How often each class follows, then precedes each word, summed into the words' ``rows``."""
+    known = np.concatenate([_unpack(parts[sender])[0] for sender in _senders(parts)])
+    columns = (known[:, None] + np.array([0, layout.classes], np.int32)).ravel()
+    (degrees, others, counts), width = _unpack(parts["bigrams"]), 2 * layout.classes
+    cells = np.repeat(rows * width, degrees)
+    cells += columns[others]
+    return np.bincount(cells, counts, height * width).reshape(height, width)
+
+
+def _sums(layout: Layout, block: int, parts: dict) -> Iterator[bytes]:
+    """The contexts of a block's words by class, and then those of its pooled words by pool."""
+    keys, pooled, assigned = _members(layout, block, parts)
+    rows = np.where(pooled, layout.classes + keys % layout.pools, assigned)
+    sums = _contexts(layout, parts, rows, layout.classes + layout.pools)
+    pools, examples = np.unique(rows[pooled], return_index=True)
+    np.add.at(sums, assigned[pooled][examples], sums[pools])
+    yield _pack(sums.ravel().astype(np.int64))
+
+
+def _move(
+    layout: Layout, block: int, parts: dict, table: np.ndarray, pool_classes: np.ndarray
+) -> Iterator[tuple]:
+    keys, pooled, assigned = _members(layout, block, parts)
+    rows = np.where(pooled, 0, np.cumsum(~pooled))
+    contexts = _contexts(layout, parts, rows, rows.max() + 1)[1:]
+    assigned[~pooled] = sweep(contexts, assigned[~pooled], table)[0]
+    assigned[pooled] = pool_classes[keys[pooled] % layout.pools]
+    return _send(block, parts, assigned)
+
+
+def _placed(layout: Layout, block: int, parts: dict) -> Iterator[tuple[bytes]]:
+    keys, pooled, assigned = _members(layout, block, parts)
+    yield (_pack(keys[~pooled], assigned[~pooled]),)
+
+
+def _class_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for placed in batch["placed"].to_pylist():
+            yield pa.record_batch(_words(placed), ["key", "class"])
+
+
+def _add(one: bytes, other: bytes) -> bytes:
+    return _pack(np.add(_unpack(one)[0], _unpack(other)[0], dtype=np.int64))
+
+
+def _pack(*arrays: np.ndarray) -> bytes:
+    """Integer arrays in their narrowest signed type, compressed one byte position at a time."""
+    packed = []
+    for values in arrays:
+        kind = np.min_scalar_type(min(int(values.min(initial=0)), -1 - int(values.max(initial=0))))
+        planes = values.astype(kind).view(np.uint8).reshape(-1, kind.itemsize).T
+        planes = [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes]
+        packed.append((len(values), planes))
+    return pickle.dumps(packed)
+
+
+def _unpack(packed: bytes) -> list[np.ndarray]:
+    arrays = []
+    for size, planes in pickle.loads(packed):
+        planes = [np.frombuffer(pa.decompress(plane, size, "zstd"), np.uint8) for plane in planes]
+        arrays.append(np.stack(planes, axis=1).ravel().view(f"i{len(planes)}"))
+    return arrays
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
