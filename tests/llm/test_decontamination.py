@@ -82,6 +82,28 @@ def test_edited_items_are_found_nearly_as_often_as_by_comparing_every_window(edi
     assert found <= expected and len(found) >= 0.95 * len(expected)
 
 
+# Made-up damage, with the item length at which no item-sized window reaches 0.8.
+RESIZED = {
+    "cut end": (50, lambda words: words[:-8]),
+    "cut start": (50, lambda words: words[8:]),
+    "lost word": (46, lambda words: words[:22] + words[23:]),
+    "inserted word": (46, lambda words: [*words[:22], "x", *words[22:]]),
+}
+
+
+@pytest.mark.parametrize("edit", RESIZED)
+def test_shorter_and_longer_passages_are_found_inside_longer_texts(edit):
+    (length, change), around = RESIZED[edit], prose(1, 90, ("qu", "zy", "xo"))
+    items = [prose(seed, length).split() for seed in range(200)]
+    rows = [Row(item_id=n, text=" ".join(item), shared=None) for n, item in enumerate(items)]
+    texts = [" ".join([around, *change(item), around]) for item in items]
+    (leaks,) = LeakFinder(rows, LeakSettings()).find(pa.array(texts))
+    assert sum(map(len, leaks)) >= 0.95 * len(items)
+    for n, (item, text) in enumerate(zip(items, texts, strict=True)):
+        alone = weighted_similarity(item, change(item), {}, 5)
+        assert leaks[n] in ([], [(n, len(around) + 1, len(text) - len(around) - 1, alone)])
+
+
 def test_window_sizes_are_few_and_close_to_the_lengths():
     sizes = {length: window_size(length) for length in range(2049)}
     assert all(sizes[length] == length for length in range(65))
@@ -100,7 +122,7 @@ def test_items_that_share_a_window_size_are_verified_in_their_full_length():
             [(n, 0, len(item), 1)],
             [(n, start, start + len(item), 1)],
             [(n, 0, len(rest), pytest.approx((count - 1) / count))],
-            [(n, 0, len(rest) + 2, pytest.approx((count - 1) / (count + 1)))],
+            [(n, 2, len(rest) + 2, pytest.approx((count - 1) / count))],
         ]
 
 

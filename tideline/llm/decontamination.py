@@ -7,11 +7,15 @@ digits, so case and punctuation hide nothing.
 
 Each window size costs a pass over the words, so long items of nearly equal length share one. Such
 an item is indexed by its first and its last window, and verified in its full length.
+
+A passage that lost or gained words does not fill its window exactly, so the spans between the
+shared shingles in and around a near window are verified too.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
@@ -63,7 +67,7 @@ def find_leaks(
     """One row per document and leaked ``benchmark`` item (``item_id``, ``text``).
 
     A row has ``keep``, ``item_id``, and the ``start``, ``end`` (code points, end exclusive) and
-    ``similarity`` of the best window; the first wins a tie. The benchmark is measured and sent to
+    ``similarity`` of the best passage; the first wins a tie. The benchmark is measured and sent to
     the tasks in blocks of similar lengths. Each block reads all documents once and shuffles none.
 
     Null texts, and texts or items without a word, match nothing. An item shorter than a shingle
@@ -139,12 +143,24 @@ class LeakFinder:
 
     def find(self, texts: pa.Array) -> list[list[list[tuple]]]:
         words, best = Words(texts.to_pylist(), self._alphabet), defaultdict(dict)
+        touched = defaultdict(list)
+
+        def offer(owner: int, item: int, similarity: float, start: int, end: int) -> None:
+            reached, first, _ = best[owner].get(item, (0, 0, 0))
+            enough = similarity >= self._settings.min_similarity
+            if enough and (similarity, -start) > (reached, -first):
+                best[owner][item] = similarity, start, end
+
         for owner, start, end, item in self._passages(words):
-            reached = best[owner].get(item, (0,))[0]
-            if reached < 1:
-                similarity = self._similarity(words.strings(slice(start, end)), item)
-                if similarity > reached and similarity >= self._settings.min_similarity:
-                    best[owner][item] = similarity, start, end
+            if best[owner].get(item, (0,))[0] < 1:
+                if similarity := self._similarity(words.strings(slice(start, end)), item):
+                    offer(owner, item, similarity, start, end)
+                    touched[owner, item].append((start, end))
+        for (owner, item), windows in touched.items():
+            if best[owner].get(item, (0,))[0] < 1:
+                for start, end in self._fitted(words, owner, item, windows):
+                    similarity = self._similarity(words.strings(slice(start, end)), item)
+                    offer(owner, item, similarity, start, end)
         return [[self._leaks(words, number, best.get(number)) for number in range(len(texts))]]
 
     def _passages(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
@@ -159,6 +175,24 @@ class LeakFinder:
             passages = np.c_[owners, starts, np.minimum(starts + lengths, last), items]
             yield from sorted(set(map(tuple, passages.tolist())))
 
+    def _fitted(
+        self, words: Words, owner: int, item: int, windows: list[tuple[int, int]]
+    ) -> Iterator[tuple[int, int]]:
+        """The best span around each group of windows, as far out as a similar passage can reach."""
+        _, text, shared = self._items[item]
+        wanted, bounds, regions = text.split(" "), words.of_text(owner), []
+        least, length = self._settings.min_similarity, self._settings.shingle_words
+        margin = math.ceil(len(wanted) / least) if least > 0 else bounds.stop
+        for start, end in sorted(windows):
+            start, end = max(start - margin, bounds.start), min(end + margin, bounds.stop)
+            if regions and start <= regions[-1][1]:
+                start = regions.pop()[0]
+            regions.append((start, end))
+        for start, end in regions:
+            around = words.strings(slice(start, end))
+            first, last = closest_span(wanted, around, shared, length, margin)
+            yield start + first, start + last
+
     def _near_windows(self, words: Words, hashes: np.ndarray) -> Iterator[Candidates]:
         for size, simhashes in _simhashes(hashes, self._indexes):
             starts, places = self._indexes[size].search(simhashes)
@@ -228,6 +262,32 @@ def weighted_similarity(
     return weight(wanted & seen) / (weight(wanted) * (1 + foreign_share))
 
 
+def closest_span(
+    item: list[str], text: list[str], shared: dict[str, int], length: int, longest: int
+) -> tuple[int, int]:
+    """The words of ``text``, up to ``longest`` shingles, with the best :func:`weighted_similarity`.
+
+    A span begins where a run of the item's shingles does, and ends with any one of them.
+    """
+    length = min(length, len(item))
+    wanted = shingles(item, length)
+    seen = [" ".join(text[at : at + length]) for at in range(len(text) - length + 1)]
+    hits = [at for at, shingle in enumerate(seen) if shingle in wanted]
+    total, best, span = wanted.total(), 0.0, (0, 0)
+    for number, first in enumerate(hits):
+        if number and hits[number - 1] == first - 1:
+            continue
+        left, matched, weight = dict(wanted), 0, 0.0
+        for last in hits[number : bisect_left(hits, first + longest)]:
+            if left[seen[last]]:
+                left[seen[last]] -= 1
+                matched += 1
+                weight += 1 / (1 + math.log(shared.get(seen[last], 1)))
+                if (closeness := weight / (total + last + 1 - first - matched)) > best:
+                    best, span = closeness, (first, last + length)
+    return span
+
+
 def _weighted_items(benchmark: DataFrame, length: int) -> DataFrame:
     """The distinct items with their window ``size``.
 
