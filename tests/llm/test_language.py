@@ -22,9 +22,9 @@ def features(word, size):
     return [padded[i : i + size] for i in range(len(padded) - size + 1)] if size else [word]
 
 
-def plain_prediction(text):
+def plain_prediction(text, training=TRAINING):
     counts = defaultdict(Counter)
-    for _, content, lang in TRAINING:
+    for _, content, lang in training:
         for size in range(5):
             counts[lang, size].update(f for word in content.split() for f in features(word, size))
     logs = {key: {f: math.log10(n / c.total()) for f, n in c.items()} for key, c in counts.items()}
@@ -56,6 +56,17 @@ def test_held_out_texts_get_their_language_and_the_plain_score(model):
         assert (row.lang_pred, row.score) == plain_prediction(row.text)
 
 
+def test_a_model_too_large_for_the_tasks_still_knows_every_word_and_gram():
+    training = [*TRAINING, (60, "ta" * 40, "bb")]
+    model = fit_language_model(documents(training, SCHEMA), max_entries=200)
+    texts = [prose(n, 12, syllables) for syllables in LANGUAGES.values() for n in (0, 10, 11)]
+    texts += ["ta" * 40, "KÖZUPFICHUNGKÖ! " * 30, "xñx ta", "文字"]
+    docs = documents([*enumerate(texts), (None, None), (None, "12 !")])
+    found = {row.text: row[1:] for row in identify_languages(docs, model, keep=["text"]).collect()}
+    expected = {text: plain_prediction(text, training) for text in texts}
+    assert found == expected | dict.fromkeys([None, "12 !"], ("und", 0))
+
+
 def test_texts_without_a_letter_are_undetermined(model):
     rows = [*ODD_ROWS, (1, "12 + 3 ́ 😀")]
     found = identify_languages(documents(rows), model, keep=["doc_id", "score"]).collect()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -12,17 +13,31 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.columns import column
-from tideline.llm.spread import Lookup
-from tideline.llm.texts import map_texts, slices, whole_text
+from tideline.functions.columns import column, let, shared_columns
+from tideline.llm.spread import Lookup, with_row_ids
+from tideline.llm.texts import carried, map_texts, slices, whole_text
 from tideline.llm.words import Alphabet, SpanHasher, Words, code_points, expand
+from tideline.operators.joins import salt_hot_keys
 from tideline.session import checkpointed
 
 UNDETERMINED = "und"
 WORD = 0
-LONGEST_KNOWN_WORD = 64
+LONGEST_SENT_WORD = 64
 SLICE_BYTES = 2 << 20
 COUNTS = "lang string, size int, count long, feature string"
+RESULTS = ("lang_pred", "score")
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The ``frequent`` features, which go to every task, and tables if those are not all.
+
+    ``rare_words`` and ``grams`` have each ``feature``'s ``gain`` by the number of its ``lang``.
+    """
+
+    frequent: Frequencies
+    rare_words: DataFrame | None = None
+    grams: DataFrame | None = None
 
 
 def fit_language_model(
@@ -34,8 +49,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count the words, and the n-grams inside them, of all texts whose ``lang`` is not null.
 
-    Each language and kind of feature gets an equal share of ``max_entries``, and keeps the
-    features whose relative frequency is at least one over that share. This bounds the model.
+    Every feature is kept. At most ``max_entries`` counts, those of the most frequent features, are
+    sent to the tasks and the others are joined; that bound does not change a score.
     """
     texts = labelled.select(column(lang).cast("string"), whole_text(text)).toDF("lang", "text")
 
@@ -47,14 +62,38 @@ def fit_language_model(
     grams = summed(words.mapInArrow(partial(_count_grams, longest=longest_gram), COUNTS))
     counts = words.union(grams).withColumn("table", F.xxhash64("lang", "size"))
     totals = Lookup.of(counts.groupBy("table").agg(F.sum("count").alias("total")))
-    frequency = F.col("count") / F.col("total")
-    entries = (
-        totals.attach_to(counts, "feature")
-        .where(frequency >= totals.count / max_entries)
-        .where(F.length("feature") <= LONGEST_KNOWN_WORD)
-        .select("lang", "size", "feature", F.log10(frequency).alias("log_frequency"))
+    entries = totals.attach_to(counts, "feature").select(
+        "lang",
+        "size",
+        "feature",
+        F.log10(F.col("count") / F.col("total")).alias("log_frequency"),
+        F.floor(F.log2("count") * 4).alias("level"),
     )
-    return LanguageModel(entries.toArrow())
+    short = F.length("feature") <= LONGEST_SENT_WORD
+    summary = [F.count("*"), F.count_if(~short), F.min("log_frequency"), F.collect_set("lang")]
+    count, overlong, rarest, languages = entries.agg(*summary).first()
+    languages, penalty = sorted(languages), (rarest or 0) - 1
+
+    def collected(rows: DataFrame) -> Frequencies:
+        return Frequencies(rows.drop("level").toArrow(), languages, penalty, longest_gram)
+
+    if count <= max_entries and not overlong:
+        return LanguageModel(collected(entries))
+
+    # A feature is sent with its counts in all languages, at the level of the highest.
+    keyed = entries.where(short).withColumn("key", F.xxhash64("size", "feature"))
+    lowest = _lowest_level(keyed, max_entries)
+    top = keyed.where(F.col("level") >= lowest).groupBy("key").agg(F.max("level").alias("level"))
+    sent = Lookup.of(top).attach_to(keyed.drop("level"), "lang").dropna(subset="level")
+    sent = checkpointed(sent.drop("key"))
+    is_frequent = F.col("level") >= max(lowest, _lowest_level(sent, max_entries))
+    frequent = collected(sent.where(is_frequent))
+
+    number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
+    gains = ["feature", number.alias("lang"), (F.col("log_frequency") - penalty).alias("gain")]
+    is_word = F.col("size") == WORD
+    rare_words = entries.where(is_word & ~(is_frequent & short))
+    return LanguageModel(frequent, rare_words.select(gains), entries.where(~is_word).select(gains))
 
 
 def identify_languages(
@@ -68,29 +107,105 @@ def identify_languages(
     Rows are judged one by one, so repeated rows and null ids pass through, and an empty table
     gives no rows. A result column replaces a ``keep`` column of the same name.
     """
-    return map_texts(docs, model.predict, "lang_pred string, score double", text, keep, SLICE_BYTES)
+    if model.rare_words is None:
+        schema = "lang_pred string, score double"
+        return map_texts(docs, model.frequent.predict, schema, text, keep, SLICE_BYTES)
+
+    names = carried(keep, RESULTS)
+    slots = [f"kept_{place}" for place in range(len(names))]
+    source = docs.select(*map(column, [*names, text])).toDF(*slots, "text")
+    schema = "has_letter boolean, n_words long, sums array<double>, rest array<string>"
+    partly = map_texts(source, model.frequent.sum_known, schema, "text", slots, SLICE_BYTES)
+    partly = with_row_ids(partly)
+    rest = _joined_gains(partly.select("_row", F.explode("rest").alias("feature")), model)
+
+    more, size = F.col("more"), F.greatest("n_words", F.lit(1))
+    means = F.transform("sums", lambda own, lang: (own + F.coalesce(more[lang], F.lit(0))) / size)
+    most = F.array_max("means")
+    place = F.array_position("means", most).cast("int")
+    best = F.element_at(F.lit(model.frequent.languages), place)
+    ratios = let(most, lambda top: F.transform("means", lambda mean: F.pow(10.0, mean - top)))
+    whole = F.aggregate(ratios, F.lit(0.0), lambda total, ratio: total + ratio)
+    scored = partly.drop("rest").join(rest, "_row", "left").withColumn("means", means)
+    return scored.select(
+        *slots,
+        F.when(F.col("has_letter"), best).otherwise(UNDETERMINED),
+        F.when(F.col("has_letter"), 1 / whole).otherwise(0.0),
+    ).toDF(*names, *RESULTS)
+
+
+def _lowest_level(entries: DataFrame, limit: int) -> int:
+    """The lowest ``level`` from which on there are at most ``limit`` entries."""
+    for level, count in sorted(entries.groupBy("level").count().collect(), reverse=True):
+        limit -= count
+        if limit < 0:
+            return level + 1
+    return 0
+
+
+def _joined_gains(uses: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per ``_row``, the gains by language of the words that its task did not know."""
+    uses, words = salt_hot_keys(uses, model.rare_words, ["feature"])
+    found = checkpointed(
+        uses.join(words.hint("merge"), shared_columns(uses, words), "left")
+        .groupBy("_row", "lang", F.when(F.col("lang").isNull(), F.col("feature")).alias("unseen"))
+        .agg(F.sum(F.coalesce("gain", F.lit(1.0))).alias("amount"))
+    )
+
+    unseen = found.where(F.col("lang").isNull())
+    unseen = unseen.select("_row", F.xxhash64("unseen").alias("word"), "amount", "unseen")
+    schema = "_row long, word long, amount double, size int, feature string"
+    by_lang = F.map_from_entries(F.collect_list(F.struct("lang", "gain")))
+    grams = Lookup.of(model.grams.groupBy("feature").agg(by_lang.alias("gains")))
+    langs = range(len(model.frequent.languages))
+    means = F.array(*[F.avg(F.coalesce(F.col("gains")[lang], F.lit(0))) for lang in langs])
+    backed_off = (
+        grams.attach_to(unseen.mapInArrow(model.frequent.possible_grams, schema), "word")
+        .where(F.col("gains").isNotNull())
+        .groupBy("_row", "word", "amount", "size")
+        .agg(means.alias("means"))
+        .repartition("_row")
+        .groupBy("_row", "word", "amount")
+        .agg(F.max_by("means", "size").alias("means"))
+        .select("_row", "amount", F.posexplode("means").alias("lang", "mean"))
+        .select("_row", "lang", F.col("amount") * F.col("mean"))
+    )
+    return (
+        found.where(F.col("lang").isNotNull())
+        .select("_row", "lang", "amount")
+        .union(backed_off)
+        .groupBy("_row", "lang")
+        .agg(F.sum("amount").alias("gain"))
+        .groupBy("_row")
+        .agg(by_lang.alias("more"))
+    )
 
 
-class LanguageModel:
+class Frequencies:
     """The log frequencies of words (size 0) and n-grams, from rows like those that fitting makes.
 
     A feature that only other languages have counts as ten times rarer than the rarest known one.
     Scores are stored as gains over that penalty, so absent entries take no room.
     """
 
-    def __init__(self, entries: pa.Table) -> None:
-        langs, names = pd.factorize(entries["lang"].to_numpy(), sort=True)
+    def __init__(
+        self, entries: pa.Table, languages: list[str], penalty: float, longest: int
+    ) -> None:
+        langs = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
         sizes, logs = entries["size"].to_numpy(), entries["log_frequency"].to_numpy()
-        joined, starts, ends = _side_by_side(entries["feature"].to_pylist())
-        keys = SpanHasher(code_points(joined))(starts, ends) + sizes.astype(np.uint64)
+        hashes = [np.zeros(0, np.uint64)]
+        for part in slices(entries.select(["feature"]).to_batches(), SLICE_BYTES):
+            joined, starts, ends = _side_by_side(part["feature"].to_pylist())
+            hashes.append(SpanHasher(code_points(joined))(starts, ends))
+        keys = np.concatenate(hashes) + sizes.astype(np.uint64)
         order = np.lexsort([langs, keys])
         known, self._firsts, self._counts = np.unique(
             keys[order], return_index=True, return_counts=True
         )
-        self.languages = list(names)
-        self._longest = int(sizes.max(initial=0))
+        self.languages = languages
+        self._longest = longest
         self._known = pd.Index(known)
-        self._langs, self._gains = langs[order], logs[order] - logs.min(initial=0) + 1
+        self._langs, self._gains = langs[order], logs[order] - penalty
         self._letters = Alphabet("LM")
 
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
@@ -106,26 +221,63 @@ class LanguageModel:
         sums = np.array([np.bincount(owners, each.take(kinds), len(texts)) for each in gains.T])
         means = sums / np.maximum(sizes, 1)
         shares = 1 / (10 ** (means - means.max(axis=0))).sum(axis=0)
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        has_letter = _has_letter(texts)
         best = np.array(self.languages, object)[means.argmax(axis=0)]
         return [np.where(has_letter, best, UNDETERMINED), np.where(has_letter, shares, 0)]
 
+    def sum_known(self, texts: pa.Array) -> list:
+        """Per text: if it has a letter, its word count, its known words' gains, its other words."""
+        words = Words(texts.to_pylist(), self._letters)
+        hashes = words.hashes()
+        kinds, examples = _distinct(hashes)
+        gains, found = self._means(hashes[examples], np.arange(len(examples)), len(examples))
+        sizes = np.diff(words.firsts)
+        owners = np.repeat(np.arange(len(texts)), sizes)
+        sums = np.array([np.bincount(owners, each.take(kinds), len(texts)) for each in gains.T])
+
+        rest = np.flatnonzero((found == 0)[kinds])
+        strings = pa.array(words.strings(rest), pa.string())
+        lists = pa.ListArray.from_arrays(np.searchsorted(rest, words.firsts), strings)
+        return [_has_letter(texts), sizes, sums.T.tolist(), lists]
+
+    def possible_grams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per n-gram of each ``unseen`` word, down to the first size with a known one."""
+        for part in slices(batches, SLICE_BYTES):
+            joined, starts, ends = _side_by_side(part["unseen"].to_pylist())
+            hasher, waiting = SpanHasher(code_points(joined)), np.arange(len(part))
+            for size in range(self._longest, 0, -1):
+                owners, begin, end = _features(starts[waiting], ends[waiting], size)
+                grams = [joined[start : start + size] for start in begin.tolist()]
+                rows = part.drop_columns(["unseen"]).take(waiting[owners])
+                rows = rows.append_column("size", pa.array(np.full(len(rows), size, np.int32)))
+                yield rows.append_column("feature", pa.array(grams, pa.string()))
+                known = self._known.get_indexer(hasher(begin, end) + np.uint64(size)) >= 0
+                waiting = np.delete(waiting, owners[known])
+
     def _word_gains(self, hasher: SpanHasher, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Per word and language: its own gain, or the mean of its longest known n-grams."""
-        width = len(self.languages)
-        gains, waiting = np.zeros((len(starts), width)), np.arange(len(starts))
+        gains, waiting = np.zeros((len(starts), len(self.languages))), np.arange(len(starts))
         for size in (WORD, *range(self._longest, 0, -1)):
             owners, begin, end = _features(starts[waiting], ends[waiting], size)
-            places = self._known.get_indexer(hasher(begin, end) + np.uint64(size))
-            owners, places = owners[places >= 0], places[places >= 0]
-            features, entries = expand(self._firsts[places], self._counts[places])
-            cells = owners[features] * width + self._langs[entries]
-            sums = np.bincount(cells, self._gains[entries], len(waiting) * width)
-            found = np.bincount(owners, minlength=len(waiting))
-            gains[waiting] = sums.reshape(-1, width) / np.maximum(found, 1)[:, None]
+            keys = hasher(begin, end) + np.uint64(size)
+            gains[waiting], found = self._means(keys, owners, len(waiting))
             waiting = waiting[found == 0]
         return gains
 
+    def _means(self, keys: np.ndarray, owners: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+        """For ``count`` owners, the mean gains of their known ``keys``, and how many those are."""
+        width, places = len(self.languages), self._known.get_indexer(keys)
+        owners, places = owners[places >= 0], places[places >= 0]
+        features, entries = expand(self._firsts[places], self._counts[places])
+        cells = owners[features] * width + self._langs[entries]
+        sums = np.bincount(cells, self._gains[entries], count * width)
+        found = np.bincount(owners, minlength=count)
+        return sums.reshape(-1, width) / np.maximum(found, 1)[:, None], found
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+
 
 def _features(starts: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
     """The word, start and end of each feature. From size 2 on, n-grams see the word's edges."""
