@@ -6,6 +6,7 @@ import corpus_pipeline
 from tests.llm.corpus import documents, prose
 from tests.support import frame, ordered, rows_of
 from tideline.llm import stages
+from tideline.llm.tokens import Tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM = prose(1000, 30)
@@ -40,6 +41,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert {row.doc_id for row in packed.collect()} == {None, 1, 2, 40}
 
 
+def test_the_batches_hold_the_tokens_of_the_whole_text(spark, folder):
+    text, tokenizer = f"{prose(1, 3000)} [EMAIL]", Tokenizer()
+    packed = stages.pack_into_batches(spark, documents(rows_from((1, text)), SCHEMA), folder)
+    rows = sorted(packed.collect(), key=lambda row: row.token_start)
+    *ids, last = [token for row in rows for token in row.token_ids]
+    assert len(rows) > 1 and all(len(row.token_ids) == row.n_tokens for row in rows)
+    assert (tokenizer.encoding.decode(ids), last) == (text, tokenizer.end_of_text)
+
+
 def test_later_stages_take_null_and_empty_texts(spark, folder):
     rows = rows_from((None, None), (1, None), (2, ""))
     docs = documents(rows, SCHEMA)

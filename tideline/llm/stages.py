@@ -70,5 +70,5 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give all tokens of every row their place in a batch. A null or empty text is one token."""
-    return packing.pack_batches(docs, Tokenizer())
+    """Put the ``token_ids`` of every row into batches. A null or empty text is one token."""
+    return packing.pack_batches(docs, Tokenizer(), with_ids=True)
