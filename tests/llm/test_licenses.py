@@ -51,6 +51,21 @@ def test_an_edited_license_in_a_comment_has_its_coverage_and_span():
     assert 0.9 < match[3] < 1
 
 
+def test_a_whole_license_is_spanned_to_the_end_of_its_disclaimer():
+    whole = f"""{MIT}\n\nThe software is provided "as is", without warranty of any kind, express or
+    implied, including but not limited to the warranties of merchantability, fitness for a
+    particular purpose and noninfringement. In no event shall the authors or copyright holders be
+    liable for any claim, damages or other liability, whether in an action of contract, tort or
+    otherwise, arising from, out of or in connection with the software or the use or other dealings
+    in the software"""
+    assert scanned(f"{whole}. {prose(1, 50)}") == [[("MIT", 0, len(whole), 1)]]
+
+    texts = {each.license: each.text for each in TEMPLATES if "IN NO EVENT" in each.text}
+    assert set(texts) == {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Unlicense"}
+    for name, text in texts.items():
+        assert scanned(f"{text} {prose(2, 50)}") == [[(name, 0, len(text.rstrip("./>")), 1)]]
+
+
 def test_look_alikes_and_fragments_are_no_licenses():
     texts = ["Released under the XYZ License.", "Licensed under CC BY 3.0", MIT[:200]]
     assert scanned(*texts, "All rights", "reserved", "") == [[]] * 6

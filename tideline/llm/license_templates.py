@@ -76,6 +76,35 @@ GNU_VARIANTS = {
     "AGPL-3.0": ("GNU Affero General", "version 3 of"),
 }
 
+# What follows the grant in the licenses that are short enough to be quoted whole.
+NO_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE {parties} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+MIT_REST = NO_WARRANTY.format(parties="AUTHORS OR COPYRIGHT HOLDERS")
+ISC_REST = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD
+TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL
+THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE."""
+BSD_REST = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY
+EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+UNLICENSE_REST = f"""In jurisdictions that recognize copyright laws, the author or authors of this
+software dedicate any and all copyright interest in the software to the public domain. We make this
+dedication for the benefit of the public at large and to the detriment of our heirs and successors.
+We intend this dedication to be an overt act of relinquishment in perpetuity of all present and
+future rights to this software under copyright law. {NO_WARRANTY.format(parties="AUTHORS")}
+For more information, please refer to <https://unlicense.org/>"""
+
 TEMPLATES = (
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved", ("all rights reserved",)),
     *(
@@ -91,6 +120,11 @@ TEMPLATES = (
     Template("Apache-2.0", APACHE, ("Apache License, Version 2.0",)),
     Template("MPL-2.0", MOZILLA, ("Mozilla Public License", "2.0")),
     Template("Unlicense", UNLICENSE),
+    Template("MIT", f"{MIT} {MIT_REST}"),
+    Template("ISC", f"{ISC} {ISC_REST}", ("permission notice",)),
+    Template("BSD-2-Clause", f"{BSD} {BSD_REST}", ("in binary form",)),
+    Template("BSD-3-Clause", f"{BSD} {BSD_THIRD_CLAUSE} {BSD_REST}", ("endorse or promote",)),
+    Template("Unlicense", f"{UNLICENSE} {UNLICENSE_REST}"),
     *(
         Template(spdx, GNU.format(name=name, version=version), (name, version))
         for spdx, (name, version) in GNU_VARIANTS.items()
