@@ -57,6 +57,17 @@ def test_weak_parts_count_only_beside_a_complement():
         assert all(texts[key][: finding.end].endswith(finding.value) for finding in findings)
 
 
+def test_a_bare_key_of_any_length_counts_beside_a_complement():
+    cases = {}
+    for key in (BARE_KEY * 3, BARE_KEY * 2000):
+        cases[f"Bearer {key}"] = []
+        cases[f"https://api.example.com Bearer {key}"] = [("url", 23), ("bare_key", len(key))]
+        cases[f"{key} ASIA{'MADEUP00' * 2}"] = [("bare_key", len(key)), ("session_id", 20)]
+    rows = sorted(find_secrets(documents(enumerate(cases))).collect())
+    found = [[(f.kind, f.end - f.start) for f in row.findings] for row in rows]
+    assert found == list(cases.values())
+
+
 def test_links_match_a_comparison_of_all_parts():
     pieces = [f"{ACCESS} ", "0a1b2c3d0a1b2c3d ", "x " * 9, "x ", "\n\n", "x " * 4]
     rows = [(seed, scrambled(seed, pieces, 120)) for seed in range(8)]

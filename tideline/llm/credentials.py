@@ -59,7 +59,7 @@ WEAK_PARTS = (
         "bare_key",
         "secret",
         "[A-Za-z0-9+/_-]{32,}+={0,2}",
-        shape="^(?!/)(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9]).{32,88}$",
+        shape="^(?!/)(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])",
     ),
     Part("url_password", "secret", r"://[^\s/:@]++:([^\s/@]++)(?=@)", group=1, marks=("://",)),
     Part("session_id", "identifier", r"\bASIA[A-Z0-9]{16}\b", marks=("ASIA",)),
