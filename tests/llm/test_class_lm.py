@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, words_of
-from tests.support import plan_of
+from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, prose, words_of
+from tests.support import plan_of, shuffled_rows
 from tideline.llm.class_lm import Tokens, fit_class_model, score_texts
 
 # A made-up grammar in which these parts follow each other in turn.
@@ -52,6 +52,22 @@ def test_thousands_of_words_with_one_ending_are_placed_by_context(lexicon_words,
     assert right.score > swapped.score + 5
 
 
+def test_blocks_share_their_messages_without_changing_a_class_or_count(spark, monkeypatch):
+    monkeypatch.setattr("tideline.llm.class_lm.BLOCK_TOKENS", 250)
+    texts, blocks, paths = [prose(n, 200, ("ta", "ne", "ro")) for n in range(30)], 24, []
+    for cores in (1, 5):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with shuffled_rows(spark) as shuffled:
+            model = fit_class_model(documents(enumerate(texts)), 6, sweeps=2, lexicon_words=20)
+        assert shuffled() < 2 * blocks**2
+        paths.append(classes_of(model, " ".join(texts))[:-1])
+    assert paths[0] == paths[1]
+
+    path, moves = np.pad(np.reshape(paths[0], (30, 200)), [(0, 0), (1, 1)]), np.zeros((6, 6))
+    np.add.at(moves, (path[:, :-1], path[:, 1:]), 1)
+    assert model.clustering.transitions.tolist() == moves.tolist()
+
+
 def test_scores_match_plain_counting_when_most_words_are_joined():
     training = [(n, sentences(n)) for n in range(9)] + ODD_ROWS
     model = fit_class_model(documents(training), 5, pools=8, sweeps=2, lexicon_words=200)

@@ -61,7 +61,9 @@ def shuffled_rows(spark: SparkSession) -> Iterator[Callable]:
         context._jsc.sc().listenerBus().waitUntilEmpty()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
         stages = {stage for job in jobs for stage in job.stageIds}
-        attempts = map(context._jsc.sc().statusStore().lastStageAttempt, stages)
+        # A long session forgets its skipped stages first, and those wrote nothing.
+        remembered = filter(tracker.getStageInfo, stages)
+        attempts = map(context._jsc.sc().statusStore().lastStageAttempt, remembered)
         return sum(attempt.shuffleWriteRecords() for attempt in attempts)
 
     context.setJobGroup(group, "measured by a test")

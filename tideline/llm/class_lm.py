@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import math
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,6 +38,7 @@ PAIR_SLICE_BYTES = 4 << 20
 PATH_SLICE_BYTES = 1 << 20
 SPARK_HASH_SEED = 42
 BLOCK_TOKENS = 1_000_000
+WORD_COUNTS = "word string, pool int, n long"
 RESULTS = ("n_tokens", "n_known", "unigram_score", "score", "perplexity")
 
 
@@ -121,7 +122,7 @@ def fit_class_model(
     That bound affects the order in which words are moved, but leaves none out.
     """
     texts = docs.select(whole_text(text).alias("text"))
-    counted = texts.mapInArrow(partial(_count_words, pools=pools), "word string, pool int, n long")
+    counted = _map_slices(texts, partial(_count_words, pools), WORD_COUNTS, SLICE_BYTES)
     vocabulary = checkpointed(counted.groupBy("word", "pool").agg(F.sum("n").alias("count")))
 
     # Words of about the same count share a level, so the cut-off needs no sort and has no ties.
@@ -132,8 +133,10 @@ def fit_class_model(
     rare = is_word & (level < int((from_level_on > lexicon_words).sum()))
     lexicon = _lexicon(vocabulary.where(~rare).select("word", "count").toArrow())
 
-    layout = Layout(classes, max(math.ceil(tokens.sum() / BLOCK_TOKENS), 1), pools, min_count)
-    pieces = texts.mapInArrow(partial(_count_pairs, lexicon=lexicon, layout=layout), PIECES)
+    blocks = max(math.ceil(tokens.sum() / BLOCK_TOKENS), 1)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    layout = Layout(classes, blocks, pools, min_count, cores)
+    pieces = _map_slices(texts, partial(_count_pairs, lexicon, layout), PIECES, PAIR_SLICE_BYTES)
     clustering, placed = exchange_classes(pieces, layout, sweeps)
 
     ranked = placed.where(F.col("key") >= 0).toArrow()
@@ -251,22 +254,24 @@ def _lexicon(frequent: pa.Table) -> Lexicon:
     return Lexicon(names, counts)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch], pools: int) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, SLICE_BYTES):
-        tokens = Tokens(part["text"])
-        counts = [tokens.words, tokens.pools(pools), np.bincount(tokens.kinds)]
-        yield pa.record_batch(counts, ["word", "pool", "n"])
-    release_memory()
+def _map_slices(texts: DataFrame, count: Callable, schema: str, size: int) -> DataFrame:
+    """Apply ``count`` to the tokens of each slice, and keep nothing of them in the worker."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (count(Tokens(part["text"])) for part in slices(batches, size))
+        release_memory()
 
-def _count_pairs(
-    batches: Iterator[pa.RecordBatch], lexicon: Lexicon, layout: Layout
-) -> Iterator[pa.RecordBatch]:
+    return texts.mapInArrow(run, schema)
+
+
+def _count_words(pools: int, tokens: Tokens) -> pa.RecordBatch:
+    counts = [tokens.words, tokens.pools(pools), np.bincount(tokens.kinds)]
+    return pa.record_batch(counts, ["word", "pool", "n"])
+
+
+def _count_pairs(lexicon: Lexicon, layout: Layout, tokens: Tokens) -> pa.RecordBatch:
     """Count adjacent words. Every text closes with an end, which also stands before the next."""
-    for part in slices(batches, PAIR_SLICE_BYTES):
-        tokens = Tokens(part["text"])
-        yield bigram_pieces(_keys(tokens, lexicon, layout), tokens.kinds, layout)
-    release_memory()
+    return bigram_pieces(_keys(tokens, lexicon, layout), tokens.kinds, layout)
 
 
 def _keys(tokens: Tokens, lexicon: Lexicon, layout: Layout) -> np.ndarray:

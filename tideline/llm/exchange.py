@@ -1,16 +1,20 @@
 """Exchange clustering: move each word to the class that best explains its neighbours.
 
-Words are dealt into blocks by their key. A block keeps its words' bigrams in one partition and
-moves its words there. Between sweeps the blocks send each other only the classes that they need.
+Words are dealt into blocks by their key, and a few blocks share a home: the partition that keeps
+their bigrams and moves their words, one block at a time. Between sweeps the homes send each other
+only the classes that they need.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +26,12 @@ from tideline.session import checkpointed, shared_folder
 
 MIN_GAIN = 1e-3
 MOVES_AT_ONCE = 512
-MERGE_BYTES = 4 << 20
+LOOSE_BIGRAMS = 100_000
+MERGE_BIGRAMS = 2_000_000
+BLOCKS_PER_HOME = 8
 SUMS_AT_ONCE = 256
-PIECES = "block int, piece binary"
+OTHER_BITS = np.iinfo(np.uint32).bits
+PIECES = "home int, piece binary"
 
 
 @dataclass(frozen=True)
@@ -33,12 +40,21 @@ class Layout:
 
     Keys from 0 on are ranks by frequency, 0 being the text boundary. A negative key modulo
     ``pools`` is the pool that the word moves with if it was seen fewer than ``min_count`` times.
+    The blocks are spread over at least ``cores`` homes, whose number does not affect a class.
     """
 
     classes: int
     blocks: int
     pools: int
     min_count: int
+    cores: int
+
+    @property
+    def homes(self) -> int:
+        return min(self.blocks, max(self.cores, math.ceil(self.blocks / BLOCKS_PER_HOME)))
+
+    def home_of(self, keys: np.ndarray) -> np.ndarray:
+        return keys % self.blocks * self.homes // self.blocks
 
     def pooled(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return (keys < 0) & (counts < self.min_count)
@@ -46,14 +62,41 @@ class Layout:
     def by_block(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct ``keys`` by block and then value, and the place of each given key there."""
         distinct, places = np.unique(keys, return_inverse=True)
-        order = np.argsort(distinct % self.blocks, kind="stable")
-        return distinct[order], np.argsort(order)[places]
+        order = np.argsort(_narrow(distinct % self.blocks), kind="stable")
+        moved = np.empty_like(order)
+        moved[order] = np.arange(len(order))
+        return distinct[order], moved[places]
+
+
+class Bigrams(NamedTuple):
+    """Words with their numbers of bigrams, and each bigram's other word and count.
 
-    def runs(self, keys: np.ndarray) -> Iterator[tuple[int, slice]]:
-        """Each block's part of some ``keys`` that are in the order of their blocks."""
-        bounds = np.searchsorted(keys % self.blocks, np.arange(self.blocks + 1))
-        for block in np.flatnonzero(np.diff(bounds)).tolist():
-            yield block, slice(bounds[block], bounds[block + 1])
+    ``others`` has twice that word's rank, plus 1 if it comes first. A word without a rank stands
+    there as rank -1 and has its long key in ``hashes``, so that the usual bigram stays narrow.
+    """
+
+    keys: np.ndarray
+    degrees: np.ndarray
+    others: np.ndarray
+    counts: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, near: np.ndarray, cells: np.ndarray, sums: np.ndarray) -> Bigrams:
+        """From sorted ``cells``, whose bits are a place in ``keys``, one in ``near`` and a side."""
+        degrees = np.diff(np.searchsorted(cells, np.arange(len(keys) + 1) << OTHER_BITS))
+        places = cells.astype(np.uint32)
+        others = _both_sides(np.maximum(near, -1))[places]
+        return cls(keys, degrees, others, _narrow(sums), near[places[others < 0] >> 1])
+
+    def split(self, groups: np.ndarray) -> Iterator[tuple[int, Bigrams]]:
+        """A copy of each group's part, given the ascending ``groups`` of the words."""
+        firsts, hashed = np.append(0, np.cumsum(self.degrees)), np.flatnonzero(self.others < 0)
+        for group, words in _runs(groups):
+            bounds = firsts[[words.start, words.stop]]
+            own, hashes = slice(*bounds), slice(*np.searchsorted(hashed, bounds))
+            parts = zip(self, (words, words, own, own, hashes), strict=True)
+            yield group, Bigrams(*(values[part].copy() for values, part in parts))
 
 
 @dataclass(frozen=True)
@@ -71,21 +114,14 @@ class Clustering:
 
 
 def bigram_pieces(keys: np.ndarray, kinds: np.ndarray, layout: Layout) -> pa.RecordBatch:
-    """The bigrams of the circular sequence ``keys[kinds]``, for the blocks of both their words."""
+    """The bigrams of the circular sequence ``keys[kinds]``, for the homes of both their words."""
     keys, places = layout.by_block(keys)
     second = places[kinds]
-    first, size = np.roll(second, 1), len(keys)
-    cells = np.concatenate([(first * size + second) * 2, (second * size + first) * 2 + 1])
-    cells, counts = np.unique(cells, return_counts=True)
-    firsts = np.searchsorted(cells, np.arange(size + 1) * 2 * size)
-    blocks, pieces = [], []
-    for block, run in layout.runs(keys):
-        bounds = firsts[run.start : run.stop + 1]
-        own = slice(bounds[0], bounds[-1])
-        others, sides = keys[(cells[own] >> 1) % size], cells[own] & 1
-        blocks.append(block)
-        pieces.append(_pack(keys[run], np.diff(bounds), others, sides, counts[own]))
-    return pa.record_batch([pa.array(blocks, pa.int32()), pa.array(pieces)], ["block", "piece"])
+    first = np.roll(second, 1)
+    cells = np.append((first << OTHER_BITS) + 2 * second, (second << OTHER_BITS) + 2 * first + 1)
+    parts = dict(Bigrams.of(keys, keys, *_tally(cells)).split(layout.home_of(keys)))
+    pieces = pa.array([_pack(*part) for part in parts.values()])
+    return pa.record_batch([pa.array(list(parts), pa.int32()), pieces], ["home", "piece"])
 
 
 def exchange_classes(
@@ -98,17 +134,17 @@ def exchange_classes(
     likelihood stops rising, and the best one is returned.
     """
     shared_folder(pieces.sparkSession)
-    dealt = pieces.rdd.partitionBy(layout.blocks)
+    dealt = pieces.rdd.partitionBy(layout.homes)
     graph = _frozen(dealt.mapPartitions(partial(_graph, layout), True), dealt)
-    requests = graph.flatMap(partial(_requests, layout)).partitionBy(layout.blocks)
+    requests = _delivered(layout, graph.flatMap(partial(_requests, layout)))
     routes = _frozen(_together(layout, _routes, graph, requests, in_place=True), requests)
 
-    inbox = _together(layout, _start, routes).partitionBy(layout.blocks)
+    inbox = _delivered(layout, _together(layout, _start, routes))
     pool_classes, tried = np.full(layout.pools, layout.classes - 1), []
     nothing = _pack(np.zeros((layout.classes + layout.pools) * 2 * layout.classes, np.int64))
     for remaining in range(sweeps, -1, -1):
         sums = _together(layout, _sums, graph, inbox)
-        total = sums.treeAggregate(nothing, _add, _add, 1 + (layout.blocks > SUMS_AT_ONCE))
+        total = sums.treeAggregate(nothing, _add, _add, 1 + (layout.homes > SUMS_AT_ONCE))
         total = _unpack(total)[0].reshape(-1, 2 * layout.classes).astype(float)
         table, pool_contexts = np.split(total, [layout.classes])
         tried.append((Clustering(pool_classes, table[:, : layout.classes]), inbox))
@@ -117,7 +153,7 @@ def exchange_classes(
             break
         pool_classes, table = sweep(pool_contexts, pool_classes, table)
         move = partial(_move, table=table, pool_classes=pool_classes)
-        inbox = _together(layout, move, graph, routes, inbox).partitionBy(layout.blocks)
+        inbox = _delivered(layout, _together(layout, move, graph, routes, inbox))
 
     best, inbox = max(tried, key=lambda each: each[0].likelihood)
     placed = _together(layout, _placed, graph, inbox)
@@ -133,7 +169,7 @@ def sweep(
     ``table`` sums the contexts of the whole corpus by class, and is returned with the moves made.
     The most frequent rows move one by one, and rarer ones, which change it little, in groups.
     """
-    assigned, table, counts = assigned.copy(), table.copy(), contexts.sum(axis=1) / 2
+    assigned, table, counts = assigned.copy(), table.copy("F"), contexts.sum(axis=1) / 2
     order = np.argsort(-counts, kind="stable")
     order, done = order[(counts[order] > 0) & (assigned[order] > 0)], 0
     while done < len(order):
@@ -142,23 +178,26 @@ def sweep(
         sizes = table.sum(axis=1, keepdims=True) / 2
         gains = _gains(some, old, table) - 2 * _gains(counts[rows, None], old, sizes)
         assigned[rows] = new = 1 + gains[:, 1:].argmax(axis=1)
-        moved = new != old
-        np.subtract.at(table, old[moved], some[moved])
-        np.add.at(table, new[moved], some[moved])
+        moved, classes = new != old, np.arange(len(table))[:, None]
+        shifts = (classes == new[moved]).astype(float) - (classes == old[moved])
+        table += (some[moved].T @ shifts.T).T
         done += len(rows)
     return assigned, table
 
 
 def _gains(rows: np.ndarray, old: np.ndarray, table: np.ndarray) -> np.ndarray:
     """What each row adds to each class's sum of x log x, once it has left its ``old`` class."""
-    owners, columns = np.nonzero(rows)
-    counts, width = rows[owners, columns], rows.shape[1]
+    places, width = np.flatnonzero(rows > 0), rows.shape[1]
+    (owners, columns), counts = np.divmod(places, width), rows.take(places)
     distinct, kinds = np.unique(counts.astype(np.int64) * width + columns, return_inverse=True)
-    cells = table.T[distinct % width]
-    gains = (_x_log_x(cells + (distinct // width)[:, None]) - _x_log_x(cells))[kinds]
-    own = table[old[owners], columns]
-    gains[np.arange(len(owners)), old[owners]] = _x_log_x(own) - _x_log_x(own - counts)
-    return np.add.reduceat(gains, np.searchsorted(owners, np.arange(len(rows))))
+    added, where = np.divmod(distinct, width)
+    steps = _x_log_x(table.T[where] + added[:, None].astype(float))
+    steps -= _x_log_x(table.T)[where]
+    taken = np.zeros((len(rows), len(distinct)))
+    taken[owners, kinds] = 1
+    gains, own = taken @ steps, table[old[owners], columns]
+    gains[np.arange(len(rows)), old] = np.bincount(owners, _x_log_x(own) - _x_log_x(own - counts))
+    return gains
 
 
 def _frozen(parts: RDD, source: RDD) -> RDD:
@@ -169,142 +208,212 @@ def _frozen(parts: RDD, source: RDD) -> RDD:
     return parts
 
 
+def _delivered(layout: Layout, messages: RDD) -> RDD:
+    """Freeze ``messages`` at their homes, where reading them then takes no second Python worker."""
+    dealt = messages.partitionBy(layout.homes)
+    return _frozen(dealt.mapPartitions(iter, True), dealt)
+
+
 def _together(layout: Layout, work: Callable, *tables: RDD, in_place: bool = False) -> RDD:
-    """Run ``work`` on each block's ``(block, (name, part))`` rows, which lie side by side."""
+    """Run ``work`` on each home's ``(home, (name, part))`` rows, which lie side by side."""
 
     def run(rows: Iterable[tuple]) -> Iterator:
         held = defaultdict(dict)
-        for block, (name, part) in rows:
-            held[block][name] = part
-        for block, parts in held.items():
-            yield from work(layout, block, parts)
-            release_memory()
+        for home, (name, part) in rows:
+            held[home][name] = part
+        while held:
+            yield from work(layout, *held.popitem())
+        release_memory()
 
-    return reduce(RDD.union, tables).partitionBy(layout.blocks).mapPartitions(run, in_place)
+    return reduce(RDD.union, tables).partitionBy(layout.homes).mapPartitions(run, in_place)
+
+
+class _Pile:
+    """A block's pieces, which are compressed as they come and summed whenever they are many."""
+
+    def __init__(self) -> None:
+        self._packed, self._loose = [], []
+        self._unpacked, self._room = 0, MERGE_BIGRAMS
+
+    def add(self, piece: Bigrams) -> None:
+        self._loose.append(piece)
+        self._unpacked += len(piece.others)
+        self._room -= len(piece.others)
+        if self._room < 0:
+            total = self.take()
+            self._packed, self._room = [_pack(*total)], max(MERGE_BIGRAMS, len(total.others) // 2)
+        elif self._unpacked > LOOSE_BIGRAMS:
+            self._packed.append(_pack(*map(np.concatenate, zip(*self._loose, strict=True))))
+            self._loose, self._unpacked = [], 0
+
+    def take(self) -> Bigrams:
+        """Empty the pile and give its sum, with sorted keys."""
+        columns = zip(*map(_unpack, self._packed), *self._loose, strict=True)
+        keys, degrees, others, counts, hashes = map(np.concatenate, columns)
+        self._packed, self._loose, self._unpacked = [], [], 0
+        del columns
+        keys, owners = np.unique(keys.astype(np.int64), return_inverse=True)
+        hashes, kinds = np.unique(hashes, return_inverse=True)
+        ranks = np.arange(int(others.max(initial=0)) // 2 + 1)
+        cells = np.repeat(owners << OTHER_BITS, degrees)
+        cells += others
+        cells[others < 0] += 2 * (1 + len(ranks) + kinds)
+
+        # Most counts are 1, so the cells are sorted without them and the surplus is added later.
+        repeated, surplus = cells[counts > 1], counts[counts > 1].astype(np.int64) - 1
+        del others, counts, kinds
+        cells, sums = _tally(cells)
+        np.add.at(sums, np.searchsorted(cells, repeated), surplus)
+        return Bigrams.of(keys, np.append(ranks, hashes), cells, sums)
 
 
 def _graph(layout: Layout, rows: Iterable[tuple]) -> Iterator[tuple]:
-    """A block's words, the keys that it ``needs`` the classes of, and its bigrams with those."""
-    merged, held, sizes = defaultdict(list), defaultdict(list), defaultdict(int)
-    for block, piece in rows:
-        held[block].append(piece)
-        sizes[block] += len(piece)
-        if sizes[block] > max(MERGE_BYTES, sum(map(len, merged[block])) // 2):
-            merged[block], sizes[block] = [_pack(*_merged(merged[block] + held.pop(block)))], 0
-    for block in sizes:
-        keys, degrees, others, sides, counts = _merged(merged[block] + held[block])
-        totals = np.add.reduceat(counts, np.cumsum(degrees) - degrees) // 2
-        distinct, kinds = _numbered(np.append(others, keys))
-        needs, places = layout.by_block(distinct)
-        yield block, ("words", _pack(keys, totals))
-        yield block, ("needs", _pack(needs))
-        yield block, ("bigrams", _pack(degrees, places[kinds[: len(others)]] * 2 + sides, counts))
-        del others, sides, counts, kinds
-        release_memory()
+    held = defaultdict(lambda: defaultdict(_Pile))
+    for home, piece in rows:
+        whole = Bigrams(*_unpack(piece))
+        for block, part in whole.split(whole.keys.astype(np.int64) % layout.blocks):
+            held[home][block].add(part)
+    for home, piles in held.items():
+        yield from _linked(layout, home, (piles[block].take() for block in sorted(piles)))
+    release_memory()
+
+
+def _linked(layout: Layout, home: int, blocks: Iterable[Bigrams]) -> Iterator[tuple]:
+    """A home's words, the keys that it ``needs`` the classes of, and its bigrams with those."""
+    keys, packed, wanted = [], [], np.zeros(0, np.int64)
+    for block in blocks:
+        ranks = np.flatnonzero(np.bincount((block.others >> 1) + 1)[1:])
+        wanted = _tally(np.concatenate([wanted, block.keys, ranks, block.hashes]))[0]
+        keys.append(block.keys)
+        packed.append(_pack(*block[1:]))
+        del block
+    release_memory()
+    needs, places = layout.by_block(wanted)
+    by_rank = np.zeros(wanted.max(initial=0) + 2, np.int64)
+    by_rank[wanted[wanted >= 0]] = places[wanted >= 0]
+
+    by_other, totals, bigrams = _both_sides(by_rank), [], []
+    for degrees, others, counts, hashes in map(_unpack, packed):
+        links = by_other[others]
+        links[others < 0] += 2 * places[np.searchsorted(wanted, hashes)]
+        totals.append(np.add.reduceat(counts, np.cumsum(degrees) - degrees, dtype=np.int64) // 2)
+        bigrams.append(_pack(degrees, links, counts))
+    yield home, ("words", _pack(np.concatenate(keys), np.concatenate(totals)))
+    yield home, ("needs", _pack(needs))
+    yield home, ("bigrams", bigrams)
+
+
+def _tally(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort ``cells`` in place, and give the distinct ones with their numbers."""
+    cells.sort()
+    edges = np.concatenate([[True], cells[1:] != cells[:-1], [True]])
+    numbers = np.diff(np.flatnonzero(edges))
+    return cells[edges[:-1]], numbers
 
 
-def _merged(pieces: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Sum pieces: sorted keys, their numbers of bigrams, and each one's other word, side, count."""
-    columns = map(np.concatenate, zip(*map(_unpack, pieces), strict=True))
-    keys, degrees, others, sides, counts = columns
-    del columns
-    (keys, owners), (distinct, others) = _numbered(keys), _numbered(others)
-    cells = np.repeat(owners * len(distinct), degrees)
-    cells += others
-    cells *= 2
-    cells += sides
-    del others
-    counts = counts[np.argsort(cells)]
-    cells.sort()
-    firsts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
-    cells, counts = cells[firsts], np.add.reduceat(counts, firsts, dtype=np.int64)
-    degrees = np.diff(np.searchsorted(cells, np.arange(len(keys) + 1) * 2 * len(distinct)))
-    sides = (cells & 1).astype(np.int8)
-    return keys, degrees, distinct[(cells >> 1) % len(distinct)], sides, counts
+def _both_sides(numbers: np.ndarray) -> np.ndarray:
+    """Twice each number, followed by that plus 1."""
+    doubled = np.repeat(2 * numbers.astype(np.int32), 2)
+    doubled[1::2] += 1
+    return doubled
 
 
-def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``keys`` in order and the place of each among them, sorting no repeats."""
-    encoded = pa.array(keys).dictionary_encode()
-    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return distinct, places[encoded.indices.to_numpy()]
+def _runs(groups: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each value of the ascending ``groups``, with the part that it fills."""
+    bounds = np.flatnonzero(np.diff(groups, prepend=-1, append=-1))
+    for start, stop in pairwise(bounds.tolist()):
+        yield int(groups[start]), slice(start, stop)
 
 
 def _requests(layout: Layout, row: tuple) -> Iterator[tuple]:
-    block, (name, part) = row
+    home, (name, part) = row
     if name == "needs":
         needs = _unpack(part)[0].astype(np.int64)
-        for home, run in layout.runs(needs):
-            yield home, (block, _pack(needs[run]))
+        for holder, run in _runs(layout.home_of(needs)):
+            yield holder, (home, _pack(needs[run]))
 
 
 def _senders(parts: dict) -> list[int]:
     return sorted(name for name in parts if isinstance(name, int))
 
 
-def _routes(layout: Layout, block: int, parts: dict) -> Iterator[tuple]:
-    """For each block that asked, the steps from one of the words that it needs to the next."""
+def _routes(layout: Layout, home: int, parts: dict) -> Iterator[tuple]:
+    """For each home that asked, the steps from one of the words that it needs to the next."""
     keys, routes = _words(parts["words"])[0], {}
+    ascending, order = np.unique(keys, return_index=True)
     for sender in _senders(parts):
-        places = np.searchsorted(keys, _unpack(parts[sender])[0])
+        places = order[np.searchsorted(ascending, _unpack(parts[sender])[0])]
         routes[sender] = _pack(np.diff(places, prepend=0))
-    yield block, ("routes", routes)
+    yield home, ("routes", routes)
     last = layout.classes - 1
-    yield block, ("start", _pack(np.where(keys < 0, last, np.minimum(keys, last))))
+    yield home, ("start", _pack(np.where(keys < 0, last, np.minimum(keys, last))))
 
 
-def _send(block: int, parts: dict, assigned: np.ndarray) -> Iterator[tuple]:
+def _send(home: int, parts: dict, assigned: np.ndarray) -> Iterator[tuple]:
     for receiver, steps in parts["routes"].items():
-        yield receiver, (block, _pack(assigned[np.cumsum(_unpack(steps)[0])]))
+        yield receiver, (home, _pack(assigned[np.cumsum(_unpack(steps)[0])]))
 
 
-def _start(layout: Layout, block: int, parts: dict) -> Iterator[tuple]:
-    return _send(block, parts, _unpack(parts["start"])[0])
+def _start(layout: Layout, home: int, parts: dict) -> Iterator[tuple]:
+    return _send(home, parts, _unpack(parts["start"])[0])
 
 
 def _words(part: bytes) -> list[np.ndarray]:
     return [values.astype(np.int64) for values in _unpack(part)]
 
 
-def _members(layout: Layout, block: int, parts: dict) -> tuple[np.ndarray, ...]:
-    """A block's keys, which of them are pooled, and their classes, which it sent to itself."""
+def _members(layout: Layout, home: int, parts: dict) -> tuple[np.ndarray, ...]:
+    """A home's keys, which of them are pooled, and their classes, which it sent to itself."""
     keys, counts = _words(parts["words"])
-    return keys, layout.pooled(keys, counts), _unpack(parts[block])[0].astype(np.int64)
+    return keys, layout.pooled(keys, counts), _unpack(parts[home])[0].astype(np.int64)
 
 
-def _contexts(layout: Layout, parts: dict, rows: np.ndarray, height: int) -> np.ndarray:
-    """How often each class follows, then precedes each word, summed into the words' ``rows``."""
+def _blocks(layout: Layout, home: int, parts: dict) -> Iterator[tuple]:
+    """Each block's part of the :func:`_members`, and a function for its :func:`_contexts`."""
+    keys, pooled, assigned = _members(layout, home, parts)
     known = np.concatenate([_unpack(parts[sender])[0] for sender in _senders(parts)])
-    columns = (known[:, None] + np.array([0, layout.classes], np.int32)).ravel()
-    (degrees, others, counts), width = _unpack(parts["bigrams"]), 2 * layout.classes
+    columns = np.repeat(known.astype(np.min_scalar_type(2 * layout.classes)), 2)
+    columns[1::2] += layout.classes
+    for (_, run), bigrams in zip(_runs(keys % layout.blocks), parts["bigrams"], strict=True):
+        yield keys[run], pooled[run], assigned[run], partial(_contexts, layout, bigrams, columns)
+
+
+def _contexts(
+    layout: Layout, bigrams: bytes, columns: np.ndarray, rows: np.ndarray, height: int
+) -> np.ndarray:
+    """How often each class follows, then precedes each word, summed into the words' ``rows``."""
+    (degrees, others, counts), width = _unpack(bigrams), 2 * layout.classes
     cells = np.repeat(rows * width, degrees)
-    cells += columns[others]
+    cells += columns.take(others)
     return np.bincount(cells, counts, height * width).reshape(height, width)
 
 
-def _sums(layout: Layout, block: int, parts: dict) -> Iterator[bytes]:
-    """The contexts of a block's words by class, and then those of its pooled words by pool."""
-    keys, pooled, assigned = _members(layout, block, parts)
-    rows = np.where(pooled, layout.classes + keys % layout.pools, assigned)
-    sums = _contexts(layout, parts, rows, layout.classes + layout.pools)
-    pools, examples = np.unique(rows[pooled], return_index=True)
-    np.add.at(sums, assigned[pooled][examples], sums[pools])
-    yield _pack(sums.ravel().astype(np.int64))
+def _sums(layout: Layout, home: int, parts: dict) -> Iterator[bytes]:
+    """The contexts of a home's words by class, and then those of its pooled words by pool."""
+    total = np.zeros((layout.classes + layout.pools, 2 * layout.classes))
+    pool_classes = np.zeros(layout.pools, np.int64)
+    for keys, pooled, assigned, contexts in _blocks(layout, home, parts):
+        pools = keys % layout.pools
+        total += contexts(np.where(pooled, layout.classes + pools, assigned), len(total))
+        pool_classes[pools[pooled]] = assigned[pooled]
+    np.add.at(total, pool_classes, total[layout.classes :].copy())
+    yield _pack(total.ravel().astype(np.int64))
 
 
 def _move(
-    layout: Layout, block: int, parts: dict, table: np.ndarray, pool_classes: np.ndarray
+    layout: Layout, home: int, parts: dict, table: np.ndarray, pool_classes: np.ndarray
 ) -> Iterator[tuple]:
-    keys, pooled, assigned = _members(layout, block, parts)
-    rows = np.where(pooled, 0, np.cumsum(~pooled))
-    contexts = _contexts(layout, parts, rows, rows.max() + 1)[1:]
-    assigned[~pooled] = sweep(contexts, assigned[~pooled], table)[0]
-    assigned[pooled] = pool_classes[keys[pooled] % layout.pools]
-    return _send(block, parts, assigned)
+    moved = []
+    for keys, pooled, assigned, contexts in _blocks(layout, home, parts):
+        rows = np.where(pooled, 0, np.cumsum(~pooled))
+        assigned[~pooled] = sweep(contexts(rows, rows.max() + 1)[1:], assigned[~pooled], table)[0]
+        assigned[pooled] = pool_classes[keys[pooled] % layout.pools]
+        moved.append(assigned)
+    return _send(home, parts, _narrow(np.concatenate(moved)))
 
 
-def _placed(layout: Layout, block: int, parts: dict) -> Iterator[tuple[bytes]]:
-    keys, pooled, assigned = _members(layout, block, parts)
+def _placed(layout: Layout, home: int, parts: dict) -> Iterator[tuple[bytes]]:
+    keys, pooled, assigned = _members(layout, home, parts)
     yield (_pack(keys[~pooled], assigned[~pooled]),)
 
 
@@ -318,13 +427,17 @@ def _add(one: bytes, other: bytes) -> bytes:
     return _pack(np.add(_unpack(one)[0], _unpack(other)[0], dtype=np.int64))
 
 
+def _narrow(values: np.ndarray) -> np.ndarray:
+    lowest = min(int(values.min(initial=0)), -1 - int(values.max(initial=0)))
+    return values.astype(np.min_scalar_type(lowest))
+
+
 def _pack(*arrays: np.ndarray) -> bytes:
     """Integer arrays in their narrowest signed type, compressed one byte position at a time."""
     packed = []
-    for values in arrays:
-        kind = np.min_scalar_type(min(int(values.min(initial=0)), -1 - int(values.max(initial=0))))
-        planes = values.astype(kind).view(np.uint8).reshape(-1, kind.itemsize).T
-        planes = [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes]
+    for values in map(_narrow, arrays):
+        planes = values.view(np.uint8).reshape(-1, values.itemsize).T
+        planes = [pa.compress(plane.copy(), "zstd", asbytes=True) for plane in planes]
         packed.append((len(values), planes))
     return pickle.dumps(packed)
 
@@ -338,4 +451,5 @@ def _unpack(packed: bytes) -> list[np.ndarray]:
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+    logs = np.maximum(counts, 1.0)
+    return np.multiply(counts, np.log(logs, out=logs), out=logs)
