@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.support import shuffled_rows
 from tideline.llm.language import fit_language_model, identify_languages
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -67,6 +68,16 @@ def test_a_model_too_large_for_the_tasks_still_knows_every_word_and_gram():
     assert found == expected | dict.fromkeys([None, "12 !"], ("und", 0))
 
 
+def test_a_large_vocabulary_is_counted_exactly_without_shuffling_a_row_per_word(spark):
+    training = [(n, prose(n, 5_000), lang) for n, lang in enumerate([*LANGUAGES] * 2)]
+    with shuffled_rows(spark) as shuffled:
+        model = fit_language_model(documents(training, SCHEMA), max_entries=3_000)
+    assert shuffled() < len({word for _, text, _ in training for word in text.split()})
+    docs = documents((n, prose(n, 60)) for n in (10, 11))
+    for row in identify_languages(docs, model, keep=["text"]).collect():
+        assert (row.lang_pred, row.score) == plain_prediction(row.text, training)
+
+
 def test_texts_without_a_letter_are_undetermined(model):
     rows = [*ODD_ROWS, (1, "12 + 3 ́ 😀")]
     found = identify_languages(documents(rows), model, keep=["doc_id", "score"]).collect()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,21 +11,25 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import column, let, shared_columns
-from tideline.llm.spread import Lookup, with_row_ids
-from tideline.llm.texts import carried, map_texts, slices, whole_text
+from tideline.llm.spread import Lookup, sized_for, with_row_ids
+from tideline.llm.texts import carried, map_texts, release_memory, slices, whole_text
 from tideline.llm.words import Alphabet, SpanHasher, Words, code_points, expand
 from tideline.operators.joins import salt_hot_keys
+from tideline.operators.skew import slice_count
 from tideline.session import checkpointed
 
 UNDETERMINED = "und"
 WORD = 0
 LONGEST_SENT_WORD = 64
 SLICE_BYTES = 2 << 20
-COUNTS = "lang string, size int, count long, feature string"
+TEXTS_PER_TASK = 25_000
+HELD_BYTES = 32 << 20
+SEPARATOR = "\n"
+LISTS = "bucket int, lang string, size int, count long, features string"
 RESULTS = ("lang_pred", "score")
 
 
@@ -33,11 +38,13 @@ class LanguageModel:
     """The ``frequent`` features, which go to every task, and tables if those are not all.
 
     ``rare_words`` and ``grams`` have each ``feature``'s ``gain`` by the number of its ``lang``.
+    ``frequent_grams`` is the part of ``frequent`` that unseen words need.
     """
 
     frequent: Frequencies
     rare_words: DataFrame | None = None
     grams: DataFrame | None = None
+    frequent_grams: Frequencies | None = None
 
 
 def fit_language_model(
@@ -53,47 +60,38 @@ def fit_language_model(
     sent to the tasks and the others are joined; that bound does not change a score.
     """
     texts = labelled.select(column(lang).cast("string"), whole_text(text)).toDF("lang", "text")
+    texts, buckets = texts.where(F.col("lang").isNotNull()), slice_count(labelled)
+    # Every task sends each of its words once, so small partitions are counted together.
+    cores = labelled.sparkSession.sparkContext.defaultParallelism
+    texts = texts.coalesce(max(cores, math.ceil(texts.count() / TEXTS_PER_TASK)))
+    words = _summed(texts, partial(_count_words, buckets=buckets))
+    spelled = sized_for(words.select("lang", "count", "feature"), words.count())
+    grams = _summed(spelled, partial(_count_grams, buckets=buckets, longest=longest_gram))
 
-    def summed(counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy("lang", "size", "feature").agg(F.sum("count").alias("count"))
-        return checkpointed(totals.select(*counts.columns))
-
-    words = summed(texts.where(F.col("lang").isNotNull()).mapInArrow(_count_words, COUNTS))
-    grams = summed(words.mapInArrow(partial(_count_grams, longest=longest_gram), COUNTS))
     counts = words.union(grams).withColumn("table", F.xxhash64("lang", "size"))
     totals = Lookup.of(counts.groupBy("table").agg(F.sum("count").alias("total")))
-    entries = totals.attach_to(counts, "feature").select(
-        "lang",
-        "size",
-        "feature",
-        F.log10(F.col("count") / F.col("total")).alias("log_frequency"),
-        F.floor(F.log2("count") * 4).alias("level"),
-    )
+    log_frequency = F.log10(F.col("count") / F.col("total")).alias("log_frequency")
+    entries = totals.attach_to(counts, "feature")
+    entries = entries.select("lang", "size", "feature", log_frequency, "level")
     short = F.length("feature") <= LONGEST_SENT_WORD
     summary = [F.count("*"), F.count_if(~short), F.min("log_frequency"), F.collect_set("lang")]
     count, overlong, rarest, languages = entries.agg(*summary).first()
     languages, penalty = sorted(languages), (rarest or 0) - 1
-
-    def collected(rows: DataFrame) -> Frequencies:
-        return Frequencies(rows.drop("level").toArrow(), languages, penalty, longest_gram)
-
+    frequencies = partial(Frequencies, languages=languages, penalty=penalty, longest=longest_gram)
     if count <= max_entries and not overlong:
-        return LanguageModel(collected(entries))
-
-    # A feature is sent with its counts in all languages, at the level of the highest.
-    keyed = entries.where(short).withColumn("key", F.xxhash64("size", "feature"))
-    lowest = _lowest_level(keyed, max_entries)
-    top = keyed.where(F.col("level") >= lowest).groupBy("key").agg(F.max("level").alias("level"))
-    sent = Lookup.of(top).attach_to(keyed.drop("level"), "lang").dropna(subset="level")
-    sent = checkpointed(sent.drop("key"))
-    is_frequent = F.col("level") >= max(lowest, _lowest_level(sent, max_entries))
-    frequent = collected(sent.where(is_frequent))
+        return LanguageModel(frequencies(entries.drop("level").toArrow()))
 
+    is_frequent = short & (F.col("level") >= _lowest_level(entries.where(short), max_entries))
+    sent = entries.where(is_frequent).drop("level").toArrow()
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     gains = ["feature", number.alias("lang"), (F.col("log_frequency") - penalty).alias("gain")]
     is_word = F.col("size") == WORD
-    rare_words = entries.where(is_word & ~(is_frequent & short))
-    return LanguageModel(frequent, rare_words.select(gains), entries.where(~is_word).select(gains))
+    return LanguageModel(
+        frequencies(sent),
+        entries.where(is_word & ~is_frequent).select(gains),
+        entries.where(~is_word).select(gains),
+        frequencies(sent.filter(pc.field("size") != WORD)),
+    )
 
 
 def identify_languages(
@@ -134,6 +132,23 @@ def identify_languages(
     ).toDF(*names, *RESULTS)
 
 
+def _summed(rows: DataFrame, count: Callable) -> DataFrame:
+    """Add up what ``count`` finds in each task. A feature's ``level`` is that of its highest count.
+
+    Most features are rare, and a row for each would outweigh its letters, so they are shuffled in
+    lists. All counts of a feature meet in its bucket, where they need no second shuffle.
+    """
+    lists = rows.mapInArrow(lambda batches: _in_lists(count(batches)), LISTS)
+    highest = F.max("count").over(Window.partitionBy("bucket", "size", "feature"))
+    return checkpointed(
+        lists.repartition("bucket")
+        .withColumn("feature", F.explode(F.split("features", SEPARATOR)))
+        .groupBy("bucket", "lang", "size", "feature")
+        .agg(F.sum("count").alias("count"))
+        .select("lang", "size", "count", "feature", F.floor(F.log2(highest) * 4).alias("level"))
+    )
+
+
 def _lowest_level(entries: DataFrame, limit: int) -> int:
     """The lowest ``level`` from which on there are at most ``limit`` entries."""
     for level, count in sorted(entries.groupBy("level").count().collect(), reverse=True):
@@ -146,39 +161,38 @@ def _lowest_level(entries: DataFrame, limit: int) -> int:
 def _joined_gains(uses: DataFrame, model: LanguageModel) -> DataFrame:
     """Per ``_row``, the gains by language of the words that its task did not know."""
     uses, words = salt_hot_keys(uses, model.rare_words, ["feature"])
+    missing = F.when(F.col("lang").isNull(), F.col("feature"))
     found = checkpointed(
         uses.join(words.hint("merge"), shared_columns(uses, words), "left")
-        .groupBy("_row", "lang", F.when(F.col("lang").isNull(), F.col("feature")).alias("unseen"))
+        .select("_row", "lang", "gain", missing.alias("unseen"))
+        .repartition("_row")
+        .groupBy("_row", "lang", "unseen")
         .agg(F.sum(F.coalesce("gain", F.lit(1.0))).alias("amount"))
     )
+    langs = range(len(model.frequent.languages))
+    in_own_lang = F.array(*[(F.col("lang") == lang).cast("double") for lang in langs])
+    seen = found.where(F.col("lang").isNotNull()).select("_row", "amount", in_own_lang)
 
+    # Only the words with an n-gram that the tasks do not hold need the second join.
     unseen = found.where(F.col("lang").isNull())
     unseen = unseen.select("_row", F.xxhash64("unseen").alias("word"), "amount", "unseen")
+    schema = "_row long, amount double, means array<double>"
+    settled = unseen.mapInArrow(model.frequent_grams.settled_words, schema)
     schema = "_row long, word long, amount double, size int, feature string"
     by_lang = F.map_from_entries(F.collect_list(F.struct("lang", "gain")))
     grams = Lookup.of(model.grams.groupBy("feature").agg(by_lang.alias("gains")))
-    langs = range(len(model.frequent.languages))
     means = F.array(*[F.avg(F.coalesce(F.col("gains")[lang], F.lit(0))) for lang in langs])
     backed_off = (
-        grams.attach_to(unseen.mapInArrow(model.frequent.possible_grams, schema), "word")
+        grams.attach_to(unseen.mapInArrow(model.frequent_grams.possible_grams, schema), "word")
         .where(F.col("gains").isNotNull())
         .groupBy("_row", "word", "amount", "size")
         .agg(means.alias("means"))
-        .repartition("_row")
         .groupBy("_row", "word", "amount")
-        .agg(F.max_by("means", "size").alias("means"))
-        .select("_row", "amount", F.posexplode("means").alias("lang", "mean"))
-        .select("_row", "lang", F.col("amount") * F.col("mean"))
-    )
-    return (
-        found.where(F.col("lang").isNotNull())
-        .select("_row", "lang", "amount")
-        .union(backed_off)
-        .groupBy("_row", "lang")
-        .agg(F.sum("amount").alias("gain"))
-        .groupBy("_row")
-        .agg(by_lang.alias("more"))
+        .agg(F.max_by("means", "size"))
+        .drop("word")
     )
+    more = F.array(*[F.sum(F.col("amount") * F.col("means")[lang]) for lang in langs])
+    return settled.union(backed_off).union(seen).groupBy("_row").agg(more.alias("more"))
 
 
 class Frequencies:
@@ -199,13 +213,14 @@ class Frequencies:
             hashes.append(SpanHasher(code_points(joined))(starts, ends))
         keys = np.concatenate(hashes) + sizes.astype(np.uint64)
         order = np.lexsort([langs, keys])
-        known, self._firsts, self._counts = np.unique(
-            keys[order], return_index=True, return_counts=True
-        )
+        known, firsts = np.unique(keys[order], return_index=True)
         self.languages = languages
         self._longest = longest
         self._known = pd.Index(known)
-        self._langs, self._gains = langs[order], logs[order] - penalty
+        self._firsts = np.append(firsts, len(keys)).astype(np.int32)
+        self._langs = langs[order].astype(np.min_scalar_type(len(languages)))
+        self._gains, kinds = np.unique(logs[order] - penalty, return_inverse=True)
+        self._gain_kinds = kinds.astype(np.min_scalar_type(len(self._gains)))
         self._letters = Alphabet("LM")
 
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
@@ -240,11 +255,23 @@ class Frequencies:
         lists = pa.ListArray.from_arrays(np.searchsorted(rest, words.firsts), strings)
         return [_has_letter(texts), sizes, sums.T.tolist(), lists]
 
+    def settled_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ``means`` of each ``unseen`` word whose longest n-grams are all known here."""
+        for part in slices(batches, SLICE_BYTES // len(self.languages)):
+            joined, starts, ends = _side_by_side(part["unseen"].to_pylist())
+            hasher = SpanHasher(code_points(joined))
+            keys, owners, settled = self._longest_grams(hasher, starts, ends)
+            means = self._means(keys, owners, len(part))[0][settled]
+            firsts = np.arange(0, means.size + 1, len(self.languages))
+            rows = part.select(["_row", "amount"]).filter(settled)
+            yield rows.append_column("means", pa.ListArray.from_arrays(firsts, means.ravel()))
+
     def possible_grams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per n-gram of each ``unseen`` word, down to the first size with a known one."""
+        """A row per n-gram of each unsettled word, down to the first size with a known one."""
         for part in slices(batches, SLICE_BYTES):
             joined, starts, ends = _side_by_side(part["unseen"].to_pylist())
-            hasher, waiting = SpanHasher(code_points(joined)), np.arange(len(part))
+            hasher = SpanHasher(code_points(joined))
+            waiting = np.flatnonzero(~self._longest_grams(hasher, starts, ends)[2])
             for size in range(self._longest, 0, -1):
                 owners, begin, end = _features(starts[waiting], ends[waiting], size)
                 grams = [joined[start : start + size] for start in begin.tolist()]
@@ -254,6 +281,16 @@ class Frequencies:
                 known = self._known.get_indexer(hasher(begin, end) + np.uint64(size)) >= 0
                 waiting = np.delete(waiting, owners[known])
 
+    def _longest_grams(
+        self, hasher: SpanHasher, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The longest n-grams' keys and words, and which words have some and none unknown."""
+        owners, begin, end = _features(starts, ends, self._longest)
+        keys = hasher(begin, end) + np.uint64(self._longest)
+        settled = np.bincount(owners, minlength=len(starts)) > 0
+        settled[owners[self._known.get_indexer(keys) < 0]] = False
+        return keys, owners, settled
+
     def _word_gains(self, hasher: SpanHasher, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Per word and language: its own gain, or the mean of its longest known n-grams."""
         gains, waiting = np.zeros((len(starts), len(self.languages))), np.arange(len(starts))
@@ -268,9 +305,10 @@ class Frequencies:
         """For ``count`` owners, the mean gains of their known ``keys``, and how many those are."""
         width, places = len(self.languages), self._known.get_indexer(keys)
         owners, places = owners[places >= 0], places[places >= 0]
-        features, entries = expand(self._firsts[places], self._counts[places])
+        firsts = self._firsts[places]
+        features, entries = expand(firsts, self._firsts[places + 1] - firsts)
         cells = owners[features] * width + self._langs[entries]
-        sums = np.bincount(cells, self._gains[entries], count * width)
+        sums = np.bincount(cells, self._gains[self._gain_kinds[entries]], count * width)
         found = np.bincount(owners, minlength=count)
         return sums.reshape(-1, width) / np.maximum(found, 1)[:, None], found
 
@@ -303,24 +341,29 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return kinds, examples
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     letters = Alphabet("LM")
     for lang, part in _by_language(batches):
         words = Words(part["text"].to_pylist(), letters)
-        kinds, examples = _distinct(words.hashes())
-        yield _count_rows(lang, WORD, np.bincount(kinds), words.strings(examples))
+        hashes = words.hashes()
+        kinds, examples = _distinct(hashes)
+        counts = np.bincount(kinds)
+        yield _count_rows(hashes[examples] % buckets, lang, WORD, counts, words.strings(examples))
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
+def _count_grams(
+    batches: Iterator[pa.RecordBatch], buckets: int, longest: int
+) -> Iterator[pa.RecordBatch]:
     for lang, part in _by_language(batches):
         joined, starts, ends = _side_by_side(part["feature"].to_pylist())
         hasher = SpanHasher(code_points(joined))
         for size in range(1, longest + 1):
             owners, begin, end = _features(starts, ends, size)
-            kinds, examples = _distinct(hasher(begin, end))
+            hashes = hasher(begin, end)
+            kinds, examples = _distinct(hashes)
             grams = [joined[start : start + size] for start in begin[examples].tolist()]
             counts = np.bincount(kinds, part["count"].to_numpy()[owners])
-            yield _count_rows(lang, size, counts, grams)
+            yield _count_rows(hashes[examples] % buckets, lang, size, counts, grams)
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
@@ -330,12 +373,47 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Re
                 yield lang, part
 
 
-def _count_rows(lang: str, size: int, counts: np.ndarray, features: list[str]) -> pa.RecordBatch:
+def _count_rows(
+    buckets: np.ndarray, lang: str, size: int, counts: np.ndarray, features: list[str]
+) -> pa.RecordBatch:
     return pa.record_batch(
         {
+            "bucket": buckets.astype(np.int32),
             "lang": pa.repeat(lang, len(counts)),
             "size": np.full(len(counts), size, np.int32),
             "count": counts.astype(np.int64),
             "feature": pa.array(features, pa.string()),
         }
     )
+
+
+def _in_lists(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum a task's counts, and list together the features that share a bucket and a count."""
+    shared = ["bucket", "lang", "size", "count"]
+    for sums in _partial_sums(counts):
+        # Sorted neighbours begin alike, which the shuffle's compression makes use of.
+        groups = sums.sort_by("feature").group_by(shared, use_threads=False)
+        lists = groups.aggregate([("feature", "list")])
+        features = pc.binary_join(lists["feature_list"], SEPARATOR)
+        yield from lists.select(shared).append_column("features", features).to_batches()
+    release_memory()
+
+
+def _partial_sums(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sum the counts as they come, and start anew whenever the sums exceed ``HELD_BYTES``."""
+    held, fresh = [], 0
+    for batch in counts:
+        held.append(pa.table(batch))
+        fresh += batch.nbytes
+        if fresh > HELD_BYTES // 2:
+            held, fresh = [_total(held)], 0
+            if held[0].nbytes > HELD_BYTES:
+                yield held.pop()
+    if held:
+        yield _total(held)
+
+
+def _total(counts: list[pa.Table]) -> pa.Table:
+    keys = ["bucket", "lang", "size", "feature"]
+    sums = pa.concat_tables(counts).group_by(keys, use_threads=False).aggregate([("count", "sum")])
+    return sums.rename_columns({"count_sum": "count"}).select(counts[0].column_names)
