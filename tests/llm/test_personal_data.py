@@ -3,6 +3,7 @@
 import re
 from itertools import combinations
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import rows_of
 from tideline.llm.personal_data import find_personal_data, fit_tagger, label_by_patterns, reconcile
 from tideline.llm.personal_patterns import is_valid, pattern_matches
-from tideline.llm.tagger import Span, Tagger, Weights, best_tags
+from tideline.llm.tagger import Span, Tagger, Weights, best_tags, lstm_steps, may_hold_span
 from tideline.llm.tagger_training import initial_weights, loss_and_gradients
 
 CARD = "4111 1111 1111 1111"
@@ -95,6 +96,51 @@ def test_decoding_finds_the_best_of_all_paths():
         assert tuple(found) == max(totals, key=totals.get)
 
 
+def test_steps_reuse_their_arrays_and_follow_the_plain_recurrence():
+    random = np.random.default_rng(3)
+    weights, symbols = initial_weights(random, 3, 4, 3), random.integers(128, size=(9, 5))
+    first, *_, last = lstm_steps(weights, symbols)
+    assert all(map(np.shares_memory, first, last))
+    for direction, read in enumerate([symbols, symbols[::-1]]):
+        hidden = cell = np.zeros((4, 5))
+        for row in read:
+            inputs = np.vstack([weights.embedding[row].T, hidden, np.ones(5)])
+            admit, keep, show, new = np.split((weights.gates[direction] @ inputs).clip(0, 1), 4)
+            cell = (keep * cell + admit * (new - 0.5)).clip(-1, 1)
+            hidden = show * cell
+        assert last.hidden[direction] == pytest.approx(hidden, abs=1e-6)
+
+
+@pytest.mark.parametrize("offset", [0, 1e6])
+@pytest.mark.parametrize("length", [1, 2, 40])
+def test_no_window_with_a_span_is_ruled_out_even_where_rounding_decides(length, offset):
+    random = np.random.default_rng(length)
+    for _ in range(20):
+        scores = random.normal(offset, size=(length, 4, 300)).astype(np.float32)
+        scores[:, 0] += np.linspace(0, 8, 300)
+        transitions = random.normal(size=(4, 4)).astype(np.float32)
+        tagged = best_tags(scores, transitions).any(axis=0)
+        assert may_hold_span(scores, transitions)[tagged].all()
+
+
+def test_few_windows_are_decoded_and_the_proposals_are_those_of_all(tagger):
+    texts = [f"{prose(n, 2_000)} {made_up_values(Random(n))[n % 4]}" for n in range(40)]
+    texts += [f"{CARD}, " * 3_000, *(text or "" for _, text in ODD_ROWS)]
+
+    def proposals(screen):
+        with (
+            mock.patch("tideline.llm.tagger.may_hold_span", screen),
+            mock.patch("tideline.llm.tagger.best_tags", wraps=best_tags) as decode,
+        ):
+            found = list(tagger.proposals(texts, 512, 64))
+        return found, sum(call.args[0].shape[2] for call in decode.call_args_list)
+
+    found, decoded = proposals(may_hold_span)
+    expected, windows = proposals(lambda scores, _: np.ones(scores.shape[2], bool))
+    assert found == expected and len(found) > 40
+    assert decoded < windows / 4
+
+
 @settings(deadline=None)
 @given(st.dictionaries(STARTS_AND_SIZES, st.integers(1, 9), max_size=7))
 def test_reconciling_keeps_the_most_evidence(proposals):

personal_data_scan: cut the tagger's cost per character

Symptom: personal_data_scan took 609 CPU seconds per GB, 572 of them in Python.
Evidence: A profile puts 76% of the scan in LSTM scoring, which allocated and sliced strided arrays for every character, and 17% in Viterbi decoding of all windows, of which 2% hold a span.
Fix: Update the LSTM's gates and states in place in contiguous blocks, and decode only the windows that a bound cannot rule out, pooled over batches. The LSTM still reads every character and the spans are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 623 -> 502 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4086 -> 3050 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 91 -> 76 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 351 -> 291 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,7 @@ from tideline.llm.words import code_points, expand
 OUTSIDE = 0
 PADDING = "\n"
 WINDOWS_AT_ONCE = 512
+WORTH_DECODING = WINDOWS_AT_ONCE // 4
 # ASCII without case and with one symbol for all digits, and one more symbol for everything else.
 SYMBOLS = np.frombuffer(
     bytes(range(129)).lower().translate(bytes.maketrans(b"123456789", b"0" * 9)), np.uint8
@@ -53,19 +55,32 @@ def symbols_of(text: str) -> np.ndarray:
 
 
 def lstm_steps(weights: Weights, symbols: np.ndarray) -> Iterator[Step]:
-    """Read the (position, window) ``symbols`` forwards and backwards at once."""
-    size, count = weights.emission.shape[2], symbols.shape[1]
-    hidden = cell = np.zeros((2, size, count), weights.gates.dtype)
-    ones = np.ones((2, 1, count), hidden.dtype)
+    """Read the (position, window) ``symbols`` forwards and backwards at once.
+
+    Each step overwrites the arrays of the one before, so copy what is to be kept.
+    """
+    size, count, dtype = weights.emission.shape[2], symbols.shape[1], weights.gates.dtype
+    table, symbols = weights.embedding.T.copy(), np.ascontiguousarray(symbols)
+    # Stored by feature, each gate and state is one contiguous block for both directions.
+    inputs = np.ones((len(table) + size + 1, 2, count), dtype)
+    gates = np.empty((4, size, 2, count), dtype)
+    cell, hidden, update = np.zeros((3, size, 2, count), dtype)
+    embedded, recurrent = inputs[: len(table)], inputs[len(table) : -1]
+    input_gate, forget_gate, output_gate, candidate = gates
+    all_gates = gates.reshape(4 * size, 2, count).swapaxes(0, 1)
+    step = Step(*(np.moveaxis(part, -2, 0) for part in (inputs, gates, cell, hidden)))
     for pair in np.stack([symbols, symbols[::-1]], axis=1):
-        inputs = np.empty((2, weights.gates.shape[2], count), hidden.dtype)
-        np.concatenate([weights.embedding.take(pair, axis=0).mT, hidden, ones], axis=1, out=inputs)
-        gates = (weights.gates @ inputs).reshape(2, 4, size, count)
-        gates.clip(0, 1, out=gates)
-        cell = gates[:, 1] * cell
-        cell += gates[:, 0] * (gates[:, 3] - 0.5)
-        hidden = gates[:, 2] * cell.clip(-1, 1, out=cell)
-        yield Step(inputs, gates, cell, hidden)
+        # All symbols are in range; the default mode would gather into a copy of ``out`` first.
+        table.take(pair, axis=1, out=embedded, mode="wrap")
+        recurrent[:] = hidden
+        np.matmul(weights.gates, step.inputs, out=all_gates)
+        gates.clip(0.0, 1.0, out=gates)
+        np.subtract(candidate, 0.5, out=update)
+        update *= input_gate
+        cell *= forget_gate
+        cell += update
+        np.multiply(output_gate, cell.clip(-1.0, 1.0, out=cell), out=hidden)
+        yield step
 
 
 def emission_scores(weights: Weights, symbols: np.ndarray) -> np.ndarray:
@@ -79,6 +94,27 @@ def emission_scores(weights: Weights, symbols: np.ndarray) -> np.ndarray:
     return scores
 
 
+def may_hold_span(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Whether each window's best path can have a span. No window that has one is missed.
+
+    A path beats the one without spans only if one of its spans does. That span's lead is bounded
+    by giving it the best tag at each position and the best transitions into, within and out of it.
+    """
+    inside, idle = slice(OUTSIDE + 1, None), transitions[OUTSIDE, OUTSIDE]
+    enter = transitions[OUTSIDE, inside].max() - idle
+    stay = transitions[inside, inside].max() - idle
+    leave = transitions[inside, OUTSIDE].max() - idle
+    leads = scores[:, inside].max(axis=1) - scores[:, OUTSIDE]
+    leads[0] += enter
+    for before, lead in pairwise(leads):
+        lead += np.maximum(before + stay, enter)
+
+    # Decoding rounds its running totals, which can tip a close call either way.
+    largest_total = len(scores) * (max(scores.max(), -scores.min()) + np.abs(transitions).max())
+    rounding = 4 * len(scores) * largest_total * np.finfo(scores.dtype).eps
+    return np.maximum(leads.max(axis=0) + leave, leads[-1]) >= -rounding
+
+
 def best_tags(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The Viterbi path of each window, which starts from the outside tag."""
     best = np.empty_like(scores)
@@ -92,8 +128,8 @@ def best_tags(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     # Only a path that beats the one without any span has to be traced back.
     tagged = np.flatnonzero(best[-1].max(axis=0) > all_outside)
     tags, onward = np.full((len(scores), scores.shape[2]), OUTSIDE, np.int8), 0
-    for place, options in reversed(list(enumerate(best[:, :, tagged]))):
-        chosen = (options + onward).argmax(axis=0)
+    for place in reversed(range(len(best))):
+        chosen = (best[place].take(tagged, axis=1) + onward).argmax(axis=0)
         tags[place, tagged], onward = chosen, transitions[:, chosen]
     return tags
 
@@ -113,6 +149,8 @@ class Tagger:
         Neighbouring windows share ``overlap`` characters, so a span may be proposed twice, or cut
         by one window and whole in the next.
         """
+        if not self.kinds:
+            return
         stride = window - overlap
         counts = np.array([max(-((overlap - len(text)) // stride), 1) for text in texts])
         padded = counts * stride + overlap
@@ -121,14 +159,31 @@ class Tagger:
         owners, numbers = expand(np.zeros_like(counts), counts)
         starts = (np.cumsum(padded) - padded)[owners] + numbers * stride
 
-        for batch in np.array_split(np.arange(len(starts)), -(-len(starts) // WINDOWS_AT_ONCE)):
-            scores = emission_scores(self.weights, windows[starts[batch]].T)
+        for batch, scores in self._candidates(windows, starts):
             tags = best_tags(scores, self.weights.transitions)
             for place in np.flatnonzero(tags.any(axis=0)):
                 owner, shift = int(owners[batch[place]]), int(numbers[batch[place]]) * stride
                 for span, evidence in self._spans(tags[:, place], scores[:, :, place], shift):
                     yield owner, span, evidence
 
+    def _candidates(self, windows: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
+        """Score all windows, and give the numbers and scores of those that may hold a span.
+
+        Decoding a few windows takes nearly as long as decoding many, so batches pool theirs.
+        """
+        batches = np.array_split(np.arange(len(starts)), -(-len(starts) // WINDOWS_AT_ONCE))
+        numbers, held = [], []
+        for batch in batches:
+            scores = emission_scores(self.weights, windows[starts[batch]].T)
+            possible = may_hold_span(scores, self.weights.transitions)
+            scores = scores.compress(possible, axis=2)
+            numbers.extend(batch[possible])
+            held.append(scores)
+            if numbers and (len(numbers) >= WORTH_DECODING or batch is batches[-1]):
+                scores, held = np.concatenate(held, axis=2), []
+                yield numbers, scores
+                numbers = []
+
     def _spans(self, tags: np.ndarray, scores: np.ndarray, shift: int) -> Iterator[tuple]:
         edges = np.flatnonzero(np.diff(tags, prepend=OUTSIDE, append=OUTSIDE)).tolist()
         for start, end in zip(edges, edges[1:], strict=False):

@@ -78,7 +78,8 @@ def loss_and_gradients(
     weights: Weights, symbols: np.ndarray, tags: np.ndarray
 ) -> tuple[float, Weights]:
     """The negative log likelihood of the (position, window) ``tags``, and its gradients."""
-    inputs, gates, cells, hiddens = map(np.stack, zip(*lstm_steps(weights, symbols), strict=True))
+    steps = [[part.copy() for part in step] for step in lstm_steps(weights, symbols)]
+    inputs, gates, cells, hiddens = map(np.stack, zip(*steps, strict=True))
     halves = weights.emission @ hiddens
     loss, d_scores, d_transitions = _crf(halves[:, 0] + halves[::-1, 1], weights.transitions, tags)
     d_halves = np.stack([d_scores, d_scores[::-1]], axis=1).astype(gates.dtype)
