@@ -1,3 +1,5 @@
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -14,6 +16,7 @@ from tideline.llm.decontamination import (
     window_size,
 )
 from tideline.llm.hamming import HammingIndex, span_simhashes, window_simhashes
+from tideline.llm.words import BASE, SpanHasher, code_points, expand, scramble
 
 ITEMS = {1: prose(1001, 60), 2: f"Straße {prose(1002, 17)}", 3: "Quux zork?"}
 
@@ -22,6 +25,19 @@ def benchmark(rows):
     return frame("item_id long, text string", rows)
 
 
+@pytest.mark.parametrize("length", [0, 1, 2, 7, 8, 9, 1000])
+def test_span_hashes_match_the_plain_polynomial(length):
+    text = f"ß😀\x00{prose(length, length)}"[:length]
+    starts = np.arange(length + 1)
+    ends = np.minimum(starts + 5, length)
+    sums = [
+        sum(ord(letter) * BASE**place for place, letter in enumerate(text[start:end])) % 2**64
+        for start, end in zip(starts, ends, strict=True)
+    ]
+    hashes = SpanHasher(code_points(text))(starts, ends)
+    assert np.array_equal(hashes, scramble(np.array(sums, np.uint64)))
+
+
 def test_window_simhashes_match_plain_voting():
     hashes = np.random.default_rng(1).integers(2**64, size=330, dtype=np.uint64)
     bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
@@ -56,6 +72,25 @@ def test_slack_adds_most_pairs_just_beyond_the_radius_and_loses_none_within():
     assert found[(distances > 11) & (distances <= 14)].mean() > 0.85
 
 
+@pytest.mark.parametrize("count", [1, 5, 64, 65])
+def test_small_and_large_indexes_keep_the_block_hits_within_reach(count):
+    random = np.random.default_rng(count)
+    stored = random.choice(random.integers(2**64, size=count, dtype=np.uint64), count)
+    noise = np.packbits(random.random((4000, 64)) < 14 / 64).view(np.uint64)
+    probes = random.choice(stored, 4000) ^ noise
+    by_block = np.bitwise_count((probes[:, None] ^ stored).view(np.uint16)).reshape(-1, count, 4)
+    expected = np.nonzero((by_block.min(axis=2) <= 2) & (by_block.sum(axis=2) <= 14))
+    assert np.array_equal(HammingIndex(stored, 11, slack=3).search(probes), expected)
+
+
+def test_chance_block_hits_are_dismissed_before_their_entries_are_read():
+    probes = np.random.default_rng(6).integers(2**64, size=20_000, dtype=np.uint64)
+    with mock.patch("tideline.llm.hamming.expand", wraps=expand) as read:
+        found, _ = HammingIndex(probes[:10], 11).search(probes)
+    assert found.tolist() == list(range(10))
+    assert len(read.call_args.args[0]) == 4 * 10
+
+
 EDITS = {
     "changed word": lambda words, other: [*other[:9], *words[:25], "x", *words[26:], *other[9:]],
     "changed end": lambda words, other: [*other[:9], *words[: -((len(words) - 4) // 9)], *other],

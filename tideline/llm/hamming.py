benchmark_leaks: cut the cost of each window

Symptom: benchmark_leaks took 429 CPU seconds per GB, 401 of them in Python.
Evidence: A profile puts 46% of the scan in the Hamming search, much of it reading the entries of chance block hits, and 27% in vote counters that were allocated anew for every window size.
Fix: Dismiss a small index's block hits by distance before reading their entries, and build vote counters and word hashes in place. Every window is still fingerprinted and looked up, and the leaks are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 497 -> 419 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3368 -> 2535 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 82 -> 60 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 276 -> 274 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -13,6 +13,8 @@ BLOCKS, BLOCK_BITS = 4, 16
 BLOCK_VALUES = np.arange(1 << BLOCK_BITS, dtype=np.uint16)
 # One flag per block, in the byte that belongs to that block.
 OWN_FLAGS = (1 << np.arange(BLOCKS, dtype=np.uint8)).view(np.uint32)
+# Nearly all block hits are chance. Up to so many comparisons dismiss one faster than its lookup.
+FEW_FINGERPRINTS = 64
 
 Counters = list[np.ndarray]
 
@@ -28,9 +30,9 @@ def window_simhashes(hashes: np.ndarray, sizes: Iterable[int]) -> Iterator[tuple
         while reached < size:
             power = (size - reached).bit_length() - 1
             while len(doubled) <= power:
-                half = 1 << (len(doubled) - 1)
-                doubled.append(_extended(doubled[-1], half, doubled[-1], half))
-            votes = _extended(votes, reached, doubled[power], 1 << power)
+                half, copies = 1 << (len(doubled) - 1), [digit.copy() for digit in doubled[-1]]
+                doubled.append(_extend(copies, half, doubled[-1], half))
+            votes = _extend(votes, reached, doubled[power], 1 << power)
             reached += 1 << power
         yield size, _at_least(votes, size // 2 + 1)
 
@@ -43,25 +45,28 @@ def span_simhashes(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) ->
     return np.packbits(2 * votes > sizes[:, None]).view(np.uint64)
 
 
-def _extended(head: Counters, head_size: int, tail: Counters, tail_size: int) -> Counters:
-    """Add to each window of ``head`` the window of ``tail`` that follows it."""
-    digits, carry = [], []
-    for pair in zip_longest((d[:-tail_size] for d in head), (d[head_size:] for d in tail)):
-        total, *rest = [digit for digit in pair if digit is not None] + carry
-        carry = []
-        for term in rest:
-            overflow, total = total & term, total ^ term
-            carry = [carry[0] | overflow if carry else overflow]
-        digits.append(total)
-    return (digits + carry)[: (head_size + tail_size).bit_length()]
+def _extend(head: Counters, head_size: int, tail: Counters, tail_size: int) -> Counters:
+    """Add to each window of ``head`` the window of ``tail`` that follows it, reusing ``head``."""
+    digits, carry = [digit[:-tail_size] for digit in head], None
+    terms = [digit[head_size:] for digit in tail]
+    while len(digits) < (head_size + tail_size).bit_length():
+        digits.append(np.zeros_like(terms[0]))
+    for digit, term in zip_longest(digits, terms):
+        addends, carry = [addend for addend in (term, carry) if addend is not None], None
+        for addend in addends:
+            if digit is not digits[-1]:
+                carry = digit & addend if carry is None else carry | (digit & addend)
+            digit ^= addend
+    return digits
 
 
 def _at_least(votes: Counters, needed: int) -> np.ndarray:
     lowest = (needed & -needed).bit_length() - 1
-    enough = votes[lowest]
+    enough, result = votes[lowest], None
     for place in range(lowest + 1, len(votes)):
-        enough = votes[place] & enough if needed >> place & 1 else votes[place] | enough
-    return enough
+        combine = np.bitwise_and if needed >> place & 1 else np.bitwise_or
+        enough = result = combine(votes[place], enough, out=result)
+    return enough.copy() if result is None else result
 
 
 class HammingIndex:
@@ -90,8 +95,11 @@ class HammingIndex:
     def search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the probe and of the stored fingerprint in each near pair."""
         values = probes.view(np.uint16)
-        flags = self._flags.take(values, mode="wrap").view(np.uint32) & OWN_FLAGS
+        flags = self._flags.take(values, mode="wrap").view(np.uint32)
+        flags &= OWN_FLAGS
         flagged = np.flatnonzero(flags != 0)
+        if len(flagged) and len(self._fingerprints) <= FEW_FINGERPRINTS:
+            flagged = flagged[self._within_reach(probes.take(flagged))]
         if not len(flagged):
             return flagged, flagged
         rows, blocks = np.divmod(np.flatnonzero(flags[flagged].view(np.uint8) != 0), BLOCKS)
@@ -104,3 +112,9 @@ class HammingIndex:
         near = np.bitwise_count(probes[probe] ^ self._fingerprints[stored]) <= self._reach
         count = len(self._fingerprints)
         return np.divmod(np.unique(probe[near] * count + stored[near]), count)
+
+    def _within_reach(self, probes: np.ndarray) -> np.ndarray:
+        near = np.zeros(len(probes), bool)
+        for fingerprint in self._fingerprints:
+            near |= np.bitwise_count(probes ^ fingerprint) <= self._reach
+        return near

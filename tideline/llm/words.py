@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import unicodedata
 from collections.abc import Sequence
 
@@ -32,18 +33,20 @@ class SpanHasher:
     """64-bit hashes of any spans of one text; equal spans hash alike in every text."""
 
     def __init__(self, codes: np.ndarray) -> None:
-        self._sums = np.zeros(len(codes) + 1, np.uint64)
-        weighted = self._powers(BASE, len(codes))
-        weighted *= codes
-        np.cumsum(weighted, out=self._sums[1:])
-        self._unshift = self._powers(INVERSE_BASE, len(codes) + 1)
+        weighted = self._powers(BASE, len(codes) + 1)
+        weighted[1:] *= codes
+        self._sums = np.cumsum(weighted, out=weighted)
+        self._unshift = self._powers(INVERSE_BASE, len(codes) + 2)[1:]
 
     def __call__(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         return scramble((self._sums[ends] - self._sums[starts]) * self._unshift[starts])
 
     @staticmethod
     def _powers(base: int, count: int) -> np.ndarray:
-        return np.cumprod(np.broadcast_to(np.uint64(base), count))
+        """The first ``count`` powers, as a product table: a running product is much slower."""
+        side = math.isqrt(count) + 1
+        steps = np.uint64(base) ** np.arange(side, dtype=np.uint64)
+        return np.outer(steps**side, steps).ravel()[:count]
 
 
 class Alphabet:
