@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import shuffled_rows
+from tests.support import rows_of, shuffled_rows
 from tideline.llm.language import fit_language_model, identify_languages
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -78,6 +78,29 @@ def test_a_large_vocabulary_is_counted_exactly_without_shuffling_a_row_per_word(
         assert (row.lang_pred, row.score) == plain_prediction(row.text, training)
 
 
+def test_rare_words_are_joined_without_shuffling_a_row_per_use(spark):
+    training = [(n, prose(n, 5_000), lang) for n, lang in enumerate([*LANGUAGES] * 2)]
+    model = fit_language_model(documents(training, SCHEMA), max_entries=6_000)
+    docs = documents([(10, prose(10, 60)), (11, prose(11, 600_000))])
+    with shuffled_rows(spark) as shuffled:
+        found = rows_of(identify_languages(docs, model))
+    assert shuffled() < 10_000
+    whole = rows_of(identify_languages(docs, fit_language_model(documents(training, SCHEMA))))
+    assert found == [(key, lang, pytest.approx(score, abs=1e-9)) for key, lang, score in whole]
+
+
+def test_joined_words_score_odd_rows_and_hot_words_like_a_model_that_fits(either_join):
+    rows = [*TRAINING, (50, "ta", None), (51, None, "aa"), (52, "wenx", "bb")]
+    training = documents(rows, SCHEMA)
+    joined, whole = fit_language_model(training, max_entries=200), fit_language_model(training)
+    docs = documents([*ODD_ROWS, (1, "wenx " * 20_000), (2, "ñaköx " * 20_000)])
+    assert rows_of(identify_languages(docs, joined)) == [
+        (key, lang, pytest.approx(score, abs=1e-9))
+        for key, lang, score in rows_of(identify_languages(docs, whole))
+    ]
+    assert identify_languages(documents([]), joined).collect() == []
+
+
 def test_texts_without_a_letter_are_undetermined(model):
     rows = [*ODD_ROWS, (1, "12 + 3 ́ 😀")]
     found = identify_languages(documents(rows), model, keep=["doc_id", "score"]).collect()

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import column, let, shared_columns
@@ -27,7 +27,9 @@ WORD = 0
 LONGEST_SENT_WORD = 64
 SLICE_BYTES = 2 << 20
 TEXTS_PER_TASK = 25_000
+ROWS_PER_BUCKET = 300_000
 HELD_BYTES = 32 << 20
+LISTED_BYTES = 4 << 20
 SEPARATOR = "\n"
 LISTS = "bucket int, lang string, size int, count long, features string"
 RESULTS = ("lang_pred", "score")
@@ -38,13 +40,15 @@ class LanguageModel:
     """The ``frequent`` features, which go to every task, and tables if those are not all.
 
     ``rare_words`` and ``grams`` have each ``feature``'s ``gain`` by the number of its ``lang``.
-    ``frequent_grams`` is the part of ``frequent`` that unseen words need.
+    ``frequent_grams`` is the part of ``frequent`` that unseen words need, and ``rare_count`` the
+    number of entries that ``frequent`` lacks.
     """
 
     frequent: Frequencies
     rare_words: DataFrame | None = None
     grams: DataFrame | None = None
     frequent_grams: Frequencies | None = None
+    rare_count: int = 0
 
 
 def fit_language_model(
@@ -68,29 +72,37 @@ def fit_language_model(
     spelled = sized_for(words.select("lang", "count", "feature"), words.count())
     grams = _summed(spelled, partial(_count_grams, buckets=buckets, longest=longest_gram))
 
-    counts = words.union(grams).withColumn("table", F.xxhash64("lang", "size"))
-    totals = Lookup.of(counts.groupBy("table").agg(F.sum("count").alias("total")))
-    log_frequency = F.log10(F.col("count") / F.col("total")).alias("log_frequency")
-    entries = totals.attach_to(counts, "feature")
-    entries = entries.select("lang", "size", "feature", log_frequency, "level")
-    short = F.length("feature") <= LONGEST_SENT_WORD
-    summary = [F.count("*"), F.count_if(~short), F.min("log_frequency"), F.collect_set("lang")]
-    count, overlong, rarest, languages = entries.agg(*summary).first()
+    # One pass over the vocabulary gives its totals, its size and the level from which it is sent.
+    short, table = F.length("feature") <= LONGEST_SENT_WORD, F.xxhash64("lang", "size")
+    levels = checkpointed(
+        words.union(grams)
+        .groupBy("lang", "size", "level", short.alias("short"))
+        .agg(F.count("*"), F.sum("count"), F.min("count"))
+        .toDF("lang", "size", "level", "short", "entries", "total", "least")
+    )
+    totals = Lookup.of(levels.groupBy(table.alias("table")).agg(F.sum("total").alias("total")))
+
+    def entries(counts: DataFrame) -> DataFrame:
+        log_frequency = F.log10(F.col("count") / F.col("total")).alias("log_frequency")
+        with_totals = totals.attach_to(counts.withColumn("table", table), "feature")
+        return with_totals.select("lang", "size", "feature", log_frequency)
+
+    count, all_short, rarest, languages = _summary(levels)
     languages, penalty = sorted(languages), (rarest or 0) - 1
     frequencies = partial(Frequencies, languages=languages, penalty=penalty, longest=longest_gram)
-    if count <= max_entries and not overlong:
-        return LanguageModel(frequencies(entries.drop("level").toArrow()))
+    if not count or (count <= max_entries and all_short):
+        return LanguageModel(frequencies(entries(words.union(grams)).toArrow()))
 
-    is_frequent = short & (F.col("level") >= _lowest_level(entries.where(short), max_entries))
-    sent = entries.where(is_frequent).drop("level").toArrow()
+    is_frequent = short & (F.col("level") >= _lowest_level(levels.where("short"), max_entries))
+    sent = entries(words.union(grams).where(is_frequent)).toArrow()
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     gains = ["feature", number.alias("lang"), (F.col("log_frequency") - penalty).alias("gain")]
-    is_word = F.col("size") == WORD
     return LanguageModel(
         frequencies(sent),
-        entries.where(is_word & ~is_frequent).select(gains),
-        entries.where(~is_word).select(gains),
+        entries(words.where(~is_frequent)).select(gains),
+        entries(grams).select(gains),
         frequencies(sent.filter(pc.field("size") != WORD)),
+        count - len(sent),
     )
 
 
@@ -149,9 +161,20 @@ def _summed(rows: DataFrame, count: Callable) -> DataFrame:
     )
 
 
-def _lowest_level(entries: DataFrame, limit: int) -> int:
+def _summary(levels: DataFrame) -> Row:
+    """The number of entries, if all are short, the lowest log frequency, and the languages."""
+    tables = levels.groupBy("lang", "size").agg(
+        F.sum("entries").alias("entries"),
+        F.every("short").alias("short"),
+        F.log10(F.min("least") / F.sum("total")).alias("rarest"),
+    )
+    summary = [F.sum("entries"), F.every("short"), F.min("rarest"), F.collect_set("lang")]
+    return tables.agg(*summary).first()
+
+
+def _lowest_level(levels: DataFrame, limit: int) -> int:
     """The lowest ``level`` from which on there are at most ``limit`` entries."""
-    for level, count in sorted(entries.groupBy("level").count().collect(), reverse=True):
+    for level, count in sorted(levels.groupBy("level").sum("entries").collect(), reverse=True):
         limit -= count
         if limit < 0:
             return level + 1
@@ -160,14 +183,17 @@ def _lowest_level(entries: DataFrame, limit: int) -> int:
 
 def _joined_gains(uses: DataFrame, model: LanguageModel) -> DataFrame:
     """Per ``_row``, the gains by language of the words that its task did not know."""
+    buckets = _bucket_count(uses.sparkSession, uses.count() + model.rare_count)
     uses, words = salt_hot_keys(uses, model.rare_words, ["feature"])
-    missing = F.when(F.col("lang").isNull(), F.col("feature"))
+    keys = shared_columns(uses, words)
+    uses, words = _in_buckets(uses, keys, buckets), _in_buckets(words, keys, buckets)
+    missing = F.when(F.col("lang").isNull(), F.col("feature")).otherwise("").alias("feature")
+    answers = uses.join(words.hint("merge"), [*keys, "bucket"], "left")
     found = checkpointed(
-        uses.join(words.hint("merge"), shared_columns(uses, words), "left")
-        .select("_row", "lang", "gain", missing.alias("unseen"))
-        .repartition("_row")
-        .groupBy("_row", "lang", "unseen")
+        _in_buckets(answers.select("lang", "gain", "_row", missing), ["_row"], buckets)
+        .groupBy("bucket", "_row", "lang", F.col("feature").alias("unseen"))
         .agg(F.sum(F.coalesce("gain", F.lit(1.0))).alias("amount"))
+        .drop("bucket")
     )
     langs = range(len(model.frequent.languages))
     in_own_lang = F.array(*[(F.col("lang") == lang).cast("double") for lang in langs])
@@ -195,6 +221,29 @@ def _joined_gains(uses: DataFrame, model: LanguageModel) -> DataFrame:
     return settled.union(backed_off).union(seen).groupBy("_row").agg(more.alias("more"))
 
 
+def _bucket_count(spark: SparkSession, rows: int) -> int:
+    """The session's shuffle partitions, or fewer if neither the ``rows`` nor the cores need all."""
+    needed = max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_BUCKET))
+    return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _in_buckets(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Partition ``rows``, each a ``feature`` and some numbers, by a new ``bucket`` of their keys.
+
+    They travel in lists, as the counts do. A join or a grouping that includes ``bucket`` needs no
+    further shuffle.
+    """
+    numbers = dict(rows.drop("feature").dtypes)
+    arrays = ", ".join(f"{name} array<{kind}>" for name, kind in numbers.items())
+    return (
+        rows.select(F.pmod(F.hash(*keys), F.lit(buckets)).alias("bucket"), *numbers, "feature")
+        .mapInArrow(_bucket_lists, f"bucket int, {arrays}, feature string")
+        .repartitionById(buckets, "bucket")
+        .withColumn("feature", F.split("feature", SEPARATOR))
+        .select("bucket", F.inline(F.arrays_zip(*rows.columns)))
+    )
+
+
 class Frequencies:
     """The log frequencies of words (size 0) and n-grams, from rows like those that fitting makes.
 
@@ -417,3 +466,28 @@ def _total(counts: list[pa.Table]) -> pa.Table:
     keys = ["bucket", "lang", "size", "feature"]
     sums = pa.concat_tables(counts).group_by(keys, use_threads=False).aggregate([("count", "sum")])
     return sums.rename_columns({"count_sum": "count"}).select(counts[0].column_names)
+
+
+def _bucket_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List the other columns by ``bucket``, with equal numbers side by side to compress well."""
+    for rows in _gathered(batches, LISTED_BYTES):
+        _, *numbers, _ = rows.column_names
+        rows = rows.sort_by([(name, "ascending") for name in numbers])
+        groups = rows.group_by("bucket", use_threads=False)
+        lists = groups.aggregate([(name, "list") for name in [*numbers, "feature"]])
+        features = pc.binary_join(lists["feature_list"], SEPARATOR)
+        lists = lists.drop_columns("feature_list").append_column("feature", features)
+        yield from lists.rename_columns(rows.column_names).to_batches()
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Join consecutive batches into tables of ``size`` bytes plus one batch at most."""
+    held, weight = [], 0
+    for batch in batches:
+        held.append(batch)
+        weight += batch.nbytes
+        if weight >= size:
+            yield pa.Table.from_batches(held)
+            held, weight = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
